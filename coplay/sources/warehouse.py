@@ -114,8 +114,8 @@ class Warehouse:
     def create(self, name: str, schema: StructType) -> DataFrame:
         """Replace a table by an empty one with a declared schema. Inserts must respect its ``varchar`` lengths."""
         folder = self.next_folder(name)
-        nulls = [F.lit(None).alias(column) for column in schema.names]
-        files.marked_writer(self.spark.range(0).select(*nulls).to(schema.toNullable())).parquet(folder)
+        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+        files.marked_writer(self.spark.range(0).select(*nulls)).parquet(folder)
         self.spark.sql(f"DROP TABLE IF EXISTS {self.sql_name(name)}")
         return self._publish(name, folder, schema)
 
