@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coplay.operators.joins import join_lookup
-from coplay.operators.pairs import CELL, PAIR, Histories, Selection
+from coplay.operators.pairs import CELL, PAIR, Histories, Selection, heaviest_leaders, may_rank
 from coplay.operators.plays import baskets
-from coplay.operators.ranking import top_k_per_group, top_neighbors
+from coplay.operators.ranking import top_neighbors
 from coplay.operators.stats import distinct_users
 from coplay.operators.tallies import add_up
 from coplay.settings import LIST_LENGTH
@@ -20,34 +18,25 @@ from coplay.sources.scratch import materialize
 CO_COUNT = {"co_count": ("copies", "counted")}
 
 
+def count_copies(plays: DataFrame) -> DataFrame:
+    """One row per ``user_id, item_id`` with its ``copies``, and how many are ``counted`` (have a play count)."""
+    return plays.groupBy(*CELL).agg(F.count("*").alias("copies"), F.count("play_count").alias("counted"))
+
+
 def as_cells(plays: DataFrame, sign: int = 1) -> DataFrame:
     """The columns of :func:`count_copies` for each row by itself; ``sign=-1`` takes the rows away."""
     counted = F.col("play_count").isNotNull().cast("long") * sign
     return plays.select(*CELL, F.lit(sign).cast("long").alias("copies"), counted.alias("counted"))
 
 
-def count_copies(plays: DataFrame) -> DataFrame:
-    """One row per ``user_id, item_id`` with its ``copies``, and how many are ``counted`` (have a play count)."""
-    return plays.groupBy(*CELL).agg(F.count("*").alias("copies"), F.count("play_count").alias("counted"))
-
-
 class PlayMatrix(Histories):
-    """A play table with repeated keys folded into weights, and the item totals that the models share."""
+    """A play table with repeated keys folded into the weights of :func:`count_copies`.
 
-    def __init__(self, plays: DataFrame) -> None:
-        super().__init__(count_copies(plays))
+    Its :attr:`items` also have their rows with a play count (``row_count``) and ``all_rows``.
+    """
 
-    @cached_property
-    def items(self) -> DataFrame:
-        """Per item: distinct ``item_users``, rows with a play count (``row_count``) and ``all_rows``."""
-        per_item = self.rows.where(F.col("item_id").isNotNull()).groupBy("item_id")
-        return materialize(
-            per_item.agg(
-                F.count("user_id").alias("item_users"),
-                F.sum("counted").alias("row_count"),
-                F.sum("copies").alias("all_rows"),
-            )
-        )
+    def __init__(self, plays: DataFrame) -> None:
+        super().__init__(count_copies(plays), [F.sum("counted").alias("row_count"), F.sum("copies").alias("all_rows")])
 
 
 def drop_self_pairs(pairs: DataFrame) -> DataFrame:
@@ -76,30 +65,31 @@ def cooccurrence(plays: DataFrame, min_count: int = 1) -> DataFrame:
     return pair_counts(PlayMatrix(plays), min_count)
 
 
-def rank_by_count(pairs: DataFrame, k: int = LIST_LENGTH, min_count: int = 1) -> DataFrame:
+def rank_by_count(pairs: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """The CF lists of ready pair counts: ``driver_item_id, also_item_id, co_count, rank``."""
-    return top_neighbors(min_cooccurrence(pairs, min_count).select(*PAIR, "co_count"), "co_count", k)
+    return top_neighbors(pairs.select(*PAIR, "co_count"), "co_count", k)
 
 
-def count_leaders(k: int) -> Selection:
-    """The items that can make a CF list through one history alone; one more than ``k``, as none lists itself."""
-    return lambda cells: top_k_per_group(cells, "user_id", "counted", "item_id", k + 1)
+def keep_greatest(total: str, k: int, at_least: int = 1) -> Selection:
+    """A ``keep`` for :meth:`Histories.pair_sums`: each driver item's ``k`` pairs with the greatest ``total``."""
+    return lambda pairs: top_neighbors(pairs.where(may_rank(k) & (F.col(total) >= at_least)), total, k)
 
 
-def id_leaders(k: int) -> Selection:
-    """:func:`count_leaders` where every user counts once, so that only the tie-break decides."""
-    return lambda cells: top_k_per_group(cells, "user_id", F.lit(1), "item_id", k + 1)
+def top_counts(matrix: PlayMatrix, k: int, min_count: int = 1, drivers: DataFrame | None = None) -> DataFrame:
+    """:func:`cf_top_k` for plays that are folded already, with all columns of :meth:`Histories.pair_sums`."""
+    keep = keep_greatest("co_count", k, max(1, min_count))
+    return matrix.pair_sums(CO_COUNT, drivers=drivers, leaders=heaviest_leaders(k, "counted"), keep=keep)
 
 
 def cf_top_k(plays: DataFrame, k: int = LIST_LENGTH, min_count: int = 1, drivers: DataFrame | None = None) -> DataFrame:
-    """For every item, or those in ``drivers``, the ``k`` items with the greatest :func:`cooccurrence`."""
-    pairs = PlayMatrix(plays).pair_sums(CO_COUNT, drivers=drivers, leaders=count_leaders(k))
-    return rank_by_count(pairs, k, min_count)
+    """For every item, or each ``item_id`` of ``drivers``, the ``k`` items with the greatest :func:`cooccurrence`."""
+    return top_counts(PlayMatrix(plays), k, min_count, drivers).select(*PAIR, "co_count", "rank")
 
 
 def shared_user_top_k(rows: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """CF lists of any ``user_id, item_id`` table, ranked by distinct ``shared_users``."""
-    return top_neighbors(Histories(baskets(rows)).pair_sums(leaders=id_leaders(k)), "shared_users", k)
+    lists = Histories(baskets(rows)).pair_sums(leaders=heaviest_leaders(k), keep=keep_greatest("shared_users", k))
+    return lists.select(*PAIR, "shared_users", "rank")
 
 
 def cooccurrence_delta(cells: DataFrame, changes: DataFrame) -> DataFrame:
@@ -107,20 +97,14 @@ def cooccurrence_delta(cells: DataFrame, changes: DataFrame) -> DataFrame:
 
     Both arguments have the columns of :func:`count_copies`, and may spread a cell over several rows.
     ``cells`` is the state before, and the stored ``changes`` are added to it, negative for a removal.
-    Other users are dropped at once, and only changed cells are paired up, so one new play costs one
-    pass over its user's history.
+    Other users are dropped at once and two unchanged cells are never paired, so one new play costs
+    two passes over its user's history.
     """
-    users = materialize(distinct_users(changes))
-    before = join_lookup(cells, users, "user_id", "left_semi")
-    added = changes.withColumns({"added_copies": F.col("copies"), "added_counted": F.col("counted")}).drop("copies")
-    weights = add_up([before, added], CELL, ["copies", "counted", "added_copies", "added_counted"])
-
-    # The count of (a, b) is copies(a) * counted(b). With copies as before and counted as after the
-    # change, it moves by added_copies(a) * counted(b) + copies(a) * added_counted(b).
+    before = join_lookup(cells, materialize(distinct_users(changes)), "user_id", "left_semi")
+    before = before.withColumns({"old_copies": F.col("copies"), "old_counted": F.col("counted")})
+    weights = add_up([before, changes], CELL, ["copies", "counted", "old_copies", "old_counted"])
     sums = Histories(weights).pair_sums(
-        {"forward": ("added_copies", "counted"), "backward": ("added_counted", "copies")},
-        driving=(F.col("added_copies") != 0) | (F.col("added_counted") != 0),
+        {**CO_COUNT, "old_count": ("old_copies", "old_counted")},
+        involving=(F.col("copies") != F.col("old_copies")) | (F.col("counted") != F.col("old_counted")),
     )
-    both_ways = F.stack(F.lit(2), *PAIR, "forward", *reversed(PAIR), "backward").alias(*PAIR, "delta")
-    moves = sums.select(both_ways).where(F.col("delta") != 0)
-    return moves.groupBy(*PAIR).agg(F.sum("delta").alias("delta")).where(F.col("delta") != 0)
+    return sums.select(*PAIR, (F.col("co_count") - F.col("old_count")).alias("delta")).where(F.col("delta") != 0)

@@ -4,16 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coplay.functions.hashing import uniform
-from coplay.functions.numbers import least_count
-from coplay.operators.cooccurrence import id_leaders
+from coplay.functions.numbers import ratio
+from coplay.operators.cooccurrence import keep_greatest
+from coplay.operators.itemsets import FrequentBaskets
 from coplay.operators.joins import join_lookup, stack
-from coplay.operators.pairs import CELL, PAIR, Histories, no_leaders
+from coplay.operators.pairs import CELL, PAIR, Histories, heaviest_leaders
 from coplay.operators.plays import baskets, with_both_ids
-from coplay.operators.ranking import top_neighbors
 from coplay.settings import LIST_LENGTH, RANDOM_SEED
 from coplay.sources.scratch import materialize
 
@@ -34,7 +34,9 @@ def estimate_audiences(plays: DataFrame, precision_bits: int = 14) -> DataFrame:
     return estimates.withColumn("est_total_users", plays.agg(users).scalar())
 
 
-def estimate_size_quantiles(plays: DataFrame, quantiles: Sequence[float] = QUANTILES, accuracy: int = 20_000) -> DataFrame:
+def estimate_size_quantiles(
+    plays: DataFrame, quantiles: Sequence[float] = QUANTILES, accuracy: int = 20_000
+) -> DataFrame:
     """Quantiles of the ``history`` per user, the ``audience`` per item and the ``plays`` per row.
 
     Each ``estimate`` is a real value whose rank is off by at most ``n_values / accuracy``.
@@ -45,7 +47,10 @@ def estimate_size_quantiles(plays: DataFrame, quantiles: Sequence[float] = QUANT
         "audience": cells.groupBy("item_id").agg(F.count("*").alias("value")),
         "plays": with_both_ids(plays).select(F.col("play_count").cast("long").alias("value")),
     }
-    summary = F.count("value").alias("n_values"), F.percentile_approx("value", list(quantiles), accuracy).alias("values")
+    summary = [
+        F.count("value").alias("n_values"),
+        F.percentile_approx("value", list(quantiles), accuracy).alias("values"),
+    ]
     summaries = stack({name: values.agg(*summary) for name, values in measures.items()}, "measure")
     rows = summaries.select("*", F.posexplode(F.lit(list(quantiles))).alias("index", "quantile"))
     return rows.select("measure", "quantile", "n_values", F.get("values", "index").alias("estimate"))
@@ -65,13 +70,9 @@ def estimate_frequent_pairs(
     # Halving steps keep the rate, and so the sample, from depending on the sketch's last digits.
     rate = 0.5 ** max(0, (population // sample_baskets).bit_length() - 1)
 
-    sample = Histories(baskets(known.where(uniform(seed, "user_id") < rate)))
-    needed = max(1, least_count(sample.shape.baskets, min_support))
-    common = sample.audiences.where(F.col("item_users") >= needed)
-    histories = Histories(join_lookup(sample.cells, common, "item_id", "left_semi"))
-    pairs = histories.pair_sums(leaders=no_leaders if needed > 1 else None).toDF("item_a", "item_b", "found")
-    frequent = pairs.where((F.col("item_a") < F.col("item_b")) & (F.col("found") >= needed))
-    return frequent.select("item_a", "item_b", (F.col("found") / rate).cast("long").alias("est_count"))
+    pairs = FrequentBaskets.of(known.where(uniform(seed, "user_id") < rate), min_support).pairs()
+    scaled = pairs.select(*PAIR, (F.col("shared_users") / rate).cast("long")).toDF("item_a", "item_b", "est_count")
+    return scaled.where(F.col("item_a") < F.col("item_b"))
 
 
 def estimate_cf_lists(
@@ -84,22 +85,27 @@ def estimate_cf_lists(
     bounded however popular it is. An item whose sample shows fewer than ``k`` partners is recounted
     in full, so that no list comes out short.
     """
-    everyone = Histories(baskets(plays))
+    histories = Histories(baskets(plays))
     asked = uniform(seed, *CELL) * F.col("item_users") < sample_users
-    histories = Histories(join_lookup(everyone.cells, everyone.audiences, "item_id").select(*CELL, asked.alias("asked")))
-    scales = materialize(
-        histories.cells.groupBy("item_id").agg((F.count("*") / F.greatest(F.count_if("asked"), F.lit(1))).alias("scale"))
+
+    def lists(**selection) -> DataFrame:
+        return histories.pair_sums(leaders=heaviest_leaders(k), keep=keep_greatest("shared_users", k), **selection)
+
+    def estimates(rows: DataFrame, scale: Column) -> DataFrame:
+        return rows.select(*PAIR, F.floor(F.col("shared_users") * scale + 0.5).alias("est_count"), "rank")
+
+    if histories.shape.widest <= sample_users:
+        return estimates(lists(), F.lit(1))
+
+    found = materialize(lists(driving=asked))
+    large = join_lookup(histories.cells, histories.audiences.where(F.col("item_users") > sample_users), "item_id")
+    scales = large.groupBy(F.col("item_id").alias("driver_item_id")).agg(
+        ratio(F.count("*"), F.count_if(asked)).alias("scale")
     )
+    full = found.where(F.col("rank") == k).select("driver_item_id", F.lit(False).alias("short"))
+    scales = materialize(scales.join(full, "driver_item_id", "left").fillna(True, ["short"]))
 
-    def ranked(pairs: DataFrame) -> DataFrame:
-        estimate = F.floor(F.col("shared_users") * F.col("scale") + 0.5).alias("est_count")
-        return top_neighbors(pairs.select(*PAIR, estimate), "est_count", k)
-
-    lists = materialize(ranked(histories.pair_sums(drivers=scales, driving=F.col("asked"), leaders=id_leaders(k))))
-    full = lists.where(F.col("rank") == k).select(F.col("driver_item_id").alias("item_id"))
-    short = scales.where(F.col("scale") > 1).join(full, "item_id", "left_anti").withColumn("scale", F.lit(1.0))
-    if short.isEmpty():
-        return lists
-    short = materialize(short)
-    kept = lists.join(short.select(F.col("item_id").alias("driver_item_id")), "driver_item_id", "left_anti")
-    return kept.unionByName(ranked(histories.pair_sums(drivers=short, leaders=id_leaders(k))))
+    usable = found.join(scales, "driver_item_id", "left").where(~F.col("short").eqNullSafe(True))
+    result = estimates(usable, F.coalesce("scale", F.lit(1.0)))
+    short = scales.where("short").select(F.col("driver_item_id").alias("item_id"))
+    return result if short.isEmpty() else result.unionByName(estimates(lists(drivers=short), F.lit(1)))

@@ -1,6 +1,6 @@
 """The lists as a graph: components, centrality and walks.
 
-Iterations cut their lineage with scratch tables, so a lost executor costs one step at most.
+Iterations cut their lineage with scratch tables, so a lost executor costs a few steps at most.
 """
 
 from __future__ import annotations
@@ -24,15 +24,13 @@ _STEPS_PER_CHECK = 10
 
 def mutual_links(plays: DataFrame, min_confidence: float = MIN_CONFIDENCE, min_users: int = 2) -> DataFrame:
     """``item_id, linked_id``, both ways, for items that share ``min_users`` and ``min_confidence`` of each audience."""
-    histories = Histories(baskets(plays))
-    needed = F.greatest(least_count_of("item_users", min_confidence), F.lit(min_users)).alias("needed")
-    bars = histories.audiences.where(F.col("item_users") >= min_users).select("item_id", needed)
-    pairs = histories.pair_sums(drivers=bars, leaders=no_leaders if min_users > 1 else None)
-    one_way = pairs.where(F.col("shared_users") >= F.col("needed"))
-    both_ways = one_way.join(bars.toDF("also_item_id", "needed_back"), "also_item_id").where(
-        F.col("shared_users") >= F.col("needed_back")
+    needed = F.greatest(least_count_of("item_users", min_confidence), F.lit(min_users))
+    pairs = Histories(baskets(plays)).pair_sums(
+        min_users=min_users, carry={"needed": needed}, leaders=no_leaders if min_users > 1 else None
     )
-    return both_ways.select(F.col("driver_item_id").alias("item_id"), F.col("also_item_id").alias("linked_id"))
+    shared = F.col("shared_users")
+    mutual = pairs.where(shared >= F.col("needed")).where(shared >= least_count_of("also_users", min_confidence))
+    return mutual.select(F.col("driver_item_id").alias("item_id"), F.col("also_item_id").alias("linked_id"))
 
 
 def _choose_parents(links: DataFrame, step: int) -> DataFrame:
@@ -92,24 +90,29 @@ def page_rank(lists: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
         raise ValueError(f"damping must be at least 0 and below 1, got {damping}")
     moves = transitions(lists)
     mentions = union_all([moves.select("item_id"), moves.select(F.col("next_id").alias("item_id"), "chance")])
-    items = materialize(mentions.groupBy("item_id").agg(F.count("chance").alias("in_lists")))
-    jumps = items.select("item_id", F.lit(1 - damping).alias("mass"))
+    listings = mentions.groupBy("item_id").agg(F.count("chance").alias("in_lists"))
+    items = materialize(listings.withColumn("node", F.monotonically_increasing_id()))
+
+    # The many steps run on integer nodes, which are far cheaper to join and shuffle than ids.
+    nodes = items.select("item_id", "node")
+    edges = join_lookup(moves.join(nodes, "item_id"), nodes.toDF("next_id", "next_node"), "next_id")
+    edges = materialize(edges.select("node", "next_node", (damping * F.col("chance")).alias("chance")))
+    jumps = items.select("node", F.lit(1 - damping).alias("mass"))
 
     def arrivals(state: DataFrame) -> DataFrame:
-        moved = (damping * F.col("mass") * F.col("chance")).alias("mass")
-        return jumps.union(state.join(moves, "item_id").select("next_id", moved))
+        return jumps.union(state.join(edges, "node").select("next_node", F.col("mass") * F.col("chance")))
 
-    state, change = items.select("item_id", F.lit(1.0).alias("mass")), float("inf")
+    state, change = items.select("node", F.lit(1.0).alias("mass")), float("inf")
     while change > tolerance:
-        for _ in range(_STEPS_PER_CHECK - 1):
-            state = arrivals(state).groupBy("item_id").agg(F.sum("mass").alias("mass"))
+        for _ in range(_STEPS_PER_CHECK):
+            state = arrivals(state).groupBy("node").agg(F.sum("mass").alias("mass"))
         state = materialize(state)
-        compared = union_all([arrivals(state), state.withColumnRenamed("mass", "before")]).groupBy("item_id")
+        compared = union_all([arrivals(state), state.withColumnRenamed("mass", "before")]).groupBy("node")
         changes = compared.agg(F.abs(F.sum("before") / F.sum("mass") - 1).alias("change"))
         change = changes.agg(F.max("change")).first()[0] or 0.0
 
     total = state.agg(F.sum("mass")).scalar()
-    return state.join(items, "item_id").select("item_id", (F.col("mass") / total).alias("score"), "in_lists")
+    return state.join(items, "node").select("item_id", (F.col("mass") / total).alias("score"), "in_lists")
 
 
 def walk_from_seeds(lists: DataFrame, seeds: DataFrame, steps: int = 3, k: int = LIST_LENGTH) -> DataFrame:

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coplay.functions.numbers import least_count, ratio
+from coplay.functions.numbers import least_count, least_count_of, ratio
 from coplay.operators.joins import join_lookup, union_all
 from coplay.operators.pairs import PAIR, Histories, no_leaders
 from coplay.operators.plays import baskets
@@ -21,34 +21,39 @@ from coplay.sources.scratch import materialize
 
 @dataclass(frozen=True)
 class FrequentBaskets:
-    """Baskets cleared of the items that miss the minimum support, which no frequent set can hold.
+    """Baskets with a minimum support.
 
     Attributes:
-        histories: The cells of the frequent items.
-        items: ``item_id, item_users`` of the frequent items.
-        total: Non-empty baskets before any item was dropped.
+        histories: The baskets.
+        total: The number of non-empty ones.
         min_count: Baskets that a frequent set needs.
     """
 
     histories: Histories
-    items: DataFrame
     total: int
     min_count: int
 
     @classmethod
     def of(cls, plays: DataFrame, min_support: float) -> FrequentBaskets:
-        everything = Histories(baskets(plays))
-        total = everything.shape.baskets
-        min_count = max(1, least_count(total, min_support))
-        if min_count == 1:
-            return cls(everything, everything.audiences, total, min_count)
-        items = materialize(everything.audiences.where(F.col("item_users") >= min_count))
-        return cls(Histories(join_lookup(everything.cells, items, "item_id", "left_semi")), items, total, min_count)
-
-    def pairs(self, drivers: DataFrame | None = None) -> DataFrame:
-        """The frequent pairs in both directions, with their ``shared_users``."""
-        sums = self.histories.pair_sums(drivers=drivers, leaders=no_leaders if self.min_count > 1 else None)
-        return sums.where(F.col("shared_users") >= self.min_count)
+        """The baskets of a play table."""
+        histories = Histories(baskets(plays))
+        return cls(histories, histories.shape.baskets, max(1, least_count(histories.shape.baskets, min_support)))
+
+    @property
+    def items(self) -> DataFrame:
+        """``item_id, item_users`` of the frequent items."""
+        return self.histories.audiences.where(F.col("item_users") >= self.min_count)
+
+    def pairs(self, min_confidence: float = 0.0) -> DataFrame:
+        """The :meth:`Histories.pair_sums` that are frequent and reach ``min_confidence`` of the driver item's users.
+
+        Only frequent items are paired up, since no frequent set can hold another.
+        """
+        needed = F.greatest(least_count_of("item_users", min_confidence), F.lit(self.min_count))
+        sums = self.histories.pair_sums(
+            min_users=self.min_count, carry={"needed": needed}, leaders=no_leaders if self.min_count > 1 else None
+        )
+        return sums.where(F.col("shared_users") >= F.col("needed")).drop("needed")
 
     def levels(self, max_length: int) -> list[DataFrame]:
         """The frequent sets as ``items, freq``: one table per length, items in ascending order."""

@@ -9,12 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coplay.operators.cooccurrence import CO_COUNT, PlayMatrix, count_leaders, rank_by_count
+from coplay.operators.cooccurrence import PlayMatrix, top_counts
 from coplay.operators.joins import join_lookup
-from coplay.operators.models import stack_lists, train_models
-from coplay.operators.pairs import CELL, PAIR
+from coplay.operators.models import ENTRY, train_models
+from coplay.operators.pairs import CELL, PAIR, heaviest_leaders
 from coplay.operators.ranking import top_neighbors
-from coplay.operators.ratios import matrix_scores, nb_top_k, score_pairs
+from coplay.operators.ratios import matrix_scores, nb_top_k, score_sums
 from coplay.operators.rules import ar_top_k
 from coplay.operators.split import Split
 from coplay.settings import LIST_LENGTH, THRESHOLD_FACTOR, ModelSettings
@@ -55,8 +55,9 @@ def label_lists(lists: DataFrame, seeds: DataFrame, targets: DataFrame) -> DataF
     return mark_hits(recommend_for_seeds(lists, seeds), targets)
 
 
-def _seed_items(seeds: DataFrame) -> DataFrame:
-    return materialize(seeds.select("item_id").distinct())
+def seed_items(seeds: DataFrame) -> DataFrame:
+    """The only items whose lists an evaluation looks at."""
+    return seeds.select("item_id").distinct()
 
 
 def scored_cf_lists(
@@ -65,10 +66,9 @@ def scored_cf_lists(
     """CF lists that show each entry's NB score too. With a ``factor``, only pairs above the NB threshold compete."""
     matrix = PlayMatrix(training)
     if factor is None:
-        pairs = matrix.pair_sums(CO_COUNT, drivers=drivers, leaders=count_leaders(k))
-        lists = score_pairs(rank_by_count(pairs, k), matrix)
+        lists = score_sums(top_counts(matrix, k, drivers=drivers), matrix)
     else:
-        lists = top_neighbors(matrix_scores(matrix, factor, drivers, count_leaders(k)), "co_count", k)
+        lists = top_neighbors(matrix_scores(matrix, factor, drivers, heaviest_leaders(k, "counted")), "co_count", k)
     return lists.select(*PAIR, "co_count", "adjust_p", "rank")
 
 
@@ -76,14 +76,14 @@ def evaluate_cf(
     training: DataFrame, seeds: DataFrame, targets: DataFrame, k: int = LIST_LENGTH, factor: float | None = None
 ) -> DataFrame:
     """Train :func:`scored_cf_lists` for the seed items and label them."""
-    return label_lists(materialize(scored_cf_lists(training, k, factor, _seed_items(seeds))), seeds, targets)
+    return label_lists(materialize(scored_cf_lists(training, k, factor, seed_items(seeds))), seeds, targets)
 
 
 def evaluate_nb(
     training: DataFrame, seeds: DataFrame, targets: DataFrame, k: int = LIST_LENGTH, factor: float = THRESHOLD_FACTOR
 ) -> DataFrame:
     """Train the NB lists of the seed items and label them."""
-    return label_lists(materialize(nb_top_k(training, k, factor, _seed_items(seeds))), seeds, targets)
+    return label_lists(materialize(nb_top_k(training, k, factor, seed_items(seeds))), seeds, targets)
 
 
 def evaluate_ar(rules: DataFrame, seeds: DataFrame, targets: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
@@ -96,12 +96,13 @@ class Trial(Split):
 
     Attributes:
         matrix: The training rows.
-        labelled: ``user_id, model, driver_item_id, also_item_id, score, rank, hits``.
+        labelled: ``user_id, model, driver_item_id, also_item_id, score, rank, hits``, and the
+            ``shared_users``, ``driver_users`` and ``also_users`` behind each entry.
     """
 
     def __init__(self, plays: DataFrame, panel: DataFrame, settings: ModelSettings = ModelSettings()) -> None:
         super().__init__(plays, panel)
-        self.settings = settings
         self.matrix = PlayMatrix(self.training)
-        lists = materialize(stack_lists(train_models(self.matrix, settings, self.seed_items)))
+        entries = train_models(self.matrix, settings, seed_items(self.seeds))
+        lists = materialize(entries.select(*ENTRY, "shared_users", "driver_users", "also_users"))
         self.labelled = materialize(label_lists(lists, self.seeds, self.targets))

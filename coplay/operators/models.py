@@ -2,91 +2,90 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from coplay.functions.hashing import bucket
 from coplay.functions.numbers import least_count, least_count_of, ratio
-from coplay.operators.cooccurrence import (
-    CO_COUNT,
-    PlayMatrix,
-    count_leaders,
-    drop_self_pairs,
-    id_leaders,
-    rank_by_count,
-)
+from coplay.operators.cooccurrence import CO_COUNT, PlayMatrix, drop_self_pairs
 from coplay.operators.joins import stack, union_all
-from coplay.operators.pairs import PAIR
-from coplay.operators.ranking import top_neighbors
-from coplay.operators.ratios import exceeds, rank_by_ratio, ratio_leaders, score_pairs
+from coplay.operators.pairs import PAIR, heaviest_leaders, may_rank
+from coplay.operators.ranking import top_k_per_group, top_neighbors
+from coplay.operators.ratios import exceeds, ratio_leaders, score_sums
 from coplay.operators.stats import threshold_of
-from coplay.settings import LIST_LENGTH, ModelSettings
-from coplay.sources.scratch import materialize
-
-# The models, and the column that each one ranks by.
-MODEL_SCORES = {"cf": "co_count", "nb": "adjust_p", "ar": "confidence"}
-MODELS = tuple(MODEL_SCORES)
+from coplay.settings import LIST_LENGTH, Limits, ModelSettings
 
+# The models, the column that each one ranks by, and the columns that its trained lists show.
+MODELS = ("cf", "nb", "ar")
+_SCORE = {"cf": "co_count", "nb": "adjust_p", "ar": "confidence"}
+_SHOWN = {"cf": ["co_count", "adjust_p"], "nb": ["co_count", "adjust_p"], "ar": ["confidence"]}
 
-def _baskets_needed(matrix: PlayMatrix, settings: ModelSettings) -> Column:
-    """The shared users with which a rule from an item reaches both of the miner's minimums."""
-    for_support = F.lit(least_count(matrix.shape.baskets, settings.min_support))
-    return F.greatest(for_support, least_count_of("item_users", settings.min_confidence))
-
+ENTRY = ["model", *PAIR, "score", "rank"]
 
-def _rank_rules(pairs: DataFrame, matrix: PlayMatrix, k: int) -> DataFrame:
-    """AR lists of pairs that are rules. Confidence is a 32-bit float, as it is in rule files."""
-    antecedents = matrix.items.select(F.col("item_id").alias("driver_item_id"), "item_users")
-    confidence = ratio("shared_users", "item_users").cast("float")
-    rules = pairs.select(*PAIR, "shared_users").join(antecedents, "driver_item_id").withColumn("confidence", confidence)
-    return top_neighbors(rules, "confidence", k)
 
+def train_models(
+    matrix: PlayMatrix,
+    settings: ModelSettings = ModelSettings(),
+    drivers: DataFrame | None = None,
+    models: Sequence[str] = MODELS,
+) -> DataFrame:
+    """The lists of several models for every item, or those in ``drivers``, from a single pass over the pairs.
 
-def _wanted_items(matrix: PlayMatrix, drivers: DataFrame | None) -> DataFrame:
-    return matrix.items if drivers is None else matrix.items.join(drivers, "item_id", "left_semi")
+    Besides ``model, driver_item_id, also_item_id, score, rank``, an entry has all the figures of its
+    pair: those of :meth:`Histories.pair_sums`, ``adjust_p`` and ``confidence``. The last is a 32-bit
+    float, as it is in rule files.
+    """
+    k = settings.k
+    for_support = F.lit(least_count(matrix.shape.baskets, settings.min_support))
+    bars = {
+        "threshold": threshold_of("row_count", settings.factor),
+        "needed": F.greatest(for_support, least_count_of("item_users", settings.min_confidence)),
+        "shards": F.ceil(F.col("item_users") / Limits.of(matrix.cells.sparkSession).hot_item_users),
+    }
+    competes = {
+        "cf": (F.col("co_count") > 0) & (F.col("count_rank") <= k),
+        "nb": exceeds(F.col("threshold")),
+        "ar": F.col("shared_users") >= F.col("needed"),
+    }
+    leaders = {"cf": heaviest_leaders(k, "counted"), "nb": ratio_leaders(matrix, k), "ar": heaviest_leaders(k)}
 
+    def rank_counts(pairs: DataFrame) -> DataFrame:
+        # The other models' pairs must stay, so Spark cannot cut this window short. A hot item is
+        # therefore ranked in shards, and the final ranking below picks from the best of each.
+        by_count = Window.partitionBy("driver_item_id", bucket(F.col("shards"), "also_item_id"))
+        hopeful = pairs.where(may_rank(k) | competes["nb"] | competes["ar"])
+        order = by_count.orderBy(F.desc("co_count"), "also_item_id")
+        return hopeful.withColumn("count_rank", F.row_number().over(order))
 
-def train_rule_lists(matrix: PlayMatrix, settings: ModelSettings, drivers: DataFrame | None = None) -> DataFrame:
-    """The AR lists alone, with the ``shared_users`` and the antecedent's ``item_users`` behind each confidence."""
-    bars = _wanted_items(matrix, drivers).select("item_id", _baskets_needed(matrix, settings).alias("needed"))
-    pairs = matrix.pair_sums(drivers=bars, leaders=id_leaders(settings.k))
-    return _rank_rules(pairs.where(F.col("shared_users") >= F.col("needed")), matrix, settings.k)
+    sums = matrix.pair_sums(
+        CO_COUNT,
+        drivers=drivers,
+        carry=bars,
+        leaders=lambda cells: union_all(leaders[model](cells) for model in models),
+        keep=rank_counts if "cf" in models else None,
+    ).where(reduce(or_, (competes[model] for model in models)))
+    pairs = score_sums(sums, matrix).withColumn("confidence", ratio("shared_users", "driver_users").cast("float"))
 
+    offers = [part for m in models for part in (F.lit(m), F.col(_SCORE[m]).cast("double"), competes[m])]
+    entries = pairs.select("*", F.stack(F.lit(len(models)), *offers).alias("model", "score", "competes"))
+    ranked = top_k_per_group(entries.where("competes"), ["driver_item_id", "model"], "score", "also_item_id", k)
+    return ranked.select(*ENTRY, "co_count", "adjust_p", "confidence", "shared_users", "driver_users", "also_users")
 
-def train_models(matrix: PlayMatrix, settings: ModelSettings, drivers: DataFrame | None = None) -> dict[str, DataFrame]:
-    """The ``cf``, ``nb`` and ``ar`` lists of every item, or of those in ``drivers``.
 
-    The pairs are summed once, and only those that some model may list are kept.
-    """
-    k = settings.k
-    bars = _wanted_items(matrix, drivers).select(
-        "item_id",
-        threshold_of("row_count", settings.factor).alias("threshold"),
-        _baskets_needed(matrix, settings).alias("needed"),
-    )
-    is_scored = exceeds(F.col("threshold"))
-    is_rule = F.col("shared_users") >= F.col("needed")
-    by_count = Window.partitionBy("driver_item_id").orderBy(F.desc("co_count"), "also_item_id")
-
-    def leaders(cells: DataFrame) -> DataFrame:
-        return union_all(choose(cells) for choose in (count_leaders(k), ratio_leaders(matrix, k), id_leaders(k)))
-
-    def thin(pairs: DataFrame) -> DataFrame:
-        placed = pairs.withColumn("place", F.row_number().over(by_count))
-        return placed.where((F.col("place") <= k) | is_scored | is_rule).drop("place")
-
-    shortlist = materialize(matrix.pair_sums(CO_COUNT, drivers=bars, leaders=leaders, thin=thin))
-    return {
-        "cf": rank_by_count(shortlist, k),
-        "nb": rank_by_ratio(score_pairs(shortlist.where(is_scored), matrix), k),
-        "ar": _rank_rules(shortlist.where(is_rule), matrix, k).select(*PAIR, "confidence", "rank"),
-    }
+def lists_of(entries: DataFrame, model: str) -> DataFrame:
+    """One model's lists from :func:`train_models`, with its own scores."""
+    return entries.where(F.col("model") == model).select(*PAIR, *_SHOWN[model], "rank")
 
 
-def stack_lists(lists: dict[str, DataFrame]) -> DataFrame:
+def stack_lists(lists: Mapping[str, DataFrame]) -> DataFrame:
     """The models' lists as one table: ``model, driver_item_id, also_item_id, score, rank``."""
     return stack(
         {
-            model: rows.select(*PAIR, F.col(MODEL_SCORES[model]).cast("double").alias("score"), "rank")
+            model: rows.select(*PAIR, F.col(_SCORE[model]).cast("double").alias("score"), "rank")
             for model, rows in lists.items()
         }
     )

@@ -1,16 +1,16 @@
 """Sums over the users that two items share: the one expensive step behind every model.
 
 A self-join on the user would shuffle ``d * (d - 1)`` rows for a history of ``d`` items, and leave
-the longest history to a single task. Here no pair row of an ordinary item is ever shuffled:
+the longest history to a single task. Here instead:
 
 * Each cell is sent to the task that owns its item, together with the rest of its history as one
-  packed array. That task unpacks, sums and can go straight on to ranking.
+  array of integer codes. That task unpacks, sums and ranks; the pairs themselves are not shuffled.
 * A **long history** is cut into blocks of bounded size, which are matched up by many tasks.
 * A **hot item** has no owning task. Its pairs are summed where the histories lie, and only the
   partial sums are shuffled, by pair.
 * A caller that only wants top-k lists names the **leaders** of each long history. Pairs among the
   other items of that history are then not generated at all. The history is only probed, to
-  complete the sums of pairs that other users bring up, so its cost is linear in its length.
+  complete the sums of pairs that other users bring up, so it no longer costs its length squared.
 
 Every sum that is returned is exact.
 """
@@ -18,7 +18,7 @@ Every sum that is returned is exact.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -26,7 +26,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coplay.functions.hashing import bucket
-from coplay.operators.joins import join_lookup
+from coplay.operators.joins import join_lookup, union_all
+from coplay.operators.ranking import top_k_per_group
 from coplay.settings import Limits
 from coplay.sources.scratch import materialize
 
@@ -44,6 +45,21 @@ _PROBE_RATIO = 8
 _MOST_TASKS_PER_PARTITION = 32
 
 
+def no_leaders(cells: DataFrame) -> DataFrame:
+    """The leaders for a caller that has no use for pairs with a single shared user."""
+    return cells.limit(0)
+
+
+def heaviest_leaders(k: int, weight: str | None = None) -> Selection:
+    """The leaders for top-k lists by a sum: the heaviest items, and one more than ``k`` as none lists itself."""
+    return lambda cells: top_k_per_group(cells, "user_id", weight or F.lit(1), "item_id", k + 1)
+
+
+def may_rank(k: int) -> Column:
+    """For use in ``keep``: false for a pair whose only shared user has ``k`` better items to offer."""
+    return (F.col("shared_users") > 1) | (F.col("place") <= k)
+
+
 @dataclass(frozen=True)
 class Shape:
     """Sizes of a set of histories.
@@ -67,190 +83,202 @@ class Shape:
     all_pairs: float
 
 
-def no_leaders(cells: DataFrame) -> DataFrame:
-    """The leaders for a caller that has no use for pairs with a single shared user."""
-    return cells.limit(0)
-
-
 class Histories:
-    """One row ("cell") per ``(user_id, item_id)``, with any weight columns, stored once for reuse.
+    """One row ("cell") per ``user_id, item_id``, with any non-null weight columns, stored once for reuse.
 
-    Attributes:
-        rows: The cells as given.
-        cells: Those with both ids, which are the ones that form pairs.
+    Args:
+        cells: The cells. Those with a null id count in totals, but form no pairs.
+        item_totals: Named aggregates over an item's cells, to be kept in :attr:`items`.
     """
 
-    def __init__(self, cells: DataFrame) -> None:
-        self.limits = Limits.of(cells.sparkSession)
-        self.rows = materialize(cells)
-        self.cells = self.rows.where(F.col("user_id").isNotNull() & F.col("item_id").isNotNull())
+    def __init__(self, cells: DataFrame, item_totals: Sequence[Column] = ()) -> None:
+        self._limits = Limits.of(cells.sparkSession)
+        self._item_totals = item_totals
+        self._rows = materialize(cells)
+        self.cells = self._rows.where(F.col("user_id").isNotNull() & F.col("item_id").isNotNull())
+
+    @cached_property
+    def items(self) -> DataFrame:
+        """Per item: its ``item_users``, the item totals and an integer ``code`` that sorts like its id."""
+        per_item = self._rows.where(F.col("item_id").isNotNull()).groupBy("item_id")
+        totals = per_item.agg(F.count("user_id").alias("item_users"), *self._item_totals)
+        return materialize(totals.orderBy("item_id").withColumn("code", F.monotonically_increasing_id()))
+
+    @property
+    def audiences(self) -> DataFrame:
+        """``item_id, item_users`` for every item that has a user."""
+        return self.items.where(F.col("item_users") > 0).select("item_id", "item_users")
 
     @cached_property
     def shape(self) -> Shape:
         """The sizes that decide how the work is split."""
         size, pairs = F.col("size"), F.pow("size", 2)
-        sizes = self.rows.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(F.count("item_id").alias("size"))
-        of_users = sizes.agg(
+        sizes = self._rows.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(F.count("item_id").alias("size"))
+        summary = sizes.agg(
             F.count("*").alias("users"),
             F.count_if(size > 0).alias("baskets"),
             F.sum(size).alias("cells"),
             F.max(size).alias("longest"),
-            F.sum(F.when(size <= self.limits.history_block, pairs)).alias("short_pairs"),
+            F.sum(F.when(size <= self._limits.history_block, pairs)).alias("short_pairs"),
             F.sum(pairs).alias("all_pairs"),
-        )
-        of_items = self.cells.groupBy("item_id").count().agg(F.max("count").alias("widest"))
-        first, second = of_users.unionByName(of_items, allowMissingColumns=True).collect()
-        return Shape(**{name: value or second[name] or 0 for name, value in first.asDict().items()})
-
-    @cached_property
-    def audiences(self) -> DataFrame:
-        """``item_id, item_users`` for every item that has a user."""
-        return materialize(self.cells.groupBy("item_id").agg(F.count("*").alias("item_users")))
+        ).withColumn("widest", self.items.agg(F.max("item_users")).scalar())
+        return Shape(**{name: value or 0 for name, value in summary.collect()[0].asDict().items()})
 
     @cached_property
     def long_users(self) -> DataFrame | None:
-        """``user_id, _size`` for the histories that do not fit one block; ``None`` if all do."""
-        if self.shape.longest <= self.limits.history_block:
+        """``user_id, history_size`` for the histories that do not fit one block; ``None`` if all do."""
+        if self.shape.longest <= self._limits.history_block:
             return None
-        sizes = self.cells.groupBy("user_id").agg(F.count("*").alias("_size"))
-        return materialize(sizes.where(F.col("_size") > self.limits.history_block))
-
-    @cached_property
-    def short_cells(self) -> DataFrame:
-        """The cells of the histories that fit one block."""
-        return self.cells if self.long_users is None else join_lookup(self.cells, self.long_users, "user_id", "left_anti")
+        sizes = self.cells.groupBy("user_id").agg(F.count("*").alias("history_size"))
+        return materialize(sizes.where(F.col("history_size") > self._limits.history_block))
 
-    @cached_property
-    def long_cells(self) -> DataFrame:
-        """The cells of the other histories."""
-        return self.cells.limit(0) if self.long_users is None else join_lookup(self.cells, self.long_users, "user_id", "left_semi")
+    def tasks(self, rows: float) -> int:
+        """The number of tasks over which to spread so many unpacked rows."""
+        spark = self.cells.sparkSession
+        most = _MOST_TASKS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+        return min(most, max(spark.sparkContext.defaultParallelism, math.ceil(rows / self._limits.pairs_per_task)))
 
     def pair_sums(
         self,
         products: Products | None = None,
         *,
+        min_users: int = 1,
         drivers: DataFrame | None = None,
         driving: Column | None = None,
+        involving: Column | None = None,
+        carry: Mapping[str, Column] | None = None,
         leaders: Selection | None = None,
-        thin: Selection | None = None,
+        keep: Selection | None = None,
     ) -> DataFrame:
         """One row per ordered pair of different items with a user in common.
 
-        The columns are ``driver_item_id``, ``also_item_id``, ``shared_users`` and one per product.
+        The columns are ``driver_item_id``, ``also_item_id``, their audiences ``driver_users`` and
+        ``also_users``, the number of ``shared_users``, the products and whatever is carried.
 
         Args:
             products: Maps a result column to ``(x, y)``. It is the sum, over the shared users, of
                 weight ``x`` of the driver item's cell times weight ``y`` of the also item's cell.
-            drivers: Stored table with one row per ``item_id`` whose pairs are wanted; by default
-                all are. Its other columns are carried into the result.
-            driving: Condition on the cells that count on the driver item's side; by default all do.
+            min_users: Items with a smaller audience are left out on both sides.
+            drivers: One row per ``item_id`` whose pairs are wanted. Its other columns are carried.
+            driving: Only cells that meet this condition count on the driver item's side.
+            involving: Two cells are only paired if at least one of them meets this condition.
+            carry: Further result columns, computed once per driver item from :attr:`items`.
             leaders: Picks cells from the long histories. A pair may then be left out if it has one
                 shared user, whose history is long, and neither item is among that history's leaders.
-            thin: Drops pairs that the caller will not need. It is applied wherever all pairs of a
-                driver item are in one task, so it may rank them without a shuffle.
+            keep: Ranks or otherwise thins out the sums where they arise. It sees codes in place of
+                ids and no audiences. It also sees ``place``: the least index, from 0, of the also
+                item in a shared user's history, sorted by weight descending and then by id.
         """
-        products = products or {}
-        carried = [name for name in drivers.columns if name != "item_id"] if drivers is not None else []
-        sums = _Sums(products, carried)
-
-        cells = self.cells.withColumn("_drives", F.lit(True) if driving is None else driving)
-        if drivers is not None:
-            cells = join_lookup(cells, drivers.withColumn("_wanted", F.lit(True)), "item_id", "left")
-            cells = cells.withColumn("_drives", F.col("_drives") & F.col("_wanted").isNotNull())
+        items, carried = self._item_plan(min_users, drivers, carry or {})
+        sums = _Sums(products or {}, carried, involving)
+        cells = join_lookup(self.cells, items, "item_id")
+        if driving is not None:
+            cells = cells.withColumn("_drives", F.col("_drives") & driving)
 
         tasks = self.tasks(self.shape.short_pairs if leaders else self.shape.all_pairs)
-        hot_items = self._hot_items(tasks)
-        probes = _Probes(self, cells, sums, leaders) if leaders and self.long_users is not None else None
-
-        owned = F.lit(True)
+        hot_audience = max(self._limits.hot_item_users, self.shape.cells // tasks)
+        owned = F.col("item_users") <= hot_audience
+        probes = _Probes(cells, self.long_users, sums, leaders) if leaders and self.long_users is not None else None
         if probes:
             cells = probes.mark(cells)
             owned &= F.col("_anchor").isNull()
-        if hot_items is not None:
-            cells = cells.join(F.broadcast(hot_items), "item_id", "left")
-            owned &= F.col("_hot").isNull()
-        packed = self._with_partners(cells.withColumn("_owned", owned), sums.partner)
-
-        # Sorting by item keeps the aggregation's memory access local, which about halves its time.
-        by_owner = packed.where("_owned").repartition(tasks, "item_id").sortWithinPartitions("item_id")
-        pairs = sums.total(sums.unpack(by_owner))
-        if thin:
-            pairs = thin(pairs)
-        if probes:
-            return pairs.unionByName(probes.total(sums.unpack(packed.where("NOT _owned"))))
-        if hot_items is not None:
-            return pairs.unionByName(sums.total(sums.unpack(packed.where("NOT _owned"))))
-        return pairs
-
-    def tasks(self, pairs: float) -> int:
-        """The number of tasks over which to spread so many unpacked rows."""
-        spark = self.cells.sparkSession
-        most = _MOST_TASKS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
-        return min(most, max(spark.sparkContext.defaultParallelism, math.ceil(pairs / self.limits.pairs_per_task)))
-
-    def _hot_items(self, tasks: int) -> DataFrame | None:
-        """Items with more than one task's share of the cells, so fewer than ``tasks`` of them."""
-        limit = max(self.limits.hot_item_users, self.shape.cells / tasks)
-        if self.shape.widest <= limit:
-            return None
-        return self.audiences.where(F.col("item_users") > limit).select("item_id", F.lit(True).alias("_hot"))
-
-    def _with_partners(self, cells: DataFrame, partner: Column) -> DataFrame:
-        """Each driving cell once per block of its history, with that block packed as ``_partners``."""
-        whole_history = F.collect_list(partner).over(Window.partitionBy("user_id"))
+        packed = self._with_partners(cells.withColumn("_owned", owned), sums)
+
+        # Sorting by item keeps the memory access of the aggregation, and of any later sort, local.
+        by_owner = packed.where("_owned").repartition(tasks, "code").sortWithinPartitions("code")
+        parts = [sums.total(sums.unpack(by_owner))]
+        if probes or self.shape.widest > hot_audience:
+            parts.append((probes or sums).total(sums.unpack(packed.where("NOT _owned"))))
+        return union_all(self._decode(keep(part) if keep else part).drop("place") for part in parts)
+
+    def _item_plan(
+        self, min_users: int, drivers: DataFrame | None, carry: Mapping[str, Column]
+    ) -> tuple[DataFrame, list[str]]:
+        """What a cell needs to know about its item, and the names of the columns to carry."""
+        items = self.items.where(F.col("item_users") >= min_users).withColumns(dict(carry))
+        if drivers is None:
+            return items.withColumn("_drives", F.lit(True)), list(carry)
+        marked = items.join(drivers.withColumn("_drives", F.lit(True)), "item_id", "left")
+        return materialize(marked), [*carry, *drivers.drop("item_id").columns]
+
+    def _with_partners(self, cells: DataFrame, sums: _Sums) -> DataFrame:
+        """Each driving cell once per block of its history, with that block packed into arrays."""
         if self.long_users is None:
-            return cells.withColumn("_partners", whole_history).where("_drives")
+            return sums.pack(cells, "user_id").where("_drives")
+        short = sums.pack(join_lookup(cells, self.long_users, "user_id", "left_anti"), "user_id").where("_drives")
 
-        short = join_lookup(cells, self.long_users, "user_id", "left_anti")
-        long = join_lookup(cells, self.long_users, "user_id")
-        long = long.withColumn("_blocks", F.ceil(F.col("_size") / self.limits.history_block).cast("int"))
-        own_block = bucket(F.col("_blocks"), "item_id")
-        every_block = F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))
+        blocks = F.ceil(F.col("history_size") / self._limits.history_block).cast("int")
+        every_block = F.explode(F.sequence(F.lit(0), blocks - 1))
+        long = join_lookup(cells, self.long_users, "user_id").withColumn("_block", bucket(blocks, "code"))
+        first_of_block = F.col("code") == F.col("_packed_code")[0]
+        packed_blocks = sums.pack(long, "user_id", "_block").where(first_of_block)
 
         # A tile is one block of driving cells against one block of partners, so its size is bounded.
-        tile, tasks = ["user_id", "_from", "_to"], self.tasks(self.shape.all_pairs - self.shape.short_pairs)
-        sources = long.where("_drives").withColumn("_from", own_block).withColumn("_to", every_block)
-        blocks = long.groupBy("user_id", "_blocks", own_block.alias("_to")).agg(
-            F.collect_list(partner).alias("_partners")
-        )
-        tiled = sources.repartition(tasks, *tile).join(blocks.withColumn("_from", every_block), tile)
-        return (
-            short.withColumn("_partners", whole_history)
-            .where("_drives")
-            .unionByName(tiled.select(*cells.columns, "_partners"))
+        tile = ["user_id", "_from", "_to"]
+        sources = long.where("_drives").withColumn("_from", F.col("_block")).withColumn("_to", every_block)
+        partners = packed_blocks.select(
+            "user_id", every_block.alias("_from"), F.col("_block").alias("_to"), *sums.arrays
         )
+        tasks = self.tasks(self.shape.all_pairs - self.shape.short_pairs)
+        return short.unionByName(sources.repartition(tasks, *tile).join(partners, tile).select(*short.columns))
 
+    def _decode(self, pairs: DataFrame) -> DataFrame:
+        """Turn codes back into ids. An item has at most one pair per other item, a skew that Spark splits."""
+        for side in ("driver", "also"):
+            names = self.items.select("code", "item_id", "item_users").toDF("_code", f"{side}_item_id", f"{side}_users")
+            pairs = pairs.withColumnRenamed(f"{side}_item_id", "_code").join(names, "_code").drop("_code")
+        return pairs.select(*PAIR, *(name for name in pairs.columns if name not in PAIR))
 
-@dataclass(frozen=True)
-class _Sums:
-    """The columns of one call of :meth:`Histories.pair_sums`."""
-
-    products: Products
-    carried: list[str]
 
-    @property
-    def driver_weights(self) -> list[str]:
-        return sorted({x for x, _ in self.products.values()})
-
-    @property
-    def partner_columns(self) -> list[Column]:
-        weights = sorted({y for _, y in self.products.values()})
-        return [F.col("item_id").alias("also_item_id"), *(F.col(y).alias(f"_also_{y}") for y in weights)]
-
-    @property
-    def partner(self) -> Column:
-        return F.struct(*self.partner_columns)
-
-    @staticmethod
-    def unpack(packed: DataFrame) -> DataFrame:
-        return packed.select("*", F.inline("_partners")).drop("_partners")
+class _Sums:
+    """Packs, unpacks and adds up the columns of one call of :meth:`Histories.pair_sums`."""
+
+    def __init__(self, products: Products, carried: list[str], involving: Column | None) -> None:
+        self.products, self.carried, self.involving = products, carried, involving
+        self.driver_weights = sorted({x for x, _ in products.values()})
+        self.partner_weights = sorted({y for _, y in products.values()})
+        self._values = ["code", *self.partner_weights]
+        kinds = ["_packed"] if involving is None else ["_packed", "_involved"]
+        self.arrays = [f"{kind}_{value}" for kind in kinds for value in self._values]
+
+    def pack(self, cells: DataFrame, *block: str) -> DataFrame:
+        """Give each cell the codes and weights of its whole block, as parallel arrays, heaviest first."""
+        ordered = Window.partitionBy(*block).orderBy(*map(F.desc, self.partner_weights), "code")
+        whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        values = [F.col(value) for value in self._values]
+        if self.involving is not None:
+            values += [F.when(self.involving, value) for value in values]
+        return cells.withColumns({name: F.collect_list(value).over(whole) for name, value in zip(self.arrays, values)})
+
+    def unpack(self, packed: DataFrame) -> DataFrame:
+        """One row per cell and partner, with the columns of :meth:`as_partner`."""
+        if self.involving is not None:
+            packed = packed.withColumns(
+                {
+                    f"_packed_{v}": F.when(self.involving, F.col(f"_packed_{v}")).otherwise(F.col(f"_involved_{v}"))
+                    for v in self._values
+                }
+            )
+        rows = packed.select("*", F.posexplode("_packed_code").alias("place", "_also_code"))
+        weights = {f"_also_{y}": F.col(f"_packed_{y}")[F.col("place")] for y in self.partner_weights}
+        return rows.withColumns(weights).drop(*self.arrays)
+
+    def as_partner(self) -> list[Column]:
+        """A cell's code and weights, named for the also item's side."""
+        return [F.col(value).alias(f"_also_{value}") for value in self._values]
+
+    def terms(self) -> dict[str, Column]:
+        """What one shared user adds to each product."""
+        return {name: F.col(x) * F.col(f"_also_{y}") for name, (x, y) in self.products.items()}
 
     def total(self, pair_rows: DataFrame, *more_keys: str) -> DataFrame:
-        sums = [F.sum(F.col(x) * F.col(f"_also_{y}")).alias(name) for name, (x, y) in self.products.items()]
+        """One row per pair of codes."""
+        sums = [F.sum(term).alias(name) for name, term in self.terms().items()]
+        pair = F.col("code").alias("driver_item_id"), F.col("_also_code").alias("also_item_id")
         return (
-            pair_rows.where(F.col("item_id") != F.col("also_item_id"))
-            .groupBy(F.col("item_id").alias("driver_item_id"), "also_item_id", *self.carried, *more_keys)
-            .agg(F.count("*").alias("shared_users"), *sums)
+            pair_rows.where(F.col("code") != F.col("_also_code"))
+            .groupBy(*pair, *self.carried, *more_keys)
+            .agg(F.count("*").alias("shared_users"), F.min("place").alias("place"), *sums)
         )
 
 
@@ -262,36 +290,32 @@ class _Probes:
     once that pair has turned up elsewhere.
     """
 
-    def __init__(self, histories: Histories, cells: DataFrame, sums: _Sums, leaders: Selection) -> None:
+    def __init__(self, cells: DataFrame, long_users: DataFrame, sums: _Sums, leaders: Selection) -> None:
+        if sums.involving is not None:
+            raise ValueError("leaders and involving cannot be combined")
         self.sums = sums
-        long = materialize(join_lookup(cells, histories.long_users, "user_id"))
-        chosen = leaders(long.select(*histories.cells.columns)).select(*CELL)
-        self.leaders = materialize(long.join(chosen, CELL, "left_semi"))
+        long = materialize(join_lookup(cells, long_users, "user_id"))
+        self.leaders = materialize(long.join(leaders(long).select(*CELL), CELL, "left_semi"))
         self.followers = long.join(self.leaders.select(*CELL), CELL, "left_anti")
 
-        candidates = join_lookup(
-            self.followers.where("_drives"), histories.audiences.toDF("item_id", "_audience"), "item_id"
-        ).where(F.col("_size") >= _PROBE_RATIO * F.col("_audience"))
-        longest = F.max(F.struct("_size", "user_id", *sums.driver_weights)).alias("_anchor")
-        self.anchors = materialize(candidates.groupBy("item_id", *sums.carried).agg(longest))
+        worth_it = F.col("_drives") & (F.col("history_size") >= _PROBE_RATIO * F.col("item_users"))
+        longest = F.max(F.struct("history_size", "user_id", *sums.driver_weights)).alias("_anchor")
+        self.anchors = materialize(self.followers.where(worth_it).groupBy("code", *sums.carried).agg(longest))
 
     def mark(self, cells: DataFrame) -> DataFrame:
         """Attach each item's anchor to its cells, and stop the anchor cells themselves from driving."""
-        marked = join_lookup(cells, self.anchors.select("item_id", "_anchor"), "item_id", "left")
+        marked = join_lookup(cells, self.anchors.select("code", "_anchor"), "code", "left")
         return marked.withColumn("_drives", F.col("_drives") & ~F.col("_anchor.user_id").eqNullSafe(F.col("user_id")))
 
     def total(self, pair_rows: DataFrame) -> DataFrame:
-        """Sum pair rows of marked cells, and add what the anchors contribute."""
+        """:meth:`_Sums.total` for pair rows of marked cells, with what the anchors contribute."""
         sums = self.sums
-        anchor_cells = self.anchors.select("*", "_anchor.*")
-        with_leaders = join_lookup(anchor_cells, self.leaders.select("user_id", *sums.partner_columns), "user_id")
-        partial = sums.total(pair_rows.unionByName(with_leaders, allowMissingColumns=True), "_anchor")
+        leaders = self.leaders.select("user_id", *sums.as_partner(), F.lit(0).alias("place"))
+        with_leaders = join_lookup(self.anchors.select("*", "_anchor.*"), leaders, "user_id")
+        partial = sums.total(union_all([pair_rows, with_leaders]), "_anchor")
 
-        followers = self.followers.select("user_id", *sums.partner_columns, F.lit(1).alias("_found"))
+        followers = self.followers.select("user_id", F.col("code").alias("also_item_id"), *sums.as_partner())
         probed = partial.select("*", "_anchor.*").join(followers, ["user_id", "also_item_id"], "left")
-        missing = {name: F.col(x) * F.col(f"_also_{y}") for name, (x, y) in sums.products.items()}
-        completed = [
-            (F.col(name) + F.coalesce(part, F.lit(0))).alias(name)
-            for name, part in {"shared_users": F.col("_found"), **missing}.items()
-        ]
-        return probed.select(*PAIR, *sums.carried, *completed)
+        missing = {"shared_users": F.col("_also_code").isNotNull().cast("int"), **sums.terms()}
+        completed = [(F.col(name) + F.coalesce(term, F.lit(0))).alias(name) for name, term in missing.items()]
+        return probed.select(*PAIR, *sums.carried, "place", *completed)

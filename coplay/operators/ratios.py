@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from coplay.functions.numbers import ratio
 from coplay.operators.cooccurrence import CO_COUNT, PlayMatrix
-from coplay.operators.joins import join_lookup, union_all
+from coplay.operators.joins import union_all
 from coplay.operators.pairs import PAIR, Selection
 from coplay.operators.ranking import top_k_per_group, top_neighbors
 from coplay.operators.stats import driver_thresholds
@@ -33,21 +33,15 @@ def relative_threshold_filter(pairs: DataFrame) -> DataFrame:
     return pairs.where(exceeds(F.col("threshold")))
 
 
-def attach_audience(pairs: DataFrame, audience: DataFrame) -> DataFrame:
-    """Add the also item's ``item_users``.
-
-    An item has at most one pair per other item, a skew that adaptive execution splits.
-    """
-    return pairs.join(audience.select(F.col("item_id").alias("also_item_id"), "item_users"), "also_item_id")
-
-
 def attach_item_stats(pairs: DataFrame, audience: DataFrame, thresholds: DataFrame) -> DataFrame:
-    """Add the driver item's ``threshold`` and the also item's ``item_users``.
+    """Add the driver item's ``threshold`` and the also item's ``item_users`` to ready pair counts.
 
-    The threshold is joined first, so that a filter on it runs before the second join.
+    The threshold is joined first, so that a filter on it runs before the second join. An item has
+    at most one pair per other item, a skew that adaptive execution splits.
     """
     limits = thresholds.select(F.col("item_id").alias("driver_item_id"), "threshold")
-    joined = attach_audience(pairs.join(limits, "driver_item_id"), audience)
+    sizes = audience.select(F.col("item_id").alias("also_item_id"), "item_users")
+    joined = pairs.join(limits, "driver_item_id").join(sizes, "also_item_id")
     return joined.select(*pairs.columns, "item_users", "threshold")
 
 
@@ -64,10 +58,10 @@ def probability_ratios(pairs: DataFrame) -> DataFrame:
     return pairs.withColumns(shares).withColumn("adjust_p", ratio("p_y", "p_n"))
 
 
-def score_pairs(pairs: DataFrame, matrix: PlayMatrix) -> DataFrame:
-    """:func:`probability_ratios` for any pair counts, with the totals of ``matrix`` and no threshold."""
-    with_totals = attach_audience(pairs, matrix.items).withColumn("total_users", F.lit(matrix.shape.users).cast("long"))
-    return probability_ratios(with_totals)
+def score_sums(sums: DataFrame, matrix: PlayMatrix) -> DataFrame:
+    """:func:`probability_ratios` for rows of ``matrix.pair_sums``."""
+    totals = {"item_users": F.col("also_users"), "total_users": F.lit(matrix.shape.users).cast("long")}
+    return probability_ratios(sums.withColumns(totals))
 
 
 def scores_of_counts(pairs: DataFrame, items: DataFrame, total_users: int, factor: float) -> DataFrame:
@@ -85,10 +79,9 @@ def ratio_leaders(matrix: PlayMatrix, k: int) -> Selection:
     """
 
     def choose(cells: DataFrame) -> DataFrame:
-        known = join_lookup(cells, matrix.items, "item_id")
         busy = F.col("all_rows") >= math.isqrt(matrix.shape.users)
-        rarest = top_k_per_group(known.where(~busy), ["user_id", "counted"], -F.col("item_users"), "item_id", k + 1)
-        return union_all([known.where(busy), rarest])
+        rarest = top_k_per_group(cells.where(~busy), ["user_id", "counted"], -F.col("item_users"), "item_id", k + 1)
+        return union_all([cells.where(busy), rarest])
 
     return choose
 
@@ -100,9 +93,8 @@ def matrix_scores(
 
     See :meth:`Histories.pair_sums` for ``drivers`` and ``leaders``.
     """
-    items = matrix.items if drivers is None else matrix.items.join(drivers, "item_id", "left_semi")
-    pairs = matrix.pair_sums(CO_COUNT, drivers=items.select("item_id", "row_count"), leaders=leaders)
-    return score_pairs(relative_threshold_filter(driver_thresholds(pairs, factor)), matrix)
+    sums = matrix.pair_sums(CO_COUNT, drivers=drivers, carry={"row_count": F.col("row_count")}, leaders=leaders)
+    return score_sums(relative_threshold_filter(driver_thresholds(sums, factor)), matrix)
 
 
 def nb_scores(plays: DataFrame, factor: float = THRESHOLD_FACTOR) -> DataFrame:

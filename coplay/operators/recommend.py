@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coplay.operators.joins import join_lookup, union_all
+from coplay.operators.joins import join_lookup
 from coplay.operators.labels import without_seeds
 from coplay.operators.pairs import CELL, Histories
 from coplay.operators.ranking import number_rows, top_k_per_group
@@ -33,12 +33,15 @@ def merge_history_lists(histories: Histories, lists: DataFrame, k: int = LIST_LE
         new = totals.where(F.col("mentions") == F.col("n_drivers")).drop("mentions")
         return top_k_per_group(new, "user_id", "score", "item_id", k)
 
+    def gathered(offers: DataFrame) -> DataFrame:
+        return offers.repartition(histories.tasks(histories.shape.cells * k), "user_id").sortWithinPartitions("user_id")
+
     # A short history is brought together before its lists are unpacked; a long one stays spread out.
-    short = join_lookup(histories.short_cells.select(*CELL), packed, "item_id")
-    parts = [best(short.repartition(histories.tasks(histories.shape.cells * k), "user_id").sortWithinPartitions("user_id"))]
-    if histories.long_users is not None:
-        parts.append(best(join_lookup(histories.long_cells.select(*CELL), packed, "item_id")))
-    return union_all(parts)
+    offers = join_lookup(histories.cells.select(*CELL), packed, "item_id")
+    if histories.long_users is None:
+        return best(gathered(offers))
+    short, long = (join_lookup(offers, histories.long_users, "user_id", how) for how in ("left_anti", "left_semi"))
+    return best(gathered(short)).unionByName(best(long))
 
 
 def most_popular_unseen(audiences: DataFrame, seeds: DataFrame, k: int = LIST_LENGTH) -> DataFrame:

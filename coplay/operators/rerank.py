@@ -5,23 +5,24 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coplay.functions.hashing import bucket
-from coplay.operators.joins import join_lookup
 from coplay.operators.labels import without_seeds
 from coplay.operators.pairs import CELL
 from coplay.settings import RANDOM_SEED
 from coplay.sources.scratch import materialize
 
+_PRIOR_USERS = 5
 
-def candidate_features(labelled: DataFrame, seeds: DataFrame, audiences: DataFrame, models: Sequence[str]) -> DataFrame:
+
+def candidate_features(labelled: DataFrame, seeds: DataFrame, models: Sequence[str]) -> DataFrame:
     """One row per user and recommended non-seed item, with ``n_models``, ``hits`` and ``feature_*`` columns.
 
-    No feature looks at a target.
+    ``labelled`` is that of a :class:`~coplay.operators.labels.Trial`. No feature looks at a target.
     """
     features = []
     for model in models:
@@ -32,15 +33,20 @@ def candidate_features(labelled: DataFrame, seeds: DataFrame, audiences: DataFra
             "score": F.log1p(F.max(F.when(listed, F.greatest("score", F.lit(0.0))))),
         }
         features += [F.coalesce(value, F.lit(0.0)).alias(f"feature_{model}_{name}") for name, value in opinions.items()]
+
+    # A confidence of 1 in 1 says less than 8 in 10, so it is shrunk towards zero for rare seeds.
+    evidence = F.col("shared_users") / (F.col("driver_users") + _PRIOR_USERS)
     candidates = labelled.groupBy("user_id", F.col("also_item_id").alias("item_id")).agg(
         sum(F.max((F.col("model") == model).cast("long")) for model in models).alias("n_models"),
         F.max("hits").alias("hits"),
+        F.log(F.max(evidence)).alias("feature_evidence"),
+        F.log(F.max("shared_users")).alias("feature_shared"),
+        F.log(F.max("also_users")).alias("feature_audience"),
         *features,
     )
     per_user = materialize(seeds.groupBy("user_id").agg(F.log(F.count("*")).alias("feature_seeds")))
-    per_item = audiences.select("item_id", F.log1p("item_users").alias("feature_audience"))
-    known = join_lookup(materialize(without_seeds(candidates, seeds)), per_user, "user_id")
-    return join_lookup(known, per_item, "item_id").withColumn("feature_fame", F.pow("feature_audience", 2))
+    known = without_seeds(candidates, seeds).join(per_user, "user_id")
+    return known.withColumn("feature_fame", F.pow("feature_audience", 2))
 
 
 def _fit_log_odds(examples: DataFrame, features: Sequence[str], rows: int, hits: int) -> Column:
@@ -48,7 +54,8 @@ def _fit_log_odds(examples: DataFrame, features: Sequence[str], rows: int, hits:
     if hits in (0, rows):
         return F.lit(math.log((hits + 1) / (rows - hits + 1)))
     data = examples.select(array_to_vector(F.array(*features)).alias("features"), F.col("hits").alias("label"))
-    model = LogisticRegression(maxIter=25, regParam=1e-4, tol=1e-4).fit(data)
+    # With so few features, Newton steps need far fewer passes over the data than a gradient method.
+    model = GeneralizedLinearRegression(family="binomial", regParam=1e-4, tol=0.02).fit(data)
     return sum((F.col(name) * float(w) for name, w in zip(features, model.coefficients)), F.lit(model.intercept))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from coplay.functions.numbers import least_count_of, ratio
 from coplay.operators.itemsets import FrequentBaskets, itemset_text
 from coplay.operators.joins import union_all
-from coplay.operators.pairs import Histories
+from coplay.operators.pairs import PAIR, Histories
 from coplay.operators.plays import baskets
 from coplay.operators.ranking import top_neighbors
 from coplay.operators.similarity import measure_overlap
@@ -24,15 +24,14 @@ SIDES = ["antecedent", "consequent"]
 MEASURES = ["support", "confidence", "lift"]
 
 
-def _measured(counts: DataFrame, frequent: FrequentBaskets) -> DataFrame:
-    """Rules with their measures, from sides with ``freq`` and ``antecedent_freq``."""
-    total = F.lit(frequent.total)
-    confidence = ratio("freq", "antecedent_freq")
-    return counts.join(frequent.items.toDF("consequent", "consequent_freq"), "consequent").select(
+def _measured(counts: DataFrame, total: int) -> DataFrame:
+    """Rules with their measures, from sides with ``shared_users``, ``driver_users`` and ``also_users``."""
+    confidence = ratio("shared_users", "driver_users")
+    return counts.select(
         *SIDES,
-        ratio("freq", total).alias("support"),
+        ratio("shared_users", F.lit(total)).alias("support"),
         confidence.alias("confidence"),
-        ratio(confidence, ratio("consequent_freq", total)).alias("lift"),
+        ratio(confidence, ratio("also_users", F.lit(total))).alias("lift"),
     )
 
 
@@ -53,11 +52,7 @@ def association_rules(
     frequent = FrequentBaskets.of(plays, min_support)
     if max_length > 2:
         return _long_rules(frequent, min_confidence, min_length, max_length)
-
-    antecedents = frequent.items.toDF("item_id", "antecedent_freq")
-    pairs = frequent.pairs(antecedents.withColumn("needed", least_count_of("antecedent_freq", min_confidence)))
-    names = {"driver_item_id": "antecedent", "also_item_id": "consequent", "shared_users": "freq"}
-    return _measured(pairs.where(F.col("shared_users") >= F.col("needed")).withColumnsRenamed(names), frequent)
+    return _measured(frequent.pairs(min_confidence).withColumnsRenamed(dict(zip(PAIR, SIDES))), frequent.total)
 
 
 def _long_rules(frequent: FrequentBaskets, min_confidence: float, min_length: int, max_length: int) -> DataFrame:
@@ -67,9 +62,11 @@ def _long_rules(frequent: FrequentBaskets, min_confidence: float, min_length: in
         .withColumn("consequent", F.explode("items"))
         .select(F.array_remove("items", F.col("consequent")).alias("antecedent"), "consequent", "freq")
     )
-    counts = splits.join(itemsets.toDF("antecedent", "antecedent_freq"), "antecedent")
-    confident = counts.where(F.col("freq") >= least_count_of("antecedent_freq", min_confidence))
-    return _measured(confident.withColumn("antecedent", itemset_text("antecedent")), frequent)
+    counts = splits.join(itemsets.toDF("antecedent", "driver_users"), "antecedent")
+    confident = counts.where(F.col("freq") >= least_count_of("driver_users", min_confidence))
+    rules = confident.join(frequent.items.toDF("consequent", "also_users"), "consequent")
+    named = rules.withColumns({"antecedent": itemset_text("antecedent"), "shared_users": F.col("freq")})
+    return _measured(named, frequent.total)
 
 
 def rule_text() -> Column:

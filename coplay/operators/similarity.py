@@ -11,7 +11,7 @@ from coplay.functions.numbers import least_count_of, nine_decimals, ratio
 from coplay.functions.times import micros, time_slot
 from coplay.operators.cooccurrence import shared_user_top_k
 from coplay.operators.joins import join_lookup, union_all
-from coplay.operators.pairs import CELL, PAIR, Histories, Selection
+from coplay.operators.pairs import CELL, PAIR, Histories, Selection, no_leaders
 from coplay.operators.plays import baskets, greatest_counts
 from coplay.operators.ranking import top_k_per_group, top_neighbors
 from coplay.settings import LIST_LENGTH, RANDOM_SEED
@@ -44,9 +44,12 @@ def cosine_neighbors(plays: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     weights = materialize(counts.select(*CELL, F.log(F.col("play_count").cast("double") + 1).alias("weight")))
     norms = materialize(weights.groupBy("item_id").agg(F.sqrt(F.sum(F.pow("weight", 2))).alias("norm")))
     units = join_lookup(weights, norms, "item_id").select(*CELL, (F.col("weight") / F.col("norm")).alias("weight"))
-    pairs = Histories(units).pair_sums({"cosine": ("weight", "weight")}, leaders=_weight_leaders(k))
-    similarities = pairs.select(*PAIR, F.least("cosine", F.lit(1.0)).alias("similarity"))
-    return top_neighbors(similarities, nine_decimals("similarity"), k)
+    lists = Histories(units).pair_sums(
+        {"cosine": ("weight", "weight")},
+        leaders=_weight_leaders(k),
+        keep=lambda pairs: top_neighbors(pairs, nine_decimals("cosine"), k),
+    )
+    return lists.select(*PAIR, F.least("cosine", F.lit(1.0)).alias("similarity"), "rank")
 
 
 def assign_sessions(listens: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
@@ -96,13 +99,13 @@ def measure_overlap(pairs: DataFrame, histories: Histories) -> DataFrame:
 
 
 def similar_audiences(
-    plays: DataFrame, min_jaccard: float = 0.3, min_users: int = 5, bands: int = 48, seed: int = RANDOM_SEED
+    plays: DataFrame, min_jaccard: float = 0.3, min_users: int = 5, bands: int = 72, seed: int = RANDOM_SEED
 ) -> DataFrame:
     """``item_a, item_b, shared_users, jaccard`` for item pairs whose audiences largely agree.
 
-    Candidates are the items that agree in one of ``bands`` pairs of MinHash values (Broder, 1997),
-    and each is then measured exactly. A pair is missed with probability ``(1 - jaccard ** 2) ** bands``:
-    1% at the default threshold, and less above it.
+    A band is two MinHash values (Broder, 1997), so two items agree in it with probability
+    ``jaccard ** 2``. Candidates are the items that agree in at least two bands, and each is then
+    measured exactly. By default 1% of the pairs at the threshold are missed, and fewer above it.
     """
     histories = Histories(baskets(plays))
     hashed = histories.cells.select("item_id", F.xxhash64(F.lit(seed), "user_id").alias("user_hash"))
@@ -114,9 +117,13 @@ def similar_audiences(
 
     # A bucket is paired like a history, so one that many items fall into is split up.
     members = signatures.where(F.col("users") >= min_users).select(F.explode("keys").alias("user_id"), "item_id")
-    collisions = Histories(members).pair_sums().select(*PAIR).toDF("item_a", "item_b")
-    measured = measure_overlap(materialize(collisions.where(F.col("item_a") < F.col("item_b"))), histories)
+    members = materialize(members)
+    shared_buckets = materialize(members.groupBy("user_id").count().where(F.col("count") > 1))
+    buckets = Histories(join_lookup(members, shared_buckets, "user_id", "left_semi"))
+    collisions = buckets.pair_sums(leaders=no_leaders).where(F.col("shared_users") > 1).select(*PAIR)
+    candidates = collisions.toDF("item_a", "item_b").where(F.col("item_a") < F.col("item_b"))
 
+    measured = measure_overlap(materialize(candidates), histories)
     measured = measured.withColumn("either", F.col("users_a") + F.col("users_b") - F.col("shared_users"))
     similar = measured.where(F.col("shared_users") >= least_count_of("either", min_jaccard))
     return similar.select("item_a", "item_b", "shared_users", ratio("shared_users", "either").alias("jaccard"))

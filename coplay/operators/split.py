@@ -150,8 +150,3 @@ class Split:
     def targets(self) -> DataFrame:
         """The items that a model should find."""
         return one_half(self.halves, "target")
-
-    @cached_property
-    def seed_items(self) -> DataFrame:
-        """The only items whose lists an evaluation looks at."""
-        return materialize(self.seeds.select("item_id").distinct())

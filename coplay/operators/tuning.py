@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 
 from coplay.functions.hashing import bucket, draw_number, uniform
 from coplay.functions.numbers import least_count, least_count_of, ratio
-from coplay.operators.cooccurrence import PlayMatrix, count_copies, count_leaders
+from coplay.operators.cooccurrence import PlayMatrix, count_copies
 from coplay.operators.itemsets import FrequentBaskets
 from coplay.operators.joins import join_lookup
 from coplay.operators.labels import label_lists, mark_hits
 from coplay.operators.metrics import recommended_pairs, with_precision_and_recall
-from coplay.operators.pairs import PAIR, Histories
+from coplay.operators.pairs import PAIR, Histories, heaviest_leaders, may_rank
 from coplay.operators.plays import with_both_ids
 from coplay.operators.ranking import top_k_per_group
 from coplay.operators.ratios import exceeds, matrix_scores, ratio_leaders
@@ -76,11 +76,10 @@ def rule_threshold_sweep(
         for support, column in product(supports, needed)
     ]
 
-    loosest = frequent.items.select("item_id", least_count_of("item_users", min(confidences)).alias("loosest"))
-    pairs = frequent.pairs(loosest).where(shared >= F.col("loosest"))
+    pairs = materialize(frequent.pairs(min(confidences)).select(*PAIR, shared))
     antecedents = frequent.items.withColumns(needed).withColumnRenamed("item_id", "driver_item_id")
-    rules = materialize(pairs.select(*PAIR, shared)).join(antecedents, "driver_item_id")
-    rules = rules.withColumn("confidence", ratio(shared, "item_users").cast("float"))
+    confidence = ratio(shared, "item_users").cast("float")
+    rules = pairs.join(antecedents, "driver_item_id").withColumn("confidence", confidence)
 
     totals = rules.agg(F.array(*(F.count_if(condition) for condition in passes)).alias("totals"))
     n_rules = totals.select(F.posexplode("totals").alias("variant", "n_rules"))
@@ -109,15 +108,19 @@ def cross_validate_cf(plays: DataFrame, folds: int = 5, k: int = LIST_LENGTH, se
     outside = {f"outside_{f}": F.when(F.col("fold") != f, F.col("copies")).otherwise(0) for f in range(folds)}
     cells = count_copies(with_both_ids(plays)).withColumn("fold", fold).withColumns(outside).drop("fold", "copies")
     fold_bit = F.expr("shiftleft(1L, fold)")
-    pairs = Histories(cells).pair_sums(
-        {f"count_{f}": (weight, "counted") for f, weight in enumerate(outside)},
-        drivers=materialize(seeds.groupBy("item_id").agg(F.bit_or(fold_bit).alias("seed_in"))),
-        leaders=count_leaders(k),
+    counts = {f"count_{f}": (weight, "counted") for f, weight in enumerate(outside)}
+
+    def rank_per_fold(pairs: DataFrame) -> DataFrame:
+        per_fold = pairs.where(may_rank(k)).select("*", F.posexplode(F.array(*counts)).alias("fold", "co_count"))
+        wanted = per_fold.where((F.col("co_count") > 0) & (F.col("seed_in").bitwiseAND(fold_bit) != 0))
+        return top_k_per_group(wanted, ["driver_item_id", "fold"], "co_count", "also_item_id", k)
+
+    ranked = Histories(cells).pair_sums(
+        counts,
+        drivers=seeds.groupBy("item_id").agg(F.bit_or(fold_bit).alias("seed_in")),
+        leaders=heaviest_leaders(k, "counted"),
+        keep=rank_per_fold,
     )
-    counts = F.posexplode(F.array(*(f"count_{f}" for f in range(folds)))).alias("fold", "co_count")
-    per_fold = pairs.select(*PAIR, "seed_in", counts)
-    wanted = per_fold.where((F.col("co_count") > 0) & (F.col("seed_in").bitwiseAND(fold_bit) != 0)).drop("seed_in")
-    ranked = top_k_per_group(wanted, ["driver_item_id", "fold"], "co_count", "also_item_id", k)
 
     def list_key(item: str) -> Column:
         return F.struct("fold", F.col(item).alias("item_id")).alias("list_key")
@@ -169,7 +172,8 @@ def confidence_intervals(
     drawn = per_bucket.withColumn("resample", F.explode(F.sequence(F.lit(0), F.lit(resamples))))
     drawn = drawn.withColumn("draw", uniform(seed, "bucket", "resample")).withColumn("weight", weight)
     pooled = drawn.groupBy("model", "resample").agg(*(F.sum(F.col(c) * F.col("weight")).alias(c) for c in counts))
-    values = with_precision_and_recall(pooled).unpivot(["model", "resample"], ["precision", "recall"], "metric", "value")
+    measured = with_precision_and_recall(pooled)
+    values = measured.unpivot(["model", "resample"], ["precision", "recall"], "metric", "value")
 
     resampled, tail = F.when(resample > 0, F.col("value")), (1 - level) / 2
     return values.groupBy("model", "metric").agg(

@@ -23,7 +23,8 @@ def merge_play_counts(target: DataFrame, changes: DataFrame) -> DataFrame:
     old = target.select(*CELL, F.col("play_count").alias("old_count"), F.lit(True).alias("known"))
     merged = old.join(latest_changes(changes, CELL, ["play_count"]), CELL, "full")
     count = F.coalesce("play_count", "old_count")
-    action = F.when(F.isnull("known"), "inserted").when(count.eqNullSafe(F.col("old_count")), "kept").otherwise("updated")
+    unchanged = count.eqNullSafe(F.col("old_count"))
+    action = F.when(F.isnull("known"), "inserted").when(unchanged, "kept").otherwise("updated")
     return merged.select(*CELL, count.alias("play_count"), action.alias("action"))
 
 

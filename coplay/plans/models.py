@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from coplay.operators.cooccurrence import CO_COUNT, PlayMatrix, cf_top_k, count_leaders, pair_counts, rank_by_count
+from coplay.operators.cooccurrence import PlayMatrix, cf_top_k, pair_counts, rank_by_count, top_counts
 from coplay.operators.models import stack_lists
 from coplay.operators.ratios import nb_top_k, rank_by_ratio, scores_of_counts
 from coplay.operators.recommend import merge_history_lists
@@ -49,7 +49,7 @@ def build_all_models(
     """
     matrix = PlayMatrix(warehouse.spark.read.parquet(plays_path))
     pairs = warehouse.save("pair_counts", pair_counts(matrix))
-    audience = warehouse.save("item_audience", matrix.items)
+    audience = warehouse.save("item_audience", matrix.items.select("item_id", "item_users", "row_count"))
     scores = warehouse.save("nb_scores", scores_of_counts(pairs, audience, matrix.shape.users, factor))
     return stack_lists(
         {
@@ -76,5 +76,4 @@ def publish_rules(
 def recommend_for_users(warehouse: Warehouse, plays: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """Rebuild ``user_recommendations``: ``k`` new items for every user, from the CF lists of their history."""
     matrix = PlayMatrix(plays)
-    lists = rank_by_count(matrix.pair_sums(CO_COUNT, leaders=count_leaders(k)), k)
-    return warehouse.save("user_recommendations", merge_history_lists(matrix, lists, k))
+    return warehouse.save("user_recommendations", merge_history_lists(matrix, top_counts(matrix, k), k))

@@ -64,4 +64,5 @@ CATALOG_MATCH_AUDIT_SQL = """
                  (SELECT count(*) FROM play_triplets p WHERE p.item_id = i.item_id) AS play_rows,
                  (SELECT count(DISTINCT user_id) FROM play_triplets p WHERE p.item_id = i.item_id) AS item_users,
                  (SELECT count(DISTINCT c) FROM song_catalog c WHERE c.item_id = i.item_id) AS catalog_versions
-          FROM (SELECT item_id FROM play_triplets UNION SELECT item_id FROM song_catalog) i WHERE item_id IS NOT NULL)"""
+          FROM (SELECT item_id FROM play_triplets UNION SELECT item_id FROM song_catalog) i
+          WHERE item_id IS NOT NULL)"""

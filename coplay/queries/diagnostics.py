@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coplay.operators import diagnostics
 from coplay.operators.cooccurrence import PlayMatrix
-from coplay.operators.labels import Trial, label_lists
-from coplay.operators.models import MODELS, stack_lists, train_models, train_rule_lists
+from coplay.operators.labels import Trial, label_lists, seed_items
+from coplay.operators.models import ENTRY, MODELS, train_models
 from coplay.operators.split import Split, training_rows_anti
 from coplay.queries import sql
-from coplay.settings import ModelSettings
 from coplay.sources.dataset import Dataset
 from coplay.sources.scratch import materialize
 
@@ -43,7 +42,7 @@ METRICS_BY_HISTORY_SIZE_SQL = f"""{sql.WITH_TRIAL},
 def recall_by_song_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each model's hits come from famous songs or from the long tail."""
     trial = _trial(spark, data_dir)
-    return diagnostics.metrics_by_popularity(trial.labelled, trial.targets, trial.matrix.items, MODELS)
+    return diagnostics.metrics_by_popularity(trial.labelled, trial.targets, trial.matrix.audiences, MODELS)
 
 
 RECALL_BY_SONG_POPULARITY_SQL = f"""{sql.WITH_TRIAL},
@@ -60,7 +59,7 @@ def confidence_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether more confident rules really hit more often."""
     data = Dataset(spark, data_dir)
     split = Split(data.plays, data.panel)
-    lists = materialize(train_rule_lists(PlayMatrix(split.training), ModelSettings(), split.seed_items))
+    lists = materialize(train_models(PlayMatrix(split.training), drivers=seed_items(split.seeds), models=["ar"]))
     return diagnostics.confidence_calibration(label_lists(lists, split.seeds, split.targets))
 
 
@@ -85,7 +84,8 @@ _MERGED_LISTS = sql.top_ten(
     "model, user_id",
 )
 RANKING_QUALITY_SQL = f"""{sql.WITH_TRIAL},
-    found AS (SELECT model, user_id, list(rank ORDER BY rank) AS places FROM ({_MERGED_LISTS}) WHERE hits > 0 GROUP BY ALL),
+    found AS (
+        SELECT model, user_id, list(rank ORDER BY rank) AS places FROM ({_MERGED_LISTS}) WHERE hits > 0 GROUP BY ALL),
     users AS (
         SELECT user_id, m, unnest(['cf', 'nb', 'ar']) AS model
         FROM (SELECT user_id, least(10, count(*)) AS m FROM targets SEMI JOIN seeds USING (user_id) GROUP BY ALL)),
@@ -103,7 +103,7 @@ def model_list_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the three trained models agree on what to recommend."""
     data = Dataset(spark, data_dir)
     matrix = PlayMatrix(training_rows_anti(data.plays, data.panel))
-    return diagnostics.list_overlap(stack_lists(train_models(matrix, ModelSettings())), MODELS)
+    return diagnostics.list_overlap(train_models(matrix), MODELS)
 
 
 MODEL_LIST_OVERLAP_SQL = f"""{sql.WITH_TRIAL},
@@ -112,7 +112,8 @@ MODEL_LIST_OVERLAP_SQL = f"""{sql.WITH_TRIAL},
         SELECT a.model AS model_a, b.model AS model_b, len(list_intersect(a.songs, b.songs)) AS shared,
                len(a.songs) + len(b.songs) AS lengths, a.songs[1] = b.songs[1] AS same
         FROM lists a JOIN lists b USING (driver_item_id))
-    SELECT model_a, model_b, count(shared) AS shared_drivers, CAST(coalesce(sum(shared), 0) AS BIGINT) AS shared_entries,
+    SELECT model_a, model_b, count(shared) AS shared_drivers,
+           CAST(coalesce(sum(shared), 0) AS BIGINT) AS shared_entries,
            count(*) FILTER (same) AS same_first, avg(shared / (lengths - shared)) AS mean_jaccard
     FROM (VALUES ('ar', 'cf'), ('ar', 'nb'), ('cf', 'nb')) couples(model_a, model_b)
     LEFT JOIN compared USING (model_a, model_b) GROUP BY ALL"""
@@ -122,8 +123,8 @@ def model_catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the catalogue each trained model reaches, and how strongly it favours popular songs."""
     data = Dataset(spark, data_dir)
     matrix = PlayMatrix(training_rows_anti(data.plays, data.panel))
-    entries = materialize(stack_lists(train_models(matrix, ModelSettings())))
-    return diagnostics.catalog_coverage(entries, data.catalog, matrix.items, MODELS)
+    entries = materialize(train_models(matrix).select(*ENTRY))
+    return diagnostics.catalog_coverage(entries, data.catalog, matrix.audiences, MODELS)
 
 
 MODEL_CATALOG_COVERAGE_SQL = f"""{sql.WITH_TRIAL},

@@ -35,7 +35,8 @@ def session_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SESSION_NEIGHBORS_SQL = f"""
     WITH steps AS (
-        SELECT *, played_at > lag(played_at) OVER (PARTITION BY user_id ORDER BY played_at) + INTERVAL 30 MINUTE AS opens
+        SELECT *,
+               played_at > lag(played_at) OVER (PARTITION BY user_id ORDER BY played_at) + INTERVAL 30 MINUTE AS opens
         FROM listen_events WHERE user_id IS NOT NULL AND item_id IS NOT NULL AND played_at IS NOT NULL),
     sessions AS (
         SELECT (user_id, count(*) FILTER (opens) OVER (PARTITION BY user_id ORDER BY played_at)) AS session, item_id

@@ -44,7 +44,8 @@ TRIPLET_QUALITY_SUMMARY_SQL = """
     FROM (SELECT count(*) AS total_rows, count(DISTINCT user_id) AS total_users, count(DISTINCT item_id) AS total_items,
                  count(*) - count(user_id) AS null_users, count(*) - count(item_id) AS null_items,
                  count(*) - count(play_count) AS null_plays, count(*) FILTER (play_count <= 0) AS nonpositive_plays,
-                 (SELECT count(*) FROM filled) AS cells, (SELECT count(*) FROM filled WHERE copies > 1) AS repeated_cells
+                 (SELECT count(*) FROM filled) AS cells,
+                 (SELECT count(*) FROM filled WHERE copies > 1) AS repeated_cells
           FROM play_triplets)"""
 
 

@@ -108,7 +108,9 @@ def _quoted_fields(table: str, width: int) -> str:
 
 
 def _lenient_fields(table: str, sep: str, width: int) -> str:
-    fields = ", ".join(f"nullif(nullif(split_part(raw_line, {sep}, {n}), ''), '\\N') AS f{n}" for n in range(1, width + 1))
+    fields = ", ".join(
+        f"nullif(nullif(split_part(raw_line, {sep}, {n}), ''), '\\N') AS f{n}" for n in range(1, width + 1)
+    )
     return f"SELECT {fields} FROM {table} WHERE NOT regexp_full_match(raw_line, '[ \\t]*')"
 
 
@@ -150,7 +152,8 @@ ARTISTS = """
 MODELS = f"""
     pairs AS ({pair_counts("training")}),
     items AS (
-        SELECT item_id, count(DISTINCT user_id) AS item_users, count(play_count) AS row_count FROM training GROUP BY ALL),
+        SELECT item_id, count(DISTINCT user_id) AS item_users, count(play_count) AS row_count
+        FROM training GROUP BY ALL),
     scored AS (
         SELECT driver_item_id, also_item_id, co_count, b.item_users, total_users, a.row_count,
                {threshold("a.row_count")} AS threshold, co_count / b.item_users AS p_y,

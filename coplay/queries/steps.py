@@ -95,7 +95,8 @@ MIN_COOCCURRENCE_SQL = f"{sql.WITH_MODELS} FROM pairs WHERE co_count >= 2"
 def attach_item_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair count, with the first song's threshold and the second song's audience."""
     matrix = cooccurrence.PlayMatrix(Dataset(spark, data_dir).plays)
-    return ratios.attach_item_stats(cooccurrence.pair_counts(matrix), matrix.items, stats.driver_thresholds(matrix.items))
+    thresholds = stats.driver_thresholds(matrix.items)
+    return ratios.attach_item_stats(cooccurrence.pair_counts(matrix), matrix.audiences, thresholds)
 
 
 _PAIR_STATS = "driver_item_id, also_item_id, co_count, item_users, threshold"

@@ -62,7 +62,8 @@ def import_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return loader.import_rejects(spark, Dataset(spark, data_dir).play_files(), loader.PLAYS_FEED)
 
 
-IMPORT_REJECTS_SQL = f"{sql.WITH_DELIVERIES} SELECT file_name, raw_line, reason FROM checked_plays WHERE reason IS NOT NULL"
+IMPORT_REJECTS_SQL = f"""{sql.WITH_DELIVERIES}
+    SELECT file_name, raw_line, reason FROM checked_plays WHERE reason IS NOT NULL"""
 
 
 def materialize_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,7 +125,8 @@ EXPORT_QUERY_DIRECTORY_SQL = f"{sql.WITH_DELIVERIES} {sql.ar_lists('FROM importe
 def merge_part_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the delivered play files, evened out into one file per core."""
     folder = unused_folder(spark, "merged")
-    exports.merge_part_files(spark, Dataset(spark, data_dir).play_files(), folder, spark.sparkContext.defaultParallelism)
+    source = Dataset(spark, data_dir).play_files()
+    exports.merge_part_files(spark, source, folder, spark.sparkContext.defaultParallelism)
     return text.read_lines(spark.read, folder).select("raw_line")
 
 

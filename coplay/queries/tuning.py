@@ -26,7 +26,8 @@ def nb_factor_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 NB_FACTOR_SWEEP_SQL = sql.WITH_TRIAL + " UNION ALL ".join(
-    f"""SELECT CAST({factor} AS DOUBLE) AS factor, (SELECT count(*) FROM ({sql.nb_lists(factor)})) AS list_rows, {_OUTCOME}
+    f"""SELECT CAST({factor} AS DOUBLE) AS factor,
+               (SELECT count(*) FROM ({sql.nb_lists(factor)})) AS list_rows, {_OUTCOME}
         FROM ({sql.outcome(sql.labelled(sql.nb_lists(factor)))})"""
     for factor in FACTORS
 )

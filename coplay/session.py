@@ -7,9 +7,17 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 RECOMMENDED_CONF = {
+    # Joins with a known hot key are salted by the library; milder skew is left to adaptive execution.
     "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Iterations and micro-batches repeat their stages, whose compiled code is then worth keeping.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Keeps the ids that a stream has seen on disk instead of on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
