@@ -121,7 +121,8 @@ def walk_from_seeds(lists: DataFrame, seeds: DataFrame, steps: int = 3, k: int =
     ``score`` is the exact sum of the chances of being at the item after each of ``steps`` steps.
     """
     moves = transitions(lists)
-    starts = seeds.select(*CELL, F.lit(1.0).alias("mass"))
+    shares = materialize(seeds.groupBy("user_id").agg((1 / F.count("*")).alias("mass")))
+    starts = join_lookup(seeds.select(*CELL), shares, "user_id")
 
     # Sending a new walker off before every step adds the visits of all lengths up in a single chain.
     walkers = starts
@@ -132,7 +133,4 @@ def walk_from_seeds(lists: DataFrame, seeds: DataFrame, steps: int = 3, k: int =
         if step < steps:
             walkers = materialize(arrived.union(starts).groupBy(*CELL).agg(F.sum("mass").alias("mass")))
     visits = without_seeds(arrived.groupBy(*CELL).agg(F.sum("mass").alias("mass")), seeds)
-
-    n_seeds = materialize(seeds.groupBy("user_id").agg(F.count("*").alias("n_seeds")))
-    scores = visits.join(n_seeds, "user_id").select(*CELL, (F.col("mass") / F.col("n_seeds")).alias("score"))
-    return top_k_per_group(scores, "user_id", nine_decimals("score"), "item_id", k)
+    return top_k_per_group(visits.withColumnRenamed("mass", "score"), "user_id", nine_decimals("score"), "item_id", k)

@@ -8,9 +8,10 @@ the longest history to a single task. Here instead:
 * A **long history** is cut into blocks of bounded size, which are matched up by many tasks.
 * A **hot item** has no owning task. Its pairs are summed where the histories lie, and only the
   partial sums are shuffled, by pair.
-* A caller that only wants top-k lists names the **leaders** of each long history. Pairs among the
-  other items of that history are then not generated at all. The history is only probed, to
-  complete the sums of pairs that other users bring up, so it no longer costs its length squared.
+* A caller that only wants top-k lists names the **leaders** of each long history. Every other rare
+  item is then paired with just the leaders of its longest history. The rest of that history is only
+  probed, to complete the sums of pairs that other users bring up. So a giant history costs its
+  length, not its length squared.
 
 Every sum that is returned is exact.
 """
@@ -70,8 +71,7 @@ class Shape:
         cells: Cells with both ids.
         longest: Items in the longest history.
         widest: Users of the most heard item.
-        short_pairs: Ordered pairs within the histories that fit one block.
-        all_pairs: Ordered pairs within all histories.
+        pairs: Ordered pairs of cells within a history, over all histories.
     """
 
     users: int
@@ -79,8 +79,7 @@ class Shape:
     cells: int
     longest: int
     widest: int
-    short_pairs: float
-    all_pairs: float
+    pairs: float
 
 
 class Histories:
@@ -112,15 +111,14 @@ class Histories:
     @cached_property
     def shape(self) -> Shape:
         """The sizes that decide how the work is split."""
-        size, pairs = F.col("size"), F.pow("size", 2)
+        size = F.col("size")
         sizes = self._rows.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(F.count("item_id").alias("size"))
         summary = sizes.agg(
             F.count("*").alias("users"),
             F.count_if(size > 0).alias("baskets"),
             F.sum(size).alias("cells"),
             F.max(size).alias("longest"),
-            F.sum(F.when(size <= self._limits.history_block, pairs)).alias("short_pairs"),
-            F.sum(pairs).alias("all_pairs"),
+            F.sum(F.pow(size, 2)).alias("pairs"),
         ).withColumn("widest", self.items.agg(F.max("item_users")).scalar())
         return Shape(**{name: value or 0 for name, value in summary.collect()[0].asDict().items()})
 
@@ -175,14 +173,15 @@ class Histories:
         if driving is not None:
             cells = cells.withColumn("_drives", F.col("_drives") & driving)
 
-        tasks = self.tasks(self.shape.short_pairs if leaders else self.shape.all_pairs)
+        tasks = self.tasks(self.shape.pairs - (self.shape.longest**2 if leaders else 0))
         hot_audience = max(self._limits.hot_item_users, self.shape.cells // tasks)
         owned = F.col("item_users") <= hot_audience
-        probes = _Probes(cells, self.long_users, sums, leaders) if leaders and self.long_users is not None else None
-        if probes:
+        probes = None
+        if leaders and self.long_users is not None:
+            probes = _Probes(join_lookup(cells, self.long_users, "user_id"), sums, leaders, tasks)
             cells = probes.mark(cells)
             owned &= F.col("_anchor").isNull()
-        packed = self._with_partners(cells.withColumn("_owned", owned), sums)
+        packed = self._with_partners(cells.withColumn("_owned", owned), sums, tasks)
 
         # Sorting by item keeps the memory access of the aggregation, and of any later sort, local.
         by_owner = packed.where("_owned").repartition(tasks, "code").sortWithinPartitions("code")
@@ -201,7 +200,7 @@ class Histories:
         marked = items.join(drivers.withColumn("_drives", F.lit(True)), "item_id", "left")
         return materialize(marked), [*carry, *drivers.drop("item_id").columns]
 
-    def _with_partners(self, cells: DataFrame, sums: _Sums) -> DataFrame:
+    def _with_partners(self, cells: DataFrame, sums: _Sums, tasks: int) -> DataFrame:
         """Each driving cell once per block of its history, with that block packed into arrays."""
         if self.long_users is None:
             return sums.pack(cells, "user_id").where("_drives")
@@ -219,7 +218,6 @@ class Histories:
         partners = packed_blocks.select(
             "user_id", every_block.alias("_from"), F.col("_block").alias("_to"), *sums.arrays
         )
-        tasks = self.tasks(self.shape.all_pairs - self.shape.short_pairs)
         return short.unionByName(sources.repartition(tasks, *tile).join(partners, tile).select(*short.columns))
 
     def _decode(self, pairs: DataFrame) -> DataFrame:
@@ -290,11 +288,11 @@ class _Probes:
     once that pair has turned up elsewhere.
     """
 
-    def __init__(self, cells: DataFrame, long_users: DataFrame, sums: _Sums, leaders: Selection) -> None:
+    def __init__(self, long_cells: DataFrame, sums: _Sums, leaders: Selection, tasks: int) -> None:
         if sums.involving is not None:
             raise ValueError("leaders and involving cannot be combined")
-        self.sums = sums
-        long = materialize(join_lookup(cells, long_users, "user_id"))
+        self.sums, self.tasks = sums, tasks
+        long = materialize(long_cells)
         self.leaders = materialize(long.join(leaders(long).select(*CELL), CELL, "left_semi"))
         self.followers = long.join(self.leaders.select(*CELL), CELL, "left_anti")
 
@@ -311,7 +309,8 @@ class _Probes:
         """:meth:`_Sums.total` for pair rows of marked cells, with what the anchors contribute."""
         sums = self.sums
         leaders = self.leaders.select("user_id", *sums.as_partner(), F.lit(0).alias("place"))
-        with_leaders = join_lookup(self.anchors.select("*", "_anchor.*"), leaders, "user_id")
+        anchor_cells = self.anchors.select("*", "_anchor.*").repartition(self.tasks, "code")
+        with_leaders = join_lookup(anchor_cells, leaders, "user_id")
         partial = sums.total(union_all([pair_rows, with_leaders]), "_anchor")
 
         followers = self.followers.select("user_id", F.col("code").alias("also_item_id"), *sums.as_partner())

@@ -39,7 +39,7 @@ def number_rows(rows: DataFrame, group: str, order: Sequence[Column | str]) -> D
     """
     limit = Limits.of(rows.sparkSession).rows_per_key
     if not rows.groupBy(group).count().where(F.col("count") > limit).isEmpty():
-        return _number_by_ranges(rows, group, order)
+        return number_by_ranges(rows, group, order)
     ordered = Window.partitionBy(group).orderBy(*order)
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return rows.withColumns(
@@ -47,8 +47,11 @@ def number_rows(rows: DataFrame, group: str, order: Sequence[Column | str]) -> D
     )
 
 
-def _number_by_ranges(rows: DataFrame, group: str, order: Sequence[Column | str]) -> DataFrame:
-    """Sort across many tasks, then shift each task's numbers by the group's rows in earlier tasks."""
+def number_by_ranges(rows: DataFrame, group: str, order: Sequence[Column | str]) -> DataFrame:
+    """:func:`number_rows` for groups that are known to be large.
+
+    The rows are sorted across many tasks, and each task's numbers shifted by the group's rows in earlier tasks.
+    """
     places = {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
     ordered = materialize(rows.orderBy(group, *order).withColumns(places))
     spans = ordered.groupBy(F.col(group).alias("_group"), F.col("_range").alias("_span")).agg(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from coplay.operators.joins import join_lookup
 from coplay.operators.labels import without_seeds
 from coplay.operators.pairs import CELL, Histories
-from coplay.operators.ranking import number_rows, top_k_per_group
+from coplay.operators.ranking import number_by_ranges, top_k_per_group
 from coplay.settings import LIST_LENGTH
 from coplay.sources.scratch import materialize
 
@@ -51,7 +51,7 @@ def most_popular_unseen(audiences: DataFrame, seeds: DataFrame, k: int = LIST_LE
     the first ``k`` and every seed for one more, so no user is ever compared with the whole chart.
     """
     order = [F.desc("item_users"), "item_id"]
-    chart = number_rows(audiences.withColumn("chart", F.lit(0)), "chart", order)
+    chart = number_by_ranges(audiences.withColumn("chart", F.lit(0)), "chart", order)
     depth = k + seeds.agg(F.max("position")).scalar()
     top = materialize(chart.where(F.col("position") <= depth).select("position", "item_id", "item_users"))
 

@@ -11,9 +11,10 @@ from coplay.functions.numbers import least_count_of, nine_decimals, ratio
 from coplay.functions.times import micros, time_slot
 from coplay.operators.cooccurrence import shared_user_top_k
 from coplay.operators.joins import join_lookup, union_all
-from coplay.operators.pairs import CELL, PAIR, Histories, Selection, no_leaders
+from coplay.operators.pairs import CELL, PAIR, Histories, Selection
 from coplay.operators.plays import baskets, greatest_counts
 from coplay.operators.ranking import top_k_per_group, top_neighbors
+from coplay.operators.tallies import each_of
 from coplay.settings import LIST_LENGTH, RANDOM_SEED
 from coplay.sources.scratch import materialize
 
@@ -99,28 +100,32 @@ def measure_overlap(pairs: DataFrame, histories: Histories) -> DataFrame:
 
 
 def similar_audiences(
-    plays: DataFrame, min_jaccard: float = 0.3, min_users: int = 5, bands: int = 72, seed: int = RANDOM_SEED
+    plays: DataFrame, min_jaccard: float = 0.3, min_users: int = 5, bands: int = 64, seed: int = RANDOM_SEED
 ) -> DataFrame:
     """``item_a, item_b, shared_users, jaccard`` for item pairs whose audiences largely agree.
 
-    A band is two MinHash values (Broder, 1997), so two items agree in it with probability
-    ``jaccard ** 2``. Candidates are the items that agree in at least two bands, and each is then
-    measured exactly. By default 1% of the pairs at the threshold are missed, and fewer above it.
+    In each band, two MinHash functions (Broder, 1997) each pick one of an item's users. Candidates are
+    the items that pick the same two different users in some band, and each is then measured exactly.
+    One shared user is never enough, so a giant history does not make all its items candidates. With
+    the defaults, at most 2% of the pairs right at the threshold are missed, and far fewer above it.
     """
     histories = Histories(baskets(plays))
     hashed = histories.cells.select("item_id", F.xxhash64(F.lit(seed), "user_id").alias("user_hash"))
-    keys = ", ".join(
-        f"xxhash64(min(xxhash64({2 * band}, user_hash)), min(xxhash64({2 * band + 1}, user_hash)))"
-        for band in range(bands)
+
+    # The last 16 bits of a pick come from the user alone, and show whether two picks are the same user.
+    picks = ", ".join(f"min(shiftleft(xxhash64({n}, user_hash), 16) | (user_hash & 65535))" for n in range(2 * bands))
+    signatures = hashed.groupBy("item_id").agg(F.count("*").alias("users"), F.expr(f"array({picks})").alias("picks"))
+    first, second = F.get("picks", F.col("band") * 2), F.get("picks", F.col("band") * 2 + 1)
+    members = materialize(
+        signatures.where(F.col("users") >= min_users)
+        .withColumn("band", each_of(range(bands)))
+        .where(first.bitwiseXOR(second).bitwiseAND(65535) != 0)
+        .select(F.xxhash64(first, second).alias("user_id"), "item_id")
     )
-    signatures = hashed.groupBy("item_id").agg(F.count("*").alias("users"), F.expr(f"array({keys})").alias("keys"))
 
     # A bucket is paired like a history, so one that many items fall into is split up.
-    members = signatures.where(F.col("users") >= min_users).select(F.explode("keys").alias("user_id"), "item_id")
-    members = materialize(members)
     shared_buckets = materialize(members.groupBy("user_id").count().where(F.col("count") > 1))
-    buckets = Histories(join_lookup(members, shared_buckets, "user_id", "left_semi"))
-    collisions = buckets.pair_sums(leaders=no_leaders).where(F.col("shared_users") > 1).select(*PAIR)
+    collisions = Histories(join_lookup(members, shared_buckets, "user_id", "left_semi")).pair_sums().select(*PAIR)
     candidates = collisions.toDF("item_a", "item_b").where(F.col("item_a") < F.col("item_b"))
 
     measured = measure_overlap(materialize(candidates), histories)

@@ -15,9 +15,10 @@ from coplay.operators.split import Split
 from coplay.operators.vectors import TasteSpace
 from coplay.plans.learning import build_listener_segments, evaluate_latent_factors
 from coplay.queries import learning
-from coplay.queries.evaluation import EVALUATE_POPULARITY_BASELINE_SQL
+from coplay.queries.evaluation import COMPARE_MODELS_SQL, EVALUATE_POPULARITY_BASELINE_SQL
 from coplay.queries.sql import WITH_TRIAL
 from coplay.sources.scratch import materialize
+from tests import by_hand
 from tests.helpers import assert_same_rows, bag, connect, frame, plays_of, ranked, taste_rows, users_of
 
 
@@ -113,6 +114,25 @@ def test_segments_recover_planted_tastes(spark, warehouse):
     assert sum(size for _, size in largest) >= 195
 
 
+def test_listeners_of_a_song_tend_to_share_a_segment(spark, folder):
+    segments = dict(learning.listener_segments(spark, folder).select("user_id", "segment").collect())
+    rows = connect(folder).sql("FROM play_triplets").fetchall()
+    assert segments.keys() == by_hand.baskets(rows).keys()
+
+    def agreement(users) -> float:
+        sizes = Counter(segments[user] for user in users).values()
+        return sum(size * (size - 1) for size in sizes) / (len(users) * (len(users) - 1))
+
+    per_song = [agreement(users) for users in by_hand.audiences(rows).values() if len(users) > 1]
+    assert np.mean(per_song) > 3 * agreement(segments)
+
+
+def test_metrics_by_segment_add_up_to_the_overall_comparison(spark, data_root):
+    small = data_root / "sf0.001"
+    sums = learning.metrics_by_segment(spark, str(small)).groupBy("model").sum("recommended", "hit_pairs", "targets")
+    assert set(bag(sums)) == {row[:4] for row in connect(small).sql(COMPARE_MODELS_SQL).fetchall()}
+
+
 def test_reranking_tells_hits_from_misses_and_is_calibrated(spark, folder, ask):
     found = learning.rerank_candidates(spark, folder).toPandas()
     candidates = """

@@ -23,6 +23,7 @@ WITHOUT_SQL = {
     "learned_song_neighbors",
     "listener_segments",
     "metric_confidence_intervals",
+    "metrics_by_segment",
     "rerank_candidates",
     "song_centrality",
 }
