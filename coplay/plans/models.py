@@ -11,6 +11,7 @@ from coplay.operators.recommend import merge_history_lists
 from coplay.operators.rules import MEASURES, SIDES, ar_top_k, association_rules, rule_text
 from coplay.settings import LIST_LENGTH, MIN_CONFIDENCE, MIN_SUPPORT, THRESHOLD_FACTOR
 from coplay.sources import files, schemas
+from coplay.sources.dataset import read_table
 from coplay.sources.exports import export_table_csv
 from coplay.sources.scratch import scratch_scope
 from coplay.sources.text import register_external_table
@@ -47,7 +48,11 @@ def build_all_models(
     ``pair_counts``, ``item_audience`` and ``nb_scores`` are stored on the way; the pairs are counted
     once for both CF and NB.
     """
-    matrix = PlayMatrix(warehouse.spark.read.parquet(plays_path))
+    plays = read_table(warehouse.spark, plays_path, schemas.PLAYS)
+    # The cheap model comes first, so that a wrong argument shows before the pairs are counted.
+    ar_lists = build_ar_model(warehouse, rules_folder, k)
+
+    matrix = PlayMatrix(plays)
     pairs = warehouse.save("pair_counts", pair_counts(matrix))
     audience = warehouse.save("item_audience", matrix.items.select("item_id", "item_users", "row_count"))
     scores = warehouse.save("nb_scores", scores_of_counts(pairs, audience, matrix.shape.users, factor))
@@ -55,7 +60,7 @@ def build_all_models(
         {
             "cf": warehouse.save("cf_lists", rank_by_count(pairs, k)),
             "nb": warehouse.save("nb_lists", rank_by_ratio(scores, k)),
-            "ar": build_ar_model(warehouse, rules_folder, k),
+            "ar": ar_lists,
         }
     )
 

@@ -12,6 +12,11 @@ from coplay.sources.scratch import unused_folder
 from coplay.sources.text import write_delivery
 
 
+def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The columns of ``schema`` from a Parquet table at a path given by a user. A missing column is an error."""
+    return spark.read.parquet(path).select(*schema.names).to(schema)
+
+
 @dataclass(frozen=True)
 class Dataset:
     """The tables ``<folder>/<name>.parquet``, each a file or a folder of files."""

@@ -1,4 +1,4 @@
-"""Questions about folders, on any file system that Spark can reach."""
+"""Folders, on any file system that Spark can reach."""
 
 from __future__ import annotations
 
@@ -25,6 +25,19 @@ def marked_writer(rows: DataFrame) -> DataFrameWriter:
     return rows.write.option(SUCCESS_MARKER_OPTION, "true")
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    file_system, location = locate(spark, path)
+    return file_system.exists(location)
+
+
+def make_folder(spark: SparkSession, folder: str) -> str:
+    """Create a folder, with its parents, unless it exists, and return it."""
+    file_system, location = locate(spark, folder)
+    file_system.mkdirs(location)
+    return folder
+
+
 def children(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names of what lies directly in ``folder``; empty if it does not exist."""
     return sorted(path.getName() for path in _glob(spark, f"{folder}/*"))

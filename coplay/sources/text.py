@@ -95,6 +95,8 @@ def register_external_table(spark: SparkSession, name: str, path: str, schema: S
     typed view, so SQL users get exactly the rows of :func:`scan_delimited`.
     """
     if not spark.catalog.tableExists(name):
+        if not files.exists(spark, path):
+            raise FileNotFoundError(f"{path} does not exist, so a table over it would be empty")
         spark.sql(f"""
             CREATE TABLE IF NOT EXISTS {name}_lines (value STRING) USING text
             OPTIONS (lineSep '\\n', recursiveFileLookup 'true') LOCATION {sql_string(files.qualified(spark, path))}""")

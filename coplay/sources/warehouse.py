@@ -161,7 +161,7 @@ class BatchTable:
         self.spark = warehouse.spark
         self.sql_name = warehouse.sql_name(name)
         self.schema = schema
-        self._folder = warehouse.path("batches", name)
+        self._folder = files.make_folder(self.spark, warehouse.path("batches", name))
         self.spark.sql(f"""
             CREATE TABLE IF NOT EXISTS {self.sql_name} ({schema.toNullable().toDDL()}, batch BIGINT)
             USING parquet PARTITIONED BY (batch) LOCATION {sql_string(self._folder)}""")
@@ -194,7 +194,7 @@ class PartitionedTable:
         self.spark = warehouse.spark
         self.sql_name = warehouse.sql_name(name)
         self._partition_by = partition_by
-        folder = warehouse.path("partitions", name)
+        folder = files.make_folder(self.spark, warehouse.path("partitions", name))
         if not self.spark.catalog.tableExists(self.sql_name):
             self.spark.sql(f"""
                 CREATE TABLE {self.sql_name} ({schema.toNullable().toDDL()}) USING parquet

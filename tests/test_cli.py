@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import pytest
+from pyspark.errors import AnalysisException
+
 from coplay.cli import find_queries, main
 from coplay.sources.warehouse import Warehouse
 from tests.helpers import bag, plays_of, ranked, users_of, write_file
@@ -43,3 +46,17 @@ def test_a_study_stores_all_its_tables_and_prints_the_comparison(spark, tmp_path
     assert {name: spark.table(f"trial.{name}").count() for name in sizes} == sizes
     for model in ("cf", "nb", "ar"):
         assert spark.read.text(str(tmp_path / "warehouse" / "exports" / f"{model}_labels")).count() == 3
+
+
+def test_wrong_inputs_fail_before_anything_is_stored(spark, tmp_path):
+    plays_of(spark, HISTORIES).write.parquet(str(tmp_path / "plays"))
+    spark.range(1).write.parquet(str(tmp_path / "no_panel"))
+    rules = write_file(tmp_path / "rules", "rules.csv", ["A,B,0.1,0.5,1"])
+    common = ["--warehouse", str(tmp_path / "w"), "--plays", str(tmp_path / "plays")]
+    with pytest.raises(FileNotFoundError):
+        main(["build", *common, "--rules", f"{rules}_mistyped"])
+    with pytest.raises(ValueError, match="k must be"):
+        main(["build", *common, "--rules", rules, "-k", "0"])
+    with pytest.raises(AnalysisException, match="user_id"):
+        main(["study", *common, "--panel", str(tmp_path / "no_panel")])
+    assert not any((tmp_path / "w" / "tables").iterdir())
