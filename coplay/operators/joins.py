@@ -8,20 +8,35 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coplay.settings import Limits
+from coplay.settings import RANDOM_SEED, Limits
 from coplay.sources.files import reads_at_most
 from coplay.sources.scratch import materialize
 
 # Bounds the broadcast list of hot keys. A key beyond it holds under 1/10,000 of the rows.
 _MOST_HOT_KEYS = 10_000
 
+# A key that is just hot shows this often in the sample from which hot keys are found.
+_SIGHTINGS = 100
+
+
+def hot_keys(rows: DataFrame, key: str) -> DataFrame:
+    """``hot_key, pieces``: the keys, null included, that are too big for one task, and how many tasks each needs.
+
+    Sizes are estimated from a sample, which saves a shuffle of all keys. They only ever choose a
+    plan, so a wrong guess cannot change a result.
+    """
+    limit = Limits.of(rows.sparkSession).rows_per_key
+    sample = rows.select(F.col(key).alias("hot_key")).sample(min(1.0, _SIGHTINGS / limit), RANDOM_SEED)
+    sizes = sample.groupBy("hot_key").agg(F.ceil(F.count("*") / min(limit, _SIGHTINGS)).alias("pieces"))
+    return sizes.where(F.col("pieces") > 1).orderBy(F.desc("pieces")).limit(_MOST_HOT_KEYS)
+
 
 def join_lookup(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join ``facts``, where one key may hold a large share of the rows, to a table with few rows per key.
 
-    A lookup whose files are small is left to Spark to broadcast. Otherwise the hot keys of ``facts``,
-    null included, are counted and salted, and only their lookup rows are copied. That reads
-    ``facts`` twice, so both sides should come from stored tables.
+    A lookup whose files are small is left to Spark to broadcast. Otherwise the :func:`hot_keys` of
+    ``facts`` are salted, and only their lookup rows are copied. That reads ``facts`` twice, so both
+    sides should come from stored tables.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
@@ -31,9 +46,7 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner
     if reads_at_most(lookup, limits.broadcast_bytes):
         return facts.join(lookup, key, how)
 
-    counts = facts.groupBy(F.col(key).alias("_hot_key")).count().where(F.col("count") > limits.rows_per_key)
-    hottest = counts.orderBy(F.desc("count")).limit(_MOST_HOT_KEYS)
-    hot = materialize(hottest.select("_hot_key", F.ceil(F.col("count") / limits.rows_per_key).alias("_salts")))
+    hot = materialize(hot_keys(facts, key).toDF("_hot_key", "_salts"))
     if hot.isEmpty():
         return facts.join(lookup, key, how)
 

@@ -18,6 +18,7 @@ from coplay.operators.ranking import top_k_per_group, top_neighbors
 from coplay.operators.ratios import exceeds, ratio_leaders, score_sums
 from coplay.operators.stats import threshold_of
 from coplay.settings import LIST_LENGTH, Limits, ModelSettings
+from coplay.sources.scratch import materialize
 
 # The models, the column that each one ranks by, and the columns that its trained lists show.
 MODELS = ("cf", "nb", "ar")
@@ -100,6 +101,12 @@ def blend_lists(entries: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     return top_neighbors(totals, "points", k)
 
 
+def split_touched(stored: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of a stored table whose driver item occurs in ``changes``, and the rest, which can be left alone."""
+    drivers = materialize(changes.select("driver_item_id").distinct())
+    return stored.join(drivers, "driver_item_id", "left_semi"), stored.join(drivers, "driver_item_id", "left_anti")
+
+
 def list_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """The entries that were ``added``, ``removed`` or ``changed`` between two versions of the CF lists."""
     before = old.select(*PAIR, F.col("rank").alias("old_rank"), F.col("co_count").alias("old_count"))

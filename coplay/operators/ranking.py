@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from coplay.settings import LIST_LENGTH, Limits
+from coplay.operators.joins import hot_keys
+from coplay.settings import LIST_LENGTH
 from coplay.sources.scratch import materialize
 
 
@@ -37,8 +38,7 @@ def number_rows(rows: DataFrame, group: str, order: Sequence[Column | str]) -> D
 
     A window sorts each group in one task, so it is used only if every group is small enough.
     """
-    limit = Limits.of(rows.sparkSession).rows_per_key
-    if not rows.groupBy(group).count().where(F.col("count") > limit).isEmpty():
+    if not hot_keys(rows, group).isEmpty():
         return number_by_ranges(rows, group, order)
     ordered = Window.partitionBy(group).orderBy(*order)
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -64,6 +64,12 @@ def contains(spark: SparkSession, folder: str, path: str) -> bool:
     return f"{qualified(spark, path)}/".startswith(f"{qualified(spark, folder)}/")
 
 
+def size(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files below ``folder``."""
+    file_system, location = locate(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
 def reads_at_most(rows: DataFrame, limit: int) -> bool:
     """Whether the files behind ``rows`` hold at most ``limit`` bytes together."""
     spark = rows.sparkSession

@@ -172,10 +172,14 @@ class BatchTable:
     def append(self, batch: int, rows: DataFrame) -> None:
         """Add a batch unless it is there. What a failed attempt left of it is replaced."""
         if batch not in self.batches:
-            files.marked_writer(rows.to(self.schema)).mode("overwrite").parquet(f"{self._folder}/batch={batch}")
+            files.marked_writer(rows.to(self.schema)).mode("overwrite").parquet(self.folder(batch))
             self._publish({batch})
             self.batches.add(batch)
 
+    def folder(self, batch: int) -> str:
+        """Where a batch lies."""
+        return f"{self._folder}/batch={batch}"
+
     def read(self, batch: int | None = None) -> DataFrame:
         """The rows of all finished batches, or of one."""
         rows = self.spark.table(self.sql_name)

@@ -6,6 +6,7 @@ import random
 from datetime import date, datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from coplay.queries.streams import STREAM_DAILY_TOP_SONGS_SQL, STREAM_ITEM_AUDIENCE_SQL
@@ -16,6 +17,7 @@ from coplay.sources.warehouse import BatchTable, Warehouse
 from coplay.streaming.audience import AudienceCounter, DailyChart
 from coplay.streaming.ingest import PlayCounter, PlayLoader
 from coplay.streaming.models import CfMaintainer, HitTracker, ListServer
+from coplay.streaming.replay import replay_listens
 from coplay.streaming.totals import RunningTotals
 from tests import by_hand
 from tests.helpers import (
@@ -149,3 +151,18 @@ def test_totals_stay_right_while_batches_are_folded_and_replayed(spark, warehous
         assert list(bag(totals.read())) == [("k", 101 + number)]
         assert sum(row.n for row in totals.addends(before=number).collect()) == 100 + number
     assert totals.addends().count() == 3
+
+
+def test_a_large_snapshot_is_not_rewritten_for_a_few_small_batches(spark, warehouse):
+    initial = spark.range(50_000).select(F.md5(F.col("id").cast("string")).alias("key"), F.col("id").alias("n"))
+    totals = RunningTotals(warehouse, "t", initial.schema, ["key"], initial, fold_every=1)
+    for number in range(3):
+        totals.add(number, initial.limit(1))
+    assert not warehouse.superseded("t_snapshot")
+
+
+def test_a_second_replay_into_one_warehouse_is_refused(spark, warehouse):
+    job, listens = AudienceCounter(warehouse), frame(spark, [(1, "u", "A", None, NOON)], schemas.LISTENS)
+    assert bag(replay_listens(job, listens, deliveries=1)) == {("A", 1, 1): 1}
+    with pytest.raises(ValueError, match="earlier replay"):
+        replay_listens(job, listens)
