@@ -12,7 +12,7 @@ from coplay.functions.numbers import ratio
 from coplay.operators.cooccurrence import keep_greatest
 from coplay.operators.itemsets import FrequentBaskets
 from coplay.operators.joins import join_lookup, stack
-from coplay.operators.pairs import CELL, PAIR, Histories, heaviest_leaders
+from coplay.operators.pairs import CELL, PAIR, Histories, ascending, heaviest_leaders
 from coplay.operators.plays import baskets, with_both_ids
 from coplay.settings import LIST_LENGTH, RANDOM_SEED
 from coplay.sources.scratch import materialize
@@ -70,9 +70,8 @@ def estimate_frequent_pairs(
     # Halving steps keep the rate, and so the sample, from depending on the sketch's last digits.
     rate = 0.5 ** max(0, (population // sample_baskets).bit_length() - 1)
 
-    pairs = FrequentBaskets.of(known.where(uniform(seed, "user_id") < rate), min_support).pairs()
-    scaled = pairs.select(*PAIR, (F.col("shared_users") / rate).cast("long")).toDF("item_a", "item_b", "est_count")
-    return scaled.where(F.col("item_a") < F.col("item_b"))
+    pairs = FrequentBaskets.of(known.where(uniform(seed, "user_id") < rate), min_support).pairs(keep=ascending)
+    return pairs.select(*PAIR, (F.col("shared_users") / rate).cast("long")).toDF("item_a", "item_b", "est_count")
 
 
 def estimate_cf_lists(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from coplay.functions.numbers import least_count_of, nine_decimals
 from coplay.operators.joins import join_lookup, union_all
 from coplay.operators.labels import without_seeds
-from coplay.operators.pairs import CELL, Histories, no_leaders
+from coplay.operators.pairs import CELL, Histories, ascending, no_leaders
 from coplay.operators.plays import baskets
 from coplay.operators.ranking import top_k_per_group
 from coplay.settings import LIST_LENGTH, MIN_CONFIDENCE
@@ -23,10 +23,10 @@ _STEPS_PER_CHECK = 10
 
 
 def mutual_links(plays: DataFrame, min_confidence: float = MIN_CONFIDENCE, min_users: int = 2) -> DataFrame:
-    """``item_id, linked_id``, both ways, for items that share ``min_users`` and ``min_confidence`` of each audience."""
+    """``item_id, linked_id`` for each two items that share ``min_users`` and ``min_confidence`` of each audience."""
     needed = F.greatest(least_count_of("item_users", min_confidence), F.lit(min_users))
     pairs = Histories(baskets(plays)).pair_sums(
-        min_users=min_users, carry={"needed": needed}, leaders=no_leaders if min_users > 1 else None
+        min_users=min_users, carry={"needed": needed}, leaders=no_leaders if min_users > 1 else None, keep=ascending
     )
     shared = F.col("shared_users")
     mutual = pairs.where(shared >= F.col("needed")).where(shared >= least_count_of("also_users", min_confidence))
@@ -45,13 +45,14 @@ def _choose_parents(links: DataFrame, step: int) -> DataFrame:
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """``item_id, component_id, component_size`` from links that are given in both directions.
+    """``item_id, component_id, component_size`` from undirected ``item_id, linked_id`` links.
 
     A component is named after its smallest id. The graph is shrunk by randomised contraction
     (Bögeholz, Brand and Todor, ICDE 2020), which takes a logarithmic number of steps even for a
     long chain, and never adds a link.
     """
-    links = materialize(links)
+    both_ways = F.stack(F.lit(2), "item_id", "linked_id", "linked_id", "item_id").alias("item_id", "linked_id")
+    links = materialize(links.select(both_ways))
     merges = []
     for step in count():
         parents = materialize(_choose_parents(links, step))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from coplay.functions.numbers import least_count, least_count_of, ratio
 from coplay.operators.joins import join_lookup, union_all
-from coplay.operators.pairs import PAIR, Histories, no_leaders
+from coplay.operators.pairs import PAIR, Histories, Selection, ascending, no_leaders
 from coplay.operators.plays import baskets
 from coplay.settings import MIN_SUPPORT
 from coplay.sources.scratch import materialize
@@ -44,15 +44,14 @@ class FrequentBaskets:
         """``item_id, item_users`` of the frequent items."""
         return self.histories.audiences.where(F.col("item_users") >= self.min_count)
 
-    def pairs(self, min_confidence: float = 0.0) -> DataFrame:
+    def pairs(self, min_confidence: float = 0.0, keep: Selection | None = None) -> DataFrame:
         """The :meth:`Histories.pair_sums` that are frequent and reach ``min_confidence`` of the driver item's users.
 
         Only frequent items are paired up, since no frequent set can hold another.
         """
         needed = F.greatest(least_count_of("item_users", min_confidence), F.lit(self.min_count))
-        sums = self.histories.pair_sums(
-            min_users=self.min_count, carry={"needed": needed}, leaders=no_leaders if self.min_count > 1 else None
-        )
+        leaders = no_leaders if self.min_count > 1 else None
+        sums = self.histories.pair_sums(min_users=self.min_count, carry={"needed": needed}, leaders=leaders, keep=keep)
         return sums.where(F.col("shared_users") >= F.col("needed")).drop("needed")
 
     def levels(self, max_length: int) -> list[DataFrame]:
@@ -61,8 +60,8 @@ class FrequentBaskets:
             raise ValueError(f"max_length must be at least 1, got {max_length}")
         levels = [self.items.select(F.array("item_id").alias("items"), F.col("item_users").alias("freq"))]
         if max_length >= 2:
-            ascending = self.pairs().where(F.col("driver_item_id") < F.col("also_item_id"))
-            levels.append(ascending.select(F.array(*PAIR).alias("items"), F.col("shared_users").alias("freq")))
+            pairs = self.pairs(keep=ascending)
+            levels.append(pairs.select(F.array(*PAIR).alias("items"), F.col("shared_users").alias("freq")))
         if max_length >= 3:
             levels[-1] = materialize(levels[-1])
             levels += self._longer_levels(levels[-1], max_length)

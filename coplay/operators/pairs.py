@@ -61,6 +61,11 @@ def may_rank(k: int) -> Column:
     return (F.col("shared_users") > 1) | (F.col("place") <= k)
 
 
+def ascending(pairs: DataFrame) -> DataFrame:
+    """A ``keep`` for symmetric sums: each pair once, smaller id first. Spark drops the other half before summing."""
+    return pairs.where(F.col("driver_item_id") < F.col("also_item_id"))
+
+
 @dataclass(frozen=True)
 class Shape:
     """Sizes of a set of histories.

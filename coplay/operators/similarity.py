@@ -11,7 +11,7 @@ from coplay.functions.numbers import least_count_of, nine_decimals, ratio
 from coplay.functions.times import micros, time_slot
 from coplay.operators.cooccurrence import shared_user_top_k
 from coplay.operators.joins import join_lookup, union_all
-from coplay.operators.pairs import CELL, PAIR, Histories, Selection
+from coplay.operators.pairs import CELL, PAIR, Histories, Selection, ascending
 from coplay.operators.plays import baskets, greatest_counts
 from coplay.operators.ranking import top_k_per_group, top_neighbors
 from coplay.operators.tallies import each_of
@@ -125,8 +125,8 @@ def similar_audiences(
 
     # A bucket is paired like a history, so one that many items fall into is split up.
     shared_buckets = materialize(members.groupBy("user_id").count().where(F.col("count") > 1))
-    collisions = Histories(join_lookup(members, shared_buckets, "user_id", "left_semi")).pair_sums().select(*PAIR)
-    candidates = collisions.toDF("item_a", "item_b").where(F.col("item_a") < F.col("item_b"))
+    buckets = Histories(join_lookup(members, shared_buckets, "user_id", "left_semi"))
+    candidates = buckets.pair_sums(keep=ascending).select(*PAIR).toDF("item_a", "item_b")
 
     measured = measure_overlap(materialize(candidates), histories)
     measured = measured.withColumn("either", F.col("users_a") + F.col("users_b") - F.col("shared_users"))

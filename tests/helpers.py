@@ -93,7 +93,7 @@ def skewed_rows(seed: int) -> list[tuple]:
 
 
 def taste_rows(groups: int, users_per_group: int, seed: int = 0) -> list[tuple]:
-    """Made-up plays in which user ``u<g>_<n>`` mostly hears songs ``s<g>_<n>``, and everyone a hit."""
+    """Made-up plays, a few of them odd, in which user ``u<g>_<n>`` mostly hears songs ``s<g>_<n>`` and a hit."""
     chance = random.Random(seed)
     rows = []
     for group in range(groups):
@@ -102,7 +102,7 @@ def taste_rows(groups: int, users_per_group: int, seed: int = 0) -> list[tuple]:
             if chance.random() < 0.2:
                 songs.append(f"s{chance.randrange(groups)}_{chance.randrange(15)}")
             rows += [(f"u{group}_{number}", song, 1) for song in songs]
-    return rows
+    return rows + rows[:3] * 5 + [(None, "s0_0", 1), ("u0_0", None, 1), ("u0_1", "hit", None), ("idle", None, None)]
 
 
 def connect(folder) -> duckdb.DuckDBPyConnection:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from itertools import permutations
 
 import numpy as np
 import pytest
@@ -13,7 +14,7 @@ from coplay.operators.ranking import top_k_per_group
 from coplay.operators.rerank import hit_probabilities
 from coplay.operators.split import Split
 from coplay.operators.vectors import TasteSpace
-from coplay.plans.learning import build_listener_segments, evaluate_latent_factors
+from coplay.plans.learning import build_learned_neighbors, build_listener_segments, evaluate_latent_factors
 from coplay.queries import learning
 from coplay.queries.evaluation import COMPARE_MODELS_SQL, EVALUATE_POPULARITY_BASELINE_SQL
 from coplay.queries.sql import WITH_TRIAL
@@ -105,6 +106,15 @@ def test_learned_neighbors_hit_far_more_often_than_random_lists(spark, folder, a
     assert sum(len(targets[user].intersection(lists[item])) for user, item in seeds) > 4 * by_chance
 
 
+def test_with_few_eligible_songs_each_lists_all_others_by_true_cosine(spark, warehouse):
+    rows = [(f"u{user}", song, None) for user in range(8) for song in "ABCD" if "ABCD"[user % 4] != song]
+    rows += [("u0", "rare", 1)] * 9 + [(None, "rare", 1), ("u1", None, 1)]
+    lists = build_learned_neighbors(warehouse, plays_of(spark, rows))
+    vectors = {row.item_id: np.array(row.vector) for row in warehouse.table("item_vectors").collect()}
+    cosines = {(a, b): vectors[a] @ vectors[b] for a, b in permutations("ABCD", 2)}
+    assert {(a, b): value for a, b, value, _ in lists.collect()} == pytest.approx(cosines, abs=1e-6)
+
+
 def test_segments_recover_planted_tastes(spark, warehouse):
     segments = build_listener_segments(warehouse, plays_of(spark, taste_rows(groups=4, users_per_group=50)), segments=4)
     members = Counter((user.partition("_")[0], segment) for user, segment in bag(segments, "user_id", "segment"))
@@ -155,3 +165,9 @@ def test_a_users_own_labels_do_not_move_their_probabilities(spark):
         return bag(hit_probabilities(named.withColumn("hits", hits)).where("user_id = 0"), "item_id", "probability")
 
     assert_same_rows(probabilities(flipped=False), probabilities(flipped=True))
+
+
+def test_without_hits_to_learn_from_probabilities_are_still_probabilities(spark):
+    rows = [("only user", item, 1, 0, 1.0) for item in ("", "A")]
+    candidates = frame(spark, rows, "user_id string, item_id string, n_models long, hits long, feature_x double")
+    assert bag(hit_probabilities(candidates), "probability") == {(0.5,): 2}

@@ -87,7 +87,7 @@ def test_the_chart_reaches_past_a_user_who_has_most_of_it(spark, any_limits):
 def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     chain, leaves = [f"c{number:03d}" for number in range(300)], [f"l{number:03d}" for number in range(200)]
     edges = [*pairwise(chain), *(("star", leaf) for leaf in leaves), ("x", "y")]
-    links = frame(spark, edges + [(b, a) for a, b in edges], "item_id string, linked_id string")
+    links = frame(spark, [*edges, ("y", "x")], "item_id string, linked_id string")
     expected = [(item, min(group), len(group)) for group in (chain, [*leaves, "star"], "xy") for item in group]
     assert bag(graph.connected_components(links)) == Counter(expected)
 
