@@ -25,7 +25,7 @@ def find_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         module = importlib.import_module(info.name)
         for name, function in inspect.getmembers(module, inspect.isfunction):
             is_own = function.__module__ == module.__name__ and not name.startswith("_")
-            if is_own and list(inspect.signature(function).parameters) == ["spark", "data_dir"]:
+            if is_own and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
                 found[name] = function
     return dict(sorted(found.items()))
 

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coplay.functions.numbers import least_count_of, nine_decimals
@@ -36,12 +36,12 @@ def mutual_links(plays: DataFrame, min_confidence: float = MIN_CONFIDENCE, min_u
 def _choose_parents(links: DataFrame, step: int) -> DataFrame:
     """``item_id, parent``: two moves towards the smallest hash in sight, which is drawn anew in each step."""
 
-    def ticket(item: str):
+    def ticket(item: str) -> Column:
         return F.struct(F.xxhash64(F.lit(step), item).alias("hash"), F.col(item).alias("id"))
 
     nearest = links.groupBy("item_id").agg(F.min(ticket("linked_id")).alias("ticket"))
-    once = nearest.select("item_id", F.least("ticket", ticket("item_id"))["id"].alias("via"))
-    return once.join(once.toDF("via", "parent"), "via").select("item_id", "parent")
+    once = materialize(nearest.select("item_id", F.least("ticket", ticket("item_id"))["id"].alias("via")))
+    return join_lookup(once, once.toDF("via", "parent"), "via").select("item_id", "parent")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -57,6 +57,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     for step in count():
         parents = materialize(_choose_parents(links, step))
         merges.append(parents)
+        # Renaming one end and turning the link over, twice, renames both.
         for _ in range(2):
             renamed = join_lookup(links, parents, "item_id")
             links = renamed.select(F.col("linked_id").alias("item_id"), F.col("parent").alias("linked_id"))
@@ -87,8 +88,8 @@ def page_rank(lists: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
     a list. Both jumps land evenly, so they only scale the solution and are left to the final
     normalisation. Iteration ends when a step changes no score by more than ``tolerance`` of itself.
     """
-    if not 0 <= damping < 1:
-        raise ValueError(f"damping must be at least 0 and below 1, got {damping}")
+    if not (0 <= damping < 1 and tolerance > 0):
+        raise ValueError(f"need 0 <= damping < 1 and tolerance > 0, got {damping} and {tolerance}")
     moves = transitions(lists)
     mentions = union_all([moves.select("item_id"), moves.select(F.col("next_id").alias("item_id"), "chance")])
     listings = mentions.groupBy("item_id").agg(F.count("chance").alias("in_lists"))
@@ -121,6 +122,8 @@ def walk_from_seeds(lists: DataFrame, seeds: DataFrame, steps: int = 3, k: int =
 
     ``score`` is the exact sum of the chances of being at the item after each of ``steps`` steps.
     """
+    if steps < 1:
+        raise ValueError(f"steps must be at least 1, got {steps}")
     moves = transitions(lists)
     shares = materialize(seeds.groupBy("user_id").agg((1 / F.count("*")).alias("mass")))
     starts = join_lookup(seeds.select(*CELL), shares, "user_id")

@@ -100,6 +100,8 @@ def rule_threshold_sweep(
 
 def cross_validate_cf(plays: DataFrame, folds: int = 5, k: int = LIST_LENGTH, seed: int = RANDOM_SEED) -> DataFrame:
     """The CF model's precision and recall with each of ``folds`` groups of users held out in turn."""
+    if not 2 <= folds <= 64:
+        raise ValueError(f"folds must lie between 2 and 64, got {folds}")
     fold = (draw_number(seed, "user_id") % folds).cast("int")
     halves = materialize(halve_histories(plays).withColumn("fold", fold))
     seeds, targets = one_half(halves, "seed"), one_half(halves, "target")

@@ -8,6 +8,7 @@ from coplay.operators.joins import stack
 from coplay.operators.split import draw_panel
 from coplay.plans import holdout
 from coplay.queries.sql import WITH_TRIAL
+from coplay.settings import HOLDOUT_USERS, RANDOM_SEED
 from coplay.sources.dataset import Dataset
 from coplay.sources.scratch import unused_folder
 from coplay.sources.warehouse import Warehouse
@@ -28,9 +29,9 @@ SPLIT_USERS_HOLDOUT_SQL = """
     FROM play_triplets WHERE user_id IS NOT NULL"""
 
 
-def sample_test_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A repeatable uniform panel of 1,000 users, each with their number of rows."""
-    return draw_panel(Dataset(spark, data_dir).plays)
+def sample_test_users(spark: SparkSession, data_dir: str, n: int = HOLDOUT_USERS, seed: int = RANDOM_SEED) -> DataFrame:
+    """A repeatable uniform panel of users, 1,000 by default, each with their number of rows."""
+    return draw_panel(Dataset(spark, data_dir).plays, n, seed)
 
 
 SAMPLE_TEST_USERS_SQL = """

@@ -10,6 +10,7 @@ from coplay.operators.rules import association_rules, audit_rules, format_rules
 from coplay.operators.split import training_rows_anti
 from coplay.plans.models import publish_rules
 from coplay.queries import sql
+from coplay.settings import MIN_CONFIDENCE, MIN_SUPPORT
 from coplay.sources.dataset import Dataset
 from coplay.sources.text import read_rules_csv
 from coplay.sources.warehouse import Warehouse, define_view
@@ -63,10 +64,13 @@ FREQUENT_ITEMSETS_LONG_SQL = f"""{_WITH_LONG_SETS}
     SELECT array_to_string(members, '&') AS itemset, CAST(len(members) AS INT) AS n_items, freq, support FROM sets"""
 
 
-def mine_association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+def mine_association_rules(
+    spark: SparkSession, data_dir: str, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE
+) -> DataFrame:
     """Song-to-song rules with support, confidence and lift, mined without the panel and published."""
     data = Dataset(spark, data_dir)
-    return publish_rules(Warehouse.fresh(spark), training_rows_anti(data.plays, data.panel))
+    training = training_rows_anti(data.plays, data.panel)
+    return publish_rules(Warehouse.fresh(spark), training, min_support, min_confidence)
 
 
 MINE_ASSOCIATION_RULES_SQL = f"""{sql.WITH_TRIAL}
