@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coplay.settings import RANDOM_SEED, Limits
-from coplay.sources.files import reads_at_most
 from coplay.sources.scratch import materialize
 
 # Bounds the broadcast list of hot keys. A key beyond it holds under 1/10,000 of the rows.
@@ -31,20 +30,26 @@ def hot_keys(rows: DataFrame, key: str) -> DataFrame:
     return sizes.where(F.col("pieces") > 1).orderBy(F.desc("pieces")).limit(_MOST_HOT_KEYS)
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the planner sizes ``rows`` within both ``broadcast_bytes`` and the session's broadcast threshold."""
+    spark = rows.sparkSession
+    limit = min(Limits.of(spark).broadcast_bytes, spark._jconf.autoBroadcastJoinThreshold())
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+
+
 def join_lookup(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join ``facts``, where one key may hold a large share of the rows, to a table with few rows per key.
 
-    A lookup whose files are small is left to Spark to broadcast. Otherwise the :func:`hot_keys` of
-    ``facts`` are salted, and only their lookup rows are copied. That reads ``facts`` twice, so both
-    sides should come from stored tables.
+    A lookup that :func:`fits_broadcast` is broadcast. Otherwise the :func:`hot_keys` of ``facts``
+    are salted, and only their lookup rows are copied. That reads ``facts`` twice, so both sides
+    should come from stored tables.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a salted join cannot be of type {how!r}")
-    limits = Limits.of(facts.sparkSession)
-    if reads_at_most(lookup, limits.broadcast_bytes):
-        return facts.join(lookup, key, how)
+    if fits_broadcast(lookup):
+        return facts.join(F.broadcast(lookup), key, how)
 
     hot = materialize(hot_keys(facts, key).toDF("_hot_key", "_salts"))
     if hot.isEmpty():

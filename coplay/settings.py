@@ -49,7 +49,7 @@ class Limits:
         hot_item_users: Audience above which an item's pairs are no longer summed by one task.
         pairs_per_task: Item pairs that one task should sum.
         rows_per_key: Rows of one key above which a join is salted or a numbering is split.
-        broadcast_bytes: Most bytes on disk of a lookup table that is joined without salting.
+        broadcast_bytes: Most bytes on disk of a lookup table that is broadcast instead of salted.
     """
 
     history_block: int = 4096

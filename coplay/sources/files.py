@@ -68,17 +68,3 @@ def size(spark: SparkSession, folder: str) -> int:
     """The bytes of all files below ``folder``."""
     file_system, location = locate(spark, folder)
     return file_system.getContentSummary(location).getLength()
-
-
-def reads_at_most(rows: DataFrame, limit: int) -> bool:
-    """Whether the files behind ``rows`` hold at most ``limit`` bytes together."""
-    spark = rows.sparkSession
-    hadoop_path, uri = spark._jvm.org.apache.hadoop.fs.Path, spark._jvm.java.net.URI
-    conf = spark._jsc.hadoopConfiguration()
-    remaining = limit
-    for name in rows.inputFiles():
-        location = hadoop_path(uri(name))
-        remaining -= location.getFileSystem(conf).getFileStatus(location).getLen()
-        if remaining < 0:
-            break
-    return remaining >= 0

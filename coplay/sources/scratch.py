@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
@@ -19,6 +19,8 @@ from coplay.sources import files
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may go without the setting."""
@@ -37,13 +39,10 @@ def unused_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/coplay-{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Compute ``rows`` once, now, and return them read back from a scratch table, in their own session or ``spark``."""
-    spark = spark or rows.sparkSession
+def _store(rows: DataFrame, spark: SparkSession, scope: ExitStack | None) -> DataFrame:
     folder = unused_folder(spark, "scratch")
     rows.write.parquet(folder)
     file_system, location = files.locate(spark, folder)
-    scope = _scope.get()
     if scope is None:
         file_system.deleteOnExit(location)
     else:
@@ -51,15 +50,33 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once, now, and return them read back from a scratch table, in their own session or ``spark``."""
+    return _store(rows, spark or rows.sparkSession, _scope.get())
+
+
 @contextmanager
-def scratch_scope() -> Iterator[None]:
+def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Remove the scratch tables made inside the block, or decorated function, when it ends.
 
-    Whatever is needed afterwards must have been stored elsewhere by then.
+    Whatever is needed afterwards must have been stored elsewhere by then. The block is given a
+    function for that, which does what :func:`materialize` would do outside it.
     """
+    outer = _scope.get()
     with ExitStack() as cleanups:
         token = _scope.set(cleanups)
         try:
-            yield
+            yield lambda rows: _store(rows, rows.sparkSession, outer)
         finally:
             _scope.reset(token)
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each query in the block as it ends, not at some later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
