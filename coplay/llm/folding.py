@@ -39,9 +39,10 @@ STAND_INS = {"0": "o", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g
 
 _TO_LATIN = {ord(other): latin for latin, others in LOOK_ALIKES.items() for other in others}
 _TO_LETTERS = str.maketrans(STAND_INS)
+_WITHOUT_ACCENT = [unicodedata.normalize("NFD", chr(code))[0] for code in range(0x250)]
 
-_ACCENT_OR_INVISIBLE = re.compile(r"[\u00ad\u0300-\u036f\u200b-\u200f\u2060-\u2064\ufe00-\ufe0f\ufeff]+")
-_BEYOND_ASCII = re.compile(r"[^\x00-\x7f]+")
+_LOOSE_MARKS = re.compile(r"[\u00ad\u0300-\u036f\u200b-\u200f\u2060-\u2064\ufe00-\ufe0f\ufeff]+")
+_LOOK_ALIKE = re.compile(f"[{''.join(LOOK_ALIKES.values())}]+")
 _DIGITS_AND_SIGNS = re.compile(r"[0-9$@!]+")
 _WORD = re.compile(r"[^\W_]+")
 
@@ -57,11 +58,19 @@ def _read_as_letters(match: re.Match) -> str:
 
 
 def fold(text: str | None) -> str:
-    """The words of a text in plain lower-case spelling, with one blank between them. Null is empty."""
+    """The words of a text in plain lower-case spelling, with one blank between them. Null is empty.
+
+    Accents stay, since many languages tell words apart by them.
+    """
     text = text or ""
     if text.isascii():
         text = text.lower()
     else:
-        text = _ACCENT_OR_INVISIBLE.sub("", unicodedata.normalize("NFKD", text).casefold())
-        text = _BEYOND_ASCII.sub(lambda match: match[0].translate(_TO_LATIN), text)
+        text = _LOOSE_MARKS.sub("", unicodedata.normalize("NFKC", text).casefold())
+        text = _LOOK_ALIKE.sub(lambda match: match[0].translate(_TO_LATIN), text)
     return " ".join(_WORD.findall(_DIGITS_AND_SIGNS.sub(_read_as_letters, text)))
+
+
+def without_accents(folded: str) -> str:
+    """A folded text with bare Latin letters, each in its old place."""
+    return folded if folded.isascii() else folded.translate(_WITHOUT_ACCENT)

@@ -8,12 +8,13 @@ from __future__ import annotations
 
 import heapq
 import math
+import zlib
 from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coplay.llm.folding import fold
@@ -42,17 +43,35 @@ class _Candidate(NamedTuple):
     signs: np.ndarray
     counts: np.ndarray
 
+    def losses(self, log_odds: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """The log loss of its documents if it were added to a model with each of some weights."""
+        return np.logaddexp(0, -self.signs * (log_odds[self.documents] + np.outer(weights, self.counts))).sum(axis=1)
+
+
+def _family_marks(folded: str) -> list[int]:
+    """The least hashes of a text's runs of three words. Near copies nearly always have one in common."""
+    words = folded.encode().split()
+    return heapq.nsmallest(2, set(map(zlib.crc32, map(b" ".join, zip(words, words[1:], words[2:])))))
+
 
 def _sample(docs: DataFrame, labels: DataFrame, max_labels: int, seed: int) -> DataFrame:
-    """``toxic, folded`` for at most ``max_labels`` documents, without copies."""
+    """``name, toxic, folded`` for at most ``max_labels`` documents, without copies and near copies.
+
+    Every word of a toxic document that was often copied would otherwise look toxic.
+    """
 
-    def folded(texts):
-        return pa.array([fold(text.as_py()) for text in texts], pa.string())
+    def prepare(texts):
+        return pa.array([{"folded": (folded := fold(text.as_py())), "marks": _family_marks(folded)} for text in texts])
 
     known = labels.select("doc_id", F.col("toxic").cast("boolean")).dropna()
     drawn = materialize(known.orderBy(F.xxhash64(F.lit(seed), "doc_id"), "toxic").limit(max_labels))
     texts = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("toxic", "text").distinct()
-    return materialize(texts.select("toxic", F.arrow_udf(folded, "string")(F.make_valid_utf8("text")).alias("folded")))
+    prepared = F.arrow_udf(prepare, "folded string, marks array<long>")(F.make_valid_utf8("text")).alias("prepared")
+    named = texts.select(F.xxhash64("text", "toxic").alias("name"), "toxic", prepared)
+    sample = materialize(named.select("name", "toxic", "prepared.*"))
+    marks = sample.select("name", "toxic", F.explode("marks").alias("mark"))
+    copies = marks.withColumn("first", F.min("name").over(Window.partitionBy("toxic", "mark"))).where("name != first")
+    return sample.drop("marks").join(F.broadcast(materialize(copies.select("name"))), "name", "left_anti")
 
 
 def _shortlist(sample: DataFrame) -> dict[str, float]:
@@ -74,14 +93,14 @@ def _shortlist(sample: DataFrame) -> dict[str, float]:
     leaning = counts.where((bad >= 2) & (bad * (1 - rate) >= _LEAST_ODDS_RATIO * rate * good))
     evidence = sum(F.coalesce(k * F.log(k / (bad + good) / p), F.lit(0)) for k, p in ((bad, rate), (good, 1 - rate)))
     term = F.when(stem.endswith(" "), F.rtrim(stem)).otherwise(F.concat(stem, F.lit("*")))
-    best = leaning.select(term.alias("term"), evidence.alias("evidence")).orderBy(F.desc("evidence"), "term")
-    return dict(best.limit(_SHORTLIST).collect())
+    best = leaning.orderBy(evidence.desc(), F.length(stem).desc(), stem).limit(_SHORTLIST)
+    return dict(best.select(term, evidence).collect())
 
 
 def _candidates(sample: DataFrame, shortlist: dict[str, float], exceptions: Sequence[str]) -> list[_Candidate]:
-    """Count the terms just as scoring will."""
+    """Count the terms just as scoring will. Of those with the same counts only the first, which is the longest, stays."""
     terms = list(shortlist)
-    matcher = Matcher(terms, exceptions)
+    matcher = Matcher(terms, exceptions, literal=shortlist)
 
     def scaled_counts(folded: str) -> list[tuple[int, float]]:
         scale = length_scale(folded)
@@ -91,34 +110,53 @@ def _candidates(sample: DataFrame, shortlist: dict[str, float], exceptions: Sequ
         return pa.array([scaled_counts(text.as_py()) for text in texts], pa.map_(pa.int32(), pa.float64()))
 
     found = F.explode(F.arrow_udf(matches, "map<int, double>")("folded"))
-    hits = sample.select(F.xxhash64("folded", "toxic").alias("document"), "toxic", found).toArrow()
-    hits = hits.sort_by([("key", "ascending"), ("document", "ascending")])
+    hits = sample.select("name", "toxic", found).toArrow()
+    hits = hits.sort_by([("key", "ascending"), ("name", "ascending")])
     names, toxic, numbers, counts = (column.to_numpy() for column in hits.columns)
     columns = np.unique(names, return_inverse=True)[1], np.where(toxic, 1.0, -1.0), counts
     cuts = np.searchsorted(numbers, np.arange(1, len(terms)))
-    return list(map(_Candidate, terms, shortlist.values(), *(np.split(column, cuts) for column in columns)))
+    distinct: dict[bytes, _Candidate] = {}
+    for candidate in map(_Candidate, terms, shortlist.values(), *(np.split(column, cuts) for column in columns)):
+        distinct.setdefault(candidate.documents.tobytes() + candidate.counts.tobytes(), candidate)
+    return list(distinct.values())
 
 
-def _pick(candidates: list[_Candidate]) -> dict[str, float]:
+def _empty_model(candidates: list[_Candidate]) -> np.ndarray:
+    return np.full(1 + max((each.documents.max(initial=0) for each in candidates), default=0), BIAS)
+
+
+def _pick(candidates: list[_Candidate]) -> list[tuple[_Candidate, float]]:
     """Forward selection for a logistic model. Gains seldom grow, so only the leading candidate is valued anew."""
-    log_odds = np.full(1 + max((each.documents.max(initial=0) for each in candidates), default=0), BIAS)
-    queue, picked = [(-math.inf, number) for number in range(len(candidates))], {}
+    log_odds = _empty_model(candidates)
+    queue, picked = [(-math.inf, number) for number in range(len(candidates))], []
     while queue:
         _, number = heapq.heappop(queue)
-        term, _, documents, signs, counts = candidates[number]
-        loss_now = np.logaddexp(0, -signs * log_odds[documents]).sum()
-        losses = np.logaddexp(0, -signs * (log_odds[documents] + np.outer(_WEIGHTS, counts))).sum(axis=1)
-        gains = loss_now - losses - _WEIGHT_PRICE * _WEIGHTS - _TERM_PRICE
+        candidate = candidates[number]
+        price = _TERM_PRICE + _WEIGHT_PRICE * _WEIGHTS
+        gains = candidate.losses(log_odds, np.zeros(1)) - candidate.losses(log_odds, _WEIGHTS) - price
         if gains.max() <= 0:
             continue
         if queue and -gains.max() > queue[0][0]:
             heapq.heappush(queue, (-gains.max(), number))
         else:
-            picked[term] = float(_WEIGHTS[gains.argmax()])
-            log_odds[documents] += picked[term] * counts
+            picked.append((candidate, _WEIGHTS[gains.argmax()]))
+            log_odds[candidate.documents] += picked[-1][1] * candidate.counts
     return picked
 
 
+def _temper(picked: list[tuple[_Candidate, float]]) -> dict[str, float]:
+    """The terms of all passes as one model, in which those that now mostly hurt clean documents weigh less."""
+    log_odds, weights = _empty_model([candidate for candidate, _ in picked]), {}
+    for candidate, weight in picked:
+        log_odds[candidate.documents] += weight * candidate.counts
+    for candidate, weight in reversed(picked):
+        lighter = _WEIGHTS[_WEIGHTS <= weight]
+        costs = candidate.losses(log_odds, lighter - weight) + np.log(lighter / weight) ** 2
+        weights[candidate.term] = float(lighter[costs.argmin()])
+        log_odds[candidate.documents] += (weights[candidate.term] - weight) * candidate.counts
+    return weights
+
+
 def _overlap(first: str, second: str) -> bool:
     first, second = first.rstrip("*"), second.rstrip("*")
     return first.startswith(second) or second.startswith(first)
@@ -130,7 +168,7 @@ def learn_lexicon(
 ) -> Lexicon:
     """``base`` and the words and word beginnings that mark the toxic documents, in any language.
 
-    Labels with a null in them or without a document are ignored, and copies of a text count once.
+    Labels with a null in them or without a document are ignored, and near copies of a text count once.
     Without examples of both kinds nothing is added.
 
     Args:
@@ -142,9 +180,10 @@ def learn_lexicon(
     shortlist = _shortlist(sample)
     candidates = _candidates(sample, shortlist, base.exceptions) if shortlist else []
     # Terms come in company, so one pass finds only some. Later passes must do without those, and take no chances.
-    learned: dict[str, float] = {}
+    picked = []
     for _ in range(_PASSES):
-        learned |= _pick(candidates)
+        picked += _pick(candidates)
         convincing = (each for each in candidates if each.evidence >= _CONVINCING)
-        candidates = [each for each in convincing if not any(_overlap(each.term, term) for term in learned)]
-    return Lexicon({**base.weights, **learned}, base.exceptions)
+        candidates = [each for each in convincing if not any(_overlap(each.term, taken.term) for taken, _ in picked)]
+    learned = _temper(picked)
+    return Lexicon({**base.weights, **learned}, base.exceptions, base.literal.union(learned.keys() - base.weights.keys()))

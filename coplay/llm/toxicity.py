@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import islice, product
 
@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coplay.llm.folding import fold
+from coplay.llm.folding import fold, without_accents
 
 THRESHOLD = 0.5
 
@@ -33,11 +33,13 @@ class Lexicon:
     """Terms with their weights, and the phrases inside which terms are harmless.
 
     Each matches whole words, or with a final ``*`` the start of a word. A weight of 52 makes a text
-    of ten words toxic, and one of 145 a text of a hundred.
+    of ten words toxic, and one of 145 a text of a hundred. Accents are ignored, except in the
+    terms that are listed as ``literal``.
     """
 
     weights: Mapping[str, float]
     exceptions: Sequence[str] = ()
+    literal: frozenset[str] = frozenset()
 
 
 # Common English insults and abuse, and everyday phrases that contain an insulting word.
@@ -81,28 +83,32 @@ def _patterns(term: str) -> Iterator[str]:
 class Matcher:
     """One automaton for all terms and exception phrases."""
 
-    def __init__(self, terms: Sequence[str], exceptions: Sequence[str]) -> None:
+    def __init__(self, terms: Sequence[str], exceptions: Sequence[str], literal: Collection[str] = ()) -> None:
         self._automaton = ahocorasick.Automaton()
         for number, term in [*enumerate(terms), *((None, phrase) for phrase in exceptions)]:
             for pattern in _patterns(term):
-                self._automaton.add_word(pattern, (number, len(pattern) - 2, len(pattern.strip())))
+                bare = without_accents(pattern)
+                self._automaton.add_word(bare, [*self._automaton.get(bare, ()), (number, pattern, term in literal)])
         self._automaton.make_automaton()
 
     def count(self, folded: str) -> Counter:
         """How often each term, by its number, occurs in a folded text without lying inside exception phrases."""
-        hits, excused = [], bytearray(len(folded) + 2)
-        for last, (number, back, length) in self._automaton.iter(f" {folded} ") if len(self._automaton) else ():
-            start = last - back
-            if number is None:
-                excused[start : start + length] = b"\1" * length
-            else:
-                hits.append((number, start, start + length))
+        text = f" {folded} "
+        hits, excused = [], bytearray(len(text))
+        for last, matches in self._automaton.iter(without_accents(text)) if len(self._automaton) else ():
+            for number, pattern, is_literal in matches:
+                start, length = last + 2 - len(pattern), len(pattern.strip())
+                if number is None:
+                    excused[start : start + length] = b"\1" * length
+                elif not is_literal or text.startswith(pattern, start - 1):
+                    hits.append((number, start, start + length))
         return Counter(number for number, start, end in hits if 0 in excused[start:end])
 
 
 def toxicity(lexicon: Lexicon, text: Column | str = "text") -> Column:
     """A text's score from 0 to 1. Null and empty texts score like any other without a term, about 0.02."""
-    matcher, weights = Matcher(list(lexicon.weights), lexicon.exceptions), list(lexicon.weights.values())
+    matcher = Matcher(list(lexicon.weights), lexicon.exceptions, lexicon.literal)
+    weights = list(lexicon.weights.values())
 
     def score(folded: str) -> float:
         weight = sum(weights[number] * hits for number, hits in matcher.count(folded).items())
