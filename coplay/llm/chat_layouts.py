@@ -25,11 +25,12 @@ ROLE_NAMES = {"human": "user", "prompter": "user", "gpt": "assistant", "bot": "a
 
 
 def _read(value: Column, path: str, kind: str = "string") -> Column:
-    """A field of a parsed record. The texts below a list, as in ``parts[].text``, are joined."""
+    """A field of a parsed record. The texts below a list, as in ``parts[].text``, are joined; a text may replace it."""
     field, _, within = path.partition("[].")
     if not within:
         return F.try_variant_get(value, f"$.{field}", kind)
-    return F.array_join(F.transform(_read(value, field, "array<variant>"), lambda part: _read(part, within)), "")
+    parts = F.transform(_read(value, field, "array<variant>"), lambda part: _read(part, within))
+    return F.coalesce(F.array_join(parts, ""), _read(value, field))
 
 
 def _turn(role: Column, text: Column, place: Column | None = None) -> Column:

@@ -93,6 +93,19 @@ def _prior_strength(groups: DataFrame, parent: Sequence[str]) -> float:
     return min(max(noise / spread, _WEAKEST), _STRONGEST) if spread > 0 else _STRONGEST
 
 
+def _beta_quantile(alpha: Column, beta: Column, share: float) -> Column:
+    """Paulson's approximation of a lower quantile, which takes the cube roots of two gammas as normal.
+
+    It gives 0 where ``alpha`` is too small to keep the quantile clear of it.
+    """
+    z = NormalDist().inv_cdf(share)
+    # A beta below one half would break the approximation. Raising it can only lower the quantile.
+    a, b = 1 / (9 * alpha), 1 / (9 * F.greatest(beta, F.lit(0.5)))
+    clearance = (1 - a) ** 2 - z * z * a
+    odds = (clearance / ((1 - a) * (1 - b) - z * F.sqrt(b * clearance + a * (1 - b) ** 2))) ** 3 * b / a
+    return F.when((a < 1) & (clearance > 0), odds / (1 + odds)).otherwise(0.0)
+
+
 class HostReputation:
     """What all labelled pages, given as ``url`` and a boolean ``bad``, tell about any host.
 
@@ -113,6 +126,8 @@ class HostReputation:
 
     def rate(self, hosts: DataFrame, confidence: float) -> DataFrame:
         """``host, bad_rate, bad_rate_bound``: the posterior's mean, and what it exceeds with that ``confidence``."""
+        if not 0.5 <= confidence < 1:
+            raise ValueError(f"confidence must be at least 0.5 and below 1, got {confidence}")
         rows = _with_parents(hosts.select("host"))
         for level in _LEVELS:
             counts = self._counts[level].select(level, "n", "bad").toDF(level, f"{level}_n", f"{level}_bad")
@@ -124,10 +139,8 @@ class HostReputation:
             prior = self.strengths[level]
             rows = rows.withColumn("bad_rate", (prior * F.col("bad_rate") + bad) / (prior + n))
 
-        # The score interval with the beta's own variance, as Spark has no beta quantile.
-        mean, size = F.col("bad_rate"), F.col("host_n") + self.strengths["host"] + 1
-        z = NormalDist().inv_cdf(confidence)
-        bound = (mean * size + z * z / 2 - z * F.sqrt(mean * (1 - mean) * size + z * z / 4)) / (size + z * z)
+        mean, size = F.col("bad_rate"), F.col("host_n") + self.strengths["host"]
+        bound = _beta_quantile(mean * size, (1 - mean) * size, 1 - confidence)
         return rows.select("host", "bad_rate", bound.alias("bad_rate_bound"))
 
 
