@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coplay.settings import RANDOM_SEED, Limits
-from coplay.sources.scratch import materialize
 
 # Bounds the broadcast list of hot keys. A key beyond it holds under 1/10,000 of the rows.
 _MOST_HOT_KEYS = 10_000
@@ -51,9 +50,11 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), key, how)
 
-    hot = materialize(hot_keys(facts, key).toDF("_hot_key", "_salts"))
-    if hot.isEmpty():
+    found = hot_keys(facts, key).toDF("_hot_key", "_salts")
+    listed = found.toArrow()
+    if not listed.num_rows:
         return facts.join(lookup, key, how)
+    hot = facts.sparkSession.createDataFrame(listed, found.schema)
 
     def salted(rows: DataFrame, salt) -> DataFrame:
         marked = rows.join(F.broadcast(hot), F.col(key).eqNullSafe(F.col("_hot_key")), "left")

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from coplay.operators.joins import hot_keys, join_lookup
+from coplay.operators.joins import fits_broadcast, hot_keys, join_lookup
 from coplay.operators.ranking import number_rows, top_k_per_group
 from coplay.sources.scratch import materialize
 from tests.helpers import bag, frame, physical_plan, ranked, session_conf
@@ -41,6 +41,12 @@ def test_copies_of_a_hot_key_are_joined_by_several_tasks(spark, tiny_limits, fac
         assert sum(key == hot_key for key, _ in tasks) >= 3
 
 
+def test_a_lookup_is_salted_unless_its_broadcast_is_certain(spark, facts, lookup):
+    assert fits_broadcast(lookup) and not fits_broadcast(spark.range(10**12))
+    with session_conf(spark, {**SHUFFLED_JOINS, "spark.coplay.rows_per_key": "10"}):
+        assert "_salt" in physical_plan(join_lookup(facts, lookup, "key"))
+
+
 def test_hot_keys_are_found_from_a_sample(spark):
     rows = spark.range(3_000_000).select(F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id")).alias("key"))
     with session_conf(spark, {"spark.coplay.rows_per_key": "50000"}):
