@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from coplay.functions.hashing import bucket
 from coplay.llm.fuse_filter import FuseFilter
-from coplay.llm.groups import elect, keep_elected
+from coplay.llm.groups import elect, keep_elected, sieve
 from coplay.llm.text import document_key, single_spaced
 from coplay.operators.joins import join_lookup, union_all
 from coplay.settings import Limits
@@ -56,7 +56,7 @@ def _sharded(digests: DataFrame, shards: int) -> DataFrame:
 
 def _fetch(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """``key, content`` for each row that ``wanted`` names by ``key, digest``. The content is digest and bytes."""
-    rows = docs.select(document_key().alias("key"), "text").join(wanted, "key")
+    rows = sieve(docs.select(document_key().alias("key"), "text"), wanted, "key").join(wanted, "key")
     return rows.select("key", F.struct("digest", single_spaced().cast("binary").alias("bytes")).alias("content"))
 
 

@@ -9,6 +9,21 @@ from coplay.llm.text import document_key
 from coplay.operators.joins import join_lookup
 from coplay.sources.scratch import materialize
 
+# Bounds the bitmap that is broadcast: so many words of 64 bits.
+_SIEVE_WORDS = 2**22
+
+
+def sieve(rows: DataFrame, wanted: DataFrame, key: str, how: str = "left_semi") -> DataFrame:
+    """The rows whose ``key`` may be in ``wanted``, or with ``left_anti`` those whose key is certainly not.
+
+    It spares an exact join that follows the shuffle of most texts. The keys are hashed into a bitmap
+    of bounded size, which lets more strangers through from some 50 million keys on.
+    """
+    word = F.xxhash64(key).bitwiseAND(-(2**64 // _SIEVE_WORDS))
+    bit = F.expr(f"shiftleft(1L, int(xxhash64({key}) & 63))")
+    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    return rows.join(F.broadcast(bitmap), (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0), how)
+
 
 def find(rows: DataFrame, forest: DataFrame, column: str, into: str) -> DataFrame:
     """Set ``into`` to the root that ``forest`` gives the node in ``column``. A node that it lacks is its own root."""
@@ -72,7 +87,8 @@ def keep_elected(docs: DataFrame, elected: DataFrame) -> DataFrame:
     tallies = elected.groupBy("key").agg(F.max("kept").alias("once"), F.min("kept").alias("always"))
     thinned = materialize(tallies.where("NOT always").drop("always"))
     keyed = docs.select(document_key().alias("key"), F.struct("*").alias("row"))
-    kept = keyed.join(thinned, "key", "left_anti")
+    doubtful = sieve(keyed, thinned, "key")
+    kept = sieve(keyed, thinned, "key", "left_anti").union(doubtful.join(thinned, "key", "left_anti"))
     if not thinned.where("once").isEmpty():
-        kept = kept.union(join_lookup(keyed, thinned.where("once"), "key", "left_semi").dropDuplicates(["key"]))
+        kept = kept.union(join_lookup(doubtful, thinned.where("once"), "key", "left_semi").dropDuplicates(["key"]))
     return kept.select("row.*")
