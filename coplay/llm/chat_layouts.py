@@ -1,8 +1,8 @@
 """Chat records in many layouts, converted into canonical turns.
 
-A record is a JSON text; ``to_json`` makes one of any nested row. The paths of its fields are hashed
-into a fingerprint. Each distinct fingerprint is matched once against declarative layouts, and the
-matching layout tells where the record keeps its turns.
+A record is a JSON text, or a variant that is made of any nested row. The paths of its fields are
+hashed into a fingerprint. Each distinct fingerprint is matched once against declarative layouts, and
+the matching layout tells where the record keeps its turns.
 """
 
 from __future__ import annotations
@@ -34,7 +34,8 @@ def _read(value: Column, path: str, kind: str = "string") -> Column:
 
 
 def _turn(role: Column, text: Column, place: Column | None = None) -> Column:
-    return F.struct(F.lit(place).cast("long").alias("place"), or_empty(role).alias("role"), or_empty(text).alias("text"))
+    number = F.lit(place).cast("long")
+    return F.struct(number.alias("place"), or_empty(role).alias("role"), or_empty(text).alias("text"))
 
 
 @dataclass(frozen=True)
@@ -126,7 +127,7 @@ def field_paths(value: Column, depth: int = _PATH_DEPTH) -> Column:
 
 def as_records(rows: DataFrame) -> DataFrame:
     """``conv_id, record`` from a table with a ``conv_id`` and any other columns, nested or not."""
-    return rows.select("conv_id", F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("record"))
+    return rows.select("conv_id", F.to_variant_object(F.struct("*")).alias("record"))
 
 
 def convert_records(records: DataFrame, layouts: dict[str, Sequence[Said | Messages]] = LAYOUTS) -> DataFrame:
@@ -135,7 +136,9 @@ def convert_records(records: DataFrame, layouts: dict[str, Sequence[Said | Messa
     A record that is null, is no JSON or fits no layout has a null ``layout`` and no turns, so that it
     can be counted and mended. Fields that a layout does not name are ignored.
     """
-    parsed = records.select("conv_id", "record", F.try_parse_json("record").alias("parsed"))
+    records = records.select("conv_id", "record")
+    is_text = dict(records.dtypes)["record"] == "string"
+    parsed = records.withColumn("parsed", F.try_parse_json("record") if is_text else F.col("record"))
     shaped = parsed.withColumn("paths", F.sort_array(field_paths(F.col("parsed"))))
     shaped = shaped.withColumn("fingerprint", F.xxhash64("paths"))
 
