@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import hashlib
+import re
+from contextlib import closing
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -15,9 +17,9 @@ def locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def _glob(spark: SparkSession, pattern: str) -> list:
-    file_system, location = locate(spark, pattern)
-    return [status.getPath() for status in file_system.globStatus(location) or []]
+def literal(path: str) -> str:
+    """A pattern that matches only ``path``, for readers that would take brackets and stars for wildcards."""
+    return re.sub(r"[\[\]{}*?\\]", r"\\\g<0>", path)
 
 
 def marked_writer(rows: DataFrame) -> DataFrameWriter:
@@ -40,12 +42,28 @@ def make_folder(spark: SparkSession, folder: str) -> str:
 
 def children(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names of what lies directly in ``folder``; empty if it does not exist."""
-    return sorted(path.getName() for path in _glob(spark, f"{folder}/*"))
+    file_system, location = locate(spark, folder)
+    listing = file_system.listStatus(location) if file_system.isDirectory(location) else []
+    return sorted(status.getPath().getName() for status in listing)
 
 
 def finished_children(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names of the subfolders whose write has been committed."""
-    return sorted(path.getParent().getName() for path in _glob(spark, f"{folder}/*/_SUCCESS"))
+    return [child for child in children(spark, folder) if exists(spark, f"{folder}/{child}/_SUCCESS")]
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file, with its folders. An existing file is an error."""
+    file_system, location = locate(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
+    file_system, location = locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
 
 
 def qualified(spark: SparkSession, path: str) -> str:

@@ -19,6 +19,8 @@ from coplay.functions.parsing import sql_string
 from coplay.sources import files
 from coplay.sources.scratch import unused_folder
 
+_DECLARED_SCHEMA = "_schema.ddl"
+
 
 class SaveMode(Enum):
     """What to do when the table to be stored exists."""
@@ -56,6 +58,7 @@ class Warehouse:
         self.spark = spark
         self.root = files.qualified(spark, root)
         self.database = _plain(database or f"coplay_{files.fingerprint(spark, root)}")
+        self._own_versions: set[str] = set()
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {sql_string(self.path('tables'))}")
 
     @classmethod
@@ -84,18 +87,33 @@ class Warehouse:
         """The folders that a retention job may remove once their readers have ended."""
         return self.versions(name)[:-1]
 
+    def remove_superseded(self, name: str, keep: int = 0) -> list[str]:
+        """Remove :meth:`superseded` versions but for the newest ``keep``, and return their folders.
+
+        Only versions that this object saved are removed. Labelled ones stay, as they record a change.
+        """
+        stale = list(zip(self.superseded(name), self.labels(name)))[: -keep or None]
+        removed = [folder for folder, label in stale if folder in self._own_versions and not label]
+        for folder in removed:
+            file_system, location = files.locate(self.spark, folder)
+            file_system.delete(location, True)
+        return removed
+
     def exists(self, name: str) -> bool:
         """Whether the table has been written to the end at least once."""
         return bool(self.versions(name))
 
     def table(self, name: str, label: str = "") -> DataFrame:
-        """The current rows of a table, or those of the version with a ``label``."""
-        versions = self.versions(name)
-        if not versions:
-            raise LookupError(f"there is no finished table {name} in {self.root}")
-        if label:
-            return self.spark.read.parquet(dict(zip(self.labels(name), versions))[label])
-        return self._publish(name, versions[-1], self.spark.read.parquet(versions[-1]).schema)
+        """The current rows of a table, or those of the version with a ``label``.
+
+        A table that the catalog lacks is entered there. One that it has is moved only by its writer.
+        """
+        versions = self._finished(name)
+        folder = dict(zip(self.labels(name), versions))[label] if label else versions[-1]
+        rows = self.spark.read.parquet(files.literal(folder))
+        if not (label or self.spark.catalog.tableExists(self.sql_name(name))):
+            self._register(name, folder, rows.schema)
+        return rows
 
     def save(self, name: str, rows: DataFrame, mode: SaveMode = SaveMode.REBUILD, label: str = "") -> DataFrame:
         """Store ``rows`` as a table, and return the table as it then stands.
@@ -106,16 +124,18 @@ class Warehouse:
         if mode is SaveMode.FAIL and self.exists(name):
             raise TableExistsError(f"table {name} exists in {self.root}")
         if (mode is SaveMode.KEEP and self.exists(name)) or (label and label in self.labels(name)):
-            return self.table(name)
+            return self._republish(name)
         folder = self.next_folder(name, label)
         files.marked_writer(rows).parquet(folder)
+        self._own_versions.add(folder)
         return self._publish(name, folder, rows.schema)
 
     def create(self, name: str, schema: StructType) -> DataFrame:
         """Replace a table by an empty one with a declared schema. Inserts must respect its ``varchar`` lengths."""
         folder = self.next_folder(name)
         nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-        files.marked_writer(self.spark.range(0).select(*nulls)).parquet(folder)
+        files.write_text(self.spark, f"{folder}/{_DECLARED_SCHEMA}", schema.toNullable().toDDL())
+        files.marked_writer(self.spark.range(0).select(*nulls)).mode("append").parquet(folder)
         self.spark.sql(f"DROP TABLE IF EXISTS {self.sql_name(name)}")
         return self._publish(name, folder, schema)
 
@@ -125,7 +145,7 @@ class Warehouse:
         A repeated insert repeats its rows. Appends that must survive restarts belong in a
         :class:`BatchTable`.
         """
-        rows.select(*self.table(name).columns).write.insertInto(self.sql_name(name))
+        rows.select(*self._republish(name).columns).write.insertInto(self.sql_name(name))
         return self.spark.table(self.sql_name(name))
 
     def replace_view(self, name: str, query: str) -> DataFrame:
@@ -139,15 +159,37 @@ class Warehouse:
         number = 1 + max((int(child.partition("-")[0]) for child in files.children(self.spark, folder)), default=0)
         return f"{folder}/{number:08d}" + (f"-{_plain(label)}" if label else "")
 
+    def _finished(self, name: str) -> list[str]:
+        versions = self.versions(name)
+        if not versions:
+            raise LookupError(f"there is no finished table {name} in {self.root}")
+        return versions
+
+    def _register(self, name: str, folder: str, schema: StructType) -> None:
+        declared = f"{folder}/{_DECLARED_SCHEMA}"
+        is_declared = files.exists(self.spark, declared)
+        columns = files.read_text(self.spark, declared) if is_declared else schema.toNullable().toDDL()
+        self.spark.sql(f"""
+            CREATE TABLE IF NOT EXISTS {self.sql_name(name)} ({columns}) USING parquet
+            OPTIONS ('__globPaths__' 'false') LOCATION {sql_string(folder)}""")
+
+    def _republish(self, name: str) -> DataFrame:
+        """Bring the catalog up to date, in case the last writer died just before it could."""
+        folder = self._finished(name)[-1]
+        return self._publish(name, folder, self.spark.read.parquet(files.literal(folder)).schema)
+
     def _publish(self, name: str, folder: str, schema: StructType) -> DataFrame:
-        table, location = self.sql_name(name), sql_string(folder)
-        known = self.spark.catalog.tableExists(table)
-        if known and self.spark.table(table).schema.simpleString() == schema.simpleString():
-            self.spark.sql(f"ALTER TABLE {table} SET LOCATION {location}")
+        """Point the catalog at a version. The name stays defined throughout, unless columns are dropped or retyped."""
+        table = self.sql_name(name)
+        known = self.spark.table(table).schema if self.spark.catalog.tableExists(table) else None
+        if known and schema[: len(known)].simpleString() == known.simpleString():
+            if added := schema[len(known) :]:
+                self.spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({added.toNullable().toDDL()})")
+            self.spark.sql(f"ALTER TABLE {table} SET LOCATION {sql_string(folder)}")
         else:
             if known:
                 self.spark.sql(f"DROP TABLE {table}")
-            self.spark.sql(f"CREATE TABLE {table} ({schema.toNullable().toDDL()}) USING parquet LOCATION {location}")
+            self._register(name, folder, schema)
         return self.spark.table(table)
 
 

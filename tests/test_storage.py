@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from coplay.sources.buckets import BucketedTable
 from coplay.sources.scratch import materialize, scratch_scope, shared_folder
 from coplay.sources.warehouse import BatchTable, PartitionedTable, SaveMode, TableExistsError, Warehouse, define_view
 from tests.helpers import bag, frame, reopened
@@ -81,8 +83,48 @@ def test_inserts_match_columns_by_name_and_respect_declared_lengths(spark, wareh
     for _ in range(2):
         stored = warehouse.insert("t", frame(spark, [(1, "abc")], "n int, name string"))
     assert bag(stored) == {("abc", 1): 2}
+    too_long = frame(spark, [("abcd", 1)], "name string, n long")
     with pytest.raises(Exception, match="EXCEED_LIMIT_LENGTH"):
-        warehouse.insert("t", frame(spark, [("abcd", 1)], "name string, n long"))
+        warehouse.insert("t", too_long)
+    with pytest.raises(Exception, match="EXCEED_LIMIT_LENGTH"):
+        reopened(warehouse).insert("t", too_long)
+
+
+@pytest.mark.parametrize("name", ["e[1]", "e{a,b}", "e*"])
+def test_tables_are_found_again_below_a_name_that_looks_like_a_pattern(spark, tmp_path, name):
+    Warehouse(spark, str(tmp_path / "e1")).save("t", spark.range(9))
+    warehouse = Warehouse(spark, str(tmp_path / name))
+    assert [warehouse.save("t", spark.range(size)).count() for size in (1, 2)] == [1, 2]
+    BucketedTable(warehouse, "b", "id").rebuild(spark.range(3))
+    assert spark.table(warehouse.sql_name("b")).count() == 3
+    later = reopened(warehouse)
+    assert later.table("t").count() == spark.table(later.sql_name("t")).count() == 2
+    assert BucketedTable(later, "b", "id").read().count() == 3
+
+
+def test_a_reader_that_races_the_writer_does_not_move_the_catalog(spark, warehouse):
+    for size in (1, 2):
+        warehouse.save("t", spark.range(size))
+    with patch.object(Warehouse, "versions", return_value=warehouse.superseded("t")):
+        assert warehouse.table("t").count() == 1
+    assert spark.table(warehouse.sql_name("t")).count() == 2
+
+
+def test_adding_a_column_never_drops_the_name(spark, warehouse):
+    warehouse.save("t", spark.range(1))
+    with patch.object(spark, "sql", wraps=spark.sql) as statements:
+        assert bag(warehouse.save("t", spark.range(1).withColumn("action", F.lit("kept")))) == {(0, "kept"): 1}
+    assert not any("DROP" in call.args[0] for call in statements.call_args_list)
+
+
+def test_only_own_superseded_versions_without_a_label_are_removed(spark, warehouse):
+    warehouse.save("t", spark.range(1))
+    later = reopened(warehouse)
+    for size, label in ((2, ""), (3, "monday"), (4, ""), (5, "")):
+        later.save("t", spark.range(size), label=label)
+    versions = later.versions("t")
+    assert (later.remove_superseded("t", keep=1), later.remove_superseded("t")) == ([versions[1]], [versions[3]])
+    assert (later.versions("t"), later.table("t").count()) == (versions[::2], 5)
 
 
 def test_a_view_replaces_an_older_one(spark):
@@ -104,10 +146,10 @@ def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
         return Path(urlparse(rows.inputFiles()[0]).path)
 
     outer = file_of(materialize(spark.range(1)))
-    with scratch_scope():
-        inner = file_of(materialize(spark.range(1)))
+    with scratch_scope() as keep:
+        inner, kept = file_of(materialize(spark.range(1))), file_of(keep(spark.range(1)))
         assert inner.exists()
-    assert outer.exists() and not inner.exists()
+    assert outer.exists() and kept.exists() and not inner.exists()
     assert outer.is_relative_to(urlparse(shared_folder(spark)).path)
 
 
