@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coplay import queries
 from coplay.plans.models import build_all_models
-from coplay.plans.study import run_study
+from coplay.plans.study import run_study, run_study_from_files
 from coplay.session import build_session
-from coplay.settings import ModelSettings
+from coplay.settings import HOLDOUT_FRACTION, HOLDOUT_USERS, RANDOM_SEED, ModelSettings
 from coplay.sources.warehouse import Warehouse
 
 
@@ -35,21 +35,29 @@ def _parser() -> argparse.ArgumentParser:
     job = argparse.ArgumentParser(add_help=False)
     job.add_argument("--warehouse", required=True, help="folder that receives the tables")
     job.add_argument("--database", help="name of the Spark database for them")
-    job.add_argument("--plays", required=True, help="Parquet table of user_id, item_id, play_count")
     job.add_argument("-k", type=int, default=defaults.k, help="entries per list")
     job.add_argument("--factor", type=float, default=defaults.factor, help="NB threshold factor")
+    stored = argparse.ArgumentParser(add_help=False)
+    stored.add_argument("--plays", required=True, help="Parquet table of user_id, item_id, play_count")
+    miner = argparse.ArgumentParser(add_help=False)
+    miner.add_argument("--min-support", type=float, default=defaults.min_support)
+    miner.add_argument("--min-confidence", type=float, default=defaults.min_confidence)
 
     parser = argparse.ArgumentParser(prog="coplay", description="Item-to-item recommendation on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    build = commands.add_parser("build", parents=[job], help="build and store the three production models")
+    build = commands.add_parser("build", parents=[job, stored], help="build and store the three production models")
     build.add_argument("--rules", required=True, help="folder of comma-separated rule files")
 
-    study = commands.add_parser("study", parents=[job], help="train the three models without a panel and compare them")
+    study = commands.add_parser("study", parents=[job, stored, miner], help="compare the three models on a panel")
     study.add_argument("--panel", required=True, help="Parquet table of the user_id to hold out")
     study.add_argument("--delivery", help="folder of tab-separated files with further plays")
-    study.add_argument("--min-support", type=float, default=defaults.min_support)
-    study.add_argument("--min-confidence", type=float, default=defaults.min_confidence)
+
+    raw = commands.add_parser("study-files", parents=[job, miner], help="load play files, draw a panel and compare")
+    raw.add_argument("--files", required=True, help="folder of tab-separated play files")
+    raw.add_argument("--fraction", type=float, default=HOLDOUT_FRACTION, help="share of the users to hold out")
+    raw.add_argument("--max-users", type=int, default=HOLDOUT_USERS, help="most users to hold out")
+    raw.add_argument("--seed", type=int, default=RANDOM_SEED, help="seed for drawing them")
 
     query = commands.add_parser("query", help="run a ready-made query over a folder of tables")
     query.add_argument("name", choices=find_queries(), metavar="name", help="see the command list")
@@ -80,5 +88,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     else:
         warehouse = Warehouse(spark, args.warehouse, args.database)
         settings = ModelSettings(args.k, args.factor, args.min_support, args.min_confidence)
-        result = run_study(warehouse, args.plays, args.panel, args.delivery, settings)
+        if args.command == "study":
+            result = run_study(warehouse, args.plays, args.panel, args.delivery, settings)
+        else:
+            result = run_study_from_files(warehouse, args.files, settings, args.fraction, args.max_users, args.seed)
     result.show(truncate=False)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coplay.operators.joins import stack
+from coplay.operators.pairs import CELL
 from coplay.operators.plays import lower_ids
 from coplay.operators.split import (
     Split,
@@ -17,8 +19,9 @@ from coplay.operators.split import (
 )
 from coplay.settings import HOLDOUT_FRACTION, HOLDOUT_USERS, RANDOM_SEED, SEED_RATIO
 from coplay.sources import schemas
-from coplay.sources.exports import export_table_csv, read_holdout_csv
+from coplay.sources.exports import export_table_csv, read_exported_csv
 from coplay.sources.scratch import materialize, scratch_scope
+from coplay.sources.text import register_external_table
 from coplay.sources.warehouse import SaveMode, Warehouse
 
 
@@ -46,23 +49,40 @@ def split_users(
 def export_holdout(plays: DataFrame, panel: DataFrame, folder: str) -> DataFrame:
     """Replace ``folder`` with the panel's plays as CSV, and return what reads back from it."""
     export_table_csv(holdout_rows(plays, panel), folder)
-    return read_holdout_csv(plays.sparkSession, folder)
+    return read_exported_csv(plays.sparkSession, folder, schemas.PLAYS)
 
 
 @scratch_scope()
 def store_halves(
-    warehouse: Warehouse, holdout_folder: str, ratio: float = SEED_RATIO, seed: int = RANDOM_SEED
+    warehouse: Warehouse, holdout: DataFrame, ratio: float = SEED_RATIO, seed: int = RANDOM_SEED
 ) -> tuple[DataFrame, DataFrame]:
-    """The tables ``seeds`` and ``targets`` of an exported holdout. Existing ones are kept, so all models share them."""
+    """The tables ``seeds`` and ``targets`` of a holdout. Existing ones are kept, so all models share them."""
     if warehouse.exists("seeds") and warehouse.exists("targets"):
         return warehouse.table("seeds"), warehouse.table("targets")
-    halves = materialize(halve_histories(read_holdout_csv(warehouse.spark, holdout_folder), ratio, seed=seed))
+    halves = materialize(halve_histories(holdout, ratio, seed=seed))
     return (
         warehouse.save("seeds", one_half(halves, "seed"), SaveMode.KEEP),
         warehouse.save("targets", one_half(halves, "target"), SaveMode.KEEP),
     )
 
 
+def prepare_delivered_holdout(
+    warehouse: Warehouse, folder: str, ratio: float = SEED_RATIO, seed: int = RANDOM_SEED
+) -> DataFrame:
+    """Take over a holdout that another system delivered as comma-separated files, however flawed.
+
+    The files become the table ``delivered_holdout`` where they lie, and :func:`store_halves` cuts it.
+    Returns an account of every line that is not blank: per user and item, the greatest ``play_count``,
+    ``n_lines``, and ``n_items, position, half``, which are null where an id is.
+    """
+    name = warehouse.sql_name("delivered_holdout")
+    lines = register_external_table(warehouse.spark, name, folder, schemas.PLAYS, ",")
+    seeds, targets = store_halves(warehouse, lines, ratio, seed)
+    halves = stack({"seed": seeds, "target": targets}, "half").select(*CELL, "n_items", "position", "half")
+    keys = lines.groupBy(*CELL).agg(F.max("play_count").alias("play_count"), F.count("*").alias("n_lines"))
+    return keys.join(halves, CELL, "left")
+
+
 @scratch_scope()
 def store_training_set(
     warehouse: Warehouse, plays: DataFrame, panel: DataFrame, mode: SaveMode = SaveMode.REBUILD

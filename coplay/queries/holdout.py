@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from coplay.operators.joins import stack
 from coplay.operators.split import draw_panel
 from coplay.plans import holdout
-from coplay.queries.sql import WITH_TRIAL
+from coplay.queries.sql import WITH_TRIAL, drawn_panel
 from coplay.settings import HOLDOUT_USERS, RANDOM_SEED
 from coplay.sources.dataset import Dataset
 from coplay.sources.scratch import unused_folder
@@ -20,11 +20,8 @@ def split_users_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack({"training": training, "holdout": held_out}, "side").select(*training.columns, "side")
 
 
-SPLIT_USERS_HOLDOUT_SQL = """
-    WITH drawn AS (
-        SELECT lower(user_id) AS stored
-        FROM (SELECT DISTINCT user_id, md5('42:' || user_id) AS h FROM play_triplets)
-        WHERE CAST('0x' || h[:8] AS BIGINT) < 0.001 * 4294967296 ORDER BY h, user_id LIMIT 1000)
+SPLIT_USERS_HOLDOUT_SQL = f"""
+    WITH drawn AS ({drawn_panel("play_triplets")})
     SELECT *, CASE WHEN user_id IN (FROM drawn) THEN 'holdout' ELSE 'training' END AS side
     FROM play_triplets WHERE user_id IS NOT NULL"""
 
@@ -51,9 +48,8 @@ EXPORT_HOLDOUT_CSV_SQL = "FROM play_triplets SEMI JOIN holdout_users USING (user
 def halve_holdout_histories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each held-out user's songs, cut into the seeds that a model sees and the targets that it should find."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.fresh(spark)
-    folder = warehouse.path("exports", "holdout")
-    holdout.export_holdout(data.plays, data.panel, folder)
-    seeds, targets = holdout.store_halves(warehouse, folder)
+    exported = holdout.export_holdout(data.plays, data.panel, warehouse.path("exports", "holdout"))
+    seeds, targets = holdout.store_halves(warehouse, exported)
     return stack({"seed": seeds, "target": targets}, "half").select(*seeds.columns, "half")
 
 

@@ -123,6 +123,12 @@ def _float(text: str) -> str:
     return f"CASE WHEN regexp_full_match({text}, '{decimal}') THEN TRY_CAST({text} AS FLOAT) END"
 
 
+def scanned_plays(lines: str, sep: str) -> str:
+    """The lines of play files that are not blank, with nulls for what is missing or ill-typed."""
+    return f"""
+        SELECT f1 AS user_id, f2 AS item_id, {_integer("f3")} AS play_count FROM ({_lenient_fields(lines, sep, 3)})"""
+
+
 DELIVERIES = f"""
     checked_plays AS (
         SELECT line_id, file_name, raw_line, f1 AS user_id, f2 AS item_id, {_integer("f3")} AS play_count,
@@ -135,9 +141,7 @@ DELIVERIES = f"""
         FROM ({_quoted_fields("catalog_lines", 4)})),
     delivered AS (SELECT user_id, item_id, play_count FROM checked_plays WHERE reason IS NULL),
     all_plays AS (FROM play_triplets UNION ALL FROM delivered),
-    scanned_plays AS (
-        SELECT f1 AS user_id, f2 AS item_id, {_integer("f3")} AS play_count
-        FROM ({_lenient_fields("triplet_lines", "chr(9)", 3)})),
+    scanned_plays AS ({scanned_plays("triplet_lines", "chr(9)")}),
     imported_rules AS (
         SELECT f1 AS antecedent, f2 AS consequent,
                {_float("f3")} AS support, {_float("f4")} AS confidence, {_float("f5")} AS lift
@@ -176,12 +180,21 @@ MODELS = f"""
         UNION ALL SELECT 'ar', driver_item_id, also_item_id, confidence, rank FROM ar)"""
 
 
-def trial(plays: str) -> str:
+def drawn_panel(plays: str) -> str:
+    """0.1% of the users of ``plays``, at most 1,000, in lower case."""
+    return f"""
+        SELECT lower(drawn) AS user_id
+        FROM (SELECT DISTINCT user_id AS drawn, md5('42:' || user_id) AS h FROM {plays})
+        WHERE CAST('0x' || h[:8] AS BIGINT) < 0.001 * 4294967296 ORDER BY h, drawn LIMIT 1000"""
+
+
+def trial(plays: str, panel: str = "FROM holdout_users") -> str:
     """A ``WITH`` clause in which the models are learned from ``plays`` without the panel, and labelled on it."""
     return f"""
         WITH {DELIVERIES},
-        training AS (FROM {plays} ANTI JOIN holdout_users USING (user_id)),
-        holdout AS (FROM {plays} SEMI JOIN holdout_users USING (user_id)),
+        panel AS ({panel}),
+        training AS (FROM {plays} ANTI JOIN panel USING (user_id)),
+        holdout AS (FROM {plays} SEMI JOIN panel USING (user_id)),
         halves AS ({halves("holdout")}),
         seeds AS (SELECT * EXCLUDE (half) FROM halves WHERE half = 'seed'),
         targets AS (SELECT * EXCLUDE (half) FROM halves WHERE half = 'target'),

@@ -102,16 +102,6 @@ def export_table_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 EXPORT_TABLE_CSV_SQL = "FROM song_catalog"
 
 
-def read_holdout_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All plays, through the CSV format in which a holdout is handed over."""
-    folder = unused_folder(spark, "export")
-    exports.export_table_csv(Dataset(spark, data_dir).plays, folder)
-    return exports.read_holdout_csv(spark, folder)
-
-
-READ_HOLDOUT_CSV_SQL = "FROM play_triplets"
-
-
 def export_query_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     """The AR lists, through a folder of unquoted delimited text."""
     folder, lists = unused_folder(spark, "export"), ar_top_k(read_rules_csv(spark, data_dir))

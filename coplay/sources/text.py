@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import DataType, StructType
@@ -19,6 +19,7 @@ from coplay.sources import files, schemas
 
 NULL_TEXT = "\\N"
 _PARTED_FILE = "file_name="
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
 def _file_name() -> Column:
@@ -50,12 +51,28 @@ def list_delivery(spark: SparkSession, folder: str) -> DataFrame:
     return listing.select(_file_name().alias("file_name")).distinct()
 
 
+def shield_mark(line: Column, is_first: Column) -> Column:
+    """A line as it is written. Readers drop a byte order mark at the start of a file, so there it is doubled."""
+    return F.when(is_first & line.startswith(_BYTE_ORDER_MARK), F.concat(F.lit(_BYTE_ORDER_MARK), line)).otherwise(line)
+
+
 def write_delivery(lines: DataFrame, folder: str) -> str:
     """Turn archived ``(file_name, raw_line)`` rows back into text files below ``folder``, and return it.
 
     Each file becomes a folder of parts, so there is no shuffle and a huge file is written by many tasks.
     """
-    lines.select("raw_line", "file_name").write.mode("append").partitionBy("file_name").text(folder, lineSep="\n")
+    line = F.col("raw_line")
+    marked, seen = line.startswith(_BYTE_ORDER_MARK), Observation()
+
+    def write(rows: DataFrame, text: Column) -> None:
+        writer = rows.select(text.alias("line"), "file_name").write.mode("append")
+        writer.partitionBy("file_name").text(folder, lineSep="\n")
+
+    write(lines.observe(seen, F.count_if(marked).alias("marked")).where(~marked), line)
+    # The rare lines that start with a byte order mark get parts of their own, whose first line is known.
+    if seen.get["marked"]:
+        in_part = Window.partitionBy("file_name").orderBy("raw_line")
+        write(lines.where(marked), shield_mark(line, F.row_number().over(in_part) == 1))
     return folder
 
 
@@ -83,6 +100,11 @@ def read_interactions_tsv(spark: SparkSession, path: str) -> DataFrame:
     return scan_delimited(spark, path, schemas.PLAYS, "\t")
 
 
+def read_holdout_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Scan comma-separated ``user_id, item_id, play_count`` files from another system."""
+    return scan_delimited(spark, path, schemas.PLAYS, ",")
+
+
 def read_rules_csv(spark: SparkSession, path: str, measure_type: str = "float") -> DataFrame:
     """Scan comma-separated rule files from an outside miner."""
     return scan_delimited(spark, path, schemas.rules_schema(DataType.fromDDL(measure_type)), ",")

@@ -48,6 +48,19 @@ def test_a_study_stores_all_its_tables_and_prints_the_comparison(spark, tmp_path
         assert spark.read.text(str(tmp_path / "warehouse" / "exports" / f"{model}_labels")).count() == 3
 
 
+def test_a_study_can_start_from_raw_files(spark, tmp_path, capsys):
+    lines = [f"u{user}\t{song}\t1" for user in range(10) for song in "AB"]
+    folder = write_file(tmp_path / "raw", "plays.tsv", [*lines, "\tA\t1", "broken"])
+    main(["study-files", f"--warehouse={tmp_path / 'w'}", f"--files={folder}", "--fraction=1", "--max-users=3"])
+
+    assert "seed_coverage" in capsys.readouterr().out
+    warehouse = Warehouse(spark, str(tmp_path / "w"))
+    sizes = {"plays": 21, "plays_errors": 1, "panel": 3, "holdout": 6, "training": 15, "seeds": 3, "targets": 3}
+    assert {name: warehouse.table(name).count() for name in sizes} == sizes
+    perfect = (1, 3, 6, 15, 2, 3, 3, 3, 1.0, 1.0, 1.0, 1.0, 1.0, 1.0)
+    assert set(bag(warehouse.table("comparison"))) == {(model, *perfect) for model in ("cf", "nb", "ar")}
+
+
 def test_wrong_inputs_fail_before_anything_is_stored(spark, tmp_path):
     plays_of(spark, HISTORIES).write.parquet(str(tmp_path / "plays"))
     spark.range(1).write.parquet(str(tmp_path / "no_panel"))

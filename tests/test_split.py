@@ -79,9 +79,9 @@ def test_normalising_folds_case_by_the_unicode_rules(spark):
 
 def test_stored_halves_are_kept_when_the_export_changes(spark, warehouse):
     folder = warehouse.path("exports", "holdout")
-    export_holdout(plays_of(spark, {"u": "ABCD"}), users_of(spark, ["u"]), folder)
-    first = [bag(half) for half in store_halves(warehouse, folder)]
+    exported = export_holdout(plays_of(spark, {"u": "ABCD"}), users_of(spark, ["u"]), folder)
+    first = [bag(half) for half in store_halves(warehouse, exported)]
     replaced = export_holdout(plays_of(spark, {"v": "XY"}), users_of(spark, ["v"]), folder)
     assert bag(replaced) == Counter(play_rows({"v": "XY"}))
-    assert [bag(half) for half in store_halves(warehouse, folder)] == first
+    assert [bag(half) for half in store_halves(warehouse, replaced)] == first
     assert [half.total() for half in first] == [2, 2]

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql.types import StructType
 
 from coplay.sources import exports, loader, schemas, text
-from tests.helpers import assert_same_rows, bag, frame, plays_of, write_file
+from tests.helpers import assert_same_rows, bag, frame, plays_of, session_conf, write_file
 
 # A line, what a scan makes of it, and what a validating load makes of it.
 PLAY_LINES = [
@@ -109,9 +109,9 @@ def test_a_csv_export_reads_back_without_loss(spark, tmp_path):
     folder, merged = str(tmp_path / "parts"), str(tmp_path / "merged")
     for _ in range(2):
         exports.export_table_csv(plays_of(spark, rows), folder)
-        exports.merge_csv_parts(spark, folder, merged, schemas.PLAYS)
-    assert bag(exports.read_holdout_csv(spark, folder)) == Counter(rows)
-    assert bag(exports.read_holdout_csv(spark, merged)) == Counter(rows)
+        exports.merge_csv_parts(spark, folder, merged, schemas.PLAYS, n_files=1)
+    assert bag(exports.read_exported_csv(spark, folder, schemas.PLAYS)) == Counter(rows)
+    assert bag(exports.read_exported_csv(spark, merged, schemas.PLAYS)) == Counter(rows)
     assert len(list((tmp_path / "merged").glob("part-*"))) == 1
 
 
@@ -119,8 +119,9 @@ def test_unquoted_text_refuses_a_value_that_it_cannot_hold(spark, tmp_path):
     rows = [("u", None, 1), (None, '"x"', None)]
     exports.export_query_directory(plays_of(spark, rows), str(tmp_path), sep="|")
     assert bag(text.scan_delimited(spark, str(tmp_path), schemas.PLAYS, "|")) == Counter(rows)
-    with pytest.raises(Exception, match="holds the separator"):
-        exports.export_query_directory(plays_of(spark, [("a,b", "A", 1)]), str(tmp_path / "other"))
+    for value in ("a,b", "", "\\N"):
+        with pytest.raises(Exception, match="holds the separator"):
+            exports.export_query_directory(plays_of(spark, [(value, "A", 1)]), str(tmp_path / "other"))
 
 
 def test_merging_parts_keeps_every_line_once(spark, tmp_path):
@@ -141,5 +142,32 @@ def test_merging_never_replaces_its_source_or_foreign_files(spark, tmp_path, des
     source = write_file(tmp_path / "parts", "part-0.txt", ["a"])
     write_file(tmp_path / "notes", "keep.txt", ["b"])
     with pytest.raises(ValueError):
-        exports.merge_part_files(spark, source, f"file://{tmp_path}/{destination}")
+        exports.merge_part_files(spark, source, f"file://{tmp_path}/{destination}", n_files=1)
     assert (tmp_path / "parts" / "part-0.txt").exists() and (tmp_path / "notes" / "keep.txt").exists()
+
+
+@pytest.mark.parametrize("name", ["e[1]", "e{a,b}", "e*"])
+def test_an_export_sees_foreign_files_below_a_name_that_looks_like_a_pattern(spark, tmp_path, name):
+    folder = write_file(tmp_path / name, "keep.txt", ["a"])
+    with pytest.raises(ValueError, match="not an earlier export"):
+        exports.export_table_csv(spark.range(1), folder)
+    assert (tmp_path / name / "keep.txt").exists()
+
+
+def test_a_foreign_holdout_keeps_its_bad_lines_and_is_read_by_many_tasks(spark, tmp_path):
+    folder = write_file(tmp_path, "a.csv", ["u,A,1", "u,B,many", "u", '"u,C,2', "u,D,3,extra"] * 1000)
+    expected = [("u", "A", 1), ("u", "B", None), ("u", None, None), ('"u', "C", 2), ("u", "D", 3)]
+    with session_conf(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
+        scanned = text.read_holdout_csv(spark, folder)
+        assert bag(scanned) == Counter(expected * 1000)
+        assert scanned.selectExpr("spark_partition_id()").distinct().count() > 3
+
+
+def test_a_leading_byte_order_mark_survives_delivery_and_merging(spark, tmp_path):
+    lines = [("a", "\N{BOM}x"), ("a", "\N{BOM}x"), ("b", "\N{BOM}\N{BOM}"), ("b", "plain")]
+    archived = frame(spark, lines, "file_name string, raw_line string")
+    source = text.write_delivery(archived, str(tmp_path / "in"))
+    text.write_delivery(archived.limit(0), source)
+    exports.merge_part_files(spark, source, str(tmp_path / "merged"), n_files=3)
+    assert bag(text.read_lines(spark.read, source)) == Counter(lines)
+    assert bag(text.read_lines(spark.read, str(tmp_path / "merged")), "raw_line") == bag(archived, "raw_line")
