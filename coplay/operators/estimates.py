@@ -4,18 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coplay.functions.hashing import uniform
-from coplay.functions.numbers import ratio
-from coplay.operators.cooccurrence import keep_greatest
 from coplay.operators.itemsets import FrequentBaskets
-from coplay.operators.joins import join_lookup, stack
-from coplay.operators.pairs import CELL, PAIR, Histories, ascending, heaviest_leaders
+from coplay.operators.joins import stack
+from coplay.operators.pairs import PAIR, ascending
 from coplay.operators.plays import baskets, with_both_ids
-from coplay.settings import LIST_LENGTH, RANDOM_SEED
-from coplay.sources.scratch import materialize
 
 QUANTILES = (0.25, 0.5, 0.75, 0.9, 0.99, 0.999)
 
@@ -56,55 +51,11 @@ def estimate_size_quantiles(
     return rows.select("measure", "quantile", "n_values", F.get("values", "index").alias("estimate"))
 
 
-def estimate_frequent_pairs(
-    plays: DataFrame, min_support: float = 0.003, sample_baskets: int = 400_000, seed: int = RANDOM_SEED
-) -> DataFrame:
-    """``item_a, item_b, est_count`` for the pairs that reach ``min_support`` in a sample of whole baskets.
-
-    The sample is drawn in the scan, so the work after it does not grow with the table (Toivonen,
-    VLDB 1996). A support ``s`` has the standard error ``sqrt(s / sample_baskets)``, so the defaults
-    tell 0.002 from 0.004 by ten of them. A table smaller than the sample is counted exactly.
-    """
-    known = with_both_ids(plays)
-    population = known.agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("user_id")))).first()[0]
-    # Halving steps keep the rate, and so the sample, from depending on the sketch's last digits.
-    rate = 0.5 ** max(0, (population // sample_baskets).bit_length() - 1)
-
-    pairs = FrequentBaskets.of(known.where(uniform(seed, "user_id") < rate), min_support).pairs(keep=ascending)
-    return pairs.select(*PAIR, (F.col("shared_users") / rate).cast("long")).toDF("item_a", "item_b", "est_count")
-
-
-def estimate_cf_lists(
-    plays: DataFrame, k: int = LIST_LENGTH, sample_users: int = 4000, seed: int = RANDOM_SEED
-) -> DataFrame:
-    """CF lists by ``est_count`` of distinct shared users, asking about ``sample_users`` of each item's users.
+def widely_shared_pairs(plays: DataFrame, min_support: float = 0.003) -> DataFrame:
+    """``item_a, item_b, est_count`` for the pairs that reach ``min_support``, counted on all baskets.
 
-    Smaller audiences are counted exactly. For larger ones the standard error is at most
-    ``0.5 / sqrt(sample_users)`` of the audience, 0.8% by default. The work per item is thereby
-    bounded however popular it is. An item whose sample shows fewer than ``k`` partners is recounted
-    in full, so that no list comes out short.
+    Only items that reach the support themselves are paired, and there are at most the mean basket
+    size over ``min_support`` of those. So few pairs are counted, and the counts have no error.
     """
-    histories = Histories(baskets(plays))
-    asked = uniform(seed, *CELL) * F.col("item_users") < sample_users
-
-    def lists(**selection) -> DataFrame:
-        return histories.pair_sums(leaders=heaviest_leaders(k), keep=keep_greatest("shared_users", k), **selection)
-
-    def estimates(rows: DataFrame, scale: Column) -> DataFrame:
-        return rows.select(*PAIR, F.floor(F.col("shared_users") * scale + 0.5).alias("est_count"), "rank")
-
-    if histories.shape.widest <= sample_users:
-        return estimates(lists(), F.lit(1))
-
-    found = materialize(lists(driving=asked))
-    large = join_lookup(histories.cells, histories.audiences.where(F.col("item_users") > sample_users), "item_id")
-    scales = large.groupBy(F.col("item_id").alias("driver_item_id")).agg(
-        ratio(F.count("*"), F.count_if(asked)).alias("scale")
-    )
-    full = found.where(F.col("rank") == k).select("driver_item_id", F.lit(False).alias("short"))
-    scales = materialize(scales.join(full, "driver_item_id", "left").fillna(True, ["short"]))
-
-    usable = found.join(scales, "driver_item_id", "left").where(~F.col("short").eqNullSafe(True))
-    result = estimates(usable, F.coalesce("scale", F.lit(1.0)))
-    short = scales.where("short").select(F.col("driver_item_id").alias("item_id"))
-    return result if short.isEmpty() else result.unionByName(estimates(lists(drivers=short), F.lit(1)))
+    pairs = FrequentBaskets.of(plays, min_support).pairs(keep=ascending)
+    return pairs.select(*PAIR, "shared_users").toDF("item_a", "item_b", "est_count")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from coplay.operators import estimates
+from coplay.operators.cooccurrence import shared_user_top_k
 from coplay.operators.similarity import similar_audiences
 from coplay.sources.dataset import Dataset
 
@@ -21,12 +22,12 @@ def approx_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_frequent_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most widely shared song pairs: all that 0.4% of the listeners have, and none below 0.2%."""
-    return estimates.estimate_frequent_pairs(Dataset(spark, data_dir).plays)
+    return estimates.widely_shared_pairs(Dataset(spark, data_dir).plays)
 
 
 def approx_cf_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nearly exact CF lists, with an error in proportion to each song's audience."""
-    return estimates.estimate_cf_lists(Dataset(spark, data_dir).plays)
+    """CF lists from distinct listeners alone, which spares the weights of repeated rows. The counts are exact."""
+    return shared_user_top_k(Dataset(spark, data_dir).plays).withColumnRenamed("shared_users", "est_count")
 
 
 def approx_similar_songs(spark: SparkSession, data_dir: str) -> DataFrame:

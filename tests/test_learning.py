@@ -10,7 +10,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from coplay.operators.nearest import best_matches
-from coplay.operators.ranking import top_k_per_group
 from coplay.operators.rerank import hit_probabilities
 from coplay.operators.split import Split
 from coplay.operators.vectors import TasteSpace
@@ -18,6 +17,7 @@ from coplay.plans.learning import build_learned_neighbors, build_listener_segmen
 from coplay.queries import learning
 from coplay.queries.evaluation import COMPARE_MODELS_SQL, EVALUATE_POPULARITY_BASELINE_SQL
 from coplay.queries.sql import WITH_TRIAL
+from coplay.sources.dataset import Dataset
 from coplay.sources.scratch import materialize
 from tests import by_hand
 from tests.helpers import assert_same_rows, bag, connect, frame, plays_of, ranked, taste_rows, users_of
@@ -35,28 +35,50 @@ def ask(folder):
     return lambda sql: connection.sql(f"{WITH_TRIAL} {sql}").fetchall()
 
 
-def unit_vectors(count: int, seed: int) -> np.ndarray:
-    vectors = np.random.default_rng(seed).normal(size=(count, 4))
+def unit_vectors(count: int, seed: int, dimensions: int = 4) -> np.ndarray:
+    vectors = np.random.default_rng(seed).normal(size=(count, dimensions))
     return (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype("float32")
 
 
-@pytest.mark.parametrize(("probes", "least_recall"), [(100, 1.0), (6, 0.95)])
-def test_the_search_finds_what_comparing_all_pairs_finds(spark, probes, least_recall):
-    points, asked = unit_vectors(400, seed=1), unit_vectors(100, seed=2)
+def stored_vectors(rows, key: str) -> tuple[dict, np.ndarray]:
+    """Each id's number, and the vectors in that order."""
+    ids, vectors = zip(*rows.select(key, "vector").orderBy(key).collect())
+    return {name: number for number, name in enumerate(ids)}, np.array(vectors)
+
+
+def assert_best_scores(lists, queries: dict, items: dict, scores: np.ndarray) -> None:
+    best = -np.sort(-scores)[:, :10]
+    assert len(lists) == best.size
+    for query, item, score, rank, *_ in lists:
+        assert score == pytest.approx(scores[queries[query], items[item]], abs=1e-6)
+        assert scores[queries[query], items[item]] == pytest.approx(best[queries[query], rank - 1], abs=1e-9)
+
+
+@pytest.mark.parametrize("dimensions", [4, 32])
+def test_the_search_finds_what_comparing_all_pairs_finds(spark, dimensions):
+    points, asked = unit_vectors(400, 1, dimensions), unit_vectors(100, 2, dimensions)
     items = frame(spark, list(enumerate(points.tolist())), "item_id long, vector array<float>")
     queries = frame(spark, list(enumerate(asked.tolist())), "query_id long, vector array<float>")
-    matches = best_matches(
-        queries.withColumn("spare", F.lit(0)),
-        items,
-        5,
-        common_items=items.limit(3),
-        dimensions=4,
-        probes=probes,
-        tile_rows=16,
-    )
-    found = ranked(top_k_per_group(matches, "query_id", "score", "item_id", 5), "query_id", "item_id")
-    exact = np.argsort(-asked @ points.T)[:, :5]
-    assert sum(len(set(found[query]) & set(best)) for query, best in enumerate(exact)) >= least_recall * exact.size
+    biased = items.withColumn("bias", F.col("item_id") / 500)
+    found = ranked(best_matches(queries.withColumn("spare", F.lit(0)), biased, 5, tile_rows=16), "query_id", "item_id")
+    assert found == dict(enumerate(np.argsort(-(asked @ points.T + np.arange(400) / 500))[:, :5].tolist()))
+
+
+def test_both_kinds_of_list_equal_brute_force_on_the_stored_vectors(spark, warehouse, folder):
+    split = Split(Dataset(spark, folder).plays, Dataset(spark, folder).panel)
+    recommended = evaluate_latent_factors(warehouse, split).collect()
+    stored = warehouse.table("item_vectors")
+    items, points = stored_vectors(stored, "item_id")
+    users, tastes = stored_vectors(warehouse.table("user_vectors"), "user_id")
+    scores = tastes @ points.T + 0.08 * np.log([row.item_users for row in stored.orderBy("item_id").collect()])
+    for user, item in bag(split.seeds, "user_id", "item_id"):
+        scores[users[user], items[item]] = -np.inf
+    assert_best_scores(recommended, users, items, scores)
+
+    items, points = stored_vectors(stored.where("item_users >= 5"), "item_id")
+    scores = points @ points.T
+    np.fill_diagonal(scores, -np.inf)
+    assert_best_scores(TasteSpace(stored, 32).neighbors().collect(), items, items, scores)
 
 
 def test_a_user_who_has_nearly_everything_still_gets_the_rest(spark):
