@@ -53,7 +53,10 @@ def min_cooccurrence(pairs: DataFrame, min_count: int = 1) -> DataFrame:
 
 def pair_counts(matrix: PlayMatrix, min_count: int = 1) -> DataFrame:
     """:func:`cooccurrence` for plays that are folded already."""
-    return min_cooccurrence(matrix.pair_sums(CO_COUNT), min_count).select(*PAIR, "co_count")
+    # One user gives a pair a count above 1 only by repeating a row.
+    leaders = (lambda cells: cells.where("copies > 1")) if min_count > 1 else None
+    sums = matrix.pair_sums(CO_COUNT, leaders=leaders, keep=lambda pairs: min_cooccurrence(pairs, min_count))
+    return sums.select(*PAIR, "co_count")
 
 
 def cooccurrence(plays: DataFrame, min_count: int = 1) -> DataFrame:
@@ -78,7 +81,7 @@ def keep_greatest(total: str, k: int, at_least: int = 1) -> Selection:
 def top_counts(matrix: PlayMatrix, k: int, min_count: int = 1, drivers: DataFrame | None = None) -> DataFrame:
     """:func:`cf_top_k` for plays that are folded already, with all columns of :meth:`Histories.pair_sums`."""
     keep = keep_greatest("co_count", k, max(1, min_count))
-    return matrix.pair_sums(CO_COUNT, drivers=drivers, leaders=heaviest_leaders(k, "counted"), keep=keep)
+    return matrix.pair_sums(CO_COUNT, drivers=drivers, leaders=heaviest_leaders(k, "counted"), top_k=True, keep=keep)
 
 
 def cf_top_k(plays: DataFrame, k: int = LIST_LENGTH, min_count: int = 1, drivers: DataFrame | None = None) -> DataFrame:
@@ -88,7 +91,8 @@ def cf_top_k(plays: DataFrame, k: int = LIST_LENGTH, min_count: int = 1, drivers
 
 def shared_user_top_k(rows: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """CF lists of any ``user_id, item_id`` table, ranked by distinct ``shared_users``."""
-    lists = Histories(baskets(rows)).pair_sums(leaders=heaviest_leaders(k), keep=keep_greatest("shared_users", k))
+    keep = keep_greatest("shared_users", k)
+    lists = Histories(baskets(rows)).pair_sums(leaders=heaviest_leaders(k), top_k=True, keep=keep)
     return lists.select(*PAIR, "shared_users", "rank")
 
 

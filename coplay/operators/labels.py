@@ -9,11 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coplay.operators.cooccurrence import PlayMatrix, top_counts
+from coplay.operators.cooccurrence import PlayMatrix, keep_greatest, top_counts
 from coplay.operators.joins import join_lookup
 from coplay.operators.models import ENTRY, train_models
 from coplay.operators.pairs import CELL, PAIR, heaviest_leaders
-from coplay.operators.ranking import top_neighbors
 from coplay.operators.ratios import matrix_scores, nb_top_k, score_sums
 from coplay.operators.rules import ar_top_k
 from coplay.operators.split import Split
@@ -68,7 +67,7 @@ def scored_cf_lists(
     if factor is None:
         lists = score_sums(top_counts(matrix, k, drivers=drivers), matrix)
     else:
-        lists = top_neighbors(matrix_scores(matrix, factor, drivers, heaviest_leaders(k, "counted")), "co_count", k)
+        lists = matrix_scores(matrix, factor, drivers, heaviest_leaders(k, "counted"), keep_greatest("co_count", k))
     return lists.select(*PAIR, "co_count", "adjust_p", "rank")
 
 

@@ -6,10 +6,9 @@ from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coplay.functions.hashing import bucket
 from coplay.functions.numbers import least_count, least_count_of, ratio
 from coplay.operators.cooccurrence import CO_COUNT, PlayMatrix, drop_self_pairs
 from coplay.operators.joins import stack, union_all
@@ -17,7 +16,7 @@ from coplay.operators.pairs import PAIR, heaviest_leaders, may_rank
 from coplay.operators.ranking import top_k_per_group, top_neighbors
 from coplay.operators.ratios import exceeds, ratio_leaders, score_sums
 from coplay.operators.stats import threshold_of
-from coplay.settings import LIST_LENGTH, Limits, ModelSettings
+from coplay.settings import LIST_LENGTH, ModelSettings
 from coplay.sources.scratch import materialize
 
 # The models, the column that each one ranks by, and the columns that its trained lists show.
@@ -45,35 +44,31 @@ def train_models(
     bars = {
         "threshold": threshold_of("row_count", settings.factor),
         "needed": F.greatest(for_support, least_count_of("item_users", settings.min_confidence)),
-        "shards": F.ceil(F.col("item_users") / Limits.of(matrix.cells.sparkSession).hot_item_users),
+        "audience": F.col("item_users"),
     }
     competes = {
-        "cf": (F.col("co_count") > 0) & (F.col("count_rank") <= k),
+        "cf": (F.col("co_count") > 0) & may_rank(k),
         "nb": exceeds(F.col("threshold")),
         "ar": F.col("shared_users") >= F.col("needed"),
     }
     leaders = {"cf": heaviest_leaders(k, "counted"), "nb": ratio_leaders(matrix, k), "ar": heaviest_leaders(k)}
 
-    def rank_counts(pairs: DataFrame) -> DataFrame:
-        # The other models' pairs must stay, so Spark cannot cut this window short. A hot item is
-        # therefore ranked in shards, and the final ranking below picks from the best of each.
-        by_count = Window.partitionBy("driver_item_id", bucket(F.col("shards"), "also_item_id"))
-        hopeful = pairs.where(may_rank(k) | competes["nb"] | competes["ar"])
-        order = by_count.orderBy(F.desc("co_count"), "also_item_id")
-        return hopeful.withColumn("count_rank", F.row_number().over(order))
+    def rank_each_model(sums: DataFrame) -> DataFrame:
+        pairs = score_sums(sums.where(reduce(or_, (competes[model] for model in models))), matrix)
+        pairs = pairs.withColumn("confidence", ratio("shared_users", "audience").cast("float"))
+        offers = [part for m in models for part in (F.lit(m), F.col(_SCORE[m]).cast("double"), competes[m])]
+        entries = pairs.select("*", F.stack(F.lit(len(models)), *offers).alias("model", "score", "competes"))
+        return top_k_per_group(entries.where("competes"), ["driver_item_id", "model"], "score", "also_item_id", k)
 
-    sums = matrix.pair_sums(
+    ranked = matrix.pair_sums(
         CO_COUNT,
         drivers=drivers,
         carry=bars,
         leaders=lambda cells: union_all(leaders[model](cells) for model in models),
-        keep=rank_counts if "cf" in models else None,
-    ).where(reduce(or_, (competes[model] for model in models)))
-    pairs = score_sums(sums, matrix).withColumn("confidence", ratio("shared_users", "driver_users").cast("float"))
-
-    offers = [part for m in models for part in (F.lit(m), F.col(_SCORE[m]).cast("double"), competes[m])]
-    entries = pairs.select("*", F.stack(F.lit(len(models)), *offers).alias("model", "score", "competes"))
-    ranked = top_k_per_group(entries.where("competes"), ["driver_item_id", "model"], "score", "also_item_id", k)
+        top_k=True,
+        audiences=True,
+        keep=rank_each_model,
+    )
     return ranked.select(*ENTRY, "co_count", "adjust_p", "confidence", "shared_users", "driver_users", "also_users")
 
 
@@ -102,7 +97,7 @@ def blend_lists(entries: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
 
 
 def split_touched(stored: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows of a stored table whose driver item occurs in ``changes``, and the rest, which can be left alone."""
+    """The entries of stored lists whose driver item occurs in ``changes``, and the rest, which can be left alone."""
     drivers = materialize(changes.select("driver_item_id").distinct())
     return stored.join(drivers, "driver_item_id", "left_semi"), stored.join(drivers, "driver_item_id", "left_anti")
 

@@ -9,9 +9,9 @@ the longest history to a single task. Here instead:
 * A **hot item** has no owning task. Its pairs are summed where the histories lie, and only the
   partial sums are shuffled, by pair.
 * A caller that only wants top-k lists names the **leaders** of each long history. Every other rare
-  item is then paired with just the leaders of its longest history. The rest of that history is only
+  item is then paired with just the leaders of its longest histories. The rest of those is only
   probed, to complete the sums of pairs that other users bring up. So a giant history costs its
-  length, not its length squared.
+  length, not its length squared, even where several of them overlap.
 
 Every sum that is returned is exact.
 """
@@ -42,6 +42,11 @@ Selection = Callable[[DataFrame], DataFrame]
 # its audience. Unpacking it for all other items then costs at most this many rows per cell of the table.
 _PROBE_RATIO = 8
 
+# Histories that are probed together form a tier. The first has the few longest, whatever their lengths;
+# beyond those, the lengths within a tier differ by at most the ratio.
+_GIANTS = 6
+_TIER_RATIO = 8.0
+
 # Unpacking multiplies rows, so it gets up to this many times the session's shuffle partitions.
 _MOST_TASKS_PER_PARTITION = 32
 
@@ -147,10 +152,11 @@ class Histories:
         *,
         min_users: int = 1,
         drivers: DataFrame | None = None,
-        driving: Column | None = None,
         involving: Column | None = None,
         carry: Mapping[str, Column] | None = None,
         leaders: Selection | None = None,
+        top_k: bool = False,
+        audiences: bool = False,
         keep: Selection | None = None,
     ) -> DataFrame:
         """One row per ordered pair of different items with a user in common.
@@ -163,37 +169,58 @@ class Histories:
                 weight ``x`` of the driver item's cell times weight ``y`` of the also item's cell.
             min_users: Items with a smaller audience are left out on both sides.
             drivers: One row per ``item_id`` whose pairs are wanted. Its other columns are carried.
-            driving: Only cells that meet this condition count on the driver item's side.
             involving: Two cells are only paired if at least one of them meets this condition.
             carry: Further result columns, computed once per driver item from :attr:`items`.
             leaders: Picks cells from the long histories. A pair may then be left out if it has one
                 shared user, whose history is long, and neither item is among that history's leaders.
+            top_k: Also leave out pairs that several long histories share. Items with the same weights
+                in the same long histories are interchangeable there, so ``leaders`` is shown each
+                such set as a history of its own.
+            audiences: Let ``keep`` see ``also_users``.
             keep: Ranks or otherwise thins out the sums where they arise. It sees codes in place of
-                ids and no audiences. It also sees ``place``: the least index, from 0, of the also
-                item in a shared user's history, sorted by weight descending and then by id.
+                ids. It also sees ``place``: the least index, from 0, of the also item in a shared
+                user's history, sorted by weight descending and then by id.
         """
+        tasks = self.tasks(self.shape.pairs - (self.shape.longest**2 if leaders else 0))
         items, carried = self._item_plan(min_users, drivers, carry or {})
-        sums = _Sums(products or {}, carried, involving)
+        items, all_owned = self._mark_owned(items, tasks)
+        sums = _Sums(products or {}, carried, involving, audiences)
         cells = join_lookup(self.cells, items, "item_id")
-        if driving is not None:
-            cells = cells.withColumn("_drives", F.col("_drives") & driving)
 
-        tasks = self.tasks(self.shape.pairs - (self.shape.longest**2 if leaders else 0))
-        hot_audience = max(self._limits.hot_item_users, self.shape.cells // tasks)
-        owned = F.col("item_users") <= hot_audience
         probes = None
         if leaders and self.long_users is not None:
-            probes = _Probes(join_lookup(cells, self.long_users, "user_id"), sums, leaders, tasks)
+            probes = _Probes(join_lookup(cells, self._tiers(top_k), "user_id"), sums, leaders, tasks)
             cells = probes.mark(cells)
-            owned &= F.col("_anchor").isNull()
-        packed = self._with_partners(cells.withColumn("_owned", owned), sums, tasks)
+        packed = self._with_partners(cells, sums, tasks)
 
         # Sorting by item keeps the memory access of the aggregation, and of any later sort, local.
         by_owner = packed.where("_owned").repartition(tasks, "code").sortWithinPartitions("code")
         parts = [sums.total(sums.unpack(by_owner))]
-        if probes or self.shape.widest > hot_audience:
+        if probes or not all_owned:
             parts.append((probes or sums).total(sums.unpack(packed.where("NOT _owned"))))
-        return union_all(self._decode(keep(part) if keep else part).drop("place") for part in parts)
+        return union_all(self._decode((keep(part) if keep else part).drop("place", "also_users")) for part in parts)
+
+    def _mark_owned(self, items: DataFrame, tasks: int) -> tuple[DataFrame, bool]:
+        """Add ``_owned``: whether one task can take an item's cells and all their partners. Also whether all are."""
+        most_users = max(self._limits.hot_item_users, self.shape.cells // tasks)
+        most_pairs = max(self._limits.hot_item_pairs, self.shape.cells // tasks)
+        items = items.withColumn("_owned", F.col("item_users") <= most_users)
+        if min(self.shape.cells, self.shape.widest * self.shape.longest) <= most_pairs:
+            return items, self.shape.widest <= most_users
+
+        sizes = materialize(self.cells.groupBy("user_id").agg(F.count("*").alias("_size")))
+        fan_outs = join_lookup(self.cells, sizes, "user_id").groupBy("item_id").agg(F.sum("_size").alias("_fan_out"))
+        owned = F.col("_owned") & (F.col("_fan_out") <= most_pairs)
+        return materialize(items.join(fan_outs, "item_id").withColumn("_owned", owned).drop("_fan_out")), False
+
+    def _tiers(self, together: bool) -> DataFrame:
+        """:attr:`long_users` with a ``_tier`` that is less for longer ones; unless ``together``, each has its own."""
+        size = F.col("history_size")
+        if not together:
+            return self.long_users.withColumn("_tier", F.struct(-size, "user_id"))
+        least_giant = self.long_users.orderBy(size.desc()).limit(_GIANTS).agg(F.min(size)).first()[0]
+        tier = F.when(size >= least_giant, 0).otherwise(F.floor(F.log(_TIER_RATIO, self.shape.longest / size)))
+        return self.long_users.withColumn("_tier", tier)
 
     def _item_plan(
         self, min_users: int, drivers: DataFrame | None, carry: Mapping[str, Column]
@@ -236,11 +263,11 @@ class Histories:
 class _Sums:
     """Packs, unpacks and adds up the columns of one call of :meth:`Histories.pair_sums`."""
 
-    def __init__(self, products: Products, carried: list[str], involving: Column | None) -> None:
-        self.products, self.carried, self.involving = products, carried, involving
+    def __init__(self, products: Products, carried: list[str], involving: Column | None, audiences: bool) -> None:
+        self.products, self.carried, self.involving, self.audiences = products, carried, involving, audiences
         self.driver_weights = sorted({x for x, _ in products.values()})
         self.partner_weights = sorted({y for _, y in products.values()})
-        self._values = ["code", *self.partner_weights]
+        self._values = ["code", *self.partner_weights, *(["item_users"] if audiences else [])]
         kinds = ["_packed"] if involving is None else ["_packed", "_involved"]
         self.arrays = [f"{kind}_{value}" for kind in kinds for value in self._values]
 
@@ -263,7 +290,7 @@ class _Sums:
                 }
             )
         rows = packed.select("*", F.posexplode("_packed_code").alias("place", "_also_code"))
-        weights = {f"_also_{y}": F.col(f"_packed_{y}")[F.col("place")] for y in self.partner_weights}
+        weights = {f"_also_{y}": F.col(f"_packed_{y}")[F.col("place")] for y in self._values[1:]}
         return rows.withColumns(weights).drop(*self.arrays)
 
     def as_partner(self) -> list[Column]:
@@ -277,6 +304,8 @@ class _Sums:
     def total(self, pair_rows: DataFrame, *more_keys: str) -> DataFrame:
         """One row per pair of codes."""
         sums = [F.sum(term).alias(name) for name, term in self.terms().items()]
+        if self.audiences:
+            sums.append(F.max("_also_item_users").alias("also_users"))
         pair = F.col("code").alias("driver_item_id"), F.col("_also_code").alias("also_item_id")
         return (
             pair_rows.where(F.col("code") != F.col("_also_code"))
@@ -286,10 +315,10 @@ class _Sums:
 
 
 class _Probes:
-    """Spares rare items the unpacking of a long history.
+    """Spares rare items the unpacking of long histories.
 
-    Such an item's ``_anchor`` is its cell in the longest history in which it is not a leader. The
-    anchor is paired with that history's leaders only. What it adds to any other pair is looked up
+    Such an item's ``_anchors`` are its cells in the first tier of histories in which it is not a leader.
+    An anchor is paired with its history's leaders only. What it adds to any other pair is looked up
     once that pair has turned up elsewhere.
     """
 
@@ -297,29 +326,36 @@ class _Probes:
         if sums.involving is not None:
             raise ValueError("leaders and involving cannot be combined")
         self.sums, self.tasks = sums, tasks
-        long = materialize(long_cells)
-        self.leaders = materialize(long.join(leaders(long).select(*CELL), CELL, "left_semi"))
+        in_tier = Window.partitionBy("code", "_tier")
+        company = F.bit_xor(F.xxhash64("user_id", *sums.partner_weights)).over(in_tier)
+        long = materialize(long_cells.withColumn("_kind", F.when(F.count("*").over(in_tier) > 1, company)))
+        chosen = leaders(long.withColumn("user_id", F.struct("user_id", "_kind"))).select("user_id.user_id", "item_id")
+        self.leaders = materialize(long.join(chosen, CELL, "left_semi"))
         self.followers = long.join(self.leaders.select(*CELL), CELL, "left_anti")
 
         worth_it = F.col("_drives") & (F.col("history_size") >= _PROBE_RATIO * F.col("item_users"))
-        longest = F.max(F.struct("history_size", "user_id", *sums.driver_weights)).alias("_anchor")
-        self.anchors = materialize(self.followers.where(worth_it).groupBy("code", *sums.carried).agg(longest))
+        spared = self.followers.where(worth_it).withColumn("_first", F.min("_tier").over(Window.partitionBy("code")))
+        anchors = F.collect_list(F.struct("user_id", *sums.driver_weights)).alias("_anchors")
+        self.anchors = materialize(spared.where("_tier = _first").groupBy("code", *sums.carried).agg(anchors))
 
     def mark(self, cells: DataFrame) -> DataFrame:
-        """Attach each item's anchor to its cells, and stop the anchor cells themselves from driving."""
-        marked = join_lookup(cells, self.anchors.select("code", "_anchor"), "code", "left")
-        return marked.withColumn("_drives", F.col("_drives") & ~F.col("_anchor.user_id").eqNullSafe(F.col("user_id")))
+        """Stop the anchor cells from driving, and take their items from the tasks that would own them."""
+        anchored = self.anchors.select("code", F.col("_anchors.user_id").alias("_anchor_users"))
+        is_anchor = F.array_contains("_anchor_users", F.col("user_id")).eqNullSafe(True)
+        return join_lookup(cells, anchored, "code", "left").withColumns(
+            {"_drives": F.col("_drives") & ~is_anchor, "_owned": F.col("_owned") & F.isnull("_anchor_users")}
+        )
 
     def total(self, pair_rows: DataFrame) -> DataFrame:
         """:meth:`_Sums.total` for pair rows of marked cells, with what the anchors contribute."""
         sums = self.sums
         leaders = self.leaders.select("user_id", *sums.as_partner(), F.lit(0).alias("place"))
-        anchor_cells = self.anchors.select("*", "_anchor.*").repartition(self.tasks, "code")
-        with_leaders = join_lookup(anchor_cells, leaders, "user_id")
-        partial = sums.total(union_all([pair_rows, with_leaders]), "_anchor")
+        anchor_cells = self.anchors.repartition(self.tasks, "code").select("*", F.inline("_anchors"))
+        partial = sums.total(union_all([pair_rows, join_lookup(anchor_cells, leaders, "user_id")]))
 
+        anchors = self.anchors.select(F.col("code").alias("driver_item_id"), F.inline("_anchors"))
         followers = self.followers.select("user_id", F.col("code").alias("also_item_id"), *sums.as_partner())
-        probed = partial.select("*", "_anchor.*").join(followers, ["user_id", "also_item_id"], "left")
+        probed = partial.join(anchors, "driver_item_id", "left").join(followers, ["user_id", "also_item_id"], "left")
         missing = {"shared_users": F.col("_also_code").isNotNull().cast("int"), **sums.terms()}
-        completed = [(F.col(name) + F.coalesce(term, F.lit(0))).alias(name) for name, term in missing.items()]
-        return probed.select(*PAIR, *sums.carried, "place", *completed)
+        completed = [(F.max(name) + F.coalesce(F.sum(term), F.lit(0))).alias(name) for name, term in missing.items()]
+        return probed.groupBy(*partial.drop(*missing).columns).agg(*completed)

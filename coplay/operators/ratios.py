@@ -17,7 +17,7 @@ from coplay.operators.cooccurrence import CO_COUNT, PlayMatrix
 from coplay.operators.joins import union_all
 from coplay.operators.pairs import PAIR, Selection
 from coplay.operators.ranking import top_k_per_group, top_neighbors
-from coplay.operators.stats import driver_thresholds
+from coplay.operators.stats import driver_thresholds, threshold_of
 from coplay.settings import LIST_LENGTH, THRESHOLD_FACTOR
 
 SCORE_COLUMNS = [*PAIR, "co_count", "item_users", "total_users", "p_y", "p_n", "adjust_p"]
@@ -87,14 +87,30 @@ def ratio_leaders(matrix: PlayMatrix, k: int) -> Selection:
 
 
 def matrix_scores(
-    matrix: PlayMatrix, factor: float, drivers: DataFrame | None = None, leaders: Selection | None = None
+    matrix: PlayMatrix,
+    factor: float,
+    drivers: DataFrame | None = None,
+    leaders: Selection | None = None,
+    rank: Selection = lambda scores: scores,
 ) -> DataFrame:
-    """The scored pairs above their threshold, with the driver item's ``row_count``.
+    """The scored pairs above their threshold, with the driver item's ``row_count`` and ``threshold``.
 
-    See :meth:`Histories.pair_sums` for ``drivers`` and ``leaders``.
+    Pairs are filtered, scored and passed through ``rank`` where they are summed. See
+    :meth:`Histories.pair_sums` for ``drivers``, and for the ``leaders`` of top-k lists.
     """
-    sums = matrix.pair_sums(CO_COUNT, drivers=drivers, carry={"row_count": F.col("row_count")}, leaders=leaders)
-    return score_sums(relative_threshold_filter(driver_thresholds(sums, factor)), matrix)
+
+    def pass_alone(cells: DataFrame) -> DataFrame:
+        return cells.where((F.col("copies") > 1) | (threshold_of("row_count", factor) < 1))
+
+    return matrix.pair_sums(
+        CO_COUNT,
+        drivers=drivers,
+        carry={"row_count": F.col("row_count")},
+        leaders=leaders or pass_alone,
+        top_k=leaders is not None,
+        audiences=True,
+        keep=lambda sums: rank(score_sums(relative_threshold_filter(driver_thresholds(sums, factor)), matrix)),
+    )
 
 
 def nb_scores(plays: DataFrame, factor: float = THRESHOLD_FACTOR) -> DataFrame:
@@ -112,7 +128,8 @@ def nb_top_k(
 ) -> DataFrame:
     """For every item, or those in ``drivers``, the ``k`` best of its :func:`nb_scores`."""
     matrix = PlayMatrix(plays)
-    return rank_by_ratio(matrix_scores(matrix, factor, drivers, ratio_leaders(matrix, k)), k)
+    lists = matrix_scores(matrix, factor, drivers, ratio_leaders(matrix, k), lambda scores: rank_by_ratio(scores, k))
+    return lists.select(*PAIR, "co_count", "adjust_p", "rank")
 
 
 def dedupe_scores(scores: DataFrame) -> DataFrame:

@@ -121,6 +121,7 @@ def cross_validate_cf(plays: DataFrame, folds: int = 5, k: int = LIST_LENGTH, se
         counts,
         drivers=seeds.groupBy("item_id").agg(F.bit_or(fold_bit).alias("seed_in")),
         leaders=heaviest_leaders(k, "counted"),
+        top_k=True,
         keep=rank_per_fold,
     )
 

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coplay.operators import cooccurrence, labels, plays, ranking, ratios, rules, split, stats
 from coplay.operators.joins import stack
+from coplay.operators.pairs import PAIR
 from coplay.queries import sql
 from coplay.queries.storage import read_rules_csv
+from coplay.settings import LIST_LENGTH, THRESHOLD_FACTOR
 from coplay.sources.dataset import Dataset
 from coplay.sources.scratch import materialize
 
@@ -93,31 +95,33 @@ MIN_COOCCURRENCE_SQL = f"{sql.WITH_MODELS} FROM pairs WHERE co_count >= 2"
 
 
 def attach_item_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every pair count, with the first song's threshold and the second song's audience."""
+    """The entries of the CF lists, with the first song's threshold and the second song's audience."""
     matrix = cooccurrence.PlayMatrix(Dataset(spark, data_dir).plays)
-    thresholds = stats.driver_thresholds(matrix.items)
-    return ratios.attach_item_stats(cooccurrence.pair_counts(matrix), matrix.audiences, thresholds)
+    entries = cooccurrence.top_counts(matrix, LIST_LENGTH).select(*PAIR, "co_count")
+    return ratios.attach_item_stats(entries, matrix.audiences, stats.driver_thresholds(matrix.items))
 
 
-_PAIR_STATS = "driver_item_id, also_item_id, co_count, item_users, threshold"
-ATTACH_ITEM_STATS_SQL = f"{sql.WITH_MODELS} SELECT {_PAIR_STATS} FROM scored"
+_PAIR_STATS = [*PAIR, "co_count", "item_users", "threshold"]
+_SCORED_CF_ENTRIES = "scored SEMI JOIN cf USING (driver_item_id, also_item_id)"
+ATTACH_ITEM_STATS_SQL = f"{sql.WITH_MODELS} SELECT {', '.join(_PAIR_STATS)} FROM {_SCORED_CF_ENTRIES}"
 
 
 def relative_threshold_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs of :func:`attach_item_stats` that are above their threshold."""
-    return ratios.relative_threshold_filter(attach_item_stats(spark, data_dir))
+    """The pair counts that are above the first song's threshold, with the second song's audience."""
+    matrix = cooccurrence.PlayMatrix(Dataset(spark, data_dir).plays)
+    return ratios.matrix_scores(matrix, THRESHOLD_FACTOR).select(*_PAIR_STATS)
 
 
-RELATIVE_THRESHOLD_FILTER_SQL = f"{sql.WITH_MODELS} SELECT {_PAIR_STATS} FROM kept"
+RELATIVE_THRESHOLD_FILTER_SQL = f"{sql.WITH_MODELS} SELECT {', '.join(_PAIR_STATS)} FROM kept"
 
 
 def probability_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The NB ratios of every pair, above its threshold or not."""
+    """The NB ratios of the entries of the CF lists, above their threshold or not."""
     pairs = attach_item_stats(spark, data_dir).drop("threshold")
     return ratios.probability_ratios(stats.attach_total_users(pairs, Dataset(spark, data_dir).plays))
 
 
-PROBABILITY_RATIOS_SQL = f"{sql.WITH_MODELS} SELECT * EXCLUDE (row_count, threshold) FROM scored"
+PROBABILITY_RATIOS_SQL = f"{sql.WITH_MODELS} SELECT * EXCLUDE (row_count, threshold) FROM {_SCORED_CF_ENTRIES}"
 
 
 def dedupe_scores(spark: SparkSession, data_dir: str) -> DataFrame:

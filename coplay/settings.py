@@ -47,6 +47,7 @@ class Limits:
     Attributes:
         history_block: Most items of one history that are packed into one array.
         hot_item_users: Audience above which an item's pairs are no longer summed by one task.
+        hot_item_pairs: The same limit for the summed lengths of its users' histories.
         pairs_per_task: Item pairs that one task should sum.
         rows_per_key: Rows of one key above which a join is salted or a numbering is split.
         broadcast_bytes: Most bytes on disk of a lookup table that is broadcast instead of salted.
@@ -54,6 +55,7 @@ class Limits:
 
     history_block: int = 4096
     hot_item_users: int = 100_000
+    hot_item_pairs: int = 5_000_000
     pairs_per_task: int = 400_000
     rows_per_key: int = 1_000_000
     broadcast_bytes: int = 10 * 1024 * 1024
