@@ -8,15 +8,20 @@ import pytest
 
 from coplay.operators.cooccurrence import cooccurrence
 from coplay.operators.split import Split
-from coplay.plans import evaluation, ingest, models, refresh, study
+from coplay.plans import evaluation, holdout, ingest, models, refresh, study
+from coplay.queries.steps import COUNT_HITS_SQL
 from coplay.settings import ModelSettings
 from coplay.sources import schemas
+from coplay.sources.buckets import BucketedTable
+from coplay.sources.dataset import Dataset
 from coplay.sources.exports import read_exported_csv
 from coplay.sources.loader import PLAYS_FEED
 from coplay.sources.warehouse import BatchTable, Warehouse
 from tests import by_hand
 from tests.helpers import (
+    assert_matches_sql,
     bag,
+    connect,
     crash_before,
     frame,
     play_rows,
@@ -86,15 +91,28 @@ def test_updated_pair_counts_equal_a_recount_even_after_a_crash_and_a_repeat(spa
     old, added, gone = rows[::2], rows[1::2], ["u1", "second", None]
     before = by_hand.pair_counts(old)
     after = by_hand.pair_counts([row for row in rows if row[0] not in gone])
-    warehouse.save("pair_counts", cooccurrence(plays_of(spark, old)))
+    refresh.updatable_pair_counts(warehouse).rebuild(cooccurrence(plays_of(spark, old)))
     arguments = (warehouse, "monday", plays_of(spark, old), plays_of(spark, added), users_of(spark, gone))
 
-    with crash_before(Warehouse, "save", lambda _, name, *__: name == "pair_counts"):
+    with crash_before(BucketedTable, "replace", lambda *_: True):
         refresh.update_pair_counts(*arguments)
     for _ in range(2):
         moved = bag(refresh.update_pair_counts(*arguments))
         assert moved == Counter((*p, before[p], after[p]) for p in before | after if before[p] != after[p])
-        assert bag(warehouse.table("pair_counts")) == Counter((*pair, count) for pair, count in after.items())
+        stored = spark.table(warehouse.sql_name("current_pair_counts"))
+        assert bag(stored) == Counter((*pair, count) for pair, count in after.items())
+
+
+def test_a_change_of_one_user_rewrites_no_other_bucket(spark, warehouse):
+    rows = play_rows({f"u{number}": [f"a{number}", f"b{number}"] for number in range(25)})
+    counts = refresh.updatable_pair_counts(warehouse)
+    counts.rebuild(cooccurrence(plays_of(spark, rows)))
+    before = set(counts.read().inputFiles())
+    refresh.update_pair_counts(warehouse, "monday", plays_of(spark, rows), plays_of(spark, []), users_of(spark, ["u0"]))
+
+    after = refresh.updatable_pair_counts(reopened(warehouse)).read()
+    assert len(before) > 20 and len(before - set(after.inputFiles())) <= 2 >= len(set(after.inputFiles()) - before)
+    assert bag(after) == Counter((*pair, count) for pair, count in by_hand.pair_counts(rows[2:]).items())
 
 
 def test_refreshed_lists_equal_a_rebuild_and_switch_at_once(spark, warehouse):
@@ -125,13 +143,32 @@ def test_published_rules_reach_table_view_and_files(spark, warehouse):
 
 def test_a_repeated_evaluation_duplicates_nothing(spark, warehouse, tmp_path):
     split = Split(plays_of(spark, HISTORIES), users_of(spark, ["t1"]))
-    first, second = (bag(evaluation.evaluate_ar(warehouse, split)) for _ in range(2))
+    first, second = (bag(evaluation.evaluate_ar(warehouse, split, merged_files=1)) for _ in range(2))
     (merged,) = (tmp_path / "warehouse" / "exports" / "ar_labels_merged").glob("part-*")
     assert first == second
     assert sorted(row[1] + row[2] for row in first.elements()) == ["CA", "CB", "CD", "DA", "DC"]
     assert len(merged.read_text().splitlines()) == first.total()
 
 
+def test_the_flawed_files_of_an_outside_miner_can_be_evaluated(spark, warehouse, data_root):
+    data = Dataset(spark, str(data_root / "sf0.001"))
+    labelled = evaluation.evaluate_ar(warehouse, Split(data.plays, data.panel), rules_folder=data.rule_files())
+    assert_matches_sql(labelled, connect(data.folder), COUNT_HITS_SQL)
+    assert not labelled.isEmpty()
+
+
+def test_a_flawed_holdout_is_accounted_for_line_by_line_and_its_halves_are_kept(warehouse, tmp_path):
+    # The flaws are made up for the test.
+    lines = ["u,A,1", "u,A,7,extra", "u,B,many", " ", "\\N,A,2", ",A,3", '"v"', ""]
+    folder = write_file(tmp_path / "in", "a.csv", lines)
+    assert bag(holdout.prepare_delivered_holdout(warehouse, folder).drop("position", "half")) == Counter(
+        [("u", "A", 7, 2, 2), ("u", "B", None, 1, 2), (None, "A", 3, 2, None), ('"v"', None, None, 1, None)]
+    )
+    write_file(tmp_path / "in", "b.csv", ["w,C,1", "w,D,1"])
+    holdout.prepare_delivered_holdout(warehouse, folder)
+    assert [bag(warehouse.table(half), "user_id") for half in ("seeds", "targets")] == [{("u",): 1}] * 2
+
+
 def test_held_out_rows_never_affect_the_trained_lists(spark, warehouse):
     def lists(histories):
         evaluation.evaluate_nb(warehouse, Split(plays_of(spark, histories), users_of(spark, ["t1", "t2"])))

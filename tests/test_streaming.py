@@ -11,9 +11,10 @@ from pyspark.sql.types import StructType
 
 from coplay.queries.streams import STREAM_DAILY_TOP_SONGS_SQL, STREAM_ITEM_AUDIENCE_SQL
 from coplay.sources import schemas
+from coplay.sources.buckets import BucketedTable
 from coplay.sources.scratch import materialize
 from coplay.sources.text import read_lines
-from coplay.sources.warehouse import BatchTable, Warehouse
+from coplay.sources.warehouse import BatchTable
 from coplay.streaming.audience import AudienceCounter, DailyChart
 from coplay.streaming.ingest import PlayCounter, PlayLoader
 from coplay.streaming.models import CfMaintainer, HitTracker, ListServer
@@ -27,6 +28,7 @@ from tests.helpers import (
     crash_after,
     crash_before,
     frame,
+    physical_plan,
     plays_of,
     ranked,
     reopened,
@@ -125,10 +127,17 @@ def test_cf_lists_are_current_after_every_batch(spark, warehouse):
     stream = spark.readStream.schema(schemas.PLAYS).parquet(inbox)
     with crash_before(BatchTable, "append", lambda log, *_: "pair_counts" in log.sql_name):
         job.catch_up(stream)
-    with crash_before(Warehouse, "save", lambda *_: True):
+    with crash_before(BucketedTable, "replace", lambda *_: True):
         job.catch_up(stream)
     job.catch_up(stream)
     assert ranked(job.result()) == by_hand.top(by_hand.pair_counts(rows), 3)
+
+    before, newcomer = set(job.result().inputFiles()), [("new", "hit", 1), ("new", "s001", 1)]
+    plays_of(spark, newcomer).write.mode("append").parquet(inbox)
+    job.catch_up(stream)
+    rows += newcomer
+    assert len(before) > 20 and len(set(job.result().inputFiles()) - before) <= 2
+    assert ranked(spark.table(warehouse.sql_name("live_cf_lists"))) == by_hand.top(by_hand.pair_counts(rows), 3)
     assert {(a, b): count for a, b, count in job.pairs.read().collect()} == by_hand.pair_counts(rows)
 
 
@@ -166,3 +175,21 @@ def test_a_second_replay_into_one_warehouse_is_refused(spark, warehouse):
     assert bag(replay_listens(job, listens, deliveries=1)) == {("A", 1, 1): 1}
     with pytest.raises(ValueError, match="earlier replay"):
         replay_listens(job, listens)
+
+
+def test_a_lookup_in_running_totals_pushes_its_buckets_into_the_scan(spark, warehouse):
+    rows = spark.range(5000).withColumn("n", F.lit(1).cast("long"))
+    totals = RunningTotals(warehouse, "t", rows.schema, ["id"], initial=rows)
+    totals.add(0, rows)
+    found = totals.addends(spark.range(7, 9))
+    assert bag(found)[7, 1] == bag(found)[8, 1] == 2 and found.count() < 30
+    assert "PushedFilters: [In(bucket" in physical_plan(found)
+
+
+def test_listens_beyond_the_horizon_are_reported(spark, warehouse):
+    lists = frame(spark, [("A", "B", 1)], "driver_item_id string, also_item_id string, rank int")
+    job, inbox, dropped = ListServer(warehouse, lists, HOUR), warehouse.path("inbox"), []
+    for event_id, time in enumerate([NOON, NOON, NOON - 5 * HOUR]):
+        frame(spark, [(event_id, "u", "A", time, time)], schemas.LISTENS).write.mode("append").parquet(inbox)
+        dropped.append(job.catch_up(spark.readStream.schema(schemas.LISTENS).parquet(inbox)))
+    assert dropped == [0, 0, 1]
