@@ -14,129 +14,137 @@ from __future__ import annotations
 
 import random
 from dataclasses import dataclass
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coplay.functions.hashing import bucket
-from coplay.llm.groups import find, union_find
+from coplay.llm.groups import find, sieve, union_find
 from coplay.llm.text import WHITE_SPACE, document_key
-from coplay.operators.joins import hot_keys, join_lookup
+from coplay.operators.joins import join_lookup
 from coplay.settings import RANDOM_SEED
 from coplay.sources.scratch import materialize, releasing_shuffles, scratch_scope
 
 # A power of two. Taking the least of so many shingles in one row saves most updates of the aggregate.
 _SHINGLES_PER_ROW = 16
 
-# Shingles are cut from UTF-16, where a character is found without walking through those before it.
-_CHARSET, _WIDTH = "UTF-16LE", 2
+# The 64-bit words of a bitmap that bounds how far apart two lines are.
+_PARITY_WORDS = [f"parity_{number}" for number in range(16)]
 
 
 @dataclass(frozen=True)
 class LineMatching:
     """When two lines count as near copies, and how they are searched for.
 
+    A signature consists of trios of half bands, and any two halves of a trio make a band. That finds
+    as much as separate bands do with half as many hash functions again.
+
     Attributes:
         threshold: Least Jaccard similarity of their sets of shingles.
-        shingle_chars: Characters in a shingle, where one beyond U+FFFF counts as two. A shorter line is one shingle.
-        bands: Bands of a signature.
-        rows: Hash functions in a band.
+        shingle_chars: Characters in a shingle. A shorter line is one shingle.
+        trios: Trios in a signature; each gives three bands.
+        half_rows: Hash functions in half a band.
         tile_lines: Mean number of lines on each side of a tile. It never changes the result.
     """
 
     threshold: float = 0.8
     shingle_chars: int = 8
-    bands: int = 9
-    rows: int = 4
+    trios: int = 4
+    half_rows: int = 2
     tile_lines: int = 512
     seed: int = RANDOM_SEED
 
     def __post_init__(self) -> None:
-        if not 0 < self.threshold <= 1 or min(self.shingle_chars, self.bands, self.rows, self.tile_lines) < 1:
+        if not 0 < self.threshold <= 1 or min(self.shingle_chars, self.trios, self.half_rows, self.tile_lines) < 1:
             raise ValueError(f"need a threshold in (0, 1] and counts of at least 1, got {self}")
 
     @property
     def recall(self) -> float:
-        """The chance that two lines just at the threshold share a bucket: 0.99 by default, and higher above it."""
-        return 1 - (1 - self.threshold**self.rows) ** self.bands
+        """The chance that two lines just at the threshold share a bucket: 0.992 by default, and higher above it."""
+        half = self.threshold**self.half_rows
+        return 1 - (1 - half * half * (3 - 2 * half)) ** self.trios
 
     def similar(self, sizes: Column, difference: Column) -> Column:
-        """Whether two sets reach the threshold, by the sum of their sizes and the size of their symmetric difference."""
+        """Whether two sets reach the threshold, given their summed sizes and that of their symmetric difference."""
         return (sizes - difference) / (sizes + difference) >= self.threshold
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """``place, line, text`` for each line that is not blank. ``line`` is a 64-bit hash of the trimmed text."""
-    split = docs.select(document_key().alias("key"), F.split("text", "\n").alias("lines"))
-    numbered = split.select("key", F.posexplode_outer("lines").alias("number", "raw"))
-    trimmed = numbered.select(F.struct("key", "number").alias("place"), F.btrim("raw", F.lit(WHITE_SPACE)).alias("text"))
+    """``place, text, line`` for each line that is not blank. ``line`` is a 64-bit hash of the trimmed text."""
+    numbered = docs.select(document_key().alias("key"), "text").select(
+        "key", F.posexplode_outer(F.split("text", "\n")).alias("number", "raw")
+    )
+    # Trimming walks through the whole line, so it is done only where it is needed.
+    raw = F.col("raw")
+    is_padded = F.greatest(*(test(space) for test in (raw.startswith, raw.endswith) for space in WHITE_SPACE))
+    text = F.when(is_padded, F.btrim(raw, F.lit(WHITE_SPACE))).otherwise(raw)
+    trimmed = numbered.select(F.struct("key", "number").alias("place"), text.alias("text"))
     return trimmed.where("text != ''").withColumn("line", F.xxhash64("text"))
 
 
-def _last_start(chars: Column, matching: LineMatching) -> Column:
-    return F.greatest(F.length(chars) - _WIDTH * matching.shingle_chars + 1, F.lit(1))
-
-
-def _shingle(chars: Column, start: Column, matching: LineMatching) -> Column:
-    return F.xxhash64(F.substring(chars, start, _WIDTH * matching.shingle_chars))
-
-
-def _shingles(chars: Column, matching: LineMatching) -> Column:
-    starts = F.sequence(F.lit(1), _last_start(chars, matching), F.lit(_WIDTH))
-    return F.transform(starts, lambda start: _shingle(chars, start, matching))
-
-
 def _band_keys(lines: DataFrame, matching: LineMatching) -> DataFrame:
-    """``line, buckets`` for each distinct line."""
-    chars, last = F.col("chars"), F.col("last")
-    encoded = lines.dropDuplicates(["line"]).select("line", F.encode("text", _CHARSET).alias("chars"))
-    firsts = F.explode(F.sequence(F.lit(1), last, F.lit(_WIDTH * _SHINGLES_PER_ROW)))
-    rows = encoded.withColumn("last", _last_start(chars, matching)).withColumn("first", firsts)
-    starts = [F.least(F.col("first").bitwiseOR(_WIDTH * i), last) for i in range(_SHINGLES_PER_ROW)]
-    hashes = {f"hash_{i}": _shingle(chars, start, matching) for i, start in enumerate(starts)}
+    """``line, copies, buckets`` for each distinct line."""
+    # In UTF-16 a shingle is found without walking through all that comes before it.
+    chars, last, width = F.col("chars"), F.col("last"), 2 * matching.shingle_chars
+    encoded = F.encode(F.first("text"), "UTF-16LE").alias("chars")
+    distinct = lines.groupBy("line").agg(F.count("*").alias("copies"), encoded)
+    rows = distinct.withColumn("last", F.greatest(F.length(chars) - width + 1, F.lit(1)))
+    rows = rows.withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(2 * _SHINGLES_PER_ROW))))
+    starts = [F.least(F.col("first").bitwiseOR(2 * i), last) for i in range(_SHINGLES_PER_ROW)]
+    hashes = {f"hash_{i}": F.xxhash64(F.substring(chars, start, width)) for i, start in enumerate(starts)}
 
     # The hashes are well mixed already, so flipping some of their bits is enough to put them in a new order.
     chance = random.Random(matching.seed)
 
     def min_hash() -> Column:
         flips = chance.getrandbits(64) - 2**63
-        return F.min(F.least(*(F.col(name).bitwiseXOR(flips) for name in hashes)))
+        return F.expr(f"min(least({', '.join(f'{name} ^ {flips}L' for name in hashes)}))")
 
-    keys = [F.xxhash64(*(min_hash() for _ in range(matching.rows))) for _ in range(matching.bands)]
-    return rows.withColumns(hashes).groupBy("line").agg(F.array(*keys).alias("buckets"))
+    keys = []
+    for _ in range(matching.trios):
+        halves = [[min_hash() for _ in range(matching.half_rows)] for _ in range(3)]
+        keys += [F.xxhash64(*first, *second) for first, second in combinations(halves, 2)]
+    return rows.withColumns(hashes).groupBy("line", "copies").agg(F.array(*keys).alias("buckets"))
 
 
 def _pivots(band_keys: DataFrame) -> DataFrame:
-    """Distinct ``pivot, line``. A bucket's pivot is its member that shares most buckets, and so lies near its middle."""
-    members = band_keys.select("line", F.explode("buckets").alias("bucket"))
-    # A hot bucket is known to be shared, so it need not be gathered to be counted.
-    hot = F.broadcast(materialize(hot_keys(members, "bucket").toDF("bucket", "pieces")))
-    counted = members.join(hot, "bucket", "left_anti").withColumn("n", F.count("*").over(Window.partitionBy("bucket")))
-    shared = counted.where("n > 1").drop("n").unionByName(members.join(hot, "bucket", "left_semi"))
+    """Distinct ``pivot, line``. A bucket's pivot is the member that shares most buckets, so is central."""
+    members = band_keys.select("line", F.explode_outer("buckets").alias("bucket"))
+    shared = sieve(members, materialize(members.groupBy("bucket").count().where("count > 1")), "bucket")
     shared = materialize(shared.withColumn("n_shared", F.count("*").over(Window.partitionBy("line"))))
     pivots = materialize(shared.groupBy("bucket").agg(F.max(F.struct("n_shared", "line"))["line"].alias("pivot")))
     return join_lookup(shared, pivots, "bucket").where("line != pivot").select("pivot", "line").distinct()
 
 
-def _differences(pairs: DataFrame, lines: DataFrame, matching: LineMatching) -> DataFrame:
-    """``pivot, line, size, difference, similar``: the line's number of shingles, and those that only one of the two has."""
-    involved = materialize(pairs.select(F.explode(F.array("pivot", "line")).alias("line")).distinct())
-    texts = materialize(lines.groupBy("line").agg(F.first("text").alias("text")).join(involved, "line"))
-    both = join_lookup(pairs, texts.toDF("pivot", "pivot_text"), "pivot").join(texts, "line")
-    # Passing the encoded texts through a generator keeps Spark from encoding them anew for each shingle.
-    encoded = F.struct(F.encode("text", _CHARSET).alias("own"), F.encode("pivot_text", _CHARSET).alias("other"))
-    sets = both.select("pivot", "line", F.inline(F.array(encoded)))
-    sets = sets.withColumns({side: _shingles(F.col(side), matching) for side in ("own", "other")})
-    compared = sets.select(
-        "pivot",
-        "line",
-        F.size(F.array_distinct("own")).alias("size"),
-        F.array_except("own", "other").alias("added"),
-        F.array_except("other", "own").alias("lost"),
-    )
-    size, added, lost = F.col("size"), F.size("added"), F.size("lost")
-    similar = matching.similar(size + (size - added + lost), added + lost)
-    return compared.select("pivot", "line", size, F.concat("added", "lost").alias("difference"), similar.alias("similar"))
+def _shingles(text: str, matching: LineMatching) -> Column:
+    return F.regexp_extract_all(text, F.lit(rf"(?s)(?=(.{{{matching.shingle_chars}}}|\A.+))."), 1)
+
+
+def _differences(pairs: DataFrame, texts: DataFrame, matching: LineMatching) -> DataFrame:
+    """``pivot, line, size, difference, similar``: the line's number of shingles, and those not in both."""
+    own = materialize(pairs.join(texts, "line"))
+    both = join_lookup(own, texts.toDF("pivot", "pivot_text"), "pivot")
+    sets = both.withColumns({"own": _shingles("text", matching), "other": _shingles("pivot_text", matching)})
+    # A union lists the distinct elements of the first array, then the new ones of the second. Empty text parts them.
+    union = F.array_union(F.array_append("own", ""), "other")
+    united = sets.select("pivot", "line", union.alias("all"), F.array_except("own", "other").alias("added"))
+    size, n_all = F.array_position("all", "").cast("int") - 1, F.size("all") - 1
+    difference = F.concat("added", F.slice("all", size + 2, n_all - size))
+    similar = (size - F.size("added")) / n_all >= matching.threshold
+    return united.withColumns({"size": size, "difference": difference, "similar": similar}).drop("all", "added")
+
+
+def _with_parity(members: DataFrame) -> DataFrame:
+    """Add a bitmap in which each shingle of ``difference`` flips one bit.
+
+    Two lines of one pivot differ in at least as many shingles as their bitmaps do in bits.
+    """
+    shingles = members.select("pivot", "line", F.explode_outer("difference").alias("shingle"))
+    slots = shingles.withColumn("slot", F.when(F.isnotnull("shingle"), bucket(64 * len(_PARITY_WORDS), "shingle")))
+    flips = {name: f"if(slot >> 6 = {i}, shiftleft(1L, slot & 63), 0L)" for i, name in enumerate(_PARITY_WORDS)}
+    bitmaps = slots.groupBy("pivot", "line").agg(*(F.bit_xor(F.expr(bit)).alias(name) for name, bit in flips.items()))
+    return members.join(bitmaps, ["pivot", "line"])
 
 
 def _remaining_links(differences: DataFrame, forest: DataFrame, matching: LineMatching) -> DataFrame:
@@ -150,36 +158,44 @@ def _remaining_links(differences: DataFrame, forest: DataFrame, matching: LineMa
         F.ceil(F.sum("count") / matching.tile_lines).cast("int").alias("b_cuts"),
     )
     undecided = join_lookup(members, materialize(grids.where("a_cuts > 0")), "pivot")
-    undecided = materialize(undecided.join(differences, ["pivot", "line"]))
+    undecided = materialize(_with_parity(undecided.join(differences, ["pivot", "line"])))
+
+    # Tiles are small in bytes and large in work, so their number of tasks is not left to adaptive execution.
+    tile, tasks = ("pivot", "a_cut", "b_cut"), int(differences.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def tiled(rows: DataFrame, side: str, other: str) -> DataFrame:
         rows = rows.withColumn(f"{side}_cut", bucket(F.col(f"{side}_cuts"), "line"))
         rows = rows.withColumn(f"{other}_cut", F.explode(F.sequence(F.lit(0), F.col(f"{other}_cuts") - 1)))
-        return rows.select("pivot", "a_cut", "b_cut", "largest", "root", "size", "difference").alias(side)
+        return rows.repartition(tasks, *tile).alias(side)
 
-    same_tile = [F.col(f"a.{name}") == F.col(f"b.{name}") for name in ("pivot", "a_cut", "b_cut")]
+    same_tile = [F.col(f"a.{name}") == F.col(f"b.{name}") for name in tile]
     once = F.expr("b.root = b.largest OR a.root < b.root")
-    sizes, own, other = F.col("a.size") + F.col("b.size"), F.size("a.difference"), F.size("b.difference")
-    exact = own + other - 2 * F.size(F.array_intersect("a.difference", "b.difference"))
-    linked = F.when(once & matching.similar(sizes, F.abs(own - other)), matching.similar(sizes, exact))
+    sizes = F.expr("a.size + b.size")
+    at_least = F.expr(" + ".join(f"double(bit_count(a.{name} ^ b.{name}))" for name in _PARITY_WORDS))
+    exact = F.expr("size(a.difference) + size(b.difference) - 2 * size(array_intersect(a.difference, b.difference))")
+    linked = F.when(once & matching.similar(sizes, at_least), matching.similar(sizes, exact))
     pairs = tiled(undecided.where("root != largest"), "a", "b").join(tiled(undecided, "b", "a"), [*same_tile, linked])
-    return pairs.select(F.col("a.root").alias("a"), F.col("b.root").alias("b"))
+    return materialize(pairs.select(F.col("a.root").alias("a"), F.col("b.root").alias("b")).distinct())
 
 
 def repeated_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> DataFrame:
     """``key, number``: the document and number, from 0, of every line but the first of its component."""
     lines = _lines(docs)
-    with releasing_shuffles(docs.sparkSession):
-        with scratch_scope() as keep:
-            pairs = keep(_pivots(materialize(_band_keys(lines.drop("place"), matching))))
+    with releasing_shuffles(docs.sparkSession), scratch_scope() as keep_result:
         with scratch_scope() as keep:
-            differences = materialize(_differences(pairs, lines, matching))
-            forest = union_find(differences.where("similar").select("pivot", "line").toDF("a", "b"))
-            forest = keep(union_find(_remaining_links(differences, forest, matching), forest))
-        placed = materialize(find(materialize(lines.drop("text")), forest, "line", "line"))
-        firsts = placed.groupBy("line").agg(F.min("place").alias("first"), F.count("*").alias("n"))
-        firsts = materialize(firsts.where("n > 1").drop("n"))
-        return materialize(join_lookup(placed, firsts, "line").where("place != first").select("place.*"))
+            band_keys = materialize(_band_keys(lines, matching))
+            pairs = keep(_pivots(band_keys))
+            paired = pairs.select(F.explode(F.array("pivot", "line")).alias("line"))
+            suspects = keep(sieve(lines, paired.union(band_keys.where("copies > 1").select("line")), "line"))
+
+        texts = materialize(sieve(suspects, paired, "line").groupBy("line").agg(F.first("text").alias("text")))
+        differences = materialize(_differences(pairs, texts, matching))
+        forest = union_find(differences.where("similar").select("pivot", "line").toDF("a", "b"))
+        forest = union_find(_remaining_links(differences, forest, matching), forest)
+
+        placed = materialize(find(suspects.drop("text"), forest, "line", "line"))
+        firsts = materialize(placed.groupBy("line").agg(F.min("place").alias("first")))
+        return keep_result(join_lookup(placed, firsts, "line").where("place != first").select("place.*"))
 
 
 def deduplicate_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> DataFrame:
@@ -191,7 +207,8 @@ def deduplicate_lines(docs: DataFrame, matching: LineMatching = LineMatching())
     get the result that one of them would, and an empty table gives no row.
     """
     removals = repeated_lines(docs, matching).groupBy("key").agg(F.sort_array(F.collect_set("number")).alias("removed"))
-    joined = docs.select(document_key().alias("key"), "text").join(removals, "key", "left")
+    # Most documents lose some line, so the removals grow with the corpus and are never broadcast.
+    joined = docs.select(document_key().alias("key"), "text").join(removals.hint("merge"), "key", "left")
     split = joined.select(
         "key.doc_id",
         F.split("text", "\n").alias("lines"),
