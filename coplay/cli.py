@@ -7,6 +7,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,15 +19,21 @@ from coplay.settings import HOLDOUT_FRACTION, HOLDOUT_USERS, RANDOM_SEED, ModelS
 from coplay.sources.warehouse import Warehouse
 
 
+def queries_of(module: ModuleType) -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The module's own public functions that take ``(spark, data_dir)``, by name."""
+    found = {}
+    for name, function in inspect.getmembers(module, inspect.isfunction):
+        is_own = function.__module__ == module.__name__ and not name.startswith("_")
+        if is_own and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
+            found[name] = function
+    return found
+
+
 def find_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """Every function of :mod:`coplay.queries` that takes ``(spark, data_dir)``, by name."""
+    """Every query of :mod:`coplay.queries`, by name."""
     found = {}
     for info in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}."):
-        module = importlib.import_module(info.name)
-        for name, function in inspect.getmembers(module, inspect.isfunction):
-            is_own = function.__module__ == module.__name__ and not name.startswith("_")
-            if is_own and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
-                found[name] = function
+        found |= queries_of(importlib.import_module(info.name))
     return dict(sorted(found.items()))
 
 
