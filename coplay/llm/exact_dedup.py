@@ -124,7 +124,7 @@ def match_batch(batch: DataFrame, snapshots: Sequence[Snapshot] = (), digest: Di
     suspects = materialize(join_lookup(digests, shared, "digest", "left_semi").distinct())
     contents = materialize(_fetch(batch, suspects))
     firsts = [contents.groupBy("content").agg(F.min("key").alias("key"), F.lit(False).alias("known"))]
-    firsts += [_fetch(snapshot.docs, found).withColumn("known", F.lit(True)) for snapshot, found in zip(snapshots, hits)]
+    firsts += [_fetch(old.docs, found).withColumn("known", F.lit(True)) for old, found in zip(snapshots, hits)]
     oldest = F.min(F.struct(~F.col("known"), "key"))["key"]
     originals = union_all(firsts).groupBy("content").agg(oldest.alias("original"), F.max("known").alias("known"))
 

@@ -55,7 +55,7 @@ def signature(term: Column, weight: Column, total: Column, samples: int = SAMPLE
 
 
 def _word_counts(docs: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys, a hash of the text and ``term, weight, total`` per distinct word, counted as runs, without a shuffle."""
+    """The keys, a hash of the text and ``term, weight, total`` per distinct word, counted without a shuffle."""
     words = F.regexp_extract_all(F.lower(or_empty()), F.lit(WORD), 0)
     hashes = F.sort_array(F.transform(words, lambda word: F.xxhash64(word)))
     names = [f"key_{number}" for number in range(len(keys) + 1)]

@@ -86,8 +86,9 @@ def _is_furniture(name: str, attributes: str, region: str | None) -> bool:
         return True
     # The id of a heading is usually made from its text, so it says nothing about its purpose.
     keys = ("class", "role") if re.fullmatch("h[1-6]", name) else ("class", "role", "id")
-    labels = [label for key in keys for label in values.get(key, "").split() if not label.startswith(_DESCRIBES_CONTENT)]
-    words = {word.lower() for word in _NAME_PART.findall(" ".join(labels))}
+    labels = (label for key in keys for label in values.get(key, "").split())
+    telling = " ".join(label for label in labels if not label.startswith(_DESCRIBES_CONTENT))
+    words = {word.lower() for word in _NAME_PART.findall(telling)}
     is_page_header = "header" in words and not region and words.isdisjoint(("article", "entry", "post"))
     return is_page_header or not words.isdisjoint(FURNITURE_WORDS)
 

@@ -66,7 +66,8 @@ def tokenizer_file(folder: str | None = None) -> str:
 def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity score and verdict, and whether its label was held out."""
     docs = Dataset(spark, data_dir).table("documents")
-    scored = docs.select("doc_id", held_out().alias("held_out"), toxicity(trained_lexicon(docs, data_dir)).alias("score"))
+    lexicon = trained_lexicon(docs, data_dir)
+    scored = docs.select("doc_id", held_out().alias("held_out"), toxicity(lexicon).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
 
 
