@@ -23,11 +23,12 @@ MAX_TRAINING_PAGES = 5000
 
 # The weights that features have before any page is seen. Tags that are at home in running text cost little.
 _TEXT_TAGS = "inline br p h1 h2 h3 h4 h5 h6 blockquote pre ul ol li dl dt dd table thead tbody tr td th".split()
-_PRIORS = {"word": 1.0, "word in a": 0.1, "tag": -3.0, "tag a": -0.5, "marked": 3.0, "unmarked": -3.0}
+_PRIORS = {"word": 1.0, "word in a": 0.1, "tag": -5.0, "tag a": -1.5, "marked": 5.0, "unmarked": -5.0}
 _PRIORS |= {f"tag {name}": -0.2 for name in _TEXT_TAGS}
 _PRIOR_TOKENS = 5
 
-_LEAST_SCORE, _BEST_WORD, _WORST_TAG = 0.02, 2.0, -25.0
+# Bounds on a score, which keep its sign and keep a feature that was never contradicted from deciding alone.
+_LEAST_SCORE, _BEST_WORD, _WORST_TAG = 0.02, 1.0, -25.0
 
 
 def _prior(feature: str) -> float:

@@ -62,6 +62,13 @@ def test_furniture_goes_and_the_article_stays_whole(spark):
     assert extracted(spark, [page], {}) == ["\n".join(expected)]
 
 
+def test_links_and_containers_alone_can_set_an_article_apart(spark):
+    links = "<div><ul>" + "<li><a href=/x>Some link</a></li>" * 6 + "</ul></div>"
+    article = f"<div><h1>A title</h1><p>{BODY}</p><p>See <a href=/y>this</a>. {MORE}</p></div>"
+    page = f"<div><p>We use cookies on this site.</p></div>{links}{article}{links}<div>All rights reserved.</div>"
+    assert extracted(spark, [page], {}) == [f"A title\n{BODY}\nSee this. {MORE}"]
+
+
 def test_labelled_pages_teach_what_no_name_gives_away(spark):
     chance = random.Random(0)
     labelled = []
