@@ -7,19 +7,21 @@ from pyspark.sql import functions as F
 
 from coplay.llm.text import document_key
 from coplay.operators.joins import join_lookup
+from coplay.settings import Limits
 from coplay.sources.scratch import materialize
 
-# Bounds the bitmap that is broadcast: so many words of 64 bits.
-_SIEVE_WORDS = 2**22
+# What one word of a bitmap takes up in a broadcast table.
+_BYTES_PER_WORD = 64
 
 
 def sieve(rows: DataFrame, wanted: DataFrame, key: str, how: str = "left_semi") -> DataFrame:
     """The rows whose ``key`` may be in ``wanted``, or with ``left_anti`` those whose key is certainly not.
 
     It spares an exact join that follows the shuffle of most texts. The keys are hashed into a bitmap
-    of bounded size, which lets more strangers through from some 50 million keys on.
+    that fits ``broadcast_bytes``, with one bit per byte of that limit. More keys only let more rows through.
     """
-    word = F.xxhash64(key).bitwiseAND(-(2**64 // _SIEVE_WORDS))
+    n_words = max(1, Limits.of(rows.sparkSession).broadcast_bytes // _BYTES_PER_WORD)
+    word = F.shiftrightunsigned(F.xxhash64(key), 6) % n_words
     bit = F.expr(f"shiftleft(1L, int(xxhash64({key}) & 63))")
     bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
     return rows.join(F.broadcast(bitmap), (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0), how)
