@@ -1,74 +1,28 @@
 """Removing the lines that repeat across a corpus, exactly or nearly.
 
-1. Each distinct line gets a MinHash signature over its character shingles, which is cut into bands.
-   Lines that agree on a band share a bucket.
-2. Each line is compared exactly with one *pivot* per bucket, and the matches are merged by union-find.
-   For a group of near copies that costs its size, not the square of it.
-3. Lines of one pivot that are still apart are compared with each other, in tiles of bounded size.
-   That takes only their differences from the pivot, and is exact too.
+1. Each line gets a MinHash signature over its character shingles, which is cut into bands. Lines that
+   agree on a band share a bucket, and buckets with the same central line, their *pivot*, form a group.
+2. Each group is cut into tiles of bounded size, each with the pivot. A tile's similar lines are found
+   by their exact Jaccard similarity, and merged by union-find. That costs the group's size, not its square.
+3. Only the lines that then lie outside their group's largest tree also meet its other tiles.
 
 So no link between lines that share a bucket is lost, and every link is verified.
 """
 
 from __future__ import annotations
 
-import random
-from dataclasses import dataclass
-from itertools import combinations
-
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coplay.functions.hashing import bucket
 from coplay.llm.groups import find, sieve, union_find
+from coplay.llm.line_matching import LineMatching
 from coplay.llm.text import WHITE_SPACE, document_key
-from coplay.operators.joins import join_lookup
-from coplay.settings import RANDOM_SEED
+from coplay.operators.joins import hot_keys, join_lookup
 from coplay.sources.scratch import materialize, releasing_shuffles, scratch_scope
 
-# A power of two. Taking the least of so many shingles in one row saves most updates of the aggregate.
-_SHINGLES_PER_ROW = 16
-
-# The 64-bit words of a bitmap that bounds how far apart two lines are.
-_PARITY_WORDS = [f"parity_{number}" for number in range(16)]
-
-
-@dataclass(frozen=True)
-class LineMatching:
-    """When two lines count as near copies, and how they are searched for.
-
-    A signature consists of trios of half bands, and any two halves of a trio make a band. That finds
-    as much as separate bands do with half as many hash functions again.
-
-    Attributes:
-        threshold: Least Jaccard similarity of their sets of shingles.
-        shingle_chars: Characters in a shingle. A shorter line is one shingle.
-        trios: Trios in a signature; each gives three bands.
-        half_rows: Hash functions in half a band.
-        tile_lines: Mean number of lines on each side of a tile. It never changes the result.
-    """
-
-    threshold: float = 0.8
-    shingle_chars: int = 8
-    trios: int = 4
-    half_rows: int = 2
-    tile_lines: int = 512
-    seed: int = RANDOM_SEED
-
-    def __post_init__(self) -> None:
-        if not 0 < self.threshold <= 1 or min(self.shingle_chars, self.trios, self.half_rows, self.tile_lines) < 1:
-            raise ValueError(f"need a threshold in (0, 1] and counts of at least 1, got {self}")
-
-    @property
-    def recall(self) -> float:
-        """The chance that two lines just at the threshold share a bucket: 0.992 by default, and higher above it."""
-        half = self.threshold**self.half_rows
-        return 1 - (1 - half * half * (3 - 2 * half)) ** self.trios
-
-    def similar(self, sizes: Column, difference: Column) -> Column:
-        """Whether two sets reach the threshold, given their summed sizes and that of their symmetric difference."""
-        return (sizes - difference) / (sizes + difference) >= self.threshold
-
 
 def _lines(docs: DataFrame) -> DataFrame:
     """``place, text, line`` for each line that is not blank. ``line`` is a 64-bit hash of the trimmed text."""
@@ -85,97 +39,82 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 def _band_keys(lines: DataFrame, matching: LineMatching) -> DataFrame:
     """``line, copies, buckets`` for each distinct line."""
-    # In UTF-16 a shingle is found without walking through all that comes before it.
-    chars, last, width = F.col("chars"), F.col("last"), 2 * matching.shingle_chars
-    encoded = F.encode(F.first("text"), "UTF-16LE").alias("chars")
-    distinct = lines.groupBy("line").agg(F.count("*").alias("copies"), encoded)
-    rows = distinct.withColumn("last", F.greatest(F.length(chars) - width + 1, F.lit(1)))
-    rows = rows.withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(2 * _SHINGLES_PER_ROW))))
-    starts = [F.least(F.col("first").bitwiseOR(2 * i), last) for i in range(_SHINGLES_PER_ROW)]
-    hashes = {f"hash_{i}": F.xxhash64(F.substring(chars, start, width)) for i, start in enumerate(starts)}
-
-    # The hashes are well mixed already, so flipping some of their bits is enough to put them in a new order.
-    chance = random.Random(matching.seed)
-
-    def min_hash() -> Column:
-        flips = chance.getrandbits(64) - 2**63
-        return F.expr(f"min(least({', '.join(f'{name} ^ {flips}L' for name in hashes)}))")
-
-    keys = []
-    for _ in range(matching.trios):
-        halves = [[min_hash() for _ in range(matching.half_rows)] for _ in range(3)]
-        keys += [F.xxhash64(*first, *second) for first, second in combinations(halves, 2)]
-    return rows.withColumns(hashes).groupBy("line", "copies").agg(F.array(*keys).alias("buckets"))
-
-
-def _pivots(band_keys: DataFrame) -> DataFrame:
-    """Distinct ``pivot, line``. A bucket's pivot is the member that shares most buckets, so is central."""
+    bands = [f"band_{number}" for number in range(3 * matching.trios)]
+
+    def sign(batches):
+        for batch in filter(len, batches):
+            keys = np.ascontiguousarray(matching.buckets(batch["text"].to_pylist()).T)
+            yield pa.record_batch([batch["line"], *keys], ["line", *bands])
+
+    signed = lines.select("line", "text").mapInArrow(sign, ", ".join(f"{name} long" for name in ["line", *bands]))
+    return signed.groupBy("line").agg(F.count("*").alias("copies"), F.array(*map(F.min, bands)).alias("buckets"))
+
+
+def _groups(band_keys: DataFrame) -> DataFrame:
+    """Distinct ``pivot, line``. A bucket's pivot is the member that shares most buckets."""
     members = band_keys.select("line", F.explode_outer("buckets").alias("bucket"))
-    shared = sieve(members, materialize(members.groupBy("bucket").count().where("count > 1")), "bucket")
+    # A hot bucket is known to be shared, so it need not be gathered to be counted.
+    hot = F.broadcast(materialize(hot_keys(members, "bucket").toDF("bucket", "pieces")))
+    counted = members.join(hot, "bucket", "left_anti").withColumn("n", F.count("*").over(Window.partitionBy("bucket")))
+    shared = counted.where("n > 1").drop("n").unionByName(members.join(hot, "bucket", "left_semi"))
     shared = materialize(shared.withColumn("n_shared", F.count("*").over(Window.partitionBy("line"))))
     pivots = materialize(shared.groupBy("bucket").agg(F.max(F.struct("n_shared", "line"))["line"].alias("pivot")))
-    return join_lookup(shared, pivots, "bucket").where("line != pivot").select("pivot", "line").distinct()
-
+    return join_lookup(shared, pivots, "bucket").select("pivot", "line").distinct()
 
-def _shingles(text: str, matching: LineMatching) -> Column:
-    return F.regexp_extract_all(text, F.lit(rf"(?s)(?=(.{{{matching.shingle_chars}}}|\A.+))."), 1)
 
+def _verified_links(tiled: DataFrame, matching: LineMatching) -> DataFrame:
+    """Links ``a, b`` between trees, from rows of ``tile, root, text`` and whether they are ``asking`` for partners."""
 
-def _differences(pairs: DataFrame, texts: DataFrame, matching: LineMatching) -> DataFrame:
-    """``pivot, line, size, difference, similar``: the line's number of shingles, and those not in both."""
-    own = materialize(pairs.join(texts, "line"))
-    both = join_lookup(own, texts.toDF("pivot", "pivot_text"), "pivot")
-    sets = both.withColumns({"own": _shingles("text", matching), "other": _shingles("pivot_text", matching)})
-    # A union lists the distinct elements of the first array, then the new ones of the second. Empty text parts them.
-    union = F.array_union(F.array_append("own", ""), "other")
-    united = sets.select("pivot", "line", union.alias("all"), F.array_except("own", "other").alias("added"))
-    size, n_all = F.array_position("all", "").cast("int") - 1, F.size("all") - 1
-    difference = F.concat("added", F.slice("all", size + 2, n_all - size))
-    similar = (size - F.size("added")) / n_all >= matching.threshold
-    return united.withColumns({"size": size, "difference": difference, "similar": similar}).drop("all", "added")
+    def verify(batches):
+        for batch in batches:
+            links = []
+            for members in (tile.values for tile in batch["members"]):
+                asking, roots, texts = members.flatten()
+                links += matching.links(texts.to_pylist(), roots.to_numpy(), asking.true_count)
+            yield pa.record_batch(list(np.array(links, np.int64).reshape(-1, 2).T.copy()), ["a", "b"])
 
+    # Tiles are small in bytes and large in work, so their number of tasks is not left to adaptive execution.
+    tiles = tiled.repartition(int(tiled.sparkSession.conf.get("spark.sql.shuffle.partitions")), "tile").groupBy("tile")
+    asking_first = F.sort_array(F.collect_list(F.struct("asking", "root", "text")), asc=False)
+    return materialize(tiles.agg(asking_first.alias("members")).drop("tile").mapInArrow(verify, "a long, b long"))
 
-def _with_parity(members: DataFrame) -> DataFrame:
-    """Add a bitmap in which each shingle of ``difference`` flips one bit.
 
-    Two lines of one pivot differ in at least as many shingles as their bitmaps do in bits.
-    """
-    shingles = members.select("pivot", "line", F.explode_outer("difference").alias("shingle"))
-    slots = shingles.withColumn("slot", F.when(F.isnotnull("shingle"), bucket(64 * len(_PARITY_WORDS), "shingle")))
-    flips = {name: f"if(slot >> 6 = {i}, shiftleft(1L, slot & 63), 0L)" for i, name in enumerate(_PARITY_WORDS)}
-    bitmaps = slots.groupBy("pivot", "line").agg(*(F.bit_xor(F.expr(bit)).alias(name) for name, bit in flips.items()))
-    return members.join(bitmaps, ["pivot", "line"])
+def _own_tiles(members: DataFrame) -> DataFrame:
+    """Each member in one tile of its group, and the pivot in all of them."""
+    cuts = F.col("cuts")
+    places = F.when(F.expr("line = pivot"), F.sequence(F.lit(0), cuts - 1)).otherwise(F.array(bucket(cuts, "line")))
+    placed = members.withColumn("cut", F.explode(places))
+    return placed.selectExpr("struct(pivot, cut) AS tile", "line AS root", "text", "true AS asking")
 
 
-def _remaining_links(differences: DataFrame, forest: DataFrame, matching: LineMatching) -> DataFrame:
-    """Links ``a, b`` between the trees of similar lines that have a pivot in common and are not yet united."""
-    members = materialize(find(differences.select("pivot", "line"), forest, "line", "root"))
-    trees = members.groupBy("pivot", "root").count()
+def _crossing_tiles(members: DataFrame, tile_lines: int) -> DataFrame:
+    """A grid in which each member whose ``root`` is not its group's most frequent meets all members."""
     largest = F.max(F.struct("count", "root"))
+    trees = members.groupBy("pivot", "root").count()
     grids = trees.groupBy("pivot").agg(
         largest["root"].alias("largest"),
-        F.ceil((F.sum("count") - largest["count"]) / matching.tile_lines).cast("int").alias("a_cuts"),
-        F.ceil(F.sum("count") / matching.tile_lines).cast("int").alias("b_cuts"),
+        F.ceil((F.sum("count") - largest["count"]) / tile_lines).cast("int").alias("asking_cuts"),
     )
-    undecided = join_lookup(members, materialize(grids.where("a_cuts > 0")), "pivot")
-    undecided = materialize(_with_parity(undecided.join(differences, ["pivot", "line"])))
+    undecided = join_lookup(members, materialize(grids.where("asking_cuts > 0")), "pivot")
 
-    # Tiles are small in bytes and large in work, so their number of tasks is not left to adaptive execution.
-    tile, tasks = ("pivot", "a_cut", "b_cut"), int(differences.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    def side(rows: DataFrame, own: str, other: str, asking: bool) -> DataFrame:
+        rows = rows.withColumn(own, bucket(F.col(own), "line"))
+        rows = rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+        return rows.selectExpr("struct(pivot, asking_cuts, cuts) AS tile", "root", "text", f"{asking} AS asking")
+
+    outsiders = side(undecided.where("root != largest"), "asking_cuts", "cuts", asking=True)
+    return outsiders.union(side(undecided, "cuts", "asking_cuts", asking=False))
 
-    def tiled(rows: DataFrame, side: str, other: str) -> DataFrame:
-        rows = rows.withColumn(f"{side}_cut", bucket(F.col(f"{side}_cuts"), "line"))
-        rows = rows.withColumn(f"{other}_cut", F.explode(F.sequence(F.lit(0), F.col(f"{other}_cuts") - 1)))
-        return rows.repartition(tasks, *tile).alias(side)
 
-    same_tile = [F.col(f"a.{name}") == F.col(f"b.{name}") for name in tile]
-    once = F.expr("b.root = b.largest OR a.root < b.root")
-    sizes = F.expr("a.size + b.size")
-    at_least = F.expr(" + ".join(f"double(bit_count(a.{name} ^ b.{name}))" for name in _PARITY_WORDS))
-    exact = F.expr("size(a.difference) + size(b.difference) - 2 * size(array_intersect(a.difference, b.difference))")
-    linked = F.when(once & matching.similar(sizes, at_least), matching.similar(sizes, exact))
-    pairs = tiled(undecided.where("root != largest"), "a", "b").join(tiled(undecided, "b", "a"), [*same_tile, linked])
-    return materialize(pairs.select(F.col("a.root").alias("a"), F.col("b.root").alias("b")).distinct())
+def _components(groups: DataFrame, texts: DataFrame, matching: LineMatching) -> DataFrame:
+    """The forest of all links between similar lines of one group."""
+    cuts = groups.groupBy("pivot").agg(F.ceil(F.count("*") / matching.tile_lines).cast("int").alias("cuts"))
+    members = materialize(join_lookup(groups, materialize(cuts), "pivot").join(texts, "line"))
+    forest = union_find(_verified_links(_own_tiles(members), matching))
+    if members.where("cuts > 1").isEmpty():
+        return forest
+    rooted = materialize(find(members.where("cuts > 1"), forest, "line", "root"))
+    return union_find(_verified_links(_crossing_tiles(rooted, matching.tile_lines), matching), forest)
 
 
 def repeated_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> DataFrame:
@@ -184,15 +123,11 @@ def repeated_lines(docs: DataFrame, matching: LineMatching = LineMatching()) ->
     with releasing_shuffles(docs.sparkSession), scratch_scope() as keep_result:
         with scratch_scope() as keep:
             band_keys = materialize(_band_keys(lines, matching))
-            pairs = keep(_pivots(band_keys))
-            paired = pairs.select(F.explode(F.array("pivot", "line")).alias("line"))
-            suspects = keep(sieve(lines, paired.union(band_keys.where("copies > 1").select("line")), "line"))
-
-        texts = materialize(sieve(suspects, paired, "line").groupBy("line").agg(F.first("text").alias("text")))
-        differences = materialize(_differences(pairs, texts, matching))
-        forest = union_find(differences.where("similar").select("pivot", "line").toDF("a", "b"))
-        forest = union_find(_remaining_links(differences, forest, matching), forest)
+            groups = keep(_groups(band_keys))
+            wanted = groups.select("line").union(band_keys.where("copies > 1").select("line"))
+            suspects = keep(sieve(lines, wanted, "line"))
 
+        forest = _components(groups, suspects.select("line", "text").dropDuplicates(["line"]), matching)
         placed = materialize(find(suspects.drop("text"), forest, "line", "line"))
         firsts = materialize(placed.groupBy("line").agg(F.min("place").alias("first")))
         return keep_result(join_lookup(placed, firsts, "line").where("place != first").select("place.*"))
