@@ -67,9 +67,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     roots = merges.pop().toDF("item_id", "root")
     for parents in reversed(merges):
-        resolved = parents.join(roots.toDF("parent", "root"), "parent", "left")
-        roots = resolved.select("item_id", F.coalesce("root", "parent").alias("root"))
-    roots = materialize(roots)
+        resolved = join_lookup(parents, roots.toDF("parent", "root"), "parent", "left")
+        roots = materialize(resolved.select("item_id", F.coalesce("root", "parent").alias("root")))
     components = roots.groupBy("root").agg(F.min("item_id").alias("component_id"), F.count("*").alias("component_size"))
     return join_lookup(roots, materialize(components), "root").drop("root")
 

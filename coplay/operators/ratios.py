@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from coplay.functions.numbers import ratio
 from coplay.operators.cooccurrence import CO_COUNT, PlayMatrix
-from coplay.operators.joins import union_all
+from coplay.operators.joins import join_lookup, union_all
 from coplay.operators.pairs import PAIR, Selection
 from coplay.operators.ranking import top_k_per_group, top_neighbors
 from coplay.operators.stats import driver_thresholds, threshold_of
@@ -34,14 +34,13 @@ def relative_threshold_filter(pairs: DataFrame) -> DataFrame:
 
 
 def attach_item_stats(pairs: DataFrame, audience: DataFrame, thresholds: DataFrame) -> DataFrame:
-    """Add the driver item's ``threshold`` and the also item's ``item_users`` to ready pair counts.
+    """Add the driver item's ``threshold`` and the also item's ``item_users`` to stored pair counts.
 
-    The threshold is joined first, so that a filter on it runs before the second join. An item has
-    at most one pair per other item, a skew that adaptive execution splits.
+    The threshold is joined first, so that a filter on it runs before the second join.
     """
     limits = thresholds.select(F.col("item_id").alias("driver_item_id"), "threshold")
     sizes = audience.select(F.col("item_id").alias("also_item_id"), "item_users")
-    joined = pairs.join(limits, "driver_item_id").join(sizes, "also_item_id")
+    joined = join_lookup(join_lookup(pairs, limits, "driver_item_id"), sizes, "also_item_id")
     return joined.select(*pairs.columns, "item_users", "threshold")
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from coplay.functions.numbers import least_count_of, ratio
 from coplay.operators.itemsets import FrequentBaskets, itemset_text
-from coplay.operators.joins import union_all
+from coplay.operators.joins import join_lookup, union_all
 from coplay.operators.pairs import PAIR, Histories
 from coplay.operators.plays import baskets
 from coplay.operators.ranking import top_neighbors
@@ -62,9 +62,9 @@ def _long_rules(frequent: FrequentBaskets, min_confidence: float, min_length: in
         .withColumn("consequent", F.explode("items"))
         .select(F.array_remove("items", F.col("consequent")).alias("antecedent"), "consequent", "freq")
     )
-    counts = splits.join(itemsets.toDF("antecedent", "driver_users"), "antecedent")
-    confident = counts.where(F.col("freq") >= least_count_of("driver_users", min_confidence))
-    rules = confident.join(frequent.items.toDF("consequent", "also_users"), "consequent")
+    counts = join_lookup(splits, itemsets.toDF("antecedent", "driver_users"), "antecedent")
+    confident = materialize(counts.where(F.col("freq") >= least_count_of("driver_users", min_confidence)))
+    rules = join_lookup(confident, frequent.items.toDF("consequent", "also_users"), "consequent")
     named = rules.withColumns({"antecedent": itemset_text("antecedent"), "shared_users": F.col("freq")})
     return _measured(named, frequent.total)
 

@@ -79,7 +79,7 @@ def rule_threshold_sweep(
     pairs = materialize(frequent.pairs(min(confidences)).select(*PAIR, shared))
     antecedents = frequent.items.withColumns(needed).withColumnRenamed("item_id", "driver_item_id")
     confidence = ratio(shared, "item_users").cast("float")
-    rules = pairs.join(antecedents, "driver_item_id").withColumn("confidence", confidence)
+    rules = join_lookup(pairs, antecedents, "driver_item_id").withColumn("confidence", confidence)
 
     totals = rules.agg(F.array(*(F.count_if(condition) for condition in passes)).alias("totals"))
     n_rules = totals.select(F.posexplode("totals").alias("variant", "n_rules"))

@@ -97,7 +97,7 @@ MIN_COOCCURRENCE_SQL = f"{sql.WITH_MODELS} FROM pairs WHERE co_count >= 2"
 def attach_item_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries of the CF lists, with the first song's threshold and the second song's audience."""
     matrix = cooccurrence.PlayMatrix(Dataset(spark, data_dir).plays)
-    entries = cooccurrence.top_counts(matrix, LIST_LENGTH).select(*PAIR, "co_count")
+    entries = materialize(cooccurrence.top_counts(matrix, LIST_LENGTH).select(*PAIR, "co_count"))
     return ratios.attach_item_stats(entries, matrix.audiences, stats.driver_thresholds(matrix.items))
 
 
