@@ -20,7 +20,7 @@ def write_tables(spark, folder, rows) -> str:
 
 def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     chance = random.Random(0)
-    rows = [(n, prose(chance, 3000 if n == 1 else 200), ["a", "b", None][n % 3]) for n in range(60)]
+    rows = [(n, prose(chance, 3000 if n == 1 else 200), ["b", "a", None][n % 3]) for n in range(60)]
     # An insult that is made up for the test, an exact copy, a near copy and a row without text.
     rows += [(60, "you 1diot, you m0ron", "a"), (61, rows[0][1].replace(" ", "\n"), "b"), (62, rows[1][1] + " x", "a")]
     folder = write_tables(spark, tmp_path, [*rows, (63, None, "a")])
