@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coplay.llm.folding import fold
@@ -70,7 +70,8 @@ def _sample(docs: DataFrame, labels: DataFrame, max_labels: int, seed: int) -> D
     named = texts.select(F.xxhash64("text", "toxic").alias("name"), "toxic", prepared)
     sample = materialize(named.select("name", "toxic", "prepared.*"))
     marks = sample.select("name", "toxic", F.explode("marks").alias("mark"))
-    copies = marks.withColumn("first", F.min("name").over(Window.partitionBy("toxic", "mark"))).where("name != first")
+    firsts = marks.groupBy("toxic", "mark").agg(F.min("name").alias("first"), F.count("*").alias("n")).where("n > 1")
+    copies = marks.join(F.broadcast(firsts), ["toxic", "mark"]).where("name != first")
     return sample.drop("marks").join(F.broadcast(materialize(copies.select("name"))), "name", "left_anti")
 
 
@@ -98,7 +99,7 @@ def _shortlist(sample: DataFrame) -> dict[str, float]:
 
 
 def _candidates(sample: DataFrame, shortlist: dict[str, float], exceptions: Sequence[str]) -> list[_Candidate]:
-    """Count the terms just as scoring will. Of those with the same counts only the first, which is the longest, stays."""
+    """Count the terms just as scoring will. Of those with the same counts only the first, the longest, stays."""
     terms = list(shortlist)
     matcher = Matcher(terms, exceptions, literal=shortlist)
 
@@ -186,4 +187,5 @@ def learn_lexicon(
         convincing = (each for each in candidates if each.evidence >= _CONVINCING)
         candidates = [each for each in convincing if not any(_overlap(each.term, taken.term) for taken, _ in picked)]
     learned = _temper(picked)
-    return Lexicon({**base.weights, **learned}, base.exceptions, base.literal.union(learned.keys() - base.weights.keys()))
+    literal = base.literal.union(learned.keys() - base.weights.keys())
+    return Lexicon({**base.weights, **learned}, base.exceptions, literal)
