@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from coplay.llm.batches import use_small_batches
 from coplay.llm.folding import fold
 from coplay.llm.toxicity import BIAS, ENGLISH, Lexicon, Matcher, length_scale
 from coplay.settings import RANDOM_SEED
@@ -177,6 +178,7 @@ def learn_lexicon(
         labels: Rows with ``doc_id`` and ``toxic``.
         max_labels: Bounds the sample of labels, and with it all that is broadcast or collected.
     """
+    use_small_batches(docs.sparkSession)
     sample = _sample(docs, labels, max_labels, seed)
     shortlist = _shortlist(sample)
     candidates = _candidates(sample, shortlist, base.exceptions) if shortlist else []

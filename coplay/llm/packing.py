@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from coplay.llm.batches import use_small_batches
 from coplay.llm.text import or_empty
 from coplay.llm.tokenizing import ID_TYPE, Encoder
 
@@ -144,6 +145,7 @@ def pack_sequences(
     """
     if capacity < 1:
         raise ValueError(f"capacity must be at least 1, got {capacity}")
+    use_small_batches(docs.sparkSession)
     piece = f"doc_id {docs.select('doc_id').dtypes[0][1]}, start long, length long, doc_tokens long, offset long"
     schema = StructType.fromDDL(f"sequence_id long, n_tokens long, ids binary, pieces array<struct<{piece}>>")
     arrow_schema = to_arrow_schema(schema)

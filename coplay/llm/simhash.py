@@ -14,6 +14,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from coplay.llm.batches import use_small_batches
 from coplay.llm.gray_index import PAGE_SIZE, near_links
 from coplay.llm.groups import elect, find, keep_elected, union_find
 from coplay.llm.text import document_key, or_empty
@@ -63,6 +64,7 @@ def near_duplicates(
     Exactly one row of a group is kept, even among repeated rows: one with the smallest id, where
     null is last. Equal fingerprints enter the index once, however many documents have them.
     """
+    use_small_batches(docs.sparkSession)
     prints = materialize(docs.select(document_key().alias("key"), simhash("text", shingle_words).alias("fingerprint")))
     forest = union_find(near_links(materialize(prints.select("fingerprint").distinct()), max_distance, page_size))
     return elect(find(prints, forest, "fingerprint", "group")).select("key.doc_id", "*")

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from coplay.llm.batches import use_small_batches
 from coplay.llm.folding import fold, without_accents
 
 THRESHOLD = 0.5
@@ -122,4 +123,5 @@ def toxicity(lexicon: Lexicon, text: Column | str = "text") -> Column:
 
 def drop_toxic(docs: DataFrame, lexicon: Lexicon = ENGLISH, threshold: float = THRESHOLD) -> DataFrame:
     """The rows that score below ``threshold``, with all their columns. Each row is judged alone, by its text."""
+    use_small_batches(docs.sparkSession)
     return docs.where(toxicity(lexicon) < threshold)

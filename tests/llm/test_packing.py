@@ -48,7 +48,7 @@ def test_the_encoder_gives_the_ids_of_the_tokenizer(tokenizer_and_encoder, texts
 
 
 def test_small_portions_and_a_short_memory_change_no_id(monkeypatch, ids_of):
-    monkeypatch.setattr(tokenizing, "_BYTES_AT_ONCE", 500)
+    monkeypatch.setattr(tokenizing, "BATCH_BYTES", 500)
     monkeypatch.setattr(tokenizing, "_MOST_REMEMBERED", 50)
     texts = [prose(random.Random(seed), seed * 7) for seed in range(30)]
     encoded = Encoder(Path(queries.tokenizer_file()).read_text("utf-8")).encode(pa.array(texts))
