@@ -36,7 +36,7 @@ class FrequentBaskets:
     @classmethod
     def of(cls, plays: DataFrame, min_support: float) -> FrequentBaskets:
         """The baskets of a play table."""
-        histories = Histories(baskets(plays))
+        histories = Histories(plays, fold=baskets)
         return cls(histories, histories.shape.baskets, max(1, least_count(histories.shape.baskets, min_support)))
 
     @property

@@ -38,9 +38,11 @@ def merge_history_lists(histories: Histories, lists: DataFrame, k: int = LIST_LE
 
     # A short history is brought together before its lists are unpacked; a long one stays spread out.
     offers = join_lookup(histories.cells.select(*CELL), packed, "item_id")
-    if histories.long_users is None:
+    if histories.long_cells is None:
         return best(gathered(offers))
-    short, long = (join_lookup(offers, histories.long_users, "user_id", how) for how in ("left_anti", "left_semi"))
+    long_codes = histories.long_cells.select(F.col("user_id").alias("user_code"))
+    long_users = materialize(histories.users.join(long_codes, "user_code", "left_semi"))
+    short, long = (join_lookup(offers, long_users, "user_id", how) for how in ("left_anti", "left_semi"))
     return best(gathered(short)).unionByName(best(long))
 
 

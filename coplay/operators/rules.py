@@ -96,7 +96,7 @@ def audit_rules(rules: DataFrame, plays: DataFrame, min_confidence: float = MIN_
     claims = rules.dropna(subset=SIDES).groupBy(*SIDES).agg(F.max("confidence"))
     stored = materialize(claims.toDF("item_a", "item_b", "claimed_confidence"))
     holds = (F.col("users_a") > 0) & (F.col("shared_users") >= least_count_of("users_a", min_confidence))
-    return measure_overlap(stored, Histories(baskets(plays))).select(
+    return measure_overlap(stored, Histories(plays, fold=baskets)).select(
         F.col("item_a").alias("antecedent"),
         F.col("item_b").alias("consequent"),
         "claimed_confidence",
