@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from coplay.functions.numbers import least_count_of, nine_decimals, ratio
 from coplay.functions.times import micros, time_slot
 from coplay.operators.cooccurrence import shared_user_top_k
-from coplay.operators.joins import join_lookup, union_all
+from coplay.operators.joins import gather, join_lookup, union_all
 from coplay.operators.pairs import CELL, PAIR, Histories, Selection, ascending
 from coplay.operators.plays import baskets, greatest_counts
 from coplay.operators.ranking import top_k_per_group, top_neighbors
 from coplay.operators.tallies import each_of
 from coplay.settings import LIST_LENGTH, RANDOM_SEED
-from coplay.sources.scratch import materialize
+from coplay.sources.scratch import materialize, materialize_compact, scratch_scope
 
 SESSION_GAP = timedelta(minutes=30)
 
@@ -88,17 +88,41 @@ def measure_overlap(pairs: DataFrame, histories: Histories) -> DataFrame:
     sized = pairs
     for side in "ab":
         sized = join_lookup(sized, histories.audiences.toDF(f"item_{side}", f"users_{side}"), f"item_{side}", "left")
-    sized = materialize(sized.fillna(0, ["users_a", "users_b"]))
+    sized = materialize_compact(sized.fillna(0, ["users_a", "users_b"]))
 
     a_is_rarer = F.col("users_a") <= F.col("users_b")
     rarer = F.when(a_is_rarer, F.col("item_a")).otherwise(F.col("item_b"))
     other = F.when(a_is_rarer, F.col("item_b")).otherwise(F.col("item_a"))
-    users = join_lookup(histories.cells.select(*CELL), sized.withColumn("item_id", rarer), "item_id")
-    in_both = users.withColumn("item_id", other).join(histories.cells, CELL, "left_semi")
+    cells = histories.coded_cells.select(*CELL)
+    users = join_lookup(cells, sized.withColumn("item_id", rarer), "item_id")
+    in_both = users.withColumn("item_id", other).join(cells, CELL, "left_semi")
     shared = in_both.groupBy("item_a", "item_b").agg(F.count("*").alias("shared_users"))
     return sized.join(shared, ["item_a", "item_b"], "left").fillna(0, ["shared_users"])
 
 
+def _shared_buckets(histories: Histories, min_users: int, bands: int, seed: int) -> DataFrame:
+    """The MinHash buckets that hold several items, as stored rows of a bucket's ``user_id`` and an ``item_id``."""
+    items = histories.items.where(F.col("item_users") >= min_users).select("item_id", "code")
+    hashed = histories.cells.select("item_id", F.xxhash64(F.lit(seed), "user_id").alias("user_hash"))
+
+    # The last 16 bits of a pick come from the user alone, and show whether two picks are the same user.
+    picks = ", ".join(f"min(shiftleft(xxhash64({n}, user_hash), 16) | (user_hash & 65535))" for n in range(2 * bands))
+    first, second = F.get("picks", F.col("band") * 2), F.get("picks", F.col("band") * 2 + 1)
+
+    # A signature is far wider than a cell, so only hot items get partial ones before the shuffle.
+    signed = (part.groupBy("item_id").agg(F.expr(f"array({picks}) AS picks")) for part in gather(hashed, "item_id"))
+    signatures = union_all(part.join(items.hint("shuffle_hash"), "item_id") for part in signed)
+    with scratch_scope() as keep:
+        members = materialize_compact(
+            signatures.withColumn("band", each_of(range(bands)))
+            .where(first.bitwiseXOR(second).bitwiseAND(65535) != 0)
+            .select(F.xxhash64(first, second).alias("user_id"), "code")
+        )
+        shared = materialize_compact(members.groupBy("user_id").count().where(F.col("count") > 1))
+        sharing = materialize_compact(join_lookup(members, shared, "user_id", "left_semi"))
+        return keep(sharing.join(items, "code").select(*CELL))
+
+
 def similar_audiences(
     plays: DataFrame, min_jaccard: float = 0.3, min_users: int = 5, bands: int = 64, seed: int = RANDOM_SEED
 ) -> DataFrame:
@@ -109,26 +133,13 @@ def similar_audiences(
     One shared user is never enough, so a giant history does not make all its items candidates. With
     the defaults, at most 2% of the pairs right at the threshold are missed, and far fewer above it.
     """
-    histories = Histories(baskets(plays))
-    hashed = histories.cells.select("item_id", F.xxhash64(F.lit(seed), "user_id").alias("user_hash"))
-
-    # The last 16 bits of a pick come from the user alone, and show whether two picks are the same user.
-    picks = ", ".join(f"min(shiftleft(xxhash64({n}, user_hash), 16) | (user_hash & 65535))" for n in range(2 * bands))
-    signatures = hashed.groupBy("item_id").agg(F.count("*").alias("users"), F.expr(f"array({picks})").alias("picks"))
-    first, second = F.get("picks", F.col("band") * 2), F.get("picks", F.col("band") * 2 + 1)
-    members = materialize(
-        signatures.where(F.col("users") >= min_users)
-        .withColumn("band", each_of(range(bands)))
-        .where(first.bitwiseXOR(second).bitwiseAND(65535) != 0)
-        .select(F.xxhash64(first, second).alias("user_id"), "item_id")
-    )
+    histories = Histories(plays, fold=baskets)
 
     # A bucket is paired like a history, so one that many items fall into is split up.
-    shared_buckets = materialize(members.groupBy("user_id").count().where(F.col("count") > 1))
-    buckets = Histories(join_lookup(members, shared_buckets, "user_id", "left_semi"))
+    buckets = Histories(_shared_buckets(histories, min_users, bands, seed))
     candidates = buckets.pair_sums(keep=ascending).select(*PAIR).toDF("item_a", "item_b")
 
-    measured = measure_overlap(materialize(candidates), histories)
+    measured = measure_overlap(materialize_compact(candidates), histories)
     measured = measured.withColumn("either", F.col("users_a") + F.col("users_b") - F.col("shared_users"))
     similar = measured.where(F.col("shared_users") >= least_count_of("either", min_jaccard))
     return similar.select("item_a", "item_b", "shared_users", ratio("shared_users", "either").alias("jaccard"))

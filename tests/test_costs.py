@@ -32,3 +32,11 @@ def test_lists_shuffle_each_user_id_once(spark, plays):
         lists = ranked(ratios.nb_top_k(plays, k=2))
     assert lists == by_hand.top(by_hand.nb_scores(ROWS), 2)
     assert cost.bytes < 160 * len(ROWS)
+
+
+def test_signatures_are_not_shuffled_in_parts(spark, plays):
+    twins = plays_of(spark, {f"fan{number}": ["twin a", "twin b"] for number in range(5)})
+    with shuffled(spark) as cost:
+        found = bag(similarity.similar_audiences(plays.union(twins)))
+    assert found["twin a", "twin b", 5, 1.0] == 1
+    assert cost.bytes < 330 * len(ROWS)
