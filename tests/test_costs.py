@@ -40,3 +40,11 @@ def test_signatures_are_not_shuffled_in_parts(spark, plays):
         found = bag(similarity.similar_audiences(plays.union(twins)))
     assert found["twin a", "twin b", 5, 1.0] == 1
     assert cost.bytes < 330 * len(ROWS)
+
+
+def test_all_pairs_are_counted_and_named_without_being_shuffled(spark):
+    rows = random_rows(users=50, items=1500, length=40)
+    with shuffled(spark) as cost:
+        counts = {(a, b): count for a, b, count in cooccurrence.cooccurrence(plays_of(spark, rows)).collect()}
+    assert counts == by_hand.pair_counts(rows)
+    assert cost.rows < len(counts) / 2
