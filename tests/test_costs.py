@@ -48,3 +48,12 @@ def test_all_pairs_are_counted_and_named_without_being_shuffled(spark):
         counts = {(a, b): count for a, b, count in cooccurrence.cooccurrence(plays_of(spark, rows)).collect()}
     assert counts == by_hand.pair_counts(rows)
     assert cost.rows < len(counts) / 2
+
+
+def test_stored_pairs_below_their_threshold_are_not_shuffled(spark, plays):
+    matrix = cooccurrence.PlayMatrix(plays)
+    pairs = materialize(cooccurrence.pair_counts(matrix))
+    with shuffled(spark) as cost:
+        scores = ratios.scores_of_counts(pairs, matrix.items, matrix.shape.users, 0.2).collect()
+    assert {row[:2]: row.adjust_p for row in scores} == by_hand.nb_scores(ROWS, 0.2)
+    assert cost.rows < len(COUNTS) / 2
