@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coplay.operators.joins import join_lookup
+from coplay.operators.joins import join_lookup, union_all
 from coplay.operators.labels import without_seeds
-from coplay.operators.pairs import CELL, Histories
-from coplay.operators.ranking import number_by_ranges, top_k_per_group
+from coplay.operators.pairs import CELL, PAIR, Histories
+from coplay.operators.ranking import number_by_ranges, top_k_per_group, with_codes
 from coplay.settings import LIST_LENGTH
-from coplay.sources.scratch import materialize
+from coplay.sources.scratch import materialize, materialize_compact
 
 
 def merge_history_lists(histories: Histories, lists: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
@@ -18,32 +18,36 @@ def merge_history_lists(histories: Histories, lists: DataFrame, k: int = LIST_LE
 
     ``score`` adds up an item's ``co_count`` over the ``n_drivers`` lists that name it.
     """
-    # Each list travels as one array, and also names its own driver item, with a null count. That
-    # marks what the user already has, and saves an anti join on the much larger candidate table.
-    entry = F.struct(F.col("also_item_id").alias("item_id"), "co_count")
-    itself = F.struct("item_id", F.lit(None).cast("long").alias("co_count"))
-    packed = lists.groupBy(F.col("driver_item_id").alias("item_id")).agg(F.collect_list(entry).alias("entries"))
-    packed = materialize(packed.withColumn("entries", F.array_append("entries", itself)))
+    lists = materialize_compact(lists.select(*PAIR, "co_count"))
+    codes = with_codes(lists.select(F.explode(F.array(*PAIR)).alias("item_id")).distinct(), "item_id")
+
+    # Each list travels as arrays of codes and counts, and ends with its own driver item, which has no count.
+    # That marks what the user already has, and saves an anti join on the much larger candidate table.
+    coded = join_lookup(lists, codes.toDF("also_item_id", "code"), "also_item_id")
+    entries = F.collect_list(F.struct("code", "co_count")).alias("entries")
+    packed = codes.join(coded.groupBy(F.col("driver_item_id").alias("item_id")).agg(entries), "item_id", "left")
+    named = F.coalesce(F.array_append("entries.code", F.col("code")), F.array("code"))
+    packed = materialize_compact(packed.select("item_id", named.alias("codes"), F.expr("entries.co_count AS counts")))
+
+    def offers_for(cells: DataFrame) -> DataFrame:
+        return join_lookup(cells.select(*CELL), packed, "item_id").drop("item_id")
 
     def best(offers: DataFrame) -> DataFrame:
-        candidates = offers.select("user_id", F.inline("entries")).groupBy(*CELL)
+        mentions = offers.select("user_id", "counts", F.posexplode("codes").alias("place", "item_id"))
+        candidates = mentions.withColumn("co_count", F.get("counts", "place")).groupBy(*CELL)
         totals = candidates.agg(
             F.sum("co_count").alias("score"), F.count("co_count").alias("n_drivers"), F.count("*").alias("mentions")
         )
         new = totals.where(F.col("mentions") == F.col("n_drivers")).drop("mentions")
         return top_k_per_group(new, "user_id", "score", "item_id", k)
 
-    def gathered(offers: DataFrame) -> DataFrame:
-        return offers.repartition(histories.tasks(histories.shape.cells * k), "user_id").sortWithinPartitions("user_id")
-
     # A short history is brought together before its lists are unpacked; a long one stays spread out.
-    offers = join_lookup(histories.cells.select(*CELL), packed, "item_id")
-    if histories.long_cells is None:
-        return best(gathered(offers))
-    long_codes = histories.long_cells.select(F.col("user_id").alias("user_code"))
-    long_users = materialize(histories.users.join(long_codes, "user_code", "left_semi"))
-    short, long = (join_lookup(offers, long_users, "user_id", how) for how in ("left_anti", "left_semi"))
-    return best(gathered(short)).unionByName(best(long))
+    short = offers_for(histories.coded_cells.where(~histories.is_long))
+    parts = [short.repartition(histories.tasks(histories.shape.cells * k), "user_id").sortWithinPartitions("user_id")]
+    if histories.long_cells is not None:
+        parts.append(offers_for(histories.long_cells))
+    chosen = materialize_compact(union_all(map(best, parts))).toDF("user_code", "code", "score", "n_drivers", "rank")
+    return join_lookup(chosen, codes, "code").join(histories.users, "user_code").select(*CELL, *chosen.columns[2:])
 
 
 def most_popular_unseen(audiences: DataFrame, seeds: DataFrame, k: int = LIST_LENGTH) -> DataFrame:

@@ -57,3 +57,22 @@ def test_stored_pairs_below_their_threshold_are_not_shuffled(spark, plays):
         scores = ratios.scores_of_counts(pairs, matrix.items, matrix.shape.users, 0.2).collect()
     assert {row[:2]: row.adjust_p for row in scores} == by_hand.nb_scores(ROWS, 0.2)
     assert cost.rows < len(COUNTS) / 2
+
+
+def test_lists_reach_their_users_as_codes(spark, plays):
+    lists, scores = by_hand.top(COUNTS, 10), Counter()
+    for user, history in by_hand.baskets(ROWS).items():
+        for a in history:
+            scores.update({(user, b): COUNTS[a, b] for b in lists[a] if b not in history})
+    entries = frame(spark, [(a, b, COUNTS[a, b]) for a in lists for b in lists[a]], PAIRS)
+    matrix = cooccurrence.PlayMatrix(plays)
+    with session_conf(spark, {"spark.coplay.pairs_per_task": "2500"}), shuffled(spark) as cost:
+        merged = ranked(recommend.merge_history_lists(matrix, entries), "user_id", "item_id")
+    assert merged == by_hand.top(scores, 10)
+    assert cost.bytes < 220 * len(ROWS)
+
+
+def test_a_played_song_without_a_list_is_not_recommended(spark):
+    matrix = cooccurrence.PlayMatrix(plays_of(spark, {"u": ["a", "b"]}))
+    entries = frame(spark, [("a", "b", 2), ("a", "c", 1)], PAIRS)
+    assert ranked(recommend.merge_history_lists(matrix, entries), "user_id", "item_id") == {"u": ["c"]}
