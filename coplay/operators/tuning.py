@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import partial
 from itertools import accumulate, product
 
 from pyspark.sql import Column, DataFrame
@@ -27,25 +28,26 @@ from coplay.operators.split import Split, halve_histories, one_half
 from coplay.operators.stats import threshold_of
 from coplay.operators.tallies import add_up, each_of, one_row_each
 from coplay.settings import LIST_LENGTH, RANDOM_SEED
-from coplay.sources.scratch import materialize
+from coplay.sources.scratch import materialize, materialize_compact
 
 _OUTCOME = ["recommended", "hit_pairs"]
 
 
-def _sweep(candidates: DataFrame, passes: Sequence[Column], score: str, split: Split, k: int) -> DataFrame:
-    """Per ``variant``, the outcome of listing the candidates that meet its condition in ``passes``.
-
-    Candidates that pass the same variants are cut to ``k`` first, so only few are copied per variant.
-    """
+def _contenders(candidates: DataFrame, passes: Sequence[Column], score: str, k: int) -> DataFrame:
+    """Each driver item's ``k`` best among the candidates that have ``passed`` the same variants' conditions."""
     flagged = candidates.select(*PAIR, score, F.concat(*(p.cast("int").cast("string") for p in passes)).alias("passed"))
-    best = top_k_per_group(flagged, ["driver_item_id", "passed"], score, "also_item_id", k)
-    copies = best.withColumn("variant", each_of(range(len(passes))))
+    return top_k_per_group(flagged, ["driver_item_id", "passed"], score, "also_item_id", k)
+
+
+def _sweep(contenders: DataFrame, variants: int, score: str, split: Split, k: int) -> DataFrame:
+    """Per ``variant``, the outcome of listing the :func:`_contenders` that passed it."""
+    copies = contenders.withColumn("variant", each_of(range(variants)))
     copies = copies.where(F.substr("passed", F.col("variant") + 1, F.lit(1)) == "1")
     ranked = top_k_per_group(copies, ["driver_item_id", "variant"], score, "also_item_id", k)
-    lists = materialize(ranked.select("variant", *PAIR, "rank"))
+    lists = materialize_compact(ranked.select("variant", *PAIR, "rank"))
 
     parts = [
-        split.targets.agg(F.count("*").alias("targets")).withColumn("variant", each_of(range(len(passes)))),
+        split.targets.agg(F.count("*").alias("targets")).withColumn("variant", each_of(range(variants))),
         lists.select("variant", F.lit(1).alias("list_rows")),
         recommended_pairs(label_lists(lists, split.seeds, split.targets), "variant"),
     ]
@@ -59,8 +61,10 @@ def _of_variant(values: Sequence[float]) -> Column:
 def nb_factor_sweep(split: Split, factors: Sequence[float], k: int = LIST_LENGTH) -> DataFrame:
     """The NB model's size, precision and recall at each threshold factor."""
     matrix = PlayMatrix(split.training)
-    scores = matrix_scores(matrix, min(factors), leaders=ratio_leaders(matrix, k))
-    outcomes = _sweep(scores, [exceeds(threshold_of("row_count", factor)) for factor in factors], "adjust_p", split, k)
+    passes = [exceeds(threshold_of("row_count", factor)) for factor in factors]
+    cut = partial(_contenders, passes=passes, score="adjust_p", k=k)
+    best = materialize_compact(matrix_scores(matrix, min(factors), leaders=ratio_leaders(matrix, k), rank=cut))
+    outcomes = _sweep(best.repartition("driver_item_id"), len(passes), "adjust_p", split, k)
     return outcomes.select(_of_variant(factors).alias("factor"), "list_rows", *_OUTCOME, "precision", "recall")
 
 
@@ -85,7 +89,7 @@ def rule_threshold_sweep(
     n_rules = totals.select(F.posexplode("totals").alias("variant", "n_rules"))
     grid_supports, grid_confidences = zip(*product(supports, confidences))
     return (
-        _sweep(rules, passes, "confidence", split, k)
+        _sweep(_contenders(rules, passes, "confidence", k), len(passes), "confidence", split, k)
         .join(n_rules, "variant")
         .select(
             _of_variant(grid_supports).alias("min_support"),

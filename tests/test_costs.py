@@ -76,3 +76,12 @@ def test_a_played_song_without_a_list_is_not_recommended(spark):
     matrix = cooccurrence.PlayMatrix(plays_of(spark, {"u": ["a", "b"]}))
     entries = frame(spark, [("a", "b", 2), ("a", "c", 1)], PAIRS)
     assert ranked(recommend.merge_history_lists(matrix, entries), "user_id", "item_id") == {"u": ["c"]}
+
+
+def test_a_factor_sweep_cuts_the_pairs_before_it_shuffles_them(spark):
+    rows = random_rows(users=30, items=600, length=120)
+    with shuffled(spark) as cost:
+        halves = split.Split(plays_of(spark, rows), users_of(spark, ["nobody"]))
+        sizes = {row.factor: row.list_rows for row in tuning.nb_factor_sweep(halves, [0.01, 0.7], k=2).collect()}
+    assert sizes == {f: sum(map(len, by_hand.top(by_hand.nb_scores(rows, f), 2).values())) for f in (0.01, 0.7)}
+    assert cost.rows < len(by_hand.pair_counts(rows)) / 2
