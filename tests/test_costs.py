@@ -85,3 +85,10 @@ def test_a_factor_sweep_cuts_the_pairs_before_it_shuffles_them(spark):
         sizes = {row.factor: row.list_rows for row in tuning.nb_factor_sweep(halves, [0.01, 0.7], k=2).collect()}
     assert sizes == {f: sum(map(len, by_hand.top(by_hand.nb_scores(rows, f), 2).values())) for f in (0.01, 0.7)}
     assert cost.rows < len(by_hand.pair_counts(rows)) / 2
+
+
+def test_fresh_scores_are_deduplicated_where_they_arise(spark, plays, tmp_path):
+    plays.write.parquet(str(tmp_path / "play_triplets.parquet"))
+    with session_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = physical_plan(steps.dedupe_scores(spark, str(tmp_path)))
+    assert not [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "co_count" in line]
