@@ -92,3 +92,11 @@ def test_fresh_scores_are_deduplicated_where_they_arise(spark, plays, tmp_path):
     with session_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         plan = physical_plan(steps.dedupe_scores(spark, str(tmp_path)))
     assert not [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "co_count" in line]
+
+
+def test_learning_shuffles_no_partial_sums_of_ordinary_keys(spark, plays):
+    with session_conf(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}), shuffled(spark) as cost:
+        items = vectors.TasteSpace.learn(plays).items.collect()
+    assert {row.item_id: row.item_users for row in items} == Counter(item for _, item, _ in ROWS)
+    assert np.linalg.norm([row.vector for row in items], axis=1) == pytest.approx(1, abs=1e-6)
+    assert cost.bytes < 800 * len(ROWS)
