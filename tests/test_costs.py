@@ -100,3 +100,14 @@ def test_learning_shuffles_no_partial_sums_of_ordinary_keys(spark, plays):
     assert {row.item_id: row.item_users for row in items} == Counter(item for _, item, _ in ROWS)
     assert np.linalg.norm([row.vector for row in items], axis=1) == pytest.approx(1, abs=1e-6)
     assert cost.bytes < 800 * len(ROWS)
+
+
+def test_queries_are_not_shuffled_once_per_region_when_vectors_do_not_cluster(spark):
+    points = np.random.default_rng(0).normal(size=(1500, 32)).astype("float32")
+    items = frame(spark, list(enumerate(points.tolist())), "item_id long, vector array<float>")
+    items = materialize(items.withColumn("bias", F.lit(0.0)))
+    queries = items.selectExpr("item_id AS query_id", "vector", "0 AS spare")
+    with shuffled(spark) as cost:
+        found = ranked(nearest.best_matches(queries, items, 2, tile_rows=200), "query_id", "item_id")
+    assert found == dict(enumerate(np.argsort(-points.astype("float64") @ points.T)[:, :2].tolist()))
+    assert cost.rows < 40 * len(points)
