@@ -111,3 +111,14 @@ def test_queries_are_not_shuffled_once_per_region_when_vectors_do_not_cluster(sp
         found = ranked(nearest.best_matches(queries, items, 2, tile_rows=200), "query_id", "item_id")
     assert found == dict(enumerate(np.argsort(-points.astype("float64") @ points.T)[:, :2].tolist()))
     assert cost.rows < 40 * len(points)
+
+
+def test_a_saved_table_leaves_no_shuffle_files(spark, warehouse):
+    blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffle_files() -> set[str]:
+        return {name for name in blocks.getAllBlocks().mkString(" ").split() if name.startswith("shuffle")}
+
+    before = shuffle_files()
+    warehouse.save("dealt", spark.range(1000).repartition(4, "id"))
+    assert shuffle_files() <= before
