@@ -122,3 +122,17 @@ def test_a_saved_table_leaves_no_shuffle_files(spark, warehouse):
     before = shuffle_files()
     warehouse.save("dealt", spark.range(1000).repartition(4, "id"))
     assert shuffle_files() <= before
+
+
+def test_pair_counts_are_built_and_updated_in_waves(spark, warehouse):
+    rows = random_rows(users=50, items=1500, length=40)
+    old, added, gone = rows[:-50], rows[-50:], rows[0][0]
+    before, after = by_hand.pair_counts(old), by_hand.pair_counts([row for row in rows if row[0] != gone])
+    with session_conf(spark, {"spark.coplay.rows_per_wave": "40000"}):
+        refresh.updatable_pair_counts(warehouse).rebuild(cooccurrence.cooccurrence(plays_of(spark, old)))
+        with shuffled(spark) as cost:
+            inputs = plays_of(spark, old), plays_of(spark, added), users_of(spark, [gone])
+            moved = bag(refresh.update_pair_counts(warehouse, "change", *inputs))
+    assert moved == Counter((*key, before[key], after[key]) for key in before | after if before[key] != after[key])
+    assert bag(refresh.updatable_pair_counts(warehouse).read()) == Counter((*pair, n) for pair, n in after.items())
+    assert cost.largest < 0.75 * len(before)
