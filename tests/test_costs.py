@@ -136,3 +136,14 @@ def test_pair_counts_are_built_and_updated_in_waves(spark, warehouse):
     assert moved == Counter((*key, before[key], after[key]) for key in before | after if before[key] != after[key])
     assert bag(refresh.updatable_pair_counts(warehouse).read()) == Counter((*pair, n) for pair, n in after.items())
     assert cost.largest < 0.75 * len(before)
+
+
+def test_a_large_batch_is_ranked_in_waves(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(streams, "_MOST_BROADCAST_PAIRS", 0)
+    rows, job = random_rows(users=50, items=1500, length=40), streams.CfMaintainer(warehouse, k=2)
+    job.apply(plays_of(spark, rows[:-500] + rows[-500::2]), 0)
+    with session_conf(spark, {"spark.coplay.rows_per_wave": "40000"}), shuffled(spark) as cost:
+        job.apply(plays_of(spark, rows[-499::2]), 1)
+    counts = by_hand.pair_counts(rows)
+    assert ranked(job.result()) == by_hand.top(counts, 2)
+    assert cost.largest < 0.4 * len(counts)
