@@ -17,7 +17,7 @@ from coplay.operators.pairs import CELL, Histories, ascending, no_leaders
 from coplay.operators.plays import baskets
 from coplay.operators.ranking import top_k_per_group
 from coplay.settings import LIST_LENGTH, MIN_CONFIDENCE
-from coplay.sources.scratch import materialize
+from coplay.sources.scratch import materialize, materialize_compact
 
 _STEPS_PER_CHECK = 10
 
@@ -25,7 +25,7 @@ _STEPS_PER_CHECK = 10
 def mutual_links(plays: DataFrame, min_confidence: float = MIN_CONFIDENCE, min_users: int = 2) -> DataFrame:
     """``item_id, linked_id`` for each two items that share ``min_users`` and ``min_confidence`` of each audience."""
     needed = F.greatest(least_count_of("item_users", min_confidence), F.lit(min_users))
-    pairs = Histories(baskets(plays)).pair_sums(
+    pairs = Histories(plays, fold=baskets).pair_sums(
         min_users=min_users, carry={"needed": needed}, leaders=no_leaders if min_users > 1 else None, keep=ascending
     )
     shared = F.col("shared_users")
@@ -80,6 +80,41 @@ def transitions(lists: DataFrame) -> DataFrame:
     return materialize(moves.toDF("item_id", "next_id", "chance"))
 
 
+def _flow(state: DataFrame, edges: DataFrame) -> DataFrame:
+    """``node, mass``: what each edge carries to its end."""
+    return state.join(edges, "node").selectExpr("next_node AS node", "mass * chance AS mass")
+
+
+def _pooled(*parts: DataFrame) -> DataFrame:
+    return union_all(parts).groupBy("node").agg(F.sum("mass").alias("mass"))
+
+
+def _settle(supply: DataFrame, edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
+    """The ``node, mass`` at which each node holds its ``supply`` plus what flows in over the stored ``edges``.
+
+    A node that no edge leads to is final. Its outflow joins the supply of others and its edges go, which
+    may make further nodes final. While that shrinks the graph by a tenth, it is cheaper than iterating.
+    """
+    settled, n_edges, shrinking = [], edges.count(), True
+    while shrinking:
+        reached = materialize_compact(edges.select(F.col("next_node").alias("node")).distinct())
+        settled.append(supply.join(reached, "node", "left_anti"))
+        supply = materialize_compact(_pooled(supply.join(reached, "node", "left_semi"), _flow(settled[-1], edges)))
+        edges = materialize_compact(edges.join(reached, "node", "left_semi"))
+        before, n_edges = n_edges, edges.count()
+        shrinking = n_edges < 0.9 * before
+
+    state, change = supply.withColumn("mass", F.col("mass") / (1 - damping)), float("inf")
+    while change > tolerance:
+        for _ in range(_STEPS_PER_CHECK):
+            state = _pooled(supply, _flow(state, edges))
+        state = materialize_compact(state)
+        compared = union_all([supply, _flow(state, edges), state.withColumnRenamed("mass", "before")]).groupBy("node")
+        changes = compared.agg(F.abs(F.sum("before") / F.sum("mass") - 1).alias("change"))
+        change = changes.agg(F.max("change")).first()[0] or 0.0
+    return materialize(union_all([state, *settled]))
+
+
 def page_rank(lists: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
     """``item_id, score, in_lists``: the long-run share of time that a walk along CF lists spends at each item.
 
@@ -97,20 +132,8 @@ def page_rank(lists: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
     # The many steps run on integer nodes, which are far cheaper to join and shuffle than ids.
     nodes = items.select("item_id", "node")
     edges = join_lookup(moves.join(nodes, "item_id"), nodes.toDF("next_id", "next_node"), "next_id")
-    edges = materialize(edges.select("node", "next_node", (damping * F.col("chance")).alias("chance")))
-    jumps = items.select("node", F.lit(1 - damping).alias("mass"))
-
-    def arrivals(state: DataFrame) -> DataFrame:
-        return jumps.union(state.join(edges, "node").select("next_node", F.col("mass") * F.col("chance")))
-
-    state, change = items.select("node", F.lit(1.0).alias("mass")), float("inf")
-    while change > tolerance:
-        for _ in range(_STEPS_PER_CHECK):
-            state = arrivals(state).groupBy("node").agg(F.sum("mass").alias("mass"))
-        state = materialize(state)
-        compared = union_all([arrivals(state), state.withColumnRenamed("mass", "before")]).groupBy("node")
-        changes = compared.agg(F.abs(F.sum("before") / F.sum("mass") - 1).alias("change"))
-        change = changes.agg(F.max("change")).first()[0] or 0.0
+    edges = materialize_compact(edges.select("node", "next_node", (damping * F.col("chance")).alias("chance")))
+    state = _settle(items.select("node", F.lit(1 - damping).alias("mass")), edges, damping, tolerance)
 
     total = state.agg(F.sum("mass")).scalar()
     return state.join(items, "node").select("item_id", (F.col("mass") / total).alias("score"), "in_lists")

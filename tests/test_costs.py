@@ -147,3 +147,13 @@ def test_a_large_batch_is_ranked_in_waves(spark, warehouse, monkeypatch):
     counts = by_hand.pair_counts(rows)
     assert ranked(job.result()) == by_hand.top(counts, 2)
     assert cost.largest < 0.4 * len(counts)
+
+
+def test_page_rank_does_not_iterate_over_songs_that_no_list_names(spark):
+    leaves = 2000
+    entries = [("a", "b", 1), ("b", "a", 1), *((f"leaf{number}", "a", 1) for number in range(leaves))]
+    with shuffled(spark) as cost:
+        scores = {row.item_id: row.score for row in graph.page_rank(frame(spark, entries, PAIRS), 0.25).collect()}
+    assert scores["leaf0"] == pytest.approx(0.75 / (leaves + 2), rel=1e-9)
+    assert scores["b"] == pytest.approx(scores["leaf0"] + 0.25 * scores["a"], rel=1e-9)
+    assert cost.rows < 25 * leaves
