@@ -5,17 +5,17 @@ Iterations cut their lineage with scratch tables, so a lost executor costs a few
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coplay.functions.numbers import least_count_of, nine_decimals
-from coplay.operators.joins import join_lookup, union_all
-from coplay.operators.labels import without_seeds
+from coplay.operators.joins import join_lookup, split_hot, union_all
 from coplay.operators.pairs import CELL, Histories, ascending, no_leaders
 from coplay.operators.plays import baskets
-from coplay.operators.ranking import top_k_per_group
+from coplay.operators.ranking import top_k_per_group, with_codes
 from coplay.settings import LIST_LENGTH, MIN_CONFIDENCE
 from coplay.sources.scratch import materialize, materialize_compact
 
@@ -147,16 +147,32 @@ def walk_from_seeds(lists: DataFrame, seeds: DataFrame, steps: int = 3, k: int =
     if steps < 1:
         raise ValueError(f"steps must be at least 1, got {steps}")
     moves = transitions(lists)
-    shares = materialize(seeds.groupBy("user_id").agg((1 / F.count("*")).alias("mass")))
-    starts = join_lookup(seeds.select(*CELL), shares, "user_id")
+    nodes = with_codes(moves.select(F.explode(F.array("item_id", "next_id")).alias("item_id")).distinct(), "item_id")
+    users = with_codes(seeds.groupBy("user_id").agg((1 / F.count("*")).alias("mass")), "user_id")
+    users = users.withColumnRenamed("code", "walker")
+
+    # The walk runs on integer codes, and an item's moves travel as arrays to the task that has the walker.
+    coded = join_lookup(moves, nodes.toDF("next_id", "code"), "next_id").groupBy("item_id")
+    exits = coded.agg(F.collect_list(F.struct("code", "chance")).alias("exits")).join(nodes, "item_id")
+    exits = materialize_compact(exits.selectExpr("code", "exits.code AS ends", "exits.chance AS chances"))
+    starts = join_lookup(join_lookup(seeds.select(*CELL), users, "user_id"), nodes, "item_id")
+    starts = materialize_compact(starts.select("walker", "code", "mass"))
+
+    def step(walkers: DataFrame, waiting: DataFrame) -> Iterator[DataFrame]:
+        """In parts that share no walker, where ``walkers`` are after a move, with the ``waiting`` mass added."""
+        ordinary, hot, tasks = split_hot(union_all([walkers, waiting.withColumn("waits", F.lit(True))]), "walker")
+        for rows in (ordinary, hot) if hot is not None else (ordinary,):
+            moving = join_lookup(rows.where("waits IS NULL"), exits, "code").drop("code")
+            staying = rows.where("waits").withColumns({"ends": F.array("code"), "chances": F.lit([1.0])}).drop("code")
+            both = moving.unionByName(staying)
+            both = both.repartition(tasks, "walker") if rows is ordinary else both
+            arrived = both.select("*", F.posexplode("ends").alias("place", "code")).groupBy("walker", "code")
+            yield arrived.agg(F.expr("sum(mass * chances[place]) AS mass"), F.count("waits").alias("waiting"))
 
     # Sending a new walker off before every step adds the visits of all lengths up in a single chain.
     walkers = starts
-    for step in range(1, steps + 1):
-        arrived = join_lookup(walkers, moves, "item_id").select(
-            "user_id", F.col("next_id").alias("item_id"), (F.col("mass") * F.col("chance")).alias("mass")
-        )
-        if step < steps:
-            walkers = materialize(arrived.union(starts).groupBy(*CELL).agg(F.sum("mass").alias("mass")))
-    visits = without_seeds(arrived.groupBy(*CELL).agg(F.sum("mass").alias("mass")), seeds)
-    return top_k_per_group(visits.withColumnRenamed("mass", "score"), "user_id", nine_decimals("score"), "item_id", k)
+    for _ in range(steps - 1):
+        walkers = materialize_compact(union_all(step(walkers, starts)).drop("waiting"))
+    visits = (part.where("waiting = 0").withColumnRenamed("mass", "score") for part in step(walkers, starts))
+    best = union_all(top_k_per_group(part, "walker", nine_decimals("score"), "code", k) for part in visits)
+    return join_lookup(materialize_compact(best), nodes, "code").join(users, "walker").select(*CELL, "score", "rank")

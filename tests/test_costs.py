@@ -157,3 +157,17 @@ def test_page_rank_does_not_iterate_over_songs_that_no_list_names(spark):
     assert scores["leaf0"] == pytest.approx(0.75 / (leaves + 2), rel=1e-9)
     assert scores["b"] == pytest.approx(scores["leaf0"] + 0.25 * scores["a"], rel=1e-9)
     assert cost.rows < 25 * leaves
+
+
+def test_a_walk_does_not_shuffle_the_ends_of_its_paths(spark):
+    lists = by_hand.top(COUNTS, 10)
+    entries = [(a, f"{b}'", 1) for a in lists for b in lists[a]]
+    entries += [(f"{a}'", f"{a}'{number}", 1) for a in lists for number in range(10)]
+    with shuffled(spark) as cost:
+        found = graph.walk_from_seeds(frame(spark, entries, PAIRS), plays_of(spark, ROWS), steps=2, k=1).collect()
+    expected = {}
+    for user, songs in by_hand.baskets(ROWS).items():
+        chances = (Counter(dict.fromkeys(lists[a], 1 / len(songs) / len(lists[a]))) for a in songs)
+        expected[user] = max(sum(chances, Counter()).values())
+    assert {row.user_id: row.score for row in found} == pytest.approx(expected)
+    assert cost.rows < 40 * len(ROWS)
