@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coplay.functions.hashing import DRAW_RANGE, draw, draw_number
-from coplay.operators.joins import join_lookup
+from coplay.operators.joins import fits_broadcast, join_lookup, mark_possible
 from coplay.operators.plays import greatest_counts
 from coplay.operators.ranking import number_rows
 from coplay.operators.stats import distinct_users
@@ -43,7 +43,12 @@ def draw_panel(plays: DataFrame, n: int = HOLDOUT_USERS, seed: int = RANDOM_SEED
 
 
 def _match_users(plays: DataFrame, listed: DataFrame, how: str) -> DataFrame:
-    return join_lookup(plays, listed, "user_id", how).select(*plays.columns)
+    """A semi or anti join. If the list is too long to broadcast, only the rows that may be on it are shuffled."""
+    if fits_broadcast(listed):
+        return join_lookup(plays, listed, "user_id", how).select(*plays.columns)
+    marked = mark_possible(plays, listed, "user_id")
+    matched = join_lookup(marked.where("_possible"), listed, "user_id", how).select(*plays.columns)
+    return matched if how == "left_semi" else marked.where("_possible IS NOT TRUE").drop("_possible").union(matched)
 
 
 def holdout_rows(plays: DataFrame, users: DataFrame) -> DataFrame:

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from coplay.functions.bits import pack_bits, unpack_bits
 from coplay.operators import cooccurrence, joins, ratios
+from coplay.operators.split import Split
+from coplay.plans import study
 from tests import by_hand
 from tests.costs import random_rows, shuffled, stored_plays
-from tests.helpers import bag, frame
+from tests.helpers import bag, frame, ranked, users_of
 
 ROWS = random_rows(users=300, items=1500, length=30)
 COUNTS = by_hand.pair_counts(ROWS)
@@ -43,3 +45,21 @@ def test_pairs_above_their_threshold_are_not_shuffled(spark, plays):
         scores = {(a, b): p for a, b, p in kept.select("driver_item_id", "also_item_id", "adjust_p").collect()}
     assert scores == by_hand.nb_scores(ROWS)
     assert cost.rows < len(scores) / 2
+
+
+def test_a_staged_study_cuts_its_stored_pairs_to_lists_where_they_lie(spark, plays, warehouse):
+    with shuffled(spark) as cost:
+        study.run_nb_stages(warehouse, plays, users_of(spark, ["nobody"]))
+    scores = by_hand.nb_scores(ROWS)
+    assert ranked(warehouse.table("lists")) == by_hand.top(scores, 10)
+    assert cost.largest < len(scores) / 4
+
+
+def test_a_split_shuffles_little_more_than_the_rows_of_its_panel(spark):
+    rows, panel = [*ROWS, ROWS[0], (None, "song", 1)], {user for user, _, _ in ROWS[:300]}
+    plays = stored_plays(spark, rows)
+    with shuffled(spark) as cost:
+        split = Split(plays, users_of(spark, [*panel, None]))
+        assert bag(split.training) == Counter(row for row in rows if row[0] not in panel)
+        assert bag(split.holdout) == Counter(row for row in rows if row[0] in panel)
+    assert cost.rows < len(rows) / 4
