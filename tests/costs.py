@@ -25,7 +25,7 @@ def _stages(spark) -> dict:
 def shuffled(spark):
     """The ``bytes`` and ``rows`` that a block shuffles, and the rows of its ``largest`` shuffle.
 
-    No table counts as small enough to be broadcast unasked.
+    ``heaviest`` is the most bytes in one shuffle. No table counts as small enough to be broadcast unasked.
     """
     cost = SimpleNamespace()
     spark.sparkContext.setLocalProperty("spark.jobGroup.id", uuid.uuid4().hex)
@@ -38,6 +38,7 @@ def shuffled(spark):
     cost.bytes = sum(stage.shuffleWriteBytes() for stage in stages)
     cost.rows = sum(stage.shuffleWriteRecords() for stage in stages)
     cost.largest = max(stage.shuffleWriteRecords() for stage in stages)
+    cost.heaviest = max(stage.shuffleWriteBytes() for stage in stages)
     assert cost.rows > 0
 
 

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from coplay.functions.bits import pack_bits, unpack_bits
 from coplay.operators import cooccurrence, joins, ratios
 from coplay.operators.split import Split
+from coplay.operators.vectors import TasteSpace
 from coplay.plans import study
 from tests import by_hand
 from tests.costs import random_rows, shuffled, stored_plays
-from tests.helpers import bag, frame, ranked, users_of
+from tests.helpers import bag, frame, ranked, session_conf, users_of
 
 ROWS = random_rows(users=300, items=1500, length=30)
 COUNTS = by_hand.pair_counts(ROWS)
@@ -63,3 +64,11 @@ def test_a_split_shuffles_little_more_than_the_rows_of_its_panel(spark):
         assert bag(split.training) == Counter(row for row in rows if row[0] not in panel)
         assert bag(split.holdout) == Counter(row for row in rows if row[0] in panel)
     assert cost.rows < len(rows) / 4
+
+
+def test_vectors_are_learned_in_waves(spark, plays):
+    whole = {row.item_id: row.vector for row in TasteSpace.learn(plays, steps=1).items.collect()}
+    with session_conf(spark, {"spark.coplay.rows_per_wave": str(len(ROWS))}), shuffled(spark) as cost:
+        parts = {row.item_id: row.vector for row in TasteSpace.learn(plays, steps=1).items.collect()}
+    assert parts == {item: pytest.approx(vector, abs=1e-6) for item, vector in whole.items()}
+    assert cost.heaviest < 50 * len(ROWS)
