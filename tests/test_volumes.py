@@ -8,10 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from coplay.functions.bits import pack_bits, unpack_bits
-from coplay.operators import cooccurrence, joins, ratios
+from coplay.operators import cooccurrence, joins, labels, ratios
 from coplay.operators.split import Split
 from coplay.operators.vectors import TasteSpace
 from coplay.plans import study
+from coplay.sources.scratch import materialize
 from tests import by_hand
 from tests.costs import random_rows, shuffled, stored_plays
 from tests.helpers import bag, frame, ranked, session_conf, users_of
@@ -72,3 +73,25 @@ def test_vectors_are_learned_in_waves(spark, plays):
         parts = {row.item_id: row.vector for row in TasteSpace.learn(plays, steps=1).items.collect()}
     assert parts == {item: pytest.approx(vector, abs=1e-6) for item, vector in whole.items()}
     assert cost.heaviest < 50 * len(ROWS)
+
+
+@pytest.fixture(scope="module")
+def trial(spark, plays):
+    return labels.Trial(plays, users_of(spark, sorted({user for user, _, _ in ROWS})[::2]))
+
+
+@pytest.fixture
+def many_partitions(spark):
+    """Spreads rows as thinly as a cluster does, where ids compress only if equal ones are sent together."""
+    with session_conf(spark, {"spark.sql.shuffle.partitions": "200"}):
+        yield
+
+
+def test_entries_are_labelled_without_scattering_their_users(spark, trial, many_partitions):
+    entries = trial.labelled.select("model", "driver_item_id", "also_item_id").distinct()
+    lists = materialize(entries.sort("driver_item_id"))
+    with shuffled(spark) as scattered:
+        expected = bag(labels.mark_hits(labels.recommend_for_seeds(lists, trial.seeds), trial.targets))
+    with shuffled(spark) as cost:
+        assert bag(labels.label_lists(lists, trial.seeds, trial.targets)) == expected
+    assert cost.heaviest < 0.9 * scattered.heaviest
