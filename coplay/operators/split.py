@@ -2,21 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coplay.functions.hashing import DRAW_RANGE, draw, draw_number
-from coplay.operators.joins import fits_broadcast, join_lookup, mark_possible
-from coplay.operators.plays import greatest_counts
-from coplay.operators.ranking import number_rows
+from coplay.operators.joins import fits_broadcast, join_lookup, mark_possible, split_hot, union_all
+from coplay.operators.plays import greatest_counts, with_both_ids
+from coplay.operators.ranking import number_by_ranges, number_by_window, number_rows
 from coplay.operators.stats import distinct_users
 from coplay.settings import HOLDOUT_FRACTION, HOLDOUT_USERS, RANDOM_SEED, SEED_RATIO
 from coplay.sources.scratch import materialize
 
 Order = Sequence[Column | str] | None
+Fold = Callable[[DataFrame], DataFrame]
 
 
 def sample_users(users: DataFrame, fraction: float = HOLDOUT_FRACTION, seed: int = RANDOM_SEED) -> DataFrame:
@@ -84,29 +85,46 @@ def user_holdout_split(
     return split.training, split.holdout
 
 
-def number_history(plays: DataFrame, order_by: Order = None, seed: int = RANDOM_SEED) -> DataFrame:
+def number_history(
+    plays: DataFrame, order_by: Order = None, seed: int = RANDOM_SEED, number: Callable[..., DataFrame] = number_rows
+) -> DataFrame:
     """Add each row's ``position`` in its user's history, and the user's number of rows as ``n_items``.
 
     The default order is a seeded shuffle. Ordering by item would put the small ids, which win all
     ties in the models, among the seeds, and so bias every evaluation.
     """
     order = order_by or [draw(seed, "user_id", "item_id"), "item_id", "play_count"]
-    numbered = number_rows(plays, "user_id", order)
+    numbered = number(plays, "user_id", order)
     return numbered.select(*plays.columns, F.col("position").cast("int"), F.col("group_size").alias("n_items"))
 
 
-def attach_history_position(plays: DataFrame, order_by: Order = None, seed: int = RANDOM_SEED) -> DataFrame:
-    """:func:`number_history` with repeated keys folded first, so that an item has one position."""
-    numbered = number_history(materialize(greatest_counts(plays)), order_by, seed)
-    return numbered.select("user_id", "item_id", "n_items", "play_count", "position")
+def attach_history_position(
+    plays: DataFrame, order_by: Order = None, seed: int = RANDOM_SEED, fold: Fold = greatest_counts
+) -> DataFrame:
+    """:func:`number_history` with repeated keys folded first, so that an item has one position.
+
+    ``fold`` groups the rows by user and item. One shuffle serves both steps, for all but huge histories.
+    """
+    ordinary, hot, tasks = split_hot(with_both_ids(plays), "user_id")
+    cells = fold(ordinary.repartition(tasks, "user_id"))
+    order = order_by or [draw(seed, "user_id", "item_id"), "item_id"]
+    parts = [number_history(cells, order, seed, number_by_window)]
+    if hot is not None:
+        parts.append(number_history(materialize(fold(hot)), order, seed, number_by_ranges))
+    counts = cells.drop("user_id", "item_id").columns
+    return union_all(parts).select("user_id", "item_id", "n_items", *counts, "position")
 
 
 def halve_histories(
-    holdout: DataFrame, ratio: float = SEED_RATIO, order_by: Order = None, seed: int = RANDOM_SEED
+    holdout: DataFrame,
+    ratio: float = SEED_RATIO,
+    order_by: Order = None,
+    seed: int = RANDOM_SEED,
+    fold: Fold = greatest_counts,
 ) -> DataFrame:
     """Each user's items with their ``half``: the first ``ratio`` of them are ``seed``, the rest ``target``."""
     half = F.when(F.col("position") <= F.col("n_items") * ratio, "seed").otherwise("target")
-    return attach_history_position(holdout, order_by, seed).withColumn("half", half)
+    return attach_history_position(holdout, order_by, seed, fold).withColumn("half", half)
 
 
 def one_half(halves: DataFrame, half: str) -> DataFrame:

@@ -18,9 +18,9 @@ from coplay.functions.numbers import least_count, least_count_of, ratio
 from coplay.operators.cooccurrence import PlayMatrix, count_copies
 from coplay.operators.itemsets import FrequentBaskets
 from coplay.operators.joins import join_lookup
-from coplay.operators.labels import label_lists, mark_hits
+from coplay.operators.labels import label_lists, labelling_tasks, mark_hits
 from coplay.operators.metrics import recommended_pairs, with_precision_and_recall
-from coplay.operators.pairs import PAIR, Histories, heaviest_leaders, may_rank
+from coplay.operators.pairs import CELL, PAIR, Histories, heaviest_leaders, may_rank
 from coplay.operators.plays import with_both_ids
 from coplay.operators.ranking import top_k_per_group
 from coplay.operators.ratios import exceeds, matrix_scores, ratio_leaders
@@ -107,37 +107,48 @@ def cross_validate_cf(plays: DataFrame, folds: int = 5, k: int = LIST_LENGTH, se
     if not 2 <= folds <= 64:
         raise ValueError(f"folds must lie between 2 and 64, got {folds}")
     fold = (draw_number(seed, "user_id") % folds).cast("int")
-    halves = materialize(halve_histories(plays).withColumn("fold", fold))
-    seeds, targets = one_half(halves, "seed"), one_half(halves, "target")
 
     # A cell weighs nothing in its own fold, so one pass gives the training count of every fold.
     outside = {f"outside_{f}": F.when(F.col("fold") != f, F.col("copies")).otherwise(0) for f in range(folds)}
-    cells = count_copies(with_both_ids(plays)).withColumn("fold", fold).withColumns(outside).drop("fold", "copies")
+
+    def as_cells(rows: DataFrame) -> DataFrame:
+        cells = halve_histories(rows, fold=count_copies).withColumn("fold", fold).withColumns(outside)
+        return cells.select(*CELL, "fold", "half", "counted", *outside)
+
+    # Every user is held out once, and only counts are reported, so all further steps run on integer codes.
+    histories = Histories(with_both_ids(plays), fold=as_cells)
+    halves = materialize_compact(histories.encode(histories.coded_cells.select(*CELL, "fold", "half")))
+    seeds, targets = one_half(halves, "seed"), one_half(halves, "target")
     fold_bit = F.expr("shiftleft(1L, fold)")
     counts = {f"count_{f}": (weight, "counted") for f, weight in enumerate(outside)}
 
     def rank_per_fold(pairs: DataFrame) -> DataFrame:
         per_fold = pairs.where(may_rank(k)).select("*", F.posexplode(F.array(*counts)).alias("fold", "co_count"))
         wanted = per_fold.where((F.col("co_count") > 0) & (F.col("seed_in").bitwiseAND(fold_bit) != 0))
-        return top_k_per_group(wanted, ["driver_item_id", "fold"], "co_count", "also_item_id", k)
+        ranked = top_k_per_group(wanted, ["driver_item_id", "fold"], "co_count", "also_item_id", k)
+        in_order = F.sort_array(F.collect_list(F.struct("rank", "also_item_id")))["also_item_id"]
+        return ranked.groupBy("driver_item_id", "fold").agg(in_order.alias("entries"))
 
-    ranked = Histories(cells).pair_sums(
+    packed = histories.pair_sums(
         counts,
-        drivers=seeds.groupBy("item_id").agg(F.bit_or(fold_bit).alias("seed_in")),
+        drivers=one_half(histories.cells, "seed").groupBy("item_id").agg(F.bit_or(fold_bit).alias("seed_in")),
         leaders=heaviest_leaders(k, "counted"),
         top_k=True,
         keep=rank_per_fold,
+        coded=True,
     )
 
     def list_key(item: str) -> Column:
-        return F.struct("fold", F.col(item).alias("item_id")).alias("list_key")
+        return (F.col(item).cast("long") * folds + F.col("fold")).alias("list_key")
 
-    lists = materialize(ranked.select(list_key("driver_item_id"), "also_item_id", "rank"))
-    recommendations = join_lookup(seeds.select("fold", "user_id", list_key("item_id")), lists, "list_key")
+    lists = materialize_compact(packed.select(list_key("driver_item_id"), "entries"))
+    served = join_lookup(seeds.select("fold", "user_id", list_key("item_id")), lists, "list_key")
+    entries = served.select("fold", "user_id", F.posexplode("entries").alias("rank", "also_item_id"))
+    recommendations = entries.withColumn("rank", F.col("rank") + 1)
     parts = [
         one_row_each(plays.sparkSession, fold=range(folds)),
         targets.groupBy("fold", "user_id").agg(F.lit(1).alias("n_users"), F.count("*").alias("targets")),
-        recommended_pairs(mark_hits(recommendations, targets), "fold"),
+        recommended_pairs(mark_hits(recommendations, targets, tasks=labelling_tasks(seeds, targets, k)), "fold"),
     ]
     return with_precision_and_recall(add_up(parts, ["fold"], ["n_users", "targets", *_OUTCOME]))
 

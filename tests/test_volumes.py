@@ -8,14 +8,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from coplay.functions.bits import pack_bits, unpack_bits
-from coplay.operators import cooccurrence, joins, labels, ratios
+from coplay.operators import cooccurrence, joins, labels, ratios, tuning
 from coplay.operators.split import Split
 from coplay.operators.vectors import TasteSpace
 from coplay.plans import study
+from coplay.queries.tuning import CROSS_VALIDATE_CF_SQL
 from coplay.sources.scratch import materialize
 from tests import by_hand
 from tests.costs import random_rows, shuffled, stored_plays
-from tests.helpers import bag, frame, ranked, session_conf, users_of
+from tests.helpers import assert_matches_sql, bag, connect, frame, ranked, session_conf, users_of
 
 ROWS = random_rows(users=300, items=1500, length=30)
 COUNTS = by_hand.pair_counts(ROWS)
@@ -95,3 +96,17 @@ def test_entries_are_labelled_without_scattering_their_users(spark, trial, many_
     with shuffled(spark) as cost:
         assert bag(labels.label_lists(lists, trial.seeds, trial.targets)) == expected
     assert cost.heaviest < 0.9 * scattered.heaviest
+
+
+@pytest.fixture(scope="module")
+def folder(plays, tmp_path_factory):
+    path = tmp_path_factory.mktemp("tables")
+    plays.toPandas().to_parquet(path / "play_triplets.parquet")
+    return path
+
+
+def test_cross_validation_labels_codes(spark, plays, folder):
+    with shuffled(spark) as cost:
+        outcome = materialize(tuning.cross_validate_cf(plays))
+    assert_matches_sql(outcome, connect(folder), CROSS_VALIDATE_CF_SQL)
+    assert cost.bytes < 300 * len(ROWS)
