@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +14,9 @@ from coplay.operators.split import Split
 from coplay.operators.vectors import TasteSpace
 from coplay.plans import study
 from coplay.queries.tuning import CROSS_VALIDATE_CF_SQL
+from coplay.sources import schemas
 from coplay.sources.scratch import materialize
+from coplay.streaming.models import HitTracker
 from tests import by_hand
 from tests.costs import random_rows, shuffled, stored_plays
 from tests.helpers import assert_matches_sql, bag, connect, frame, ranked, session_conf, users_of
@@ -110,3 +113,28 @@ def test_cross_validation_labels_codes(spark, plays, folder):
         outcome = materialize(tuning.cross_validate_cf(plays))
     assert_matches_sql(outcome, connect(folder), CROSS_VALIDATE_CF_SQL)
     assert cost.bytes < 300 * len(ROWS)
+
+
+@pytest.fixture(scope="module")
+def lists(plays):
+    return materialize(cooccurrence.cf_top_k(plays))
+
+
+def listens_of(spark, rows):
+    """One listen per play, a second apart."""
+    times = [datetime(2024, 1, 1) + timedelta(seconds=number) for number in range(len(rows))]
+    events = [(number, *rows[number][:2], time, time) for number, time in enumerate(times)]
+    columns = "event_id long, user_id string, item_id string, played_at timestamp_ntz, received_at timestamp_ntz"
+    return materialize(frame(spark, events, columns).to(schemas.LISTENS))
+
+
+def test_shown_entries_meet_their_plays_by_user(spark, lists, warehouse, many_partitions):
+    batch = listens_of(spark, ROWS).withColumns({"play_day": F.to_date("played_at"), "timely": F.lit(True)})
+    job, top = HitTracker(warehouse, lists), by_hand.top(COUNTS, 10)
+    with shuffled(spark) as cost:
+        job.apply(batch, 0)
+    times, hits = {row[:2]: number for number, row in enumerate(ROWS)}, Counter()
+    for (user, song), time in times.items():
+        hits.update(rank for rank, also in enumerate(top[song], 1) if times.get((user, also), -1) > time)
+    assert bag(job.result().select("rank", "shown", "hits")) == Counter((r, len(ROWS), hits[r]) for r in range(1, 11))
+    assert cost.heaviest < 450 * len(ROWS)
