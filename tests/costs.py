@@ -25,7 +25,8 @@ def _stages(spark) -> dict:
 def shuffled(spark):
     """The ``bytes`` and ``rows`` that a block shuffles, and the rows of its ``largest`` shuffle.
 
-    ``heaviest`` is the most bytes in one shuffle. No table counts as small enough to be broadcast unasked.
+    ``heaviest`` is the most bytes in one shuffle, and ``alone`` the most that a stage of one task reads.
+    No table counts as small enough to be broadcast unasked.
     """
     cost = SimpleNamespace()
     spark.sparkContext.setLocalProperty("spark.jobGroup.id", uuid.uuid4().hex)
@@ -39,6 +40,7 @@ def shuffled(spark):
     cost.rows = sum(stage.shuffleWriteRecords() for stage in stages)
     cost.largest = max(stage.shuffleWriteRecords() for stage in stages)
     cost.heaviest = max(stage.shuffleWriteBytes() for stage in stages)
+    cost.alone = max((s.inputBytes() + s.shuffleReadBytes() for s in stages if s.numTasks() == 1), default=0)
     assert cost.rows > 0
 
 

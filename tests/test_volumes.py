@@ -12,9 +12,10 @@ from coplay.functions.bits import pack_bits, unpack_bits
 from coplay.operators import cooccurrence, joins, labels, ratios, tuning
 from coplay.operators.split import Split
 from coplay.operators.vectors import TasteSpace
-from coplay.plans import study
+from coplay.plans import evaluation, study
 from coplay.queries.tuning import CROSS_VALIDATE_CF_SQL
-from coplay.sources import schemas
+from coplay.sources import files, schemas
+from coplay.sources.exports import read_exported_csv
 from coplay.sources.scratch import materialize
 from coplay.streaming.models import HitTracker
 from tests import by_hand
@@ -138,3 +139,13 @@ def test_shown_entries_meet_their_plays_by_user(spark, lists, warehouse, many_pa
         hits.update(rank for rank, also in enumerate(top[song], 1) if times.get((user, also), -1) > time)
     assert bag(job.result().select("rank", "shown", "hits")) == Counter((r, len(ROWS), hits[r]) for r in range(1, 11))
     assert cost.heaviest < 450 * len(ROWS)
+
+
+def test_the_task_that_merges_labels_reads_a_fraction_of_their_size(spark, plays, lists, warehouse):
+    labelled = materialize(labels.label_lists(lists, plays, plays))
+    with session_conf(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}), shuffled(spark) as cost:
+        evaluation.export_labels(warehouse, "cf", labelled, merged_files=1)
+    merged = warehouse.path("exports", "cf_labels_merged")
+    assert sum(name.startswith("part-") for name in files.children(spark, merged)) == 1
+    assert bag(read_exported_csv(spark, merged, labelled.schema)) == bag(labelled)
+    assert cost.alone < files.size(spark, merged) / 8
