@@ -149,3 +149,13 @@ def test_the_task_that_merges_labels_reads_a_fraction_of_their_size(spark, plays
     assert sum(name.startswith("part-") for name in files.children(spark, merged)) == 1
     assert bag(read_exported_csv(spark, merged, labelled.schema)) == bag(labelled)
     assert cost.alone < files.size(spark, merged) / 8
+
+
+def test_scores_are_shuffled_to_their_ids_without_their_ratios(spark, plays):
+    with session_conf(spark, {"spark.coplay.broadcast_id_bytes": "0"}):
+        with shuffled(spark) as counts:
+            materialize(ratios.nb_scores(plays).select("driver_item_id", "also_item_id", "co_count"))
+        with shuffled(spark) as cost:
+            scores = materialize(ratios.nb_scores(plays))
+    assert {row[:2]: row.adjust_p for row in scores.collect()} == by_hand.nb_scores(ROWS)
+    assert cost.heaviest < 1.05 * counts.heaviest
