@@ -30,6 +30,7 @@ def _weight_leaders(k: int) -> Selection:
     """The items that can make a cosine list through one history alone: its heaviest, and their near ties."""
 
     def choose(cells: DataFrame) -> DataFrame:
+        cells = cells.withColumn("weight", F.col("weight") / F.col("norm"))
         heaviest = top_k_per_group(cells, "user_id", "weight", "item_id", k + 1)
         floors = materialize(heaviest.groupBy("user_id").agg((F.min("weight") - _WEIGHT_MARGIN).alias("floor")))
         near = join_lookup(cells, floors, "user_id").where(F.col("weight") >= F.col("floor"))
@@ -41,14 +42,22 @@ def _weight_leaders(k: int) -> Selection:
 
 def cosine_neighbors(plays: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """Each item's ``k`` nearest items by the cosine ``similarity`` of their ``ln(1 + play_count)`` vectors."""
-    counts = greatest_counts(plays.where(F.col("play_count") >= 1))
-    weights = materialize(counts.select(*CELL, F.log(F.col("play_count").cast("double") + 1).alias("weight")))
-    norms = materialize(weights.groupBy("item_id").agg(F.sqrt(F.sum(F.pow("weight", 2))).alias("norm")))
-    units = join_lookup(weights, norms, "item_id").select(*CELL, (F.col("weight") / F.col("norm")).alias("weight"))
-    lists = Histories(units).pair_sums(
-        {"cosine": ("weight", "weight")},
+
+    def weigh(rows: DataFrame) -> DataFrame:
+        return greatest_counts(rows).select(*CELL, F.log(F.col("play_count").cast("double") + 1).alias("weight"))
+
+    def nearest(pairs: DataFrame) -> DataFrame:
+        cosine = F.col("product") / (F.col("norm") * F.col("also_norm"))
+        return top_neighbors(pairs.select(*PAIR, cosine.alias("cosine")), nine_decimals("cosine"), k)
+
+    # Sums are scaled, not weights: unscaled, those take few different values and compress in a shuffle.
+    norm = F.sqrt(F.sum(F.pow("weight", 2))).alias("norm")
+    lists = Histories(plays.where(F.col("play_count") >= 1), [norm], weigh).pair_sums(
+        {"product": ("weight", "weight")},
+        carry={"norm": F.col("norm")},
         leaders=_weight_leaders(k),
-        keep=lambda pairs: top_neighbors(pairs, nine_decimals("cosine"), k),
+        also_totals=["norm"],
+        keep=nearest,
     )
     return lists.select(*PAIR, F.least("cosine", F.lit(1.0)).alias("similarity"), "rank")
 

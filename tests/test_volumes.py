@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from datetime import datetime, timedelta
 
@@ -9,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from coplay.functions.bits import pack_bits, unpack_bits
-from coplay.operators import cooccurrence, joins, labels, ratios, tuning
+from coplay.operators import cooccurrence, joins, labels, ratios, similarity, tuning
 from coplay.operators.split import Split
 from coplay.operators.vectors import TasteSpace
 from coplay.plans import evaluation, study
@@ -159,3 +160,21 @@ def test_scores_are_shuffled_to_their_ids_without_their_ratios(spark, plays):
             scores = materialize(ratios.nb_scores(plays))
     assert {row[:2]: row.adjust_p for row in scores.collect()} == by_hand.nb_scores(ROWS)
     assert cost.heaviest < 1.05 * counts.heaviest
+
+
+def test_cosine_weights_are_shuffled_unscaled(spark):
+    rows = [(user, song, 1 + number % 3) for number, (user, song, _) in enumerate(random_rows(300, 300, 40))]
+    spread = {"spark.coplay.pairs_per_task": "5000"}
+    with session_conf(spark, spread), shuffled(spark) as cost:
+        found = similarity.cosine_neighbors(stored_plays(spark, rows), k=1).collect()
+    vectors = {song: {} for _, song, _ in rows}
+    for user, song, count in rows:
+        vectors[song][user] = math.log1p(count)
+    norms = {song: math.hypot(*vector.values()) for song, vector in vectors.items()}
+
+    def cosine(a, b):
+        return sum(weight * vectors[b].get(user, 0) for user, weight in vectors[a].items()) / norms[a] / norms[b]
+
+    expected = {a: max(cosine(a, b) for b in vectors if b != a) for a in vectors}
+    assert {row.driver_item_id: row.similarity for row in found} == pytest.approx(expected)
+    assert cost.heaviest < 200 * len(rows)
