@@ -18,7 +18,7 @@ from coplay.queries.tuning import CROSS_VALIDATE_CF_SQL
 from coplay.sources import files, schemas
 from coplay.sources.exports import read_exported_csv
 from coplay.sources.scratch import materialize
-from coplay.streaming.models import HitTracker
+from coplay.streaming.models import HitTracker, ListServer
 from tests import by_hand
 from tests.costs import random_rows, shuffled, stored_plays
 from tests.helpers import assert_matches_sql, bag, connect, frame, ranked, session_conf, users_of
@@ -178,3 +178,12 @@ def test_cosine_weights_are_shuffled_unscaled(spark):
     expected = {a: max(cosine(a, b) for b in vectors if b != a) for a in vectors}
     assert {row.driver_item_id: row.similarity for row in found} == pytest.approx(expected)
     assert cost.heaviest < 200 * len(rows)
+
+
+def test_a_batch_does_not_shuffle_the_lists_of_songs_it_lacks(spark, lists, warehouse):
+    job, top = ListServer(warehouse, lists), by_hand.top(COUNTS, 10)
+    with shuffled(spark) as cost:
+        job.apply(listens_of(spark, ROWS[:30]), 0)
+    expected = [(n, *row[:2], b, rank) for n, row in enumerate(ROWS[:30]) for rank, b in enumerate(top[row[1]], 1)]
+    assert bag(job.result()) == Counter(expected)
+    assert cost.rows < lists.count() / 10
