@@ -14,6 +14,7 @@ from coplay.operators import cooccurrence, joins, labels, ratios, similarity, tu
 from coplay.operators.split import Split
 from coplay.operators.vectors import TasteSpace
 from coplay.plans import evaluation, study
+from coplay.queries import steps
 from coplay.queries.tuning import CROSS_VALIDATE_CF_SQL
 from coplay.sources import files, schemas
 from coplay.sources.exports import read_exported_csv
@@ -187,3 +188,13 @@ def test_a_batch_does_not_shuffle_the_lists_of_songs_it_lacks(spark, lists, ware
     expected = [(n, *row[:2], b, rank) for n, row in enumerate(ROWS[:30]) for rank, b in enumerate(top[row[1]], 1)]
     assert bag(job.result()) == Counter(expected)
     assert cost.rows < lists.count() / 10
+
+
+def test_list_entries_are_not_shuffled_to_their_item_stats(spark, folder):
+    with shuffled(spark) as cost:
+        found = materialize(steps.attach_item_stats(spark, str(folder)))
+    audiences, top = Counter(song for _, song, _ in ROWS), by_hand.top(COUNTS, 10)
+    assert bag(found.drop("threshold")) == Counter((a, b, COUNTS[a, b], audiences[b]) for a in top for b in top[a])
+    with shuffled(spark) as bare:
+        materialize(steps.cf_top_k(spark, str(folder)))
+    assert cost.rows - bare.rows < found.count() / 2
