@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from coplay.functions.bits import pack_bits, unpack_bits
-from coplay.operators import cooccurrence, joins, labels, ratios, similarity, tuning
+from coplay.operators import cooccurrence, diagnostics, joins, labels, ratios, similarity, tuning
+from coplay.operators.models import MODELS
 from coplay.operators.split import Split
 from coplay.operators.vectors import TasteSpace
 from coplay.plans import evaluation, study
@@ -198,3 +199,12 @@ def test_list_entries_are_not_shuffled_to_their_item_stats(spark, folder):
     with shuffled(spark) as bare:
         materialize(steps.cf_top_k(spark, str(folder)))
     assert cost.rows - bare.rows < found.count() / 2
+
+
+def test_votes_are_merged_and_ranked_in_one_shuffle(spark, trial):
+    with shuffled(spark) as cost:
+        found = diagnostics.ranking_quality(trial.labelled, trial.seeds, MODELS).collect()
+    with session_conf(spark, {"spark.coplay.rows_per_key": "10"}):
+        spread = diagnostics.ranking_quality(trial.labelled, trial.seeds, MODELS).collect()
+    assert {row.model: row[1:] for row in found} == {row.model: pytest.approx(row[1:]) for row in spread}
+    assert cost.rows < 1.5 * trial.labelled.count()
