@@ -11,11 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coplay.functions.hashing import bucket
-from coplay.operators.joins import join_lookup
+from coplay.operators.joins import gather_tasks, join_lookup
 from coplay.operators.labels import without_seeds
 from coplay.operators.pairs import CELL
 from coplay.settings import RANDOM_SEED
-from coplay.sources.scratch import materialize
+from coplay.sources.scratch import materialize, materialize_compact
 
 _PRIOR_USERS = 5
 
@@ -37,7 +37,9 @@ def candidate_features(labelled: DataFrame, seeds: DataFrame, models: Sequence[s
 
     # A confidence of 1 in 1 says less than 8 in 10, so it is shrunk towards zero for rare seeds.
     evidence = F.col("shared_users") / (F.col("driver_users") + _PRIOR_USERS)
-    candidates = labelled.groupBy("user_id", F.col("also_item_id").alias("item_id")).agg(
+    tasks = gather_tasks(labelled, "user_id")
+    unseen = without_seeds(labelled.withColumnRenamed("also_item_id", "item_id"), seeds, tasks)
+    candidates = unseen.groupBy(*CELL).agg(
         sum(F.max((F.col("model") == model).cast("long")) for model in models).alias("n_models"),
         F.max("hits").alias("hits"),
         F.log(F.max(evidence)).alias("feature_evidence"),
@@ -46,7 +48,10 @@ def candidate_features(labelled: DataFrame, seeds: DataFrame, models: Sequence[s
         *features,
     )
     per_user = materialize(seeds.groupBy("user_id").agg(F.log(F.count("*")).alias("feature_seeds")))
-    known = join_lookup(materialize(without_seeds(candidates, seeds)), per_user, "user_id")
+    if tasks is None:
+        known = join_lookup(materialize_compact(candidates), per_user, "user_id")
+    else:
+        known = candidates.join(per_user.hint("shuffle_hash"), "user_id")
     return known.withColumn("feature_fame", F.pow("feature_audience", 2))
 
 
@@ -67,7 +72,7 @@ def hit_probabilities(candidates: DataFrame, folds: int = 3, seed: int = RANDOM_
     on the others. So a user's own targets never shape their probabilities.
     """
     features = [name for name in candidates.columns if name.startswith("feature_")]
-    examples = materialize(candidates.withColumn("fold", bucket(folds, F.lit(seed), "user_id")))
+    examples = materialize_compact(candidates.withColumn("fold", bucket(folds, F.lit(seed), "user_id")))
     sizes = examples.groupBy("fold").agg(F.count("*").alias("rows"), F.sum("hits").alias("hits")).collect()
 
     log_odds = F.lit(None).cast("double")

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from coplay.functions.bits import pack_bits, unpack_bits
-from coplay.operators import cooccurrence, diagnostics, joins, labels, ratios, similarity, tuning
+from coplay.operators import cooccurrence, diagnostics, joins, labels, ratios, rerank, similarity, tuning
 from coplay.operators.models import MODELS
 from coplay.operators.split import Split
 from coplay.operators.vectors import TasteSpace
@@ -208,3 +208,11 @@ def test_votes_are_merged_and_ranked_in_one_shuffle(spark, trial):
         spread = diagnostics.ranking_quality(trial.labelled, trial.seeds, MODELS).collect()
     assert {row.model: row[1:] for row in found} == {row.model: pytest.approx(row[1:]) for row in spread}
     assert cost.rows < 1.5 * trial.labelled.count()
+
+
+def test_candidate_features_take_one_shuffle(spark, trial):
+    with shuffled(spark) as cost:
+        found = bag(rerank.candidate_features(trial.labelled, trial.seeds, MODELS))
+    with session_conf(spark, {"spark.coplay.rows_per_key": "10"}):
+        assert found == bag(rerank.candidate_features(trial.labelled, trial.seeds, MODELS))
+    assert cost.rows < 1.25 * trial.labelled.count()
