@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from coplay.functions.bits import pack_bits, unpack_bits
-from coplay.operators import cooccurrence, diagnostics, joins, labels, ratios, rerank, similarity, tuning
+from coplay.operators import cooccurrence, diagnostics, joins, labels, metrics, ratios, rerank, similarity, tuning
 from coplay.operators.models import MODELS
 from coplay.operators.split import Split
 from coplay.operators.vectors import TasteSpace
@@ -216,3 +216,11 @@ def test_candidate_features_take_one_shuffle(spark, trial):
     with session_conf(spark, {"spark.coplay.rows_per_key": "10"}):
         assert found == bag(rerank.candidate_features(trial.labelled, trial.seeds, MODELS))
     assert cost.rows < 1.25 * trial.labelled.count()
+
+
+def test_recommended_pairs_are_counted_by_user(spark, trial, many_partitions):
+    with shuffled(spark) as cost:
+        found = bag(metrics.metrics_by_model(trial.labelled, trial.seeds, trial.targets, MODELS))
+    with session_conf(spark, {"spark.coplay.rows_per_key": "10"}), shuffled(spark) as scattered:
+        assert found == bag(metrics.metrics_by_model(trial.labelled, trial.seeds, trial.targets, MODELS))
+    assert cost.heaviest < 0.6 * scattered.heaviest
