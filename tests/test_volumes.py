@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from coplay.functions.bits import pack_bits, unpack_bits
 from coplay.operators import cooccurrence, diagnostics, joins, labels, metrics, ratios, rerank, similarity, tuning
+from coplay.operators.catalog import attach_titles
 from coplay.operators.models import MODELS
 from coplay.operators.split import Split
 from coplay.operators.vectors import TasteSpace
@@ -224,3 +225,13 @@ def test_recommended_pairs_are_counted_by_user(spark, trial, many_partitions):
     with session_conf(spark, {"spark.coplay.rows_per_key": "10"}), shuffled(spark) as scattered:
         assert found == bag(metrics.metrics_by_model(trial.labelled, trial.seeds, trial.targets, MODELS))
     assert cost.heaviest < 0.6 * scattered.heaviest
+
+
+def test_rows_of_unlisted_users_stay_put_when_only_small_tables_are_broadcast(spark):
+    rows = random_rows(users=2000, items=1500, length=4)
+    plays, panel = stored_plays(spark, rows), {user for user, _, _ in rows[:400]}
+    with shuffled(spark) as cost, session_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+        split = Split(plays, users_of(spark, sorted(panel)))
+        training, holdout = materialize(split.training), materialize(split.holdout)
+    assert bag(training) == Counter(rows[400:]) and bag(holdout) == Counter(rows[:400])
+    assert cost.largest < len(rows) / 4
