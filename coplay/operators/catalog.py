@@ -12,7 +12,7 @@ from coplay.operators.plays import with_both_ids
 from coplay.operators.ranking import top_k_per_group
 from coplay.operators.stats import item_user_counts
 from coplay.settings import LIST_LENGTH
-from coplay.sources.scratch import materialize
+from coplay.sources.scratch import materialize, materialize_compact
 
 
 def catalog_entries(catalog: DataFrame) -> DataFrame:
@@ -31,11 +31,13 @@ def item_artists(catalog: DataFrame) -> DataFrame:
 
 def attach_titles(lists: DataFrame, catalog: DataFrame) -> DataFrame:
     """Add the title and artist of both items to stored lists; they are null for ids that the catalogue lacks."""
-    entries = materialize(catalog_entries(catalog))
-    titled = lists
-    for side in ("driver", "also"):
-        lookup = entries.toDF(f"{side}_item_id", f"{side}_title", f"{side}_artist")
-        titled = join_lookup(titled, lookup, f"{side}_item_id", "left")
+    entries = materialize_compact(catalog_entries(catalog))
+
+    def lookup(side: str) -> DataFrame:
+        return entries.toDF(f"{side}_item_id", f"{side}_title", f"{side}_artist")
+
+    # Only an also item can be in very many entries. Searching for hot driver items too would run the first join twice.
+    titled = join_lookup(lists, lookup("also"), "also_item_id", "left").join(lookup("driver"), "driver_item_id", "left")
     return titled.select(*lists.columns, "driver_title", "driver_artist", "also_title", "also_artist")
 
 

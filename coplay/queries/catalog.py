@@ -8,13 +8,13 @@ from coplay.operators import catalog
 from coplay.operators.ratios import nb_top_k
 from coplay.queries import sql
 from coplay.sources.dataset import Dataset
-from coplay.sources.scratch import materialize
+from coplay.sources.scratch import materialize_compact
 
 
 def neighbors_with_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The NB lists, made readable with each song's title and artist."""
     data = Dataset(spark, data_dir)
-    return catalog.attach_titles(materialize(nb_top_k(data.plays).drop("co_count")), data.catalog)
+    return catalog.attach_titles(materialize_compact(nb_top_k(data.plays).drop("co_count")), data.catalog)
 
 
 NEIGHBORS_WITH_TITLES_SQL = f"""{sql.WITH_MODELS},

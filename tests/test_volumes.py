@@ -235,3 +235,12 @@ def test_rows_of_unlisted_users_stay_put_when_only_small_tables_are_broadcast(sp
         training, holdout = materialize(split.training), materialize(split.holdout)
     assert bag(training) == Counter(rows[400:]) and bag(holdout) == Counter(rows[:400])
     assert cost.largest < len(rows) / 4
+
+
+def test_entries_are_shuffled_once_for_each_title(spark, lists):
+    titles = [(song, song.upper(), "band") for song in {row[1] for row in ROWS}]
+    songs = frame(spark, titles, "item_id string, title string, artist_name string")
+    with shuffled(spark) as cost:
+        titled = materialize(attach_titles(lists, songs))
+    assert bag(titled) == Counter((*row, row[0].upper(), "band", row[1].upper(), "band") for row in bag(lists))
+    assert cost.rows < 2.75 * lists.count()
