@@ -244,3 +244,24 @@ def test_entries_are_shuffled_once_for_each_title(spark, lists):
         titled = materialize(attach_titles(lists, songs))
     assert bag(titled) == Counter((*row, row[0].upper(), "band", row[1].upper(), "band") for row in bag(lists))
     assert cost.rows < 2.75 * lists.count()
+
+
+@pytest.fixture(scope="module")
+def uneven_rows():
+    """Histories of 2 to 13 songs, with some rows repeated and some play counts missing."""
+    rows = [row for n, row in enumerate(random_rows(users=2400, items=3000, length=13)) if n % 13 < 2 + n // 13 % 12]
+    return rows + rows[::97] + [(user, song, None) for user, song, _ in rows[::101]]
+
+
+def bytes_to_owners(spark, job):
+    """The rows of a job on a ready matrix, and the bytes of its largest shuffle when that goes to many tasks."""
+    with session_conf(spark, {"spark.coplay.pairs_per_task": "5000"}), shuffled(spark) as cost:
+        rows = job().collect()
+    return rows, cost.heaviest
+
+
+def test_packed_histories_cost_little_more_than_their_codes(spark, uneven_rows):
+    matrix = cooccurrence.PlayMatrix(stored_plays(spark, uneven_rows))
+    found, size = bytes_to_owners(spark, lambda: ratios.matrix_scores(matrix, 0.2))
+    assert {row[:2]: row.adjust_p for row in found} == by_hand.nb_scores(uneven_rows, 0.2)
+    assert size < 34 * len(uneven_rows)
