@@ -265,3 +265,10 @@ def test_packed_histories_cost_little_more_than_their_codes(spark, uneven_rows):
     found, size = bytes_to_owners(spark, lambda: ratios.matrix_scores(matrix, 0.2))
     assert {row[:2]: row.adjust_p for row in found} == by_hand.nb_scores(uneven_rows, 0.2)
     assert size < 34 * len(uneven_rows)
+
+
+def test_repeated_pairs_are_counted_from_compact_histories(spark, uneven_rows):
+    matrix, counts = cooccurrence.PlayMatrix(stored_plays(spark, uneven_rows)), by_hand.pair_counts(uneven_rows)
+    found, size = bytes_to_owners(spark, lambda: cooccurrence.pair_counts(matrix, min_count=2))
+    assert Counter(map(tuple, found)) == Counter((*pair, count) for pair, count in counts.items() if count > 1)
+    assert size < 34 * len(uneven_rows)
