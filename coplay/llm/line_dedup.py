@@ -2,18 +2,17 @@
 
 1. Each line gets a MinHash signature over its character shingles, which is cut into bands. Lines that
    agree on a band share a bucket, and buckets with the same central line, their *pivot*, form a group.
-2. Each group is cut into tiles of bounded size, each with the pivot. A tile's similar lines are found
-   by their exact Jaccard similarity, and merged by union-find. That costs the group's size, not its square.
-3. Only the lines that then lie outside their group's largest tree also meet its other tiles.
+2. Each line is compared with its pivot by their exact Jaccard similarity, and the matches are merged by
+   union-find. That costs the group's size, not its square.
+3. Only the lines that then lie outside their group's largest tree also meet its other lines, in tiles of
+   bounded size. A few of them go first, which unites any further large family before all its pairs are tried.
 
 So no link between lines that share a bucket is lost, and every link is verified.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coplay.functions.hashing import bucket
@@ -23,6 +22,12 @@ from coplay.llm.text import WHITE_SPACE, document_key
 from coplay.operators.joins import hot_keys, join_lookup
 from coplay.sources.scratch import materialize, releasing_shuffles, scratch_scope
 
+# The 64-bit words of a bitmap that bounds how far apart two lines are.
+_PARITY_WORDS = [f"parity_{number}" for number in range(16)]
+
+# So many of a group's outsiders ask for partners in the first pass, and so many times more in each further one.
+_ASKERS = 32
+
 
 def _lines(docs: DataFrame) -> DataFrame:
     """``place, text, line`` for each line that is not blank. ``line`` is a 64-bit hash of the trimmed text."""
@@ -37,19 +42,6 @@ def _lines(docs: DataFrame) -> DataFrame:
     return trimmed.where("text != ''").withColumn("line", F.xxhash64("text"))
 
 
-def _band_keys(lines: DataFrame, matching: LineMatching) -> DataFrame:
-    """``line, copies, buckets`` for each distinct line."""
-    bands = [f"band_{number}" for number in range(3 * matching.trios)]
-
-    def sign(batches):
-        for batch in filter(len, batches):
-            keys = np.ascontiguousarray(matching.buckets(batch["text"].to_pylist()).T)
-            yield pa.record_batch([batch["line"], *keys], ["line", *bands])
-
-    signed = lines.select("line", "text").mapInArrow(sign, ", ".join(f"{name} long" for name in ["line", *bands]))
-    return signed.groupBy("line").agg(F.count("*").alias("copies"), F.array(*map(F.min, bands)).alias("buckets"))
-
-
 def _groups(band_keys: DataFrame) -> DataFrame:
     """Distinct ``pivot, line``. A bucket's pivot is the member that shares most buckets."""
     members = band_keys.select("line", F.explode_outer("buckets").alias("bucket"))
@@ -62,59 +54,79 @@ def _groups(band_keys: DataFrame) -> DataFrame:
     return join_lookup(shared, pivots, "bucket").select("pivot", "line").distinct()
 
 
-def _verified_links(tiled: DataFrame, matching: LineMatching) -> DataFrame:
-    """Links ``a, b`` between trees, from rows of ``tile, root, text`` and whether they are ``asking`` for partners."""
+def _with_parity(members: DataFrame, matching: LineMatching) -> DataFrame:
+    """Add each line's number of shingles as ``size``, and a bitmap in which each of them flips one bit.
+
+    Two lines differ in at least as many shingles as their bitmaps do in bits.
+    """
+    sets = members.withColumn("shingles", matching.shingles("text"))
+    shingles = sets.select("pivot", "line", F.explode_outer("shingles").alias("shingle"))
+    word, bit = f"(shingle >> 6) & {len(_PARITY_WORDS) - 1}", "shiftleft(1L, int(shingle & 63))"
+    flips = (F.expr(f"bit_xor(if({word} = {n}, {bit}, 0L)) AS {name}") for n, name in enumerate(_PARITY_WORDS))
+    bitmaps = shingles.groupBy("pivot", "line").agg(F.count("*").alias("size"), *flips)
+    return members.join(bitmaps.hint("merge"), ["pivot", "line"])
+
 
-    def verify(batches):
-        for batch in batches:
-            links = []
-            for members in (tile.values for tile in batch["members"]):
-                asking, roots, texts = members.flatten()
-                links += matching.links(texts.to_pylist(), roots.to_numpy(), asking.true_count)
-            yield pa.record_batch(list(np.array(links, np.int64).reshape(-1, 2).T.copy()), ["a", "b"])
+def _verified_links(asking: DataFrame, asked: DataFrame, matching: LineMatching, hopeful: Column) -> DataFrame:
+    """Links ``a, b`` between the roots of similar lines with one ``pivot``, among the pairs that are ``hopeful``.
 
+    A group's pairs form a grid of ``asking_cuts`` by ``cuts`` tiles. ``hopeful`` knows the sides as ``a`` and ``b``.
+    """
     # Tiles are small in bytes and large in work, so their number of tasks is not left to adaptive execution.
-    tiles = tiled.repartition(int(tiled.sparkSession.conf.get("spark.sql.shuffle.partitions")), "tile").groupBy("tile")
-    asking_first = F.sort_array(F.collect_list(F.struct("asking", "root", "text")), asc=False)
-    return materialize(tiles.agg(asking_first.alias("members")).drop("tile").mapInArrow(verify, "a long, b long"))
+    tile, tasks = ["pivot", "asking_cuts", "cuts"], int(asking.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def side(rows: DataFrame, own: str, other: str) -> DataFrame:
+        rows = rows.withColumn(own, bucket(F.col(own), "line"))
+        rows = rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+        return rows.repartition(tasks, *tile).withColumn("shingles", matching.shingles("text"))
+
+    sizes = F.size("a.shingles") + F.size("b.shingles")
+    similar = matching.similar(sizes, sizes - 2 * F.size(F.array_intersect("a.shingles", "b.shingles")))
+    same_tile = [F.col(f"a.{name}") == F.col(f"b.{name}") for name in tile]
+    a, b = side(asking, "asking_cuts", "cuts").alias("a"), side(asked, "cuts", "asking_cuts").alias("b")
+    pairs = b.join(a.hint("merge"), [*same_tile, F.when(hopeful, similar)])
+    return materialize(pairs.selectExpr("a.root AS a", "b.root AS b").distinct())
 
 
-def _own_tiles(members: DataFrame) -> DataFrame:
-    """Each member in one tile of its group, and the pivot in all of them."""
-    cuts = F.col("cuts")
-    places = F.when(F.expr("line = pivot"), F.sequence(F.lit(0), cuts - 1)).otherwise(F.array(bucket(cuts, "line")))
-    placed = members.withColumn("cut", F.explode(places))
-    return placed.selectExpr("struct(pivot, cut) AS tile", "line AS root", "text", "true AS asking")
+def _cuts(lines: Column, matching: LineMatching) -> Column:
+    return F.ceil(lines / matching.tile_lines).cast("int")
 
 
-def _crossing_tiles(members: DataFrame, tile_lines: int) -> DataFrame:
-    """A grid in which each member whose ``root`` is not its group's most frequent meets all members."""
+def _undecided(members: DataFrame, forest: DataFrame) -> DataFrame:
+    """The members of groups with several trees: their ``root``, the ``largest`` tree's and its ``outsiders``."""
+    rooted = materialize(find(members.drop("largest", "outsiders"), forest, "line", "root"))
     largest = F.max(F.struct("count", "root"))
-    trees = members.groupBy("pivot", "root").count()
-    grids = trees.groupBy("pivot").agg(
-        largest["root"].alias("largest"),
-        F.ceil((F.sum("count") - largest["count"]) / tile_lines).cast("int").alias("asking_cuts"),
-    )
-    undecided = join_lookup(members, materialize(grids.where("asking_cuts > 0")), "pivot")
+    trees = rooted.groupBy("pivot", "root").count().groupBy("pivot")
+    splits = trees.agg(largest["root"].alias("largest"), (F.sum("count") - largest["count"]).alias("outsiders"))
+    return materialize(join_lookup(rooted, materialize(splits.where("outsiders > 0")), "pivot"))
 
-    def side(rows: DataFrame, own: str, other: str, asking: bool) -> DataFrame:
-        rows = rows.withColumn(own, bucket(F.col(own), "line"))
-        rows = rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
-        return rows.selectExpr("struct(pivot, asking_cuts, cuts) AS tile", "root", "text", f"{asking} AS asking")
 
-    outsiders = side(undecided.where("root != largest"), "asking_cuts", "cuts", asking=True)
-    return outsiders.union(side(undecided, "cuts", "asking_cuts", asking=False))
+def _crossing_links(undecided: DataFrame, askers: int, matching: LineMatching) -> DataFrame:
+    """The links from about ``askers`` outsiders of each group to all its members; from all, if there are no more."""
+    stride = F.ceil(F.col("outsiders") / askers)
+    asks = F.expr("root != largest") & (bucket(stride, "line", "pivot") == 0)
+    members = undecided.withColumns({"asks": asks, "asking_cuts": _cuts(F.col("outsiders") / stride, matching)})
+    once = F.expr("if(b.asks, a.root < b.root, a.root != b.root)")
+    at_least = F.expr(" + ".join(f"bit_count(a.{name} ^ b.{name})" for name in _PARITY_WORDS))
+    hopeful = once & matching.similar(F.expr("a.size + b.size"), at_least)
+    return _verified_links(members.where("asks"), members, matching, hopeful)
 
 
 def _components(groups: DataFrame, texts: DataFrame, matching: LineMatching) -> DataFrame:
     """The forest of all links between similar lines of one group."""
-    cuts = groups.groupBy("pivot").agg(F.ceil(F.count("*") / matching.tile_lines).cast("int").alias("cuts"))
-    members = materialize(join_lookup(groups, materialize(cuts), "pivot").join(texts, "line"))
-    forest = union_find(_verified_links(_own_tiles(members), matching))
-    if members.where("cuts > 1").isEmpty():
-        return forest
-    rooted = materialize(find(members.where("cuts > 1"), forest, "line", "root"))
-    return union_find(_verified_links(_crossing_tiles(rooted, matching.tile_lines), matching), forest)
+    sizes = groups.groupBy("pivot").agg(F.count("*").alias("n_lines"), _cuts(F.count("*"), matching).alias("cuts"))
+    members = materialize(join_lookup(groups, materialize(sizes), "pivot").join(texts, "line"))
+    singles = members.withColumns({"root": F.col("line"), "asking_cuts": F.lit(1)})
+    pivots, others = singles.where("line = pivot"), singles.where("line != pivot")
+    forest = union_find(_verified_links(pivots, others, matching, F.lit(True)))
+
+    undecided, askers = materialize(_with_parity(_undecided(others.where("n_lines > 2"), forest), matching)), _ASKERS
+    while True:
+        forest = union_find(_crossing_links(undecided, askers, matching), forest)
+        unfinished = undecided.where(F.col("outsiders") > askers)
+        if unfinished.isEmpty():
+            return forest
+        undecided, askers = _undecided(unfinished, forest), askers * _ASKERS
 
 
 def repeated_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> DataFrame:
@@ -122,7 +134,7 @@ def repeated_lines(docs: DataFrame, matching: LineMatching = LineMatching()) ->
     lines = _lines(docs)
     with releasing_shuffles(docs.sparkSession), scratch_scope() as keep_result:
         with scratch_scope() as keep:
-            band_keys = materialize(_band_keys(lines, matching))
+            band_keys = materialize(matching.band_keys(lines))
             groups = keep(_groups(band_keys))
             wanted = groups.select("line").union(band_keys.where("copies > 1").select("line"))
             suspects = keep(sieve(lines, wanted, "line"))

@@ -1,19 +1,21 @@
-"""What a task does with some lines: shingle them, band their MinHash signatures and verify their similarity."""
+"""Shingling lines, banding their MinHash signatures and verifying their similarity."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import random
 from dataclasses import dataclass
-from functools import cached_property
-from itertools import combinations, pairwise
+from itertools import combinations, count, islice
 
-import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from coplay.settings import RANDOM_SEED
 
-# So many characters are hashed at a time that the arrays stay in the processor's cache.
-_CHARS_AT_ONCE = 2**16
-_PARITY_BITS = 1024
+# At a fixed width, a shingle is found without walking through all that comes before it.
+_ENCODING, _CHAR_BYTES = "UTF-32", 4
+
+# A power of two. Taking the least of so many shingles in one row saves most updates of a signature.
+_RUN = 16
 
 
 @dataclass(frozen=True)
@@ -48,61 +50,43 @@ class LineMatching:
         half = self.threshold**self.half_rows
         return 1 - (1 - half * half * (3 - 2 * half)) ** self.trios
 
-    def buckets(self, lines: Sequence[str]) -> np.ndarray:
-        """One row per line, with a 64-bit key for each band."""
-        orders = self._multipliers["order"].astype(np.uint32)
-        minima = [
-            np.stack([np.minimum.reduceat(short * order, bounds)[::2] for order in orders], axis=1)
-            for short, bounds in (((hashes >> 32).astype(np.uint32), bounds) for hashes, bounds in self._hash(lines))
-        ]
-        halves = (np.concatenate(minima) * self._multipliers["row"]).reshape(len(lines), self.trios, 3, -1).sum(axis=3)
-        return np.hstack([halves[..., a] + halves[..., b] for a, b in combinations(range(3), 2)]).view(np.int64)
-
-    def links(self, lines: Sequence[str], trees: np.ndarray, n_asking: int) -> list[tuple[int, int]]:
-        """Links that unite the trees of all similar lines of which one is among the first ``n_asking``.
-
-        Lines that are united already are not compared, so there are fewer links than trees. Nor are
-        those that a bitmap, in which each shingle flips one bit, proves too far apart.
-        """
-        sets = [
-            np.unique(hashes[start:end]) for hashes, bounds in self._hash(lines) for start, end in bounds.reshape(-1, 2)
-        ]
-        sizes, roots = np.array(list(map(len, sets))), trees.copy()
-        flips = [np.bincount(own.view(np.int64) % _PARITY_BITS, minlength=_PARITY_BITS) for own in sets]
-        bitmaps = np.packbits(np.array(flips) & 1, axis=1).view(np.uint64)
-        for a in range(min(n_asking, len(lines) - 1)):
-            others = a + 1 + np.flatnonzero(roots[a + 1 :] != roots[a])
-            at_least = np.bitwise_count(bitmaps[others] ^ bitmaps[a]).sum(axis=1, dtype=np.int64)
-            for b in others[self._similar(sizes[a] + sizes[others], at_least)]:
-                if roots[a] == roots[b]:
-                    continue
-                if self._similar(sizes[a] + sizes[b], len(np.setxor1d(sets[a], sets[b], assume_unique=True))):
-                    roots[roots == max(roots[a], roots[b])] = min(roots[a], roots[b])
-        return [(tree, root) for tree, root in set(zip(trees.tolist(), roots.tolist())) if tree != root]
-
-    def _similar(self, sizes, difference):
+    def band_keys(self, lines: DataFrame) -> DataFrame:
+        """``line, copies, buckets`` for each distinct ``line`` and its ``text``, with a 64-bit key for each band."""
+        runs = lines.select("line", F.encode("text", _ENCODING).alias("chars"))
+        runs = runs.withColumn("last", self._last_start(F.col("chars")))
+        runs = runs.withColumn("first", F.explode(F.sequence(F.lit(1), "last", F.lit(_CHAR_BYTES * _RUN))))
+        starts = [F.least(F.col("first").bitwiseOR(_CHAR_BYTES * step), "last") for step in range(_RUN)]
+        hashes = {f"hash_{step}": self._hash(F.col("chars"), start) for step, start in enumerate(starts)}
+        chance = random.Random(self.seed)
+
+        def min_hash(number: int) -> Column:
+            # The hashes are well mixed, so starting at another byte and flipping some bits puts them in a new order.
+            shift, flips = 8 * (number % 6), chance.getrandbits(63)
+            return F.expr(f"min(least({', '.join(f'shiftleft({name}, {shift}) ^ {flips}L' for name in hashes)}))")
+
+        keys, minima = [], map(min_hash, count())
+        for _ in range(self.trios):
+            halves = [list(islice(minima, self.half_rows)) for _ in range(3)]
+            keys += [F.xxhash64(*first, *second) for first, second in combinations(halves, 2)]
+        copies = F.count_if(F.col("first") == 1).alias("copies")
+        return runs.withColumns(hashes).groupBy("line").agg(copies, F.array(*keys).alias("buckets"))
+
+    def shingles(self, text: str) -> Column:
+        """The distinct 64-bit hashes of all shingles of a text."""
+
+        def hashes(chars: Column) -> Column:
+            starts = F.sequence(F.lit(1), self._last_start(chars), F.lit(_CHAR_BYTES))
+            return F.transform(starts, lambda start: self._hash(chars, start))
+
+        # As a column, the encoded text would be copied out of its row for every shingle.
+        return F.array_distinct(F.transform(F.array(F.encode(text, _ENCODING)), hashes)[0])
+
+    def similar(self, sizes: Column, difference: Column) -> Column:
         """Whether two sets reach the threshold, given their summed sizes and that of their symmetric difference."""
         return (sizes - difference) / (sizes + difference) >= self.threshold
 
-    @cached_property
-    def _multipliers(self) -> dict[str, np.ndarray]:
-        chance, n_hashes = np.random.default_rng(self.seed), 3 * self.trios * self.half_rows
-        counts = {"char": 2, "order": n_hashes, "row": n_hashes}
-        return {name: chance.integers(2**64, size=count, dtype=np.uint64) | 1 for name, count in counts.items()}
-
-    def _hash(self, lines: Sequence[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For some lines at a time, 64-bit hashes of their shingles, and where those of each line start and end."""
-        width, (base, mixer) = self.shingle_chars, self._multipliers["char"]
-        lengths = np.maximum(np.fromiter(map(len, lines), np.int64, len(lines)), width)
-        cuts = np.flatnonzero(np.diff(lengths.cumsum() // _CHARS_AT_ONCE)) + 1
-        for first, last in pairwise([0, *cuts, len(lines)]):
-            text = "".join(line.ljust(width, "\n") for line in [*lines[first:last], ""])
-            chars = np.frombuffer(text.encode("utf-32-le"), "<u4").astype(np.uint64)
-            hashes = np.zeros(len(chars) - width + 1, np.uint64)
-            for offset in range(width):
-                hashes += chars[offset : offset + len(hashes)]
-                hashes *= base
-            hashes ^= hashes >> 32
-            hashes *= mixer
-            ends = lengths[first:last].cumsum()
-            yield hashes, np.stack([ends - lengths[first:last], ends - width + 1], axis=1).ravel()
+    def _last_start(self, chars: Column) -> Column:
+        return F.greatest(F.length(chars) - (_CHAR_BYTES * self.shingle_chars - 1), F.lit(1))
+
+    def _hash(self, chars: Column, start: Column) -> Column:
+        return F.xxhash64(F.substring(chars, start, _CHAR_BYTES * self.shingle_chars))

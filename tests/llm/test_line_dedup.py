@@ -6,6 +6,8 @@ import random
 from collections import Counter
 from itertools import combinations
 
+from pyspark.sql import DataFrameWriter
+
 from coplay.llm import queries
 from coplay.llm.line_dedup import deduplicate_lines, repeated_lines
 from coplay.llm.line_matching import LineMatching
@@ -70,3 +72,19 @@ def test_the_query_keeps_every_document_and_no_line_twice(spark, data_root):
         assert row.text == "\n".join(line for n, line in enumerate(texts.pop(row.doc_id)) if n not in row.removed)
         kept.update(filter(None, map(str.strip, row.text.split("\n"))))
     assert not texts and set(kept.values()) == {1}
+
+
+def test_a_large_family_is_resolved_without_python_on_the_executors(spark, monkeypatch):
+    chance, write = random.Random(3), DataFrameWriter.parquet
+    base = prose(chance, 60).replace(" ", "-")[:120]
+    lines = [mistyped(chance, base) for _ in range(40)] + [mistyped(chance, mistyped(chance, base)) for _ in range(120)]
+    links = [(a, b) for a, b in combinations(range(len(lines)), 2) if jaccard(lines[a], lines[b]) >= 0.85]
+
+    def checked_write(writer, *args, **options):
+        assert_runs_no_python(writer._df)
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", checked_write)
+    found = repeated_lines(docs_of(spark, enumerate(lines)), LineMatching(0.85, trios=3, half_rows=1, tile_lines=16))
+    repeats = [(line,) for line, first in components(range(len(lines)), links).items() if line != first]
+    assert repeats and bag(found, "key.doc_id") == Counter(repeats)
