@@ -4,16 +4,33 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
-from coplay.operators import cooccurrence, labels
+from coplay.operators import cooccurrence, labels, ratios
 from coplay.operators.split import Split
 from coplay.plans import evaluation
+from coplay.queries import models
 from coplay.sources.scratch import materialize
 from tests import by_hand
 from tests.costs import random_rows, shuffled, stored_plays
 from tests.helpers import bag, frame, session_conf, users_of
 
+ROWS = random_rows(users=600, items=1500, length=12)
+COUNTS = by_hand.pair_counts(ROWS)
+SONG = ROWS[0][1]
+RULES = [(SONG, "", 0.9), (SONG, "0 unplayed", 0.8), (SONG, SONG, 0.7), (SONG, "0 unplayed", 0.6), ("unheard", SONG, 1)]
+
+
+@pytest.fixture(scope="module")
+def folder(spark, tmp_path_factory):
+    path = tmp_path_factory.mktemp("tables")
+    stored_plays(spark, ROWS).write.parquet(str(path / "play_triplets.parquet"))
+    lines = [(number, "rules.csv", f"{a},{b},0.1,{confidence},1") for number, (a, b, confidence) in enumerate(RULES)]
+    archive = frame(spark, lines, "line_id long, file_name string, raw_line string")
+    archive.write.parquet(str(path / "rule_lines.parquet"))
+    return str(path)
+
 
 def test_the_entries_that_name_a_hit_do_not_meet_in_one_task(spark):
     rows = [(f"user{number}", song, 1) for number in range(800) for song in ("hit", f"song{number}")]
@@ -27,12 +44,38 @@ def test_the_entries_that_name_a_hit_do_not_meet_in_one_task(spark):
 
 
 def test_an_evaluation_does_not_shuffle_the_lists_of_songs_that_are_no_seeds(spark):
-    rows = random_rows(users=600, items=1500, length=12)
-    entries = [(a, b) for a, listed in by_hand.top(by_hand.pair_counts(rows), 10).items() for b in listed]
+    entries = [(a, b) for a, listed in by_hand.top(COUNTS, 10).items() for b in listed]
     lists = materialize(frame(spark, entries, "driver_item_id string, also_item_id string"))
-    split = Split(stored_plays(spark, rows), users_of(spark, sorted({user for user, _, _ in rows[:60]})))
+    split = Split(stored_plays(spark, ROWS), users_of(spark, sorted({user for user, _, _ in ROWS[:60]})))
     expected = bag(labels.label_lists(lists, split.seeds, split.targets))
     with shuffled(spark) as cost:
         assert bag(evaluation.label_model(lists, split)) == expected
     assert expected.total() == 300
     assert cost.rows < len(entries) / 10
+
+
+def test_lists_are_blended_as_codes_even_where_rules_name_unplayed_songs(spark, folder):
+    with shuffled(spark) as cost:
+        found = bag(models.blend_model_lists(spark, folder))
+    points = Counter({(SONG, "0 unplayed"): 9, ("unheard", SONG): 10})
+    votes = Counter(list(points))
+    for lists in (by_hand.top(COUNTS, 10), by_hand.top(by_hand.nb_scores(ROWS), 10)):
+        earned = {(a, b): 10 - place for a in lists for place, b in enumerate(lists[a])}
+        points.update(earned)
+        votes.update(list(earned))
+    top = by_hand.top(points, 10)
+    assert found == Counter((a, b, points[a, b], votes[a, b], rank) for a in top for rank, b in enumerate(top[a], 1))
+    assert cost.heaviest < 30 * found.total()
+
+
+def test_partial_sums_of_hot_songs_cost_little_more_than_a_code(spark):
+    rows = random_rows(users=600, items=1500, length=30)
+    with session_conf(spark, {"spark.coplay.hot_item_users": "1", "spark.coplay.pairs_per_task": "2500"}):
+        rows += [(user, f"hit{number % 7}", 1) for number, (user, _, _) in enumerate(rows[::5])]
+        matrix = cooccurrence.PlayMatrix(stored_plays(spark, rows))
+        hits = frame(spark, [(f"hit{number}",) for number in range(7)], "item_id string")
+        with shuffled(spark) as cost:
+            found = ratios.matrix_scores(matrix, 0.02, hits).collect()
+    expected = {pair: score for pair, score in by_hand.nb_scores(rows, 0.02).items() if pair[0].startswith("hit")}
+    assert {row[:2]: row.adjust_p for row in found} == expected
+    assert cost.heaviest < 10.5 * cost.largest
