@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from coplay.operators import cooccurrence, labels, ratios
 from coplay.operators.split import Split
 from coplay.plans import evaluation
-from coplay.queries import models
+from coplay.queries import models, steps
 from coplay.sources.scratch import materialize
 from tests import by_hand
 from tests.costs import random_rows, shuffled, stored_plays
@@ -79,3 +79,13 @@ def test_partial_sums_of_hot_songs_cost_little_more_than_a_code(spark):
     expected = {pair: score for pair, score in by_hand.nb_scores(rows, 0.02).items() if pair[0].startswith("hit")}
     assert {row[:2]: row.adjust_p for row in found} == expected
     assert cost.heaviest < 10.5 * cost.largest
+
+
+def test_ratios_count_their_users_without_shuffling_the_ids_again(spark, tmp_path):
+    loners = random_rows(users=5000, items=10, length=1)
+    rows = [*loners, ("fan", "a", 1), ("fan", "b", 1), ("silent", None, 1), (None, "a", 1)]
+    stored_plays(spark, rows).write.parquet(str(tmp_path / "play_triplets.parquet"))
+    with shuffled(spark) as cost:
+        found = steps.probability_ratios(spark, str(tmp_path)).collect()
+    assert sorted(row[:5] for row in found) == [("a", "b", 1, 1, 5002), ("b", "a", 1, 1, 5002)]
+    assert cost.bytes < 75 * len(rows)
