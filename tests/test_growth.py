@@ -70,7 +70,7 @@ def test_lists_are_blended_as_codes_even_where_rules_name_unplayed_songs(spark,
 
 def test_partial_sums_of_hot_songs_cost_little_more_than_a_code(spark):
     rows = random_rows(users=600, items=1500, length=30)
-    with session_conf(spark, {"spark.coplay.hot_item_users": "1", "spark.coplay.pairs_per_task": "2500"}):
+    with session_conf(spark, {"spark.coplay.hot_item_pairs": "1", "spark.coplay.pairs_per_task": "2500"}):
         rows += [(user, f"hit{number % 7}", 1) for number, (user, _, _) in enumerate(rows[::5])]
         matrix = cooccurrence.PlayMatrix(stored_plays(spark, rows))
         hits = frame(spark, [(f"hit{number}",) for number in range(7)], "item_id string")
@@ -89,3 +89,14 @@ def test_ratios_count_their_users_without_shuffling_the_ids_again(spark, tmp_pat
         found = steps.probability_ratios(spark, str(tmp_path)).collect()
     assert sorted(row[:5] for row in found) == [("a", "b", 1, 1, 5002), ("b", "a", 1, 1, 5002)]
     assert cost.bytes < 75 * len(rows)
+
+
+def test_songs_with_a_small_share_of_the_plays_do_not_turn_hot_as_tasks_multiply(spark):
+    rows = ROWS + [(user, f"hit{number % 30}", 1) for number, (user, _, _) in enumerate(ROWS[::2])]
+    limits = {"spark.coplay.hot_item_users": "50", "spark.coplay.pairs_per_task": "1500"}
+    with session_conf(spark, limits):
+        matrix, counts = cooccurrence.PlayMatrix(stored_plays(spark, rows)), by_hand.pair_counts(rows)
+    with session_conf(spark, limits), shuffled(spark) as cost:
+        found = bag(cooccurrence.pair_counts(matrix, min_count=2))
+    assert found == Counter((*pair, count) for pair, count in counts.items() if count > 1)
+    assert cost.largest <= len(rows)
